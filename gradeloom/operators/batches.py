@@ -1,0 +1,44 @@
+"""Helpers for the Arrow batches that Spark hands to Python tasks."""
+
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+
+
+def runs(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
+    """Yield each stretch of rows with equal keys as (key, its batches), holding one batch at a time."""
+
+    def slices() -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        for batch in batches:
+            row_keys = zip(*(batch[key].to_pylist() for key in keys)) if keys else [()] * batch.num_rows
+            start = 0
+            for key, equal in groupby(row_keys):
+                length = len(list(equal))
+                yield key, batch.slice(start, length)
+                start += length
+
+    for key, stretch in groupby(slices(), itemgetter(0)):
+        yield key, map(itemgetter(1), stretch)
+
+
+def to_matrix(vectors: pa.ListArray) -> np.ndarray:
+    """A non-empty column of equally long arrays as a matrix of doubles with one row each."""
+    values = vectors.flatten().to_numpy(zero_copy_only=False)
+    return values.astype(np.float64, copy=False).reshape(len(vectors), -1)
+
+
+def to_arrays(matrix: np.ndarray) -> pa.ListArray:
+    """The inverse of `to_matrix`."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def list_offsets(lists: pa.ListArray) -> np.ndarray:
+    """Where each list starts in `lists.flatten()`, followed by the total length."""
+    lengths = lists.value_lengths().fill_null(0).to_numpy()
+    return np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
