@@ -1 +1 @@
-"""Column expressions. Each is built from Spark's own functions and runs in the JVM."""
+"""Column expressions, and helpers for the Arrow batches that some tasks work on."""

@@ -41,6 +41,11 @@ SEPARATORS = "\\/()[]{}"
 ANY_TAG = f"@(?:{'|'.join(TAGS)})"
 
 
+def tags_only(text: Column | str) -> Column:
+    """The text reduced to its tags, each with its `@`. One scan of the text then serves all `count_tags`."""
+    return F.array_join(F.regexp_extract_all(text, F.lit(ANY_TAG), 0), "")
+
+
 def count_tags(text: Column | str, tags: Sequence[str]) -> Column:
     """How often `@` and one of `tags` occur. No number need follow, so `@DRAMA` counts for DR."""
     return reduce(add, (F.regexp_count(text, F.lit(re.escape(f"@{tag}"))) for tag in tags))

@@ -23,6 +23,16 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(cores, *key) if rows.rdd.getNumPartitions() <= cores else rows
 
 
+def fan_out(rows: DataFrame, *key: str) -> DataFrame:
+    """Hash rows by key to at least one task per core, ahead of work that is heavy for their size.
+
+    Adaptive execution judges partitions by their bytes, and would merge these into a single task.
+    """
+    spark = rows.sparkSession
+    width = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
+    return rows.repartition(width, *key)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure the table, and tell whether its size in memory is within the session's broadcast limit."""
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))

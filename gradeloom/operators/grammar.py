@@ -1,113 +1,88 @@
 """Grammar checking with a table of (rule_id, match_regex, replacement).
 
-Rules become literal expressions, so each pattern is compiled once per task and no text is ever joined to
-the rule table. A long table is taken in chunks, with a checkpoint between them to keep the plans small.
+The rules become an array literal that each text is folded over, so no text is ever joined to the rule table
+or shuffled. A long table is taken in chunks, with a checkpoint between them to keep the plans small.
 """
 
+import json
 import re
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
 from functools import reduce
-from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gradeloom.sources.storage import cut_lineage
 
-RULES_PER_PASS = 64
+RULES_PER_PASS = 1_000
+
+_RULE_ARRAY = "array<struct<rule_id: bigint, pattern: string, replacement: string, needle: string>>"
+_HITS = "if(contains(essay, rule.needle), regexp_count(essay, rule.pattern), 0)"
+_REWRITTEN = "if(contains(text, rule.needle), regexp_replace(text, rule.pattern, rule.replacement), text)"
 
 _CHARACTER = r"(?:[^\\.^$|?*+()\[\]{}]|\\[^0-9A-Za-z])"
-_REPEAT_THEN_LITERAL = re.compile(rf"({_CHARACTER})(?:\+|\{{([1-9][0-9]?),\}})({_CHARACTER}*)")
-
-
-@dataclass(frozen=True)
-class Rule:
-    """A case-sensitive pattern and the literal text that replaces it."""
-
-    rule_id: int
-    match_regex: str
-    replacement: str
-
-    def hits(self, text: str) -> Column:
-        """The number of non-overlapping matches in a non-null text."""
-        return self._unless_absent(text, F.regexp_count(text, F.lit(self._pattern)), F.lit(0))
-
-    def rewrite(self, text: str) -> Column:
-        literal = re.sub(r"[\\$]", r"\\\g<0>", self.replacement)
-        return self._unless_absent(text, F.regexp_replace(text, self._pattern, literal), F.col(text))
-
-    @property
-    def shortest_match(self) -> str | None:
-        """For a pattern like `!{2,}` or ` +,`, the text that every match contains; else None."""
-        parts = _REPEAT_THEN_LITERAL.fullmatch(self.match_regex)
-        if parts is None:
-            return None
-        repeated, times, rest = parts.groups()
-        return re.sub(r"(?s)\\(.)", r"\1", repeated * int(times or 1) + rest)
-
-    @property
-    def _pattern(self) -> str:
-        """With this flag only a line feed ends a line, as in most other regular expression dialects."""
-        return f"(?d){self.match_regex}"
-
-    def _unless_absent(self, text: str, result: Column, without_match: Column) -> Column:
-        # The JVM tries a pattern that opens with a repeat at every position; a substring search rules most
-        # texts out some twenty times faster.
-        needed = self.shortest_match
-        return F.when(F.contains(text, F.lit(needed)), result).otherwise(without_match) if needed else result
-
-
-def rule_chunks(rules: DataFrame) -> Iterator[list[Rule]]:
-    """The rules by ascending id, at most `RULES_PER_PASS` at a time."""
-    remaining = rules.select("rule_id", "match_regex", "replacement")
-    while chunk := [Rule(*row) for row in remaining.orderBy("rule_id").take(RULES_PER_PASS)]:
-        yield chunk
-        if len(chunk) < RULES_PER_PASS:
-            return
-        remaining = remaining.where(F.col("rule_id") > chunk[-1].rule_id)
+_SIMPLE_PATTERN = re.compile(rf"({_CHARACTER})(?:\+|\{{([1-9][0-9]?),\}})?({_CHARACTER}*)\+?")
 
 
-def with_rule_hits(essays: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add `n_rule_hits`, the matches of all rules, each on its own in `essay`; null for a null text."""
+def needle(match_regex: str) -> str:
+    """A text that every match contains: known for patterns as simple as ` i `, ` +,` or `!{2,}`, else ''.
 
-    def count(rows: DataFrame, chunk: list[Rule]) -> DataFrame:
-        hits = (rule.hits("essay") for rule in chunk)
-        return rows.withColumn("n_rule_hits", reduce(add, hits, F.col("n_rule_hits")))
+    Searching for it rules most texts out many times faster than the regular expression would.
+    """
+    simple = _SIMPLE_PATTERN.fullmatch(match_regex)
+    if simple is None:
+        return ""
+    first, times, rest = simple.groups()
+    return re.sub(r"(?s)\\(.)", r"\1", first * int(times or 1) + rest)
 
-    return _fold_chunks(essays.withColumn("n_rule_hits", F.expr("if(essay IS NULL, NULL, 0)")), rules, count)
+
+def with_rule_hits(essays: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add `n_rule_hits`, the matches of all rules, each on its own in `essay`; null for a null text."""
+    counted = essays.withColumn("n_rule_hits", F.expr("if(essay IS NULL, NULL, 0)"))
+    return _fold(counted, rules, "n_rule_hits", f"(n, rule) -> n + {_HITS}")
 
 
 def apply_rules(essays: DataFrame, rules: DataFrame) -> DataFrame:
     """Rewrite `essay` with each rule once, by ascending id, each working on the previous one's result."""
-
-    def rewrite(rows: DataFrame, chunk: list[Rule]) -> DataFrame:
-        for rule in chunk:
-            rows = rows.withColumn("essay", rule.rewrite("essay"))
-        return rows
-
-    return _fold_chunks(essays, rules, rewrite)
+    return _fold(essays, rules, "essay", f"(text, rule) -> {_REWRITTEN}")
 
 
 def hits_by_topic(essays: DataFrame, rules: DataFrame) -> DataFrame:
     """Per topic with texts and per rule, its matches, the essays with any, and their share."""
-    texts = essays.where("essay IS NOT NULL")
-
-    def hits(chunk: list[Rule]) -> DataFrame:
-        pairs = F.array(*[F.struct(F.lit(rule.rule_id), rule.hits("essay")) for rule in chunk])
-        return texts.select("essay_set", F.inline(pairs.cast("array<struct<rule_id: bigint, hits: int>>")))
-
-    all_hits = reduce(DataFrame.union, map(hits, list(rule_chunks(rules)) or [[]]))
-    return all_hits.groupBy("essay_set", "rule_id").agg(
+    per_rule = f"inline(transform(_rules, rule -> struct(rule.rule_id, {_HITS} AS hits)))"
+    hits = [
+        essays.where("essay IS NOT NULL").withColumn("_rules", chunk).selectExpr("essay_set", per_rule)
+        for chunk in _chunks(rules)
+    ]
+    return reduce(DataFrame.union, hits).groupBy("essay_set", "rule_id").agg(
         F.expr("sum(hits) AS n_hits"),
         F.expr("count_if(hits > 0) AS n_essays"),
         F.expr("count_if(hits > 0) / count(*) AS essay_share"),
     )
 
 
-def _fold_chunks(
-    rows: DataFrame, rules: DataFrame, step: Callable[[DataFrame, list[Rule]], DataFrame]
-) -> DataFrame:
-    for number, chunk in enumerate(rule_chunks(rules)):
-        rows = step(cut_lineage(rows) if number else rows, chunk)
+def _fold(rows: DataFrame, rules: DataFrame, column: str, step: str) -> DataFrame:
+    for number, chunk in enumerate(_chunks(rules)):
+        rows = (cut_lineage(rows) if number else rows).withColumn("_rules", chunk)
+        rows = rows.withColumn(column, F.expr(f"aggregate(_rules, {column}, {step})")).drop("_rules")
     return rows
+
+
+def _chunks(rules: DataFrame) -> Iterator[Column]:
+    """The rules by ascending id, as at least one array of at most `RULES_PER_PASS`."""
+    while True:
+        ahead = rules.orderBy("rule_id").take(RULES_PER_PASS + 1)
+        yield F.from_json(F.lit(json.dumps([_prepared(rule) for rule in ahead[:RULES_PER_PASS]])), _RULE_ARRAY)
+        if len(ahead) <= RULES_PER_PASS:
+            return
+        rules = rules.where(F.col("rule_id") >= ahead[-1].rule_id)
+
+
+def _prepared(rule: Row) -> dict:
+    # With (?d) only a line feed ends a line, as in most other dialects. Replacements are literal text.
+    return {
+        "rule_id": rule.rule_id,
+        "pattern": f"(?d){rule.match_regex}",
+        "replacement": re.sub(r"[\\$]", r"\\\g<0>", rule.replacement),
+        "needle": needle(rule.match_regex),
+    }

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gradeloom.operators.batches import runs, to_matrix
+from gradeloom.functions.batches import runs, to_matrix
 from gradeloom.operators.partials import Partial, key_fields, map_to_partials, merge_partials
 
 # Below this pivot, forming cross-products has cost too many digits to tell near from exact dependence.

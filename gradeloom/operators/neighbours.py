@@ -7,18 +7,19 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from gradeloom.functions.numeric import dot, is_nonzero, norm
-from gradeloom.operators.batches import runs, to_arrays, to_matrix
+from gradeloom.functions.numeric import is_nonzero
+from gradeloom.functions.batches import runs, to_arrays, to_matrix
+from gradeloom.operators.distribution import small_frame
 from gradeloom.operators.ordering import top_rows
+from gradeloom.operators.partials import Partial, add_arrays, map_to_partials, merge_partials
 from gradeloom.sources.storage import cut_lineage
 
 MAX_CELLS = 4_096
-VECTORS_PER_CENTRE = 256
+CLUSTERING_PASSES = 3
 BLOCK_WORDS = 4_096
 CALIBRATION_WORDS = 400
 MATCH_SCHEMA = "word string, neighbour string, cosine double, cell int"
@@ -27,14 +28,17 @@ MATCH_SCHEMA = "word string, neighbour string, cosine double, cell int"
 def nearest(vectors: DataFrame, word: str, k: int = 5) -> DataFrame:
     """(place, word, cosine) of the `k` other words closest to `word`, exactly; none if it has no vector."""
     usable = vectors.where(is_nonzero("vector"))
-    target = usable.where(F.col("word") == word).select("vector").scalar()
-    cosine = dot("vector", "target") / (norm("vector") * norm("target"))
-    candidates = (
-        usable.where(F.col("word") != word)
-        .withColumn("target", target)
-        .where("target IS NOT NULL")
-        .select("word", F.greatest(F.least(cosine, F.lit(1.0)), F.lit(-1.0)).alias("cosine"))
-    )
+    target = usable.where(F.col("word") == word).first()
+    if target is None:
+        return small_frame(vectors.sparkSession, [], "place int, word string, cosine double")
+    direction = np.array(target.vector) / np.linalg.norm(target.vector)
+
+    @F.arrow_udf("double")
+    def cosine(batch: pa.Array) -> pa.Array:
+        # Summed row by row, so that equal vectors tie exactly wherever they stand in a batch.
+        return pa.array(np.clip((_unit_rows(batch) * direction).sum(axis=1), -1, 1))
+
+    candidates = usable.where(F.col("word") != word).select("word", cosine("vector").alias("cosine"))
     return top_rows(candidates, [], [F.desc("cosine"), "word"], k).select("place", "word", "cosine")
 
 
@@ -93,17 +97,29 @@ def _search_cells(vectors: DataFrame, n_words: int, k: int, recall: float, seed:
 
 
 def _cell_centres(vectors: DataFrame, n_words: int, seed: int) -> np.ndarray:
+    """Spherical k-means from random words. Spark ML's fails on fewer distinct points than centres."""
     n_cells = min(math.ceil(2 * math.sqrt(n_words)), MAX_CELLS)
+    centres = _unit_rows(_random_words(vectors, n_cells, seed)["vector"])
+
+    def sum_by_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[Partial]:
+        counts, sums = np.zeros(len(centres), int), np.zeros_like(centres)
+        for batch in batches:
+            directions = _unit_rows(batch["vector"])
+            cells = (directions @ centres.T).argmax(axis=1)
+            np.add.at(counts, cells, 1)
+            np.add.at(sums, cells, directions)
+        return (((cell,), counts[cell], sums[cell].tobytes()) for cell in np.flatnonzero(counts))
+
+    for _ in range(CLUSTERING_PASSES):
+        partials = map_to_partials(vectors, StructType().add("cell", "long"), sum_by_cell)
+        for cell, _, state in merge_partials(partials, add_arrays(np.float64)).collect():
+            total = np.frombuffer(state)
+            centres[cell] = total / (np.linalg.norm(total) or 1)
+    return centres
 
-    @F.arrow_udf("array<double>")
-    def direction(batch: pa.Array) -> pa.Array:
-        return to_arrays(_unit_rows(batch))
 
-    examples = vectors.sample(min(1.0, n_cells * VECTORS_PER_CENTRE / n_words), seed=seed)
-    clustering = KMeans(k=n_cells, maxIter=4, initMode="random", seed=seed)
-    model = clustering.fit(examples.select(array_to_vector(direction("vector")).alias("features")))
-    centres = np.array(model.clusterCenters())
-    return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
+def _random_words(vectors: DataFrame, count: int, seed: int) -> pa.RecordBatch:
+    return pa.concat_batches(vectors.orderBy(F.xxhash64("word", F.lit(seed))).limit(count).toArrow().to_batches())
 
 
 def _closest_cells(centres: np.ndarray, count: int) -> Column:
@@ -120,8 +136,7 @@ def _cell_order(vectors: pa.ListArray, centres: np.ndarray) -> np.ndarray:
 
 def _probes_needed(members: DataFrame, centres: np.ndarray, k: int, recall: float, seed: int) -> int:
     """Search exactly for a bounded sample of words, and see how far down their cells the neighbours lie."""
-    sample = members.orderBy(F.xxhash64("word", F.lit(seed))).limit(CALIBRATION_WORDS).toArrow()
-    sample = pa.concat_batches(sample.to_batches())
+    sample = _random_words(members, CALIBRATION_WORDS, seed + 1)
     matches = members.mapInArrow(lambda batches: (_best_matches(sample, b, k) for b in batches), MATCH_SCHEMA)
     truth = top_rows(matches, ["word"], [F.desc("cosine"), "neighbour"], k).select("word", "cell").collect()
     cell_ranks = dict(zip(sample["word"].to_pylist(), _cell_order(sample["vector"], centres).argsort(axis=1)))

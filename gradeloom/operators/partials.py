@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gradeloom.operators.batches import runs
+from gradeloom.functions.batches import runs
 
 FAN_IN = 32
 BATCH_BYTES = 16 * 2**20

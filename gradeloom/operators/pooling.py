@@ -11,7 +11,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeloom.operators.batches import list_offsets, to_arrays
+from gradeloom.functions.batches import list_offsets, to_arrays
 from gradeloom.operators.distribution import fits_broadcast
 
 VECTOR_SIZE = 300

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.functions.text import span_words, word_spans
-from gradeloom.operators.distribution import broadcast_if_small, broadcast_summary
+from gradeloom.operators.distribution import broadcast_if_small, broadcast_summary, fan_out
 from gradeloom.sources.storage import cut_lineage
 
 
@@ -35,7 +35,7 @@ def suggest(words: DataFrame, lexicon: DataFrame) -> DataFrame:
     variants = F.expr("explode(transform(sequence(1, length(word) + 1), at -> overlay(word, '', at, 1)))")
     # A word two letters longer than any in the lexicon has no candidate, and would have many long variants.
     longest = lexicon.select(F.max(F.length("word"))).scalar()
-    asked = words.where(F.length("word") <= longest + 1).select("word", variants.alias("variant"))
+    asked = fan_out(words.where(F.length("word") <= longest + 1), "word").select("word", variants.alias("variant"))
     offered = lexicon.select(F.col("word").alias("candidate"), "freq", variants.alias("variant"))
     return (
         asked.join(offered, "variant")

@@ -12,6 +12,7 @@ from gradeloom.functions.placeholders import (
     count_tags,
     numbered_placeholders,
     tag_of,
+    tags_only,
 )
 from gradeloom.functions.text import word_count
 
@@ -19,9 +20,10 @@ SURFACE_COUNTS = ("nb_words", *TAG_COUNTS)
 
 
 def with_surface_counts(essays: DataFrame, tag_counts: Mapping[str, Sequence[str]] = TAG_COUNTS) -> DataFrame:
-    """Add `nb_words` and one count for each entry of `tag_counts`; all are null for a null text."""
-    placeholders = {name: count_tags("essay", tags) for name, tags in tag_counts.items()}
-    return essays.withColumns({"nb_words": word_count("essay"), **placeholders})
+    """Add `nb_words` and a count for each named set of placeholder tags; all are null for a null text."""
+    placeholders = {name: count_tags("_tags", tags) for name, tags in tag_counts.items()}
+    tagged = essays.withColumn("_tags", tags_only("essay"))
+    return tagged.withColumns({"nb_words": word_count("essay"), **placeholders}).drop("_tags")
 
 
 def blank_markup(essays: DataFrame, whole_number: bool = False) -> DataFrame:

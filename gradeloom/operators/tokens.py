@@ -1,6 +1,7 @@
 """Lemmas and stop words: dictionary lookups that keep an essay's tokens in order."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -9,62 +10,58 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.functions.text import normal_tokens
-from gradeloom.operators.batches import list_offsets
+from gradeloom.functions.batches import list_offsets
 from gradeloom.operators.distribution import fits_broadcast
+from gradeloom.sources.storage import cut_lineage
 
 
 def with_lemmas(essays: DataFrame, lemmas: DataFrame, key: Sequence[str] = ("essay_id",)) -> DataFrame:
     """Add the `normalized` tokens of `essay`, and `tokens`: the same with each known form as its lemma."""
-    dictionary = lemmas.selectExpr("form AS token", "lemma AS replacement")
-    return rewrite_tokens(essays.withColumn("normalized", normal_tokens("essay")), dictionary, key)
+    normalized = essays.withColumn("normalized", normal_tokens("essay"))
+    return rewrite_tokens(normalized, [lemmas.select("form", "lemma")], key)
 
 
 def with_content_words(
     essays: DataFrame, lemmas: DataFrame, stop_words: DataFrame, key: Sequence[str] = ("essay_id",)
 ) -> DataFrame:
     """Add `tokens`: the lemmas of `essay` that are not stop words, in order and with repeats."""
-    # One dictionary does both steps: every form and stop word leads to its lemma, or to nothing.
-    stops = stop_words.select(F.lower("word").alias("stop")).distinct()
-    lemmatized = lemmas.join(stops, F.expr("form = stop"), "full").selectExpr(
-        "coalesce(form, stop) AS token", "coalesce(lemma, stop) AS lemma"
-    )
-    dictionary = lemmatized.join(stops, F.expr("lemma = stop"), "left").selectExpr(
-        "token", "if(stop IS NULL, lemma, NULL) AS replacement"
-    )
     normalized = essays.withColumn("normalized", normal_tokens("essay"))
-    return rewrite_tokens(normalized, dictionary, key).drop("normalized")
+    dictionaries = [lemmas.select("form", "lemma"), stop_words.selectExpr("lower(word)", "string(NULL)")]
+    return rewrite_tokens(normalized, dictionaries, key).drop("normalized")
 
 
-def rewrite_tokens(rows: DataFrame, dictionary: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add `tokens`: the array `normalized` looked up once in a dictionary of unique (token, replacement).
+def rewrite_tokens(rows: DataFrame, dictionaries: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """Add `tokens`: the array `normalized`, looked up once in each table of (token, replacement) in turn.
 
-    A null replacement drops the token, and a token without an entry stays. A dictionary that fits is
-    broadcast and the tokens never leave their row; a larger one is joined, and they are regrouped by `key`.
+    A null replacement drops the token, and a token without an entry stays. Dictionaries that fit are
+    broadcast and the tokens never leave their row; larger ones are joined, and they are regrouped by `key`.
     """
-    if fits_broadcast(dictionary):
-        return rows.withColumn("tokens", _look_up_in_row(dictionary))
-    regrouped = (
-        rows.select(*key, F.posexplode_outer("normalized").alias("place", "token"))
-        .join(dictionary.withColumn("listed", F.lit(True)), "token", "left")
-        .selectExpr(*key, "place", "if(listed, replacement, token) AS token")
-        .where("token IS NOT NULL")
-        .groupBy(*key)
-        .agg(F.expr("sort_array(collect_list(struct(place, token))).token AS tokens"))
-    )
+    dictionaries = [dictionary.toDF("token", "replacement") for dictionary in dictionaries]
+    if fits_broadcast(reduce(DataFrame.union, dictionaries)):
+        return rows.withColumn("tokens", _look_up_in_row(dictionaries))
+
+    tokens = rows.select(*key, F.posexplode_outer("normalized").alias("place", "token"))
+    for dictionary in dictionaries:
+        entries = cut_lineage(dictionary.distinct()).withColumn("listed", F.lit(True))
+        looked_up = tokens.join(entries, "token", "left")
+        tokens = looked_up.selectExpr(*key, "place", "if(listed, replacement, token) AS token").dropna()
+    regrouped = tokens.groupBy(*key).agg(F.expr("sort_array(collect_list(struct(place, token))).token AS tokens"))
     return rows.join(regrouped, list(key), "left").withColumn("tokens", F.coalesce("tokens", F.array()))
 
 
-def _look_up_in_row(dictionary: DataFrame) -> Column:
+def _look_up_in_row(dictionaries: Sequence[DataFrame]) -> Column:
     """A hash lookup over whole batches. Spark's map type would scan the dictionary for every token."""
-    shared = dictionary.sparkSession.sparkContext.broadcast(dictionary.toArrow())
+    context = dictionaries[0].sparkSession.sparkContext
+    shared = context.broadcast([dictionary.toArrow() for dictionary in dictionaries])
 
     @F.arrow_udf("array<string>")
     def look_up(token_lists: pa.Array) -> pa.Array:
-        tokens, entries = token_lists.flatten(), shared.value
-        entry = pc.index_in(tokens, entries["token"])
-        rewritten = pc.if_else(entry.is_valid(), entries["replacement"].combine_chunks().take(entry), tokens)
-        kept_before = np.concatenate([[0], np.cumsum(rewritten.is_valid().to_numpy(zero_copy_only=False))])
+        tokens = token_lists.flatten()
+        for entries in shared.value:
+            entry = pc.index_in(tokens, entries["token"])
+            tokens = pc.if_else(entry.is_valid(), entries["replacement"].combine_chunks().take(entry), tokens)
+        kept_before = np.concatenate([[0], np.cumsum(tokens.is_valid().to_numpy(zero_copy_only=False))])
         offsets = kept_before[list_offsets(token_lists)].astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, rewritten.drop_null())
+        return pa.ListArray.from_arrays(offsets, tokens.drop_null())
 
     return look_up("normalized")

@@ -9,6 +9,7 @@ from gradeloom.operators.grammar import hits_by_topic
 from gradeloom.operators.scores import score_table, scored
 from gradeloom.operators.spelling import list_misspellings
 from gradeloom.operators.surface import SURFACE_COUNTS, blank_markup, count_placeholders, with_surface_counts
+from gradeloom.plans.concurrency import side_by_side
 from gradeloom.plans.intake import upsert_delivered_essays
 from gradeloom.plans.labels import grades
 from gradeloom.sources.workspace import Workspace
@@ -94,7 +95,8 @@ def build_corrected_essays(spark: SparkSession, data_dir: str, work_dir: str | N
 def refresh_corrected_essays(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Bring the corrected stage up to date with the deliveries, correcting only new or changed texts."""
     space = Workspace(spark, data_dir, work_dir)
-    earlier = corrected_essays(space)
-    merged = scored(upsert_delivered_essays(spark, data_dir, space.work_dir)).drop("outcome")
-    refreshed = correction.refresh_corrected(earlier, merged, *checker_tables(space))
+    earlier, merged = side_by_side(
+        spark, lambda: corrected_essays(space), lambda: upsert_delivered_essays(spark, data_dir, space.work_dir)
+    )
+    refreshed = correction.refresh_corrected(earlier, scored(merged).drop("outcome"), *checker_tables(space))
     return space.stage("corrected_essays").publish(refreshed).select(*CORRECTED_COLUMNS, "recomputed")

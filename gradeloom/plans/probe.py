@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gradeloom.operators.scores import exemplars
 from gradeloom.operators.text_model import draw_passages, fit_ngrams, join_passages
+from gradeloom.plans.concurrency import side_by_side
 from gradeloom.plans.grading import featurize, grade, topic_graders
 from gradeloom.sources.essay_files import essays_to_files, files_to_essays
 from gradeloom.sources.formats import TextFiles
@@ -27,10 +28,14 @@ def generate_and_score_probe(spark: SparkSession, data_dir: str, work_dir: str |
     The text model, the essay's file and its features are each saved, and a rerun starts from the last.
     """
     space = Workspace(spark, data_dir, work_dir)
-    files = space.stage("probe_text", TextFiles()).ensure(
-        lambda: essays_to_files(join_passages(generate_passages(spark, data_dir, space.work_dir)))
-    )
-    essay = files_to_essays(files)
-    featurized = space.stage("probe_features").ensure(lambda: featurize(space, essay))
-    scores = grade(featurized, topic_graders(space)).select("essay_id", "nb_words", "z_score", "raw_score")
-    return essay.join(scores, "essay_id")
+
+    def write_essay() -> DataFrame:
+        return essays_to_files(join_passages(generate_passages(spark, data_dir, space.work_dir)))
+
+    def essay_with_features() -> DataFrame:
+        essay = files_to_essays(space.stage("probe_text", TextFiles()).ensure(write_essay))
+        featurized = space.stage("probe_features").ensure(lambda: featurize(space, essay))
+        return essay.join(featurized, ["essay_id", "essay_set"])
+
+    graded = grade(*side_by_side(spark, essay_with_features, lambda: topic_graders(space)))
+    return graded.select("essay_id", "essay_set", "essay", "nb_words", "z_score", "raw_score")

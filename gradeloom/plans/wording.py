@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gradeloom.functions.text import shrink_whitespace, tokenize
 from gradeloom.operators import terms
+from gradeloom.operators.distribution import fan_out
 from gradeloom.operators.tokens import with_content_words, with_lemmas
 from gradeloom.plans.language import corrected_essays
 from gradeloom.sources.formats import Parquet
@@ -45,7 +46,7 @@ def topic_word_clouds(spark: SparkSession, data_dir: str, work_dir: str | None =
     space = Workspace(spark, data_dir, work_dir)
     ignored = terms.ignored_terms(space.table("stop_words"))
     return space.stage("top_terms", Parquet(partition_by=("essay_set",))).ensure(
-        lambda: terms.top_terms(terms.topic_terms(corrected_essays(space), ignored))
+        lambda: fan_out(terms.top_terms(terms.topic_terms(corrected_essays(space), ignored)), "essay_set")
     )
 
 

@@ -11,7 +11,7 @@ import pyarrow.fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gradeloom.operators.batches import runs
+from gradeloom.functions.batches import runs
 from gradeloom.sources.storage import full_uri
 
 
