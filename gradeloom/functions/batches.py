@@ -26,6 +26,17 @@ def runs(
         yield key, map(itemgetter(1), stretch)
 
 
+def records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (record for batch in batches for record in batch.to_pylist())
+
+
+def to_batch(rows: Sequence[Sequence], schema: pa.Schema) -> pa.RecordBatch:
+    """Rows as one batch; NaN becomes null."""
+    columns = zip(*rows) if rows else [()] * len(schema)
+    arrays = [pa.array(values, kind, from_pandas=True) for values, kind in zip(columns, schema.types)]
+    return pa.record_batch(arrays, schema=schema)
+
+
 def to_matrix(vectors: pa.ListArray) -> np.ndarray:
     """A non-empty column of equally long arrays as a matrix of doubles with one row each."""
     values = vectors.flatten().to_numpy(zero_copy_only=False)

@@ -1,31 +1,8 @@
 """Vectors held as arrays, and the statistics that put grades on one scale."""
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gradeloom.functions.batches import to_matrix
-
-
-def dot(left: Column | str, right: Column | str) -> Column:
-    """The dot product of two equally long arrays in double precision, or null if either is null.
-
-    This one runs on Arrow batches: Spark interprets `zip_with` and `aggregate` entry by entry, which is
-    several times slower at a width of 300.
-    """
-
-    @F.arrow_udf("double")
-    def row_products(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        present = pc.and_(lefts.is_valid(), rights.is_valid()).to_numpy(zero_copy_only=False)
-        products = np.zeros(len(present))
-        if present.any():
-            products[present] = np.vecdot(to_matrix(lefts.filter(present)), to_matrix(rights.filter(present)))
-        return pa.array(products, mask=~present)
-
-    return row_products(left, right)
-
 
 def is_nonzero(vector: Column | str) -> Column:
     return (F.array_max(vector) > 0) | (F.array_min(vector) < 0)

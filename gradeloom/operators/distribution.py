@@ -1,6 +1,6 @@
 """Decisions about where rows go: spreading small inputs, and broadcasting only what was measured."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, NumericType, StringType, StructField, StructType
 
+from gradeloom.functions.batches import to_batch
 from gradeloom.sources.storage import cut_lineage
 
 BROADCAST_LIMIT = "spark.gradeloom.broadcastLimitBytes"
@@ -30,7 +31,8 @@ def fan_out(rows: DataFrame, *key: str) -> DataFrame:
     """
     spark = rows.sparkSession
     width = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
-    return rows.repartition(width, *key)
+    # Through an expression, as a repartition by columns that the rows are grouped by is optimised away.
+    return rows.repartition(width, F.xxhash64(*key))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -54,11 +56,12 @@ def broadcast_summary(summary: DataFrame) -> DataFrame:
     return broadcast_if_small(cut_lineage(summary))
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few rows, such as fitted models, as a local relation, which needs no Python task to be read."""
     struct = StructType.fromDDL(schema)
-    table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
-    return spark.createDataFrame(table, struct)
+    if not rows:
+        return spark.createDataFrame([], struct).limit(0)
+    return spark.createDataFrame(pa.table(to_batch(rows, to_arrow_schema(struct))), struct)
 
 
 def _field_bytes(field: StructField) -> str:

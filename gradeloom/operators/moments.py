@@ -7,7 +7,6 @@ than any other.
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gradeloom.functions.batches import runs, to_matrix
-from gradeloom.operators.partials import Partial, key_fields, map_to_partials, merge_partials
+from gradeloom.functions.batches import records, runs, to_batch, to_matrix
+from gradeloom.operators.partials import Partial, gather, key_fields, map_to_partials, merge_partials
 
 # Below this pivot, forming cross-products has cost too many digits to tell near from exact dependence.
 MIN_CHOLESKY_PIVOT = 1e-3
+MAX_STACKED_ROWS = 4_096
 
 
 @dataclass(frozen=True)
@@ -40,6 +40,20 @@ class Moments:
         offset = shifted.mean(axis=0)
         return cls(len(rows), rows[0] + offset, _shorten(shifted - offset))
 
+    @classmethod
+    def total(cls, parts: Iterable["Moments"]) -> "Moments":
+        """The moments of all the parts' rows together (Chan, Golub and LeVeque 1983)."""
+        parts = iter(parts)
+        first = next(parts)
+        n, mean, roots, height = first.n, first.mean, [first.root], len(first.root)
+        for part in parts:
+            gap, share = part.mean - mean, part.n / (n + part.n)
+            roots += [part.root, gap * np.sqrt(n * share)]
+            n, mean, height = n + part.n, mean + gap * share, height + len(part.root) + 1
+            if height > MAX_STACKED_ROWS:
+                roots, height = [_shorten(np.vstack(roots))], len(mean)
+        return cls(n, mean, _shorten(np.vstack(roots)))
+
     @classmethod
     def decode(cls, n: int, state: bytes) -> "Moments":
         width, values = int.from_bytes(state[:8]), np.frombuffer(state, offset=8)
@@ -48,12 +62,6 @@ class Moments:
     def encode(self) -> bytes:
         return len(self.mean).to_bytes(8) + self.mean.tobytes() + self.root.tobytes()
 
-    def __add__(self, other: "Moments") -> "Moments":
-        """The moments of both sets of rows together (Chan, Golub and LeVeque 1983)."""
-        n, gap = self.n + other.n, other.mean - self.mean
-        root = np.vstack([self.root, other.root, gap * np.sqrt(self.n * other.n / n)])
-        return Moments(n, self.mean + gap * (other.n / n), _shorten(root))
-
     def select(self, columns: Sequence[int]) -> "Moments":
         return Moments(self.n, self.mean[columns], self.root[:, columns])
 
@@ -80,12 +88,14 @@ def _shorten(root: np.ndarray) -> np.ndarray:
         return root
     products = root.T @ root
     varying = np.flatnonzero(products.diagonal())
-    short = np.zeros((len(varying), root.shape[1]))
+    if not len(varying):
+        return root[:1]
     try:
         factor = np.linalg.cholesky(products[np.ix_(varying, varying)], upper=True)
         accurate = (factor.diagonal() ** 2 >= MIN_CHOLESKY_PIVOT**2 * products.diagonal()[varying]).all()
     except np.linalg.LinAlgError:
         accurate = False
+    short = np.zeros((len(varying), root.shape[1]))
     short[:, varying] = factor if accurate else np.linalg.qr(root[:, varying], mode="r")
     return short
 
@@ -99,38 +109,41 @@ def group_moments(rows: DataFrame, keys: Sequence[str], target: str | None = Non
 
     def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Partial]:
         for key, parts in runs(batches, keys):
-            moments = reduce(Moments.__add__, map(summarise, parts))
+            moments = Moments.total(map(summarise, parts))
             yield key, moments.n, moments.encode()
 
     # The local sort lets a task hold one group's moments at a time, however many groups there are.
     narrow = rows.select(*keys, "features", *([target] if target else []))
     grouped = narrow.sortWithinPartitions(*keys) if keys else narrow
-    return merge_moments(map_to_partials(grouped, StructType(narrow.schema.fields[: len(keys)]), reduce_partition))
+    return merge_moments(map_to_partials(grouped, narrow.schema[: len(keys)], reduce_partition))
 
 
 def merge_moments(partials: DataFrame) -> DataFrame:
     """Merge rows of (keys, n, state) that have equal keys; drop a key column first to roll groups up."""
 
     def combine(parts: Iterator[tuple[int, bytes]]) -> tuple[int, bytes]:
-        moments = reduce(Moments.__add__, (Moments.decode(n, state) for n, state in parts))
+        moments = Moments.total(Moments.decode(n, state) for n, state in parts)
         return moments.n, moments.encode()
 
     return merge_partials(partials, combine)
 
 
-def map_moments(moments: DataFrame, analyse: Callable[[Moments], Iterable[Sequence]], schema: str) -> DataFrame:
-    """Run `analyse` on each group's moments in a task. The rows it yields follow the group's keys."""
-    keys = key_fields(moments)
-    result = StructType([*keys, *StructType.fromDDL(schema)])
+def map_moments(
+    moments: DataFrame, analyse: Callable[..., Iterable[Sequence]], schema: str, across: str | None = None
+) -> DataFrame:
+    """Run `analyse` on each group's `Moments` in a task. The rows it yields follow the group's keys.
+
+    `across` names a key with a few values, such as the split, that `analyse` is to see together: it then
+    gets a dict from those values to their moments.
+    """
+    keys = key_fields(moments.drop(across) if across else moments)
+    key_names, result = keys.names, StructType([*keys, *StructType.fromDDL(schema)])
     arrow_schema = to_arrow_schema(result)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in (group for batch in batches for group in batch.to_pylist()):
-            key = [group[name] for name in keys.names]
-            rows = [(*key, *row) for row in analyse(Moments.decode(group["n"], group["state"]))]
-            if rows:
-                columns = zip(zip(*rows), arrow_schema.types)
-                arrays = [pa.array(values, kind, from_pandas=True) for values, kind in columns]
-                yield pa.record_batch(arrays, schema=arrow_schema)
-
-    return moments.mapInArrow(run, result)
+        for key, parts in runs(batches, key_names):
+            found = {row.get(across): Moments.decode(row["n"], row["state"]) for row in records(parts)}
+            if rows := [(*key, *row) for row in analyse(found if across else found[None])]:
+                yield to_batch(rows, arrow_schema)
+
+    return (gather(moments, key_names) if across else moments).mapInArrow(run, result)

@@ -26,14 +26,16 @@ def running_total(
     ranged = cut_lineage(ranged.withColumns({"_range": F.spark_partition_id(), "_amount": amount}))
     local_group = [*group_by, "_range"]
 
-    earlier_ranges = Window.partitionBy(*group_by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    by_range = Window.partitionBy(*group_by).orderBy("_range")
+    earlier_total = F.sum("_total").over(by_range.rowsBetween(Window.unboundedPreceding, -1))
     totals = ranged.groupBy(local_group).agg(F.sum("_amount").alias("_total"))
-    shifts = totals.select(*local_group, F.sum("_total").over(earlier_ranges).alias("_shift"))
     # Only the first group of a range can have begun earlier: at most one row per partition is broadcast.
-    shifts = F.broadcast(shifts.where("_shift IS NOT NULL"))
+    shifts = F.broadcast(totals.select(*local_group, earlier_total.alias("_shift")).dropna())
 
+    # Each range keeps a task of its own; hashing them for the window would put several into one.
+    placed = ranged.repartitionById(max(ranged.rdd.getNumPartitions(), 1), "_range")
     so_far = Window.partitionBy(local_group).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    summed = ranged.withColumn(name, F.sum("_amount").over(so_far)).join(shifts, local_group, "left")
+    summed = placed.withColumn(name, F.sum("_amount").over(so_far)).join(shifts, local_group, "left")
     return summed.select(*rows.columns, F.expr(f"{name} + coalesce(_shift, 0)").alias(name))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gradeloom.functions.batches import runs
+from gradeloom.functions.batches import records, runs, to_batch
 
 FAN_IN = 32
 BATCH_BYTES = 16 * 2**20
@@ -30,19 +30,16 @@ def map_to_partials(
     schema = StructType(list(keys)).add("n", "long").add("state", "binary")
     arrow_schema = to_arrow_schema(schema)
 
-    def as_batch(records: list[tuple]) -> pa.RecordBatch:
-        return pa.record_batch([list(column) for column in zip(*records)], schema=arrow_schema)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records, size = [], 0
+        pending, size = [], 0
         for key, n, state in reduce(batches):
-            records.append((*key, n, state))
+            pending.append((*key, n, state))
             size += len(state)
             if size >= BATCH_BYTES:
-                yield as_batch(records)
-                records, size = [], 0
-        if records:
-            yield as_batch(records)
+                yield to_batch(pending, arrow_schema)
+                pending, size = [], 0
+        if pending:
+            yield to_batch(pending, arrow_schema)
 
     return rows.mapInArrow(run, schema)
 
@@ -56,23 +53,27 @@ def merge_partials(partials: DataFrame, combine: Combine) -> DataFrame:
 
     The tree is as deep as the cluster is wide: each task merges what about `FAN_IN` cores produced.
     """
-    keys = key_fields(partials).names
     lanes = math.ceil(partials.sparkSession.sparkContext.defaultParallelism / FAN_IN)
     while lanes > 1:
         laned = partials.withColumn("_lane", F.spark_partition_id() % lanes)
-        partials = _merge_level(laned, [*keys, "_lane"], combine).drop("_lane")
+        partials = _merge_level(laned, combine).drop("_lane")
         lanes = math.ceil(lanes / FAN_IN)
-    return _merge_level(partials, keys, combine)
+    return _merge_level(partials, combine)
+
 
+def gather(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring the partials of each key next to one another, for a task to go through with `runs`."""
+    return partials.repartition(*keys).sortWithinPartitions(*keys) if keys else partials.repartition(1)
+
+
+def _merge_level(partials: DataFrame, combine: Combine) -> DataFrame:
+    keys = key_fields(partials).names
 
-def _merge_level(partials: DataFrame, keys: Sequence[str], combine: Combine) -> DataFrame:
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Partial]:
         for key, parts in runs(batches, keys):
-            pairs = (pair for part in parts for pair in zip(part["n"].to_pylist(), part["state"].to_pylist()))
-            yield key, *combine(pairs)
+            yield key, *combine((partial["n"], partial["state"]) for partial in records(parts))
 
-    grouped = partials.repartition(*keys).sortWithinPartitions(*keys) if keys else partials.repartition(1)
-    return map_to_partials(grouped, StructType([partials.schema[key] for key in keys]), merge)
+    return map_to_partials(gather(partials, keys), key_fields(partials), merge)
 
 
 def add_arrays(dtype: type) -> Combine:

@@ -5,18 +5,16 @@ number of models costs one pass over the rows, which need the columns `features`
 """
 
 from collections.abc import Iterator, Mapping, Sequence
-from functools import reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from gradeloom.functions.numeric import dot
+from gradeloom.functions.batches import to_matrix
 from gradeloom.operators.distribution import broadcast_if_small
 from gradeloom.operators.moments import Moments, group_moments, map_moments, merge_moments
-from gradeloom.operators.partials import key_fields
 
 ALPHA = 1.0
 
@@ -84,74 +82,87 @@ def named_coefficients(models: DataFrame, names: Sequence[str]) -> DataFrame:
     return models.select("*", F.inline(F.arrays_zip(variables, coefficients))).drop("weights", "intercept")
 
 
-def predict(
-    rows: DataFrame, models: DataFrame, keys: Sequence[str], name: str = "prediction", how: str = "left"
-) -> DataFrame:
-    """Add the output of each row's stored model. A row without one gets null, or with `how='inner'` goes."""
-    joined = rows.join(broadcast_if_small(models.select(*keys, "intercept", "weights")), list(keys), how)
-    return joined.select(*rows.columns, (F.col("intercept") + dot("weights", "features")).alias(name))
+def predict(rows: DataFrame, **outputs: tuple[DataFrame, Sequence[str]]) -> DataFrame:
+    """Replace `features` by one column for each `name=(models, keys)`: null where a row has no such model.
+
+    The models should be stored. The products are taken on Arrow batches, as Spark would interpret
+    `zip_with` entry by entry.
+    """
+    passed = [field for field in rows.schema if field.name != "features"]
+    for name, (models, keys) in outputs.items():
+        coefficients = models.select(*keys, F.array_append("weights", F.col("intercept")).alias(name))
+        rows = rows.join(broadcast_if_small(coefficients), list(keys), "left")
+    passed_names, output_names = [field.name for field in passed], list(outputs)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            result = batch.select(passed_names)
+            for name in output_names:
+                covered, values = batch.filter(batch[name].is_valid()), np.full(batch.num_rows, np.nan)
+                if covered.num_rows:
+                    own = to_matrix(covered[name])
+                    products = np.vecdot(to_matrix(covered["features"]), own[:, :-1])
+                    values[np.asarray(batch[name].is_valid())] = products + own[:, -1]
+                result = result.append_column(name, pa.array(values, from_pandas=True))
+            yield result
+
+    return rows.mapInArrow(apply, StructType(passed + [StructField(name, DoubleType()) for name in outputs]))
 
 
 def predict_both_ways(rows: DataFrame, models: DataFrame) -> DataFrame:
-    """Add `overall_prediction` and `topic_prediction` from models of `topic_and_overall_moments`."""
-    overall = predict(rows, models.where("essay_set IS NULL"), ["embedding"], "overall_prediction")
-    return predict(overall, models, ["embedding", "essay_set"], "topic_prediction")
+    """`overall_prediction` and `topic_prediction` from the models of `topic_and_overall_moments`."""
+    overall = models.where("essay_set IS NULL"), ["embedding"]
+    return predict(rows, overall_prediction=overall, topic_prediction=(models, ["embedding", "essay_set"]))
 
 
 def regression_errors(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """(keys, n, mse, mae) of `prediction` against `score`, for the groups that have predictions."""
-    # Rows without a prediction are left to the aggregates: a filter would have it computed twice.
-    errors = predictions.selectExpr(*keys, "score - prediction AS error").groupBy(*keys)
-    measures = ["count(error) AS n", "avg(error * error) AS mse", "avg(abs(error)) AS mae"]
-    return errors.agg(*map(F.expr, measures)).where("n > 0")
+    """(keys, n, mse, mae) of `prediction` against `score`, over the rows that have both."""
+    errors = predictions.selectExpr(*keys, "score - prediction AS error").where("error IS NOT NULL")
+    measures = ["count(*) AS n", "avg(error * error) AS mse", "avg(abs(error)) AS mae"]
+    return errors.groupBy(*keys).agg(*map(F.expr, measures))
 
 
 def holdout_errors(
     moments: DataFrame, feature_groups: Mapping[str, Sequence[int]] | None = None, alpha: float = ALPHA
 ) -> DataFrame:
-    """Fit and judge a model for each group with train rows, from moments that have `split` among their keys.
+    """Fit and judge a model for each group with train rows, from moments that have `split` as a key.
 
     `feature_groups` names sets of feature places to get a model each; by default there is one, 'all'.
     """
-    keys = key_fields(moments.drop("split"))
-    results = StructType.fromDDL(
-        "feature_group string, n_features int, n_train bigint, train_mse double, n_test bigint, test_mse double"
-    )
 
-    def judge(key: tuple, by_split: pd.DataFrame) -> pd.DataFrame:
-        sides = {side.split: Moments.decode(side.n, side.state) for side in by_split.itertuples()}
+    def judge(sides: dict[str, Moments]) -> Iterator[tuple]:
         if "train" not in sides:
-            return pd.DataFrame()
-        records = []
+            return
         for name, places in (feature_groups or {"all": range(len(sides["train"].mean) - 1)}).items():
             chosen = {split: side.select([*places, -1]) for split, side in sides.items()}
             model = solve(chosen["train"], alpha)
             errors = {split: (side.n, mean_squared_error(side, *model)) for split, side in chosen.items()}
-            records.append((*key, name, len(places), *errors["train"], *errors.get("test", (0, None))))
-        return pd.DataFrame(records)
+            yield name, len(places), *errors["train"], *errors.get("test", (0, None))
 
-    return moments.groupBy(keys.names).applyInPandas(judge, StructType([*keys, *results]))
+    measures = "n_train bigint, train_mse double, n_test bigint, test_mse double"
+    return map_moments(moments, judge, f"feature_group string, n_features int, {measures}", across="split")
 
 
-def cross_validate(rows: DataFrame, keys: Sequence[str], alpha_exponents: Sequence[int], folds: int = 5) -> DataFrame:
+def cross_validate(
+    rows: DataFrame, keys: Sequence[str], alpha_exponents: Sequence[int], folds: int = 5
+) -> DataFrame:
     """(keys, alpha_exponent, n, cv_mse, is_best) for each group with rows in two folds or more.
 
     A row's fold is its id modulo `folds`. Each fold is summarised once; adding up the other folds' moments
     then gives every training set without another pass. Ties go to the larger penalty.
     """
-    moments = group_moments(rows.withColumn("fold", F.pmod("essay_id", F.lit(folds))), [*keys, "fold"], "score")
-    results = StructType.fromDDL("alpha_exponent int, n bigint, cv_mse double, is_best boolean")
 
-    def validate(key: tuple, by_fold: pd.DataFrame) -> pd.DataFrame:
-        parts = [Moments.decode(fold.n, fold.state) for fold in by_fold.itertuples()]
+    def validate(parts: dict[int, Moments]) -> Iterator[tuple]:
         if len(parts) < 2:
-            return pd.DataFrame()
-        n, errors = sum(part.n for part in parts), dict.fromkeys(alpha_exponents, 0.0)
-        for held_out in parts:
-            others = reduce(Moments.__add__, (part for part in parts if part is not held_out))
+            return
+        n, errors = sum(part.n for part in parts.values()), dict.fromkeys(alpha_exponents, 0.0)
+        for held_out in parts.values():
+            others = Moments.total(part for part in parts.values() if part is not held_out)
             for exponent in alpha_exponents:
-                errors[exponent] += mean_squared_error(held_out, *solve(others, 10.0**exponent)) * held_out.n / n
+                errors[exponent] += mean_squared_error(held_out, *solve(others, 10.0**exponent)) * held_out.n
         best = min(alpha_exponents, key=lambda exponent: (errors[exponent], -exponent))
-        return pd.DataFrame([(*key, exponent, n, error, exponent == best) for exponent, error in errors.items()])
+        yield from ((exponent, n, error / n, exponent == best) for exponent, error in errors.items())
 
-    return moments.groupBy(*keys).applyInPandas(validate, StructType([*moments.schema.fields[: len(keys)], *results]))
+    moments = group_moments(rows.withColumn("fold", F.pmod("essay_id", folds)), [*keys, "fold"], "score")
+    schema = "alpha_exponent int, n bigint, cv_mse double, is_best boolean"
+    return map_moments(moments, validate, schema, across="fold")

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.functions.text import ngrams, raw_tokens
-from gradeloom.operators.distribution import fits_broadcast, small_frame
+from gradeloom.operators.distribution import broadcast_summary, fits_broadcast, small_frame
+from gradeloom.sources.storage import cut_lineage
 
 BOUNDARY = ""
 PASSAGE_SCHEMA = "passage_no int, passage string, n_tokens int"
@@ -26,20 +27,20 @@ DRAW_DIGITS = 12
 def fit_ngrams(essays: DataFrame, order: int = 3) -> DataFrame:
     """(context_1, ..., next_token, n, probability) for every `order` neighbouring tokens of an essay.
 
-    The result is sorted by context, so that a lookup in its saved form skips most of the files.
+    Partitions are sorted by context, so that a lookup in the saved model skips most of each file.
     """
     context = [f"context_{place}" for place in range(1, order)]
     padded = F.concat(F.array_repeat(F.lit(BOUNDARY), order - 1), raw_tokens("essay"), F.lit([BOUNDARY]))
-    counts = (
+    counts = cut_lineage(
         essays.select(padded.alias("padded"))
         .select(F.inline(ngrams("padded", [*context, "next_token"])))
         .where(F.concat(*context, "next_token") != BOUNDARY)
         .groupBy(*context, "next_token")
         .agg(F.count("*").alias("n"))
     )
-    totals = counts.groupBy(context).agg(F.sum("n").alias("total"))
+    totals = broadcast_summary(counts.groupBy(context).agg(F.sum("n").alias("total")))
     model = counts.join(totals, context).selectExpr(*counts.columns, "n / total AS probability")
-    return model.orderBy(*context, "next_token")
+    return model.sortWithinPartitions(*context)
 
 
 def draw_passages(

@@ -2,15 +2,20 @@
 
 from pyspark.sql import DataFrame
 
+from gradeloom.operators.distribution import spread
 from gradeloom.operators.features import design_rows, labelled_rows
 from gradeloom.sources.workspace import Workspace
 
 
+def archived_features(space: Workspace) -> DataFrame:
+    return spread(space.table("feature_rows"), "essay_id")
+
+
 def archived_rows(space: Workspace) -> DataFrame:
     """All complete feature rows, labelled or not."""
-    return design_rows(space.table("feature_rows"))
+    return design_rows(archived_features(space))
 
 
 def archived_labelled_rows(space: Workspace) -> DataFrame:
     """The complete feature rows that have a score."""
-    return labelled_rows(space.table("feature_rows"), space.table("feature_labels"))
+    return labelled_rows(archived_features(space), space.table("feature_labels"))

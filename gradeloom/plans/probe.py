@@ -37,5 +37,6 @@ def generate_and_score_probe(spark: SparkSession, data_dir: str, work_dir: str |
         featurized = space.stage("probe_features").ensure(lambda: featurize(space, essay))
         return essay.join(featurized, ["essay_id", "essay_set"])
 
-    graded = grade(*side_by_side(spark, essay_with_features, lambda: topic_graders(space)))
+    essay, graders = side_by_side(spark, essay_with_features, lambda: topic_graders(space))
+    graded = grade(essay, graders, keep=["essay_id", "essay", "nb_words"])
     return graded.select("essay_id", "essay_set", "essay", "nb_words", "z_score", "raw_score")

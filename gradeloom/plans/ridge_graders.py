@@ -24,7 +24,7 @@ from gradeloom.operators.ordering import top_rows
 from gradeloom.operators.score_log import ridge_name
 from gradeloom.operators.scores import standardize
 from gradeloom.operators.splits import exact_split
-from gradeloom.plans.archive import archived_labelled_rows, archived_rows
+from gradeloom.plans.archive import archived_features, archived_labelled_rows, archived_rows
 from gradeloom.plans.labels import grades
 from gradeloom.sources.formats import Csv
 from gradeloom.sources.workspace import Workspace
@@ -111,7 +111,7 @@ def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_embedding_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each topic, which embedding grades unseen essays better, judged on the essays that have both."""
     space = Workspace(spark, data_dir)
-    features = space.table("feature_rows").where(F.col("embedding").isin(*EMBEDDINGS))
+    features = archived_features(space).where(F.col("embedding").isin(*EMBEDDINGS))
     in_both = features.where(is_complete()).groupBy("essay_id", "essay_set").count().where("count = 2")
     rows = labelled_rows(features, space.table("feature_labels").join(in_both, "essay_id", "left_semi"))
     errors = ridge.holdout_errors(group_moments(rows, ["embedding", "essay_set", "split"], "score"))
@@ -132,7 +132,7 @@ def essays_for_review(
     space = Workspace(spark, data_dir, work_dir)
     rows = archived_labelled_rows(space).where(F.col("embedding") == embedding)
     models = space.stage(f"{embedding}_ridge_models").ensure(lambda: ridge.fit_ridge(train_rows(rows), ["essay_set"]))
-    predicted = ridge.predict(rows.where("split = 'test'"), models, ["essay_set"], how="inner")
+    predicted = ridge.predict(rows.where("split = 'test'"), prediction=(models, ["essay_set"])).dropna()
     residuals = predicted.selectExpr("essay_set", "essay_id", "score", "prediction", "score - prediction AS residual")
     worst = top_rows(residuals, ["essay_set"], [F.round(F.abs("residual"), 6).desc(), "essay_id"], k)
     return worst.select("essay_set", "place", "essay_id", "score", "prediction", "residual")

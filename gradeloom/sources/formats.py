@@ -49,9 +49,9 @@ class Csv:
     def read(self, spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
         stored = [field for field in schema if field.name not in self.partition_by]
         has_text = any(field.dataType.typeName() == "string" for field in stored)
-        return spark.read.csv(
-            folder, schema, header=self.header, escape='"', multiLine=has_text, mode="FAILFAST"
-        )
+        # With a null marker that never occurs, an empty field is null and a quoted one stays empty text.
+        reader = spark.read.options(escape='"', nullValue="\0", multiLine=has_text, mode="FAILFAST")
+        return reader.csv(folder, schema, header=self.header)
 
 
 @dataclass(frozen=True)

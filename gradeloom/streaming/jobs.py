@@ -6,7 +6,7 @@ Called again with the same `work_dir`, a job resumes from its checkpoint and rea
 from pyspark.sql import DataFrame, SparkSession
 
 from gradeloom.operators.deliveries import FIELDS
-from gradeloom.plans.grading import GRADE_COLUMNS, featurize, grade, topic_graders
+from gradeloom.plans.grading import featurize, grade, topic_graders
 from gradeloom.sources.workspace import Workspace
 from gradeloom.streaming import streams
 from gradeloom.streaming.arrivals import table_arrivals
@@ -31,7 +31,7 @@ def stream_score_new_essays(spark: SparkSession, data_dir: str, work_dir: str |
     graders = topic_graders(space)
 
     def grade_batch(essays: DataFrame) -> DataFrame:
-        return grade(featurize(space, essays), graders).select(*GRADE_COLUMNS)
+        return grade(featurize(space, essays), graders)
 
     submissions = table_arrivals(space, "new_essays")
     return streams.current_grades(submissions, grade_batch, space.path("streams/grades")).catch_up()

@@ -1,5 +1,3 @@
-from functools import reduce
-
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -29,7 +27,7 @@ def tangled_columns(n_rows: int) -> np.ndarray:
 @given(st.lists(st.integers(1, 40), min_size=1, max_size=6))
 def test_moments_do_not_depend_on_how_rows_are_cut(sizes):
     matrix = tangled_columns(sum(sizes))
-    merged = reduce(Moments.__add__, map(Moments.of, np.split(matrix, np.cumsum(sizes)[:-1])))
+    merged = Moments.total(map(Moments.of, np.split(matrix, np.cumsum(sizes)[:-1])))
     restored = Moments.decode(merged.n, merged.encode())
     lengths = np.maximum(np.linalg.norm(matrix, axis=0), 1e-9)
     root, unit = restored.uncentred_root / lengths, matrix / lengths
