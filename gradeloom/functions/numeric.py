@@ -1,4 +1,4 @@
-"""Vectors held as arrays, and the statistics that put grades on one scale."""
+"""Checks of vectors held as arrays, and statistics of grades."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +22,15 @@ def sample_deviation(value: Column | str) -> Column:
     return F.when(deviation.isNotNull() & (F.min(value) == F.max(value)), 0.0).otherwise(deviation)
 
 
+def weighted_kappa(first: str, second: str) -> Column:
+    """Aggregate: the quadratic weighted kappa of two filled grade columns; null if all grades are equal."""
+    a, b = F.col(first).cast("double"), F.col(second).cast("double")
+    # The mean squared difference over all pairings of an a with a b follows from their moments.
+    by_chance = F.var_pop(a) + F.var_pop(b) + F.avg(a - b) ** 2
+    grades_vary = F.min(F.least(a, b)) < F.max(F.greatest(a, b))
+    return F.when(grades_vary, 1 - F.try_divide(F.avg((a - b) ** 2), by_chance))
+
+
 def z_score(value: str, mean: str, deviation: str) -> Column:
     """(value - mean) / deviation: null without a mean, and 0 if the deviation is 0 or undefined."""
     scaled = F.try_divide(F.col(value) - F.col(mean), deviation)

@@ -20,12 +20,13 @@ def count_errors(
 
     The text is dropped before the join, so only counts are shuffled.
     """
-    unknown = unknown_words(essays, lexicon, key).groupBy(*key).agg(F.expr("int(count(*)) AS n_unknown_words"))
+    unknown = unknown_words(essays, lexicon, key).groupBy(*key).agg(F.expr("int(count(*)) AS n_found"))
     return (
         with_rule_hits(essays, rules)
         .drop("essay")
         .join(unknown, list(key), "left")
-        .withColumn("n_unknown_words", F.expr("if(n_rule_hits IS NULL, NULL, coalesce(n_unknown_words, 0))"))
+        .withColumn("n_unknown_words", F.expr("if(n_rule_hits IS NULL, NULL, coalesce(n_found, 0))"))
+        .drop("n_found")
         .withColumn("nb_orth_error", F.expr("n_unknown_words + n_rule_hits"))
     )
 
@@ -52,7 +53,9 @@ def correct_essays(
     )
 
 
-def refresh_corrected(earlier: DataFrame, essays: DataFrame, lexicon: DataFrame, rules: DataFrame) -> DataFrame:
+def refresh_corrected(
+    earlier: DataFrame, essays: DataFrame, lexicon: DataFrame, rules: DataFrame
+) -> DataFrame:
     """What `correct_essays(essays)` gives, taking every unchanged text from its `earlier` result.
 
     `recomputed` marks the essays that were new or whose raw text had changed.
@@ -60,8 +63,8 @@ def refresh_corrected(earlier: DataFrame, essays: DataFrame, lexicon: DataFrame,
     current, same_text = _with_digest(essays), ["essay_id", "raw_digest"]
     kept = current.drop("essay").join(earlier.select(*same_text, "essay", *COUNT_FEATURES), same_text)
     changed = cut_lineage(current.join(earlier, same_text, "left_anti"))
-    redone = correct_essays(changed, lexicon, rules)
-    return redone.withColumn("recomputed", F.lit(True)).unionByName(kept.withColumn("recomputed", F.lit(False)))
+    redone = correct_essays(changed, lexicon, rules).withColumn("recomputed", F.lit(True))
+    return redone.unionByName(kept.withColumn("recomputed", F.lit(False)))
 
 
 def _with_digest(essays: DataFrame) -> DataFrame:

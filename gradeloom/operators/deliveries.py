@@ -28,6 +28,7 @@ FIELDS = {
     "domain1_score": "int",
 }
 PROBLEMS = ("wrong_fields", "missing_key", "bad_number")
+VERDICTS = (*PROBLEMS, "unscored", "scored")
 INFERRED_TYPES = ("int", "bigint", "double", "string")
 
 
@@ -66,7 +67,7 @@ def audit_files(lines: DataFrame) -> DataFrame:
         "file_name", "coalesce(problem, if(domain1_score IS NULL, 'unscored', 'scored')) AS verdict"
     )
     headers = lines.where("line_no = 1").select("file_name")
-    counts = [F.expr(f"count_if(verdict = '{name}') AS n_{name}") for name in (*PROBLEMS, "unscored", "scored")]
+    counts = [F.expr(f"count_if(verdict = '{name}') AS n_{name}") for name in VERDICTS]
     return (
         verdicts.unionByName(headers, allowMissingColumns=True)
         .groupBy("file_name")

@@ -30,7 +30,8 @@ def fan_out(rows: DataFrame, *key: str) -> DataFrame:
     Adaptive execution judges partitions by their bytes, and would merge these into a single task.
     """
     spark = rows.sparkSession
-    width = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
+    width = max(spark.sparkContext.defaultParallelism, configured)
     # Through an expression, as a repartition by columns that the rows are grouped by is optimised away.
     return rows.repartition(width, F.xxhash64(*key))
 

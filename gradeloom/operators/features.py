@@ -76,7 +76,7 @@ def align_labels(feature_rows: DataFrame, labels: DataFrame) -> DataFrame:
     """For every essay of either table, the embeddings it has, its label and whether it can be trained on."""
     flags = [f"has_{embedding}" for embedding in EMBEDDINGS]
     present = feature_rows.groupBy("essay_id").agg(
-        *[F.bool_or(F.col("embedding") == embedding).alias(flag) for embedding, flag in zip(EMBEDDINGS, flags)]
+        *[F.bool_or(F.col("embedding") == name).alias(flag) for name, flag in zip(EMBEDDINGS, flags)]
     )
     status = f"""CASE WHEN {flags[0]} IS NULL THEN 'no_features'
                       WHEN split IS NULL THEN 'no_label'

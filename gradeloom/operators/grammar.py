@@ -54,7 +54,8 @@ def hits_by_topic(essays: DataFrame, rules: DataFrame) -> DataFrame:
         essays.where("essay IS NOT NULL").withColumn("_rules", chunk).selectExpr("essay_set", per_rule)
         for chunk in _chunks(rules)
     ]
-    return reduce(DataFrame.union, hits).groupBy("essay_set", "rule_id").agg(
+    by_rule = reduce(DataFrame.union, hits).groupBy("essay_set", "rule_id")
+    return by_rule.agg(
         F.expr("sum(hits) AS n_hits"),
         F.expr("count_if(hits > 0) AS n_essays"),
         F.expr("count_if(hits > 0) / count(*) AS essay_share"),
@@ -72,7 +73,8 @@ def _chunks(rules: DataFrame) -> Iterator[Column]:
     """The rules by ascending id, as at least one array of at most `RULES_PER_PASS`."""
     while True:
         ahead = rules.orderBy("rule_id").take(RULES_PER_PASS + 1)
-        yield F.from_json(F.lit(json.dumps([_prepared(rule) for rule in ahead[:RULES_PER_PASS]])), _RULE_ARRAY)
+        chunk = [_prepared(rule) for rule in ahead[:RULES_PER_PASS]]
+        yield F.from_json(F.lit(json.dumps(chunk)), _RULE_ARRAY)
         if len(ahead) <= RULES_PER_PASS:
             return
         rules = rules.where(F.col("rule_id") >= ahead[-1].rule_id)

@@ -20,7 +20,7 @@ from gradeloom.sources.storage import cut_lineage
 
 MAX_CELLS = 4_096
 CLUSTERING_PASSES = 3
-BLOCK_WORDS = 4_096
+BLOCK_WORDS = 1_024
 CALIBRATION_WORDS = 400
 MATCH_SCHEMA = "word string, neighbour string, cosine double, cell int"
 
@@ -62,7 +62,11 @@ def all_neighbours(vectors: DataFrame, k: int = 5, recall: float = 0.96, seed: i
     if n_words < 2:
         return answered
     matches = _search_cells(searched.select("word", "vector"), n_words, k, recall, seed)
-    return top_rows(matches, ["word"], [F.desc("cosine"), "neighbour"], k).select(answered.columns).union(answered)
+    return _closest(matches, k).select(answered.columns).union(answered)
+
+
+def _closest(matches: DataFrame, k: int) -> DataFrame:
+    return top_rows(matches, ["word"], [F.desc("cosine"), "neighbour"], k)
 
 
 def _search_cells(vectors: DataFrame, n_words: int, k: int, recall: float, seed: int) -> DataFrame:
@@ -119,7 +123,8 @@ def _cell_centres(vectors: DataFrame, n_words: int, seed: int) -> np.ndarray:
 
 
 def _random_words(vectors: DataFrame, count: int, seed: int) -> pa.RecordBatch:
-    return pa.concat_batches(vectors.orderBy(F.xxhash64("word", F.lit(seed))).limit(count).toArrow().to_batches())
+    chosen = vectors.orderBy(F.xxhash64("word", F.lit(seed))).limit(count)
+    return pa.concat_batches(chosen.toArrow().to_batches())
 
 
 def _closest_cells(centres: np.ndarray, count: int) -> Column:
@@ -138,7 +143,7 @@ def _probes_needed(members: DataFrame, centres: np.ndarray, k: int, recall: floa
     """Search exactly for a bounded sample of words, and see how far down their cells the neighbours lie."""
     sample = _random_words(members, CALIBRATION_WORDS, seed + 1)
     matches = members.mapInArrow(lambda batches: (_best_matches(sample, b, k) for b in batches), MATCH_SCHEMA)
-    truth = top_rows(matches, ["word"], [F.desc("cosine"), "neighbour"], k).select("word", "cell").collect()
+    truth = _closest(matches, k).select("word", "cell").collect()
     cell_ranks = dict(zip(sample["word"].to_pylist(), _cell_order(sample["vector"], centres).argsort(axis=1)))
     return int(np.quantile([cell_ranks[word][cell] for word, cell in truth], recall, method="higher")) + 1
 

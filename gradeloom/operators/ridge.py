@@ -8,7 +8,7 @@ from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -28,8 +28,8 @@ def solve(moments: Moments, alpha: float = ALPHA) -> tuple[float, np.ndarray]:
         # The weights lie in the span of the rows, which is the smaller space for a small group.
         basis = np.linalg.qr(features.T).Q if len(features) < len(varying) else np.eye(len(varying))
         size = basis.shape[1]
-        penalised = np.vstack([np.column_stack([features @ basis, target]), np.sqrt(alpha) * np.eye(size, size + 1)])
-        triangle = np.linalg.qr(penalised, mode="r")[:size]
+        data, penalty = np.column_stack([features @ basis, target]), np.sqrt(alpha) * np.eye(size, size + 1)
+        triangle = np.linalg.qr(np.vstack([data, penalty]), mode="r")[:size]
         weights[varying] = basis @ np.linalg.solve(triangle[:, :-1], triangle[:, -1])
     return float(moments.mean[-1] - moments.mean[:-1] @ weights), weights
 
@@ -37,7 +37,8 @@ def solve(moments: Moments, alpha: float = ALPHA) -> tuple[float, np.ndarray]:
 def mean_squared_error(moments: Moments, intercept: float, weights: np.ndarray) -> float:
     """A linear model's error on the rows behind `moments`."""
     residual = np.append(-weights, 1)
-    return float(np.sum((moments.root @ residual) ** 2) / moments.n + (moments.mean @ residual - intercept) ** 2)
+    variance = np.sum((moments.root @ residual) ** 2) / moments.n
+    return float(variance + (moments.mean @ residual - intercept) ** 2)
 
 
 def models_from_moments(moments: DataFrame, alpha: float = ALPHA) -> DataFrame:
@@ -59,7 +60,7 @@ def topic_and_overall_moments(rows: DataFrame, *more_keys: str) -> DataFrame:
 
 
 def fit_lines(rows: DataFrame, keys: Sequence[str], feature: str, alpha: float = ALPHA) -> DataFrame:
-    """Ridge on one feature in plain SQL: (keys, split, n, slope, intercept, mse) per group with train rows."""
+    """Ridge on one feature, from plain aggregates: (keys, split, n, slope, intercept, mse)."""
     statistics = rows.groupBy(*keys, "split").agg(
         F.count("*").alias("n"),
         F.avg(feature).alias("mean_x"),
@@ -68,11 +69,18 @@ def fit_lines(rows: DataFrame, keys: Sequence[str], feature: str, alpha: float =
         F.var_pop("score").alias("var_y"),
         F.covar_pop(feature, "score").alias("cov"),
     )
-    slope = f"n * cov / (n * var_x + double({alpha}))"
-    on_train = F.expr(f"max(if(split = 'train', struct({slope} AS slope, mean_y - {slope} * mean_x AS intercept), NULL))")
-    lines = statistics.withColumn("line", on_train.over(Window.partitionBy(*keys))).where("line IS NOT NULL")
-    mse = "greatest(var_y - 2 * slope * cov + slope * slope * var_x, 0) + pow(mean_y - intercept - slope * mean_x, 2)"
-    return lines.select("*", "line.*").selectExpr(*keys, "split", "n", "slope", "intercept", f"{mse} AS mse")
+
+    def of_train_side(expression: str) -> Column:
+        return F.expr(f"max(if(split = 'train', {expression}, NULL))").over(Window.partitionBy(*keys))
+
+    variance = "greatest(var_y - 2 * slope * cov + slope * slope * var_x, 0)"
+    bias = "mean_y - intercept - slope * mean_x"
+    return (
+        statistics.withColumn("slope", of_train_side(f"n * cov / (n * var_x + double({alpha}))"))
+        .withColumn("intercept", of_train_side("mean_y - slope * mean_x"))
+        .where("slope IS NOT NULL")
+        .selectExpr(*keys, "split", "n", "slope", "intercept", f"{variance} + pow({bias}, 2) AS mse")
+    )
 
 
 def named_coefficients(models: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -9,7 +9,8 @@ from gradeloom.operators.ordering import running_total
 
 def running_text_index(essays: DataFrame) -> DataFrame:
     """For each essay with a text, the code points before it in its topic's text, and its own."""
-    lengths = essays.where("essay IS NOT NULL").selectExpr("essay_id", "essay_set", "length(essay) AS n_chars")
+    texts = essays.where("essay IS NOT NULL")
+    lengths = texts.selectExpr("essay_id", "essay_set", "length(essay) AS n_chars")
     summed = running_total(lengths, ["essay_set"], ["essay_id"], F.expr("n_chars + 1L"), "next_start")
     return summed.selectExpr("essay_id", "essay_set", "next_start - n_chars - 1 AS starts_at", "n_chars")
 
@@ -21,13 +22,12 @@ def running_text_files(essays: DataFrame, index: DataFrame) -> DataFrame:
     text is never held in one place.
     """
     openers = broadcast_summary(index.groupBy("essay_set").agg(F.min("essay_id").alias("first_id")))
-    pieces = essays.where("essay IS NOT NULL").join(openers, "essay_set")
-    pieces = pieces.selectExpr("essay_set", "essay_id", "if(essay_id = first_id, '', ' ') || essay AS content")
+    file_name = F.format_string("essay_set=%d/part-%08d.txt", "essay_set", F.spark_partition_id())
     return (
-        pieces.repartitionByRange("essay_set", "essay_id")
+        essays.where("essay IS NOT NULL")
+        .join(openers, "essay_set")
+        .selectExpr("essay_set", "essay_id", "if(essay_id = first_id, '', ' ') || essay AS content")
+        .repartitionByRange("essay_set", "essay_id")
         .sortWithinPartitions("essay_set", "essay_id")
-        .select(
-            F.format_string("essay_set=%d/part-%08d.txt", "essay_set", F.spark_partition_id()).alias("file_name"),
-            "content",
-        )
+        .select(file_name.alias("file_name"), "content")
     )

@@ -21,7 +21,7 @@ def exemplars(essays: DataFrame, topic: int = 1, above: int = 10) -> DataFrame:
 
 
 def topic_statistics(essays: DataFrame) -> DataFrame:
-    """Per topic with grades: their number `topic_n`, `topic_mean` and sample deviation `topic_sd`."""
+    """Per topic with grades: their number, mean, sample deviation and range."""
     return (
         scored(essays)
         .groupBy("essay_set")
@@ -29,6 +29,8 @@ def topic_statistics(essays: DataFrame) -> DataFrame:
             F.count("*").alias("topic_n"),
             F.avg("domain1_score").alias("topic_mean"),
             sample_deviation("domain1_score").alias("topic_sd"),
+            F.min("domain1_score").alias("topic_min"),
+            F.max("domain1_score").alias("topic_max"),
         )
     )
 

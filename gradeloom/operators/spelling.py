@@ -35,7 +35,8 @@ def suggest(words: DataFrame, lexicon: DataFrame) -> DataFrame:
     variants = F.expr("explode(transform(sequence(1, length(word) + 1), at -> overlay(word, '', at, 1)))")
     # A word two letters longer than any in the lexicon has no candidate, and would have many long variants.
     longest = lexicon.select(F.max(F.length("word"))).scalar()
-    asked = fan_out(words.where(F.length("word") <= longest + 1), "word").select("word", variants.alias("variant"))
+    short_enough = words.where(F.length("word") <= longest + 1)
+    asked = fan_out(short_enough, "word").select("word", variants.alias("variant"))
     offered = lexicon.select(F.col("word").alias("candidate"), "freq", variants.alias("variant"))
     return (
         asked.join(offered, "variant")
@@ -51,7 +52,9 @@ def suggest(words: DataFrame, lexicon: DataFrame) -> DataFrame:
 def list_misspellings(essays: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Every unknown word with its occurrences `n`, `n_essays`, `n_candidates` and `suggestion`."""
     per_essay = unknown_words(essays, lexicon, ["essay_id"]).groupBy("essay_id", "word").count()
-    counts = cut_lineage(per_essay.groupBy("word").agg(F.sum("count").alias("n"), F.count("*").alias("n_essays")))
+    counts = cut_lineage(
+        per_essay.groupBy("word").agg(F.sum("count").alias("n"), F.count("*").alias("n_essays"))
+    )
     return counts.join(suggest(counts, lexicon), "word", "left").fillna({"n_candidates": 0})
 
 

@@ -52,6 +52,6 @@ def _last_train_row(digests: DataFrame, share: Fraction) -> tuple | None:
                 digests = digests.where(F.col("digest").startswith(leading))
                 break
             rank -= n
-        if rank <= MAX_SORTED_KEYS:
+        if n <= MAX_SORTED_KEYS:
             break
     return tuple(digests.orderBy(digests.columns).take(rank)[-1])

@@ -14,7 +14,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from gradeloom.functions.batches import records, to_batch
 from gradeloom.functions.text import ngrams, raw_tokens
 from gradeloom.operators.distribution import broadcast_summary, fits_broadcast, small_frame
 from gradeloom.sources.storage import cut_lineage
@@ -70,6 +73,7 @@ def _walk_in_tasks(
 ) -> DataFrame:
     """Write each passage in one go against the broadcast model."""
     shared = model.sparkSession.sparkContext.broadcast(model.toArrow())
+    arrow_schema = to_arrow_schema(StructType.fromDDL(PASSAGE_SCHEMA))
 
     def draw(last_tokens: Sequence[str], salt: str) -> str:
         successors = shared.value
@@ -83,14 +87,13 @@ def _walk_in_tasks(
         return max(races)[1]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+        for number in (record["id"] for record in records(batches)):
             tokens, last_tokens = [], [BOUNDARY] * len(context)
             while len(tokens) < max_tokens and (token := draw(last_tokens, f"{seed}:{len(tokens)}:{number}")):
                 tokens.append(token)
                 last_tokens = [*last_tokens[1:], token]
             if tokens:
-                columns = [pa.array([number], pa.int32()), [" ".join(tokens)], pa.array([len(tokens)], pa.int32())]
-                yield pa.record_batch(columns, names=["passage_no", "passage", "n_tokens"])
+                yield to_batch([(number, " ".join(tokens), len(tokens))], arrow_schema)
 
     return model.sparkSession.range(1, count + 1).mapInArrow(write, PASSAGE_SCHEMA)
 
@@ -109,10 +112,10 @@ def _walk_by_lookups(
         digits = f"left(md5(concat_ws(':', '{seed}:{step}', passage_no, next_token)), {DRAW_DIGITS})"
         uniform = f"(double(conv({digits}, 16, 10)) + 0.5) / {16**DRAW_DIGITS}"
         race = f"ln(n) / double({temperature}) - ln(-ln({uniform}))"
-        pushed_down = reduce(and_, (F.col(name).isin(*seen) for name, *seen in zip(context, *walkers.values())))
+        scan_filters = [F.col(name).isin(*seen) for name, *seen in zip(context, *walkers.values())]
         current = small_frame(spark, [(number, *tokens) for number, tokens in walkers.items()], walker_schema)
         drawn = (
-            model.where(pushed_down)
+            model.where(reduce(and_, scan_filters))
             .join(F.broadcast(current), list(context))
             .groupBy("passage_no")
             .agg(F.expr(f"max_by(next_token, {race})"))

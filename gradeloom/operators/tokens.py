@@ -45,7 +45,8 @@ def rewrite_tokens(rows: DataFrame, dictionaries: Sequence[DataFrame], key: Sequ
         entries = cut_lineage(dictionary.distinct()).withColumn("listed", F.lit(True))
         looked_up = tokens.join(entries, "token", "left")
         tokens = looked_up.selectExpr(*key, "place", "if(listed, replacement, token) AS token").dropna()
-    regrouped = tokens.groupBy(*key).agg(F.expr("sort_array(collect_list(struct(place, token))).token AS tokens"))
+    in_order = F.expr("sort_array(collect_list(struct(place, token))).token AS tokens")
+    regrouped = tokens.groupBy(*key).agg(in_order)
     return rows.join(regrouped, list(key), "left").withColumn("tokens", F.coalesce("tokens", F.array()))
 
 

@@ -21,15 +21,19 @@ SELECT essay_set, count(essay) AS n_essays, count(domain1_score) AS n_scores,
 FROM essays GROUP BY essay_set
 """
 
-EXEMPLAR_ESSAYS = "SELECT essay_id, domain1_score, essay FROM essays WHERE essay_set = 1 AND domain1_score > 10"
+EXEMPLAR_ESSAYS = """
+SELECT essay_id, domain1_score, essay FROM essays WHERE essay_set = 1 AND domain1_score > 10
+"""
 
 LENGTH_HISTOGRAM = f"""
 WITH lengths AS (
-    SELECT essay_set, {WORD_COUNT} AS words FROM essays WHERE domain1_score IS NOT NULL AND essay IS NOT NULL),
+    SELECT essay_set, {WORD_COUNT} AS words
+    FROM essays WHERE domain1_score IS NOT NULL AND essay IS NOT NULL),
 ranges AS (SELECT essay_set, min(words) AS lo, max(words) AS hi FROM lengths GROUP BY essay_set),
 filled AS (
     SELECT essay_set, count(*) AS n,
-           CASE WHEN hi = lo THEN 1 WHEN words = hi THEN 25 ELSE 1 + 25 * (words - lo) // (hi - lo) END AS bin_no
+           CASE WHEN hi = lo THEN 1 WHEN words = hi THEN 25
+                ELSE 1 + 25 * (words - lo) // (hi - lo) END AS bin_no
     FROM lengths JOIN ranges USING (essay_set) GROUP BY ALL),
 bins AS (SELECT *, unnest(range(1, 26))::INTEGER AS bin_no FROM ranges)
 SELECT essay_set, bin_no, lo + (bin_no - 1) * (hi - lo) / 25 AS bin_low,

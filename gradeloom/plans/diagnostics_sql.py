@@ -27,6 +27,7 @@ WHERE a.place < b.place GROUP BY embedding, a.place, b.place
 FEATURE_SCORE_CORRELATIONS = f"""
 SELECT embedding, essay_set, variable, count(*) AS n,
        if(min(x) < max(x) AND min(score) < max(score), corr(x, score), NULL) AS pearson
-FROM (SELECT embedding, essay_set, score, unnest({_NAMES}) AS variable, unnest(features) AS x FROM ({TRAIN_ROWS}))
+FROM (SELECT embedding, essay_set, score, unnest({_NAMES}) AS variable, unnest(features) AS x
+      FROM ({TRAIN_ROWS}))
 WHERE variable <> 'essay_set' GROUP BY ALL
 """

@@ -51,7 +51,9 @@ def embed_essays_trained(spark: SparkSession, data_dir: str, work_dir: str | Non
 def train_word_vectors(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Learn and save 300-wide word vectors from the raw essays' content words."""
     space = Workspace(spark, data_dir, work_dir)
-    return space.stage("raw_word_vectors").ensure(lambda: fit_word_vectors(content_words(space, space.texts())))
+    return space.stage("raw_word_vectors").ensure(
+        lambda: fit_word_vectors(content_words(space, space.texts()))
+    )
 
 
 def trained_synonyms(

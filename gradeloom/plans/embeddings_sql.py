@@ -22,7 +22,8 @@ LEFT JOIN (
 SUMMED_ESSAY_VECTORS = f"{WITH_CORRECTED_TOKENS}, pooled AS (FROM token_rows) {_SUMS}"
 
 MEAN_ESSAY_VECTORS = f"""{WITH_RAW_TOKENS}, pooled AS (FROM token_rows WHERE NOT is_stop_word)
-SELECT essay_id, n_tokens, list_transform(vectorized, lambda entry: entry / greatest(n_tokens, 1)) AS vectorized
+SELECT essay_id, n_tokens,
+       list_transform(vectorized, lambda entry: entry / greatest(n_tokens, 1)) AS vectorized
 FROM ({_SUMS})
 """
 

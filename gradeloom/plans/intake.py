@@ -13,14 +13,17 @@ from gradeloom.sources.workspace import Workspace
 
 
 def delivered_lines(space: Workspace) -> DataFrame:
-    return spread(space.table("essay_lines"), "file_name", "line_no")
+    """The table `essay_lines`, or where there is none, the lines of the files in `<data_dir>/deliveries`."""
+    if space.has_table("essay_lines"):
+        return spread(space.table("essay_lines"), "file_name", "line_no")
+    return read_delivery_lines(space.spark, f"{space.data_dir}/deliveries")
 
 
 def ingest_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Add the lines that the table in `folder` doesn't hold yet, and return the whole table.
 
-    `lines` come from the table `essay_lines` or from `read_delivery_lines`. One write puts the good ones
-    under `status=accepted` and the bad ones under `status=quarantined`, so the two can't get out of step.
+    One write puts the good lines under `status=accepted` and the bad ones under `status=quarantined`, so
+    the two can't get out of step.
     """
     stage = Stage(lines.sparkSession, folder, Parquet(partition_by=("status",)))
     if not stage.is_finished():
@@ -29,14 +32,17 @@ def ingest_lines(lines: DataFrame, folder: str) -> DataFrame:
     return stage.read_all()
 
 
+def accepted_essays(ingested: DataFrame) -> DataFrame:
+    return ingested.where("status = 'accepted'").select(*FIELDS)
+
+
 def ingest_essay_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load the delivered windows-1252 files into a typed Parquet table, setting bad lines aside.
 
     A rerun adds only lines that have arrived since.
     """
     space = Workspace(spark, data_dir, work_dir)
-    table = ingest_lines(delivered_lines(space), space.path("delivered_essays"))
-    return table.where("status = 'accepted'").select(*FIELDS)
+    return accepted_essays(ingest_lines(delivered_lines(space), space.path("delivered_essays")))
 
 
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +58,8 @@ def infer_delivery_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_delivered_essays(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The essays with new deliveries and regrades merged in, saved as a new version beside earlier ones."""
     space = Workspace(spark, data_dir, work_dir)
-    return space.stage("merged_essays").publish(merge_deliveries(space.table("essays"), delivered_lines(space)))
+    merged = merge_deliveries(space.table("essays"), delivered_lines(space))
+    return space.stage("merged_essays").publish(merged)
 
 
 def essays_from_text_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,8 @@ SELECT file_name, line_no, delivered_at,
        list_transform(
            regexp_extract_all(chr(9) || line, '\t("(?:[^"]|"")*"?[^\t]*|[^\t]*)', 1),
            lambda field: nullif(
-               if(field[1] = '"', replace(regexp_replace(field, '^"((?:[^"]|"")*)"?', '\1'), '""', '"'), field),
+               if(field[1] = '"',
+                  replace(regexp_replace(field, '^"((?:[^"]|"")*)"?', '\1'), '""', '"'), field),
                '')) AS fields
 FROM (
     SELECT *, array_to_string(list_transform(
@@ -68,7 +69,8 @@ GROUP BY file_name, place, head.cell
 MERGED_ESSAYS = f"""
 WITH winners AS (
     SELECT {ESSAY_COLUMNS} FROM ({GOOD_LINES})
-    QUALIFY row_number() OVER (PARTITION BY essay_id ORDER BY delivered_at DESC, file_name DESC, line_no DESC) = 1),
+    QUALIFY row_number() OVER (
+        PARTITION BY essay_id ORDER BY delivered_at DESC, file_name DESC, line_no DESC) = 1),
 changes AS (FROM winners EXCEPT SELECT {ESSAY_COLUMNS} FROM essays)
 SELECT *, if(essay_id IN (SELECT essay_id FROM essays), 'updated', 'inserted') AS outcome FROM changes
 UNION ALL

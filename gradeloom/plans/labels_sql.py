@@ -34,7 +34,8 @@ FROM (
 
 SPLIT_BALANCE = f"""
 WITH labelled AS ({LABELLED_ESSAYS}),
-subsets AS (SELECT 'all' AS subset, * FROM labelled UNION ALL SELECT split, * FROM labelled WHERE split = 'train')
+subsets AS (
+    SELECT 'all' AS subset, * FROM labelled UNION ALL SELECT split, * FROM labelled WHERE split = 'train')
 SELECT subset, coalesce(essay_set::VARCHAR, 'All') AS essay_set,
        {", ".join(f"count(*) FILTER (rank_group = '{group}') AS n_{group}" for group in range(5))},
        count(*) AS n_all,

@@ -93,10 +93,16 @@ def build_corrected_essays(spark: SparkSession, data_dir: str, work_dir: str | N
 
 
 def refresh_corrected_essays(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Bring the corrected stage up to date with the deliveries, correcting only new or changed texts."""
+    """Bring the corrected essays up to date with the deliveries, correcting only new or changed texts.
+
+    Each refresh starts from the one before, the first from the stage of `build_corrected_essays`.
+    """
     space = Workspace(spark, data_dir, work_dir)
+    stage = space.stage("refreshed_essays")
     earlier, merged = side_by_side(
-        spark, lambda: corrected_essays(space), lambda: upsert_delivered_essays(spark, data_dir, space.work_dir)
+        spark,
+        lambda: stage.read() if stage.is_finished() else corrected_essays(space),
+        lambda: upsert_delivered_essays(spark, data_dir, space.work_dir),
     )
     refreshed = correction.refresh_corrected(earlier, scored(merged).drop("outcome"), *checker_tables(space))
-    return space.stage("corrected_essays").publish(refreshed).select(*CORRECTED_COLUMNS, "recomputed")
+    return stage.publish(refreshed).select(*CORRECTED_COLUMNS, "recomputed")

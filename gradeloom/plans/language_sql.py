@@ -53,7 +53,8 @@ checked AS (
                AS n_rule_hits,
            n_unknown_words + n_rule_hits AS nb_orth_error,
            list_reduce(
-               list_transform(in_order, lambda rule: [rule.match_regex, replace(rule.replacement, '\', '\\')]),
+               list_transform(
+                   in_order, lambda rule: [rule.match_regex, replace(rule.replacement, '\', '\\')]),
                lambda so_far, rule: [regexp_replace(so_far[1], rule[1], rule[2], 'g')],
                [coalesce(respelt_text, essay)])[1] AS corrected_text
     FROM with_rules LEFT JOIN respelt USING (essay_id))
@@ -92,14 +93,16 @@ CORRECTED_TEXTS = f"{_CHECKED_ESSAYS} SELECT essay_id, corrected_text AS essay,
 
 GRAMMAR_RULE_HITS = """
 SELECT essay_set, rule.rule_id, sum(len(regexp_extract_all(essay, rule.match_regex)))::BIGINT AS n_hits,
-       count(*) FILTER (regexp_matches(essay, rule.match_regex)) AS n_essays, n_essays / count(*) AS essay_share
+       count(*) FILTER (regexp_matches(essay, rule.match_regex)) AS n_essays,
+       n_essays / count(*) AS essay_share
 FROM (SELECT *, unnest((SELECT list(grammar_rules) FROM grammar_rules)) AS rule FROM essays)
 WHERE essay IS NOT NULL GROUP BY essay_set, rule.rule_id
 """
 
 QUINTILE_WRITING_PROFILE = f"""
 WITH texts AS ({LABELLED_ESSAYS}), {_CHECKING}
-SELECT essay_set, rank_group, count(*) AS n, avg(domain1_score) AS mean_score, avg({WORD_COUNT}) AS mean_words,
+SELECT essay_set, rank_group, count(*) AS n, avg(domain1_score) AS mean_score,
+       avg({WORD_COUNT}) AS mean_words,
        100 * sum(nb_orth_error) / nullif(sum({WORD_COUNT}), 0) AS errors_per_100_words
 FROM checked WHERE essay IS NOT NULL GROUP BY essay_set, rank_group
 """

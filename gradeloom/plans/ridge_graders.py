@@ -1,7 +1,5 @@
 """Ridge graders on the archived features, and the length-only baseline that they must beat."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,13 +23,17 @@ from gradeloom.operators.score_log import ridge_name
 from gradeloom.operators.scores import standardize
 from gradeloom.operators.splits import exact_split
 from gradeloom.plans.archive import archived_features, archived_labelled_rows, archived_rows
+from gradeloom.plans.concurrency import side_by_side
 from gradeloom.plans.labels import grades
 from gradeloom.sources.formats import Csv
 from gradeloom.sources.workspace import Workspace
 
-log = logging.getLogger(__name__)
-
-FEATURE_GROUPS = {"length": ("nb_words",), "counts": SCALAR_FEATURES, "vector": VECTOR_FEATURES, "all": FEATURES}
+FEATURE_GROUPS = {
+    "length": ("nb_words",),
+    "counts": SCALAR_FEATURES,
+    "vector": VECTOR_FEATURES,
+    "all": FEATURES,
+}
 ALPHA_EXPONENTS = range(-1, 6)
 TIE_MARGIN = 1e-6
 
@@ -77,10 +79,7 @@ def compare_ridge_models(spark: SparkSession, data_dir: str, work_dir: str | Non
     Also saves a CSV score log, and a report of the rows left out as incomplete or unlabelled.
     """
     space = Workspace(spark, data_dir, work_dir)
-    space.stage("rows_left_out", Csv()).save_once(
-        lambda: count_left_out(space.table("feature_rows"), space.table("feature_labels"))
-    )
-    log.info("The rows that were left out are counted in %s.", space.path("rows_left_out"))
+    left_out = count_left_out(space.table("feature_rows"), space.table("feature_labels"))
 
     def judge() -> DataFrame:
         predicted = ridge.predict_both_ways(archived_labelled_rows(space), _all_models(space))
@@ -88,9 +87,14 @@ def compare_ridge_models(spark: SparkSession, data_dir: str, work_dir: str | Non
         by_model = predicted.selectExpr("embedding", "split", "score", both).select("*", ridge_name())
         return ridge.regression_errors(by_model, ["model_name", "split"])
 
-    errors = space.stage("ridge_errors").ensure(judge)
+    errors, _ = side_by_side(
+        spark,
+        lambda: space.stage("ridge_errors").ensure(judge),
+        lambda: space.stage("rows_left_out", Csv()).save_once(lambda: left_out),
+    )
     by_split = errors.groupBy("model_name").pivot("split", ["train", "test"]).max("mse")
-    space.stage("ridge_score_log", Csv()).save_once(lambda: by_split.toDF("model_name", "train_error", "test_error"))
+    entries = by_split.toDF("model_name", "train_error", "test_error")
+    space.stage("ridge_score_log", Csv()).save_once(lambda: entries)
     return errors
 
 
@@ -116,12 +120,13 @@ def best_embedding_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = labelled_rows(features, space.table("feature_labels").join(in_both, "essay_id", "left_semi"))
     errors = ridge.holdout_errors(group_moments(rows, ["embedding", "essay_set", "split"], "score"))
     lead = F.col(f"{PRETRAINED}_test_mse") - F.col(f"{TRAINED}_test_mse")
+    winner = F.when(F.abs(lead) < TIE_MARGIN, "tie").when(lead > 0, TRAINED).otherwise(PRETRAINED)
     return (
         errors.where("n_test > 0")
         .groupBy("essay_set", "n_train", "n_test")
         .pivot("embedding", list(EMBEDDINGS))
         .agg(F.max("train_mse").alias("train_mse"), F.max("test_mse").alias("test_mse"))
-        .withColumn("winner", F.when(F.abs(lead) < TIE_MARGIN, "tie").when(lead > 0, TRAINED).otherwise(PRETRAINED))
+        .withColumn("winner", winner)
     )
 
 
@@ -131,15 +136,16 @@ def essays_for_review(
     """Each topic's ten held-out essays on which its grader and the human grade disagree most."""
     space = Workspace(spark, data_dir, work_dir)
     rows = archived_labelled_rows(space).where(F.col("embedding") == embedding)
-    models = space.stage(f"{embedding}_ridge_models").ensure(lambda: ridge.fit_ridge(train_rows(rows), ["essay_set"]))
-    predicted = ridge.predict(rows.where("split = 'test'"), prediction=(models, ["essay_set"])).dropna()
-    residuals = predicted.selectExpr("essay_set", "essay_id", "score", "prediction", "score - prediction AS residual")
+    models = space.stage(f"{embedding}_ridge_models").ensure(
+        lambda: ridge.fit_ridge(train_rows(rows), ["essay_set"])
+    )
+    predicted = ridge.predict(rows.where("split = 'test'"), prediction=(models, ["essay_set"]))
+    residuals = predicted.where("prediction IS NOT NULL").withColumn("residual", F.expr("score - prediction"))
     worst = top_rows(residuals, ["essay_set"], [F.round(F.abs("residual"), 6).desc(), "essay_id"], k)
     return worst.select("essay_set", "place", "essay_id", "score", "prediction", "residual")
 
 
 def _all_models(space: Workspace) -> DataFrame:
-    def fit() -> DataFrame:
-        return ridge.models_from_moments(ridge.topic_and_overall_moments(train_rows(archived_labelled_rows(space))))
-
-    return space.stage("ridge_models").ensure(fit)
+    """The saved overall and per-topic models of each embedding."""
+    moments = ridge.topic_and_overall_moments(train_rows(archived_labelled_rows(space)))
+    return space.stage("ridge_models").ensure(lambda: ridge.models_from_moments(moments))

@@ -20,7 +20,8 @@ FROM grid WHERE model_name NOT IN (SELECT model_name FROM score_log)
 LEADERBOARD = """
 WITH best AS (
     SELECT *, string_split(model_name, '_') AS pieces FROM score_log
-    QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY test_error NULLS LAST, train_error NULLS LAST) = 1)
+    QUALIFY row_number() OVER (
+        PARTITION BY model_name ORDER BY test_error NULLS LAST, train_error NULLS LAST) = 1)
 SELECT model_name, if(pieces[1] = 'LR' AND len(pieces) > 2, 'LR_topic', pieces[1]) AS family,
        pieces[2] AS embedding, if(len(pieces) > 2, array_to_string(pieces[3:], '_'), NULL) AS settings,
        train_error, test_error, test_error - train_error AS gap,

@@ -18,7 +18,8 @@ def content_words(space: Workspace, essays: DataFrame) -> DataFrame:
 
 def tokenize_essays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every essay with its white space shrunk, and cut into word and punctuation tokens."""
-    documents = Workspace(spark, data_dir).texts().select("essay_id", shrink_whitespace("essay").alias("document"))
+    essays = Workspace(spark, data_dir).texts()
+    documents = essays.select("essay_id", shrink_whitespace("essay").alias("document"))
     return documents.withColumn("tokens", tokenize("document"))
 
 
@@ -59,7 +60,8 @@ def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's dominant terms from a sketch, for a quick word cloud of a very large corpus."""
     space = Workspace(spark, data_dir)
-    return terms.dominant_terms(terms.topic_terms(space.texts(), terms.ignored_terms(space.table("stop_words"))))
+    ignored = terms.ignored_terms(space.table("stop_words"))
+    return terms.dominant_terms(terms.topic_terms(space.texts(), ignored))
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:

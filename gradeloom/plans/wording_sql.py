@@ -8,8 +8,8 @@ from gradeloom.plans.language_sql import CORRECTED_ESSAYS
 TOKEN_ROWS = rf"""
 SELECT essay_id, essay_set, place, token, coalesce(lemmas.lemma, token) AS word,
        word IN (SELECT lower(word) FROM stop_words) AS is_stop_word,
-       token IN {FILLER_WORDS} OR token IN (SELECT regexp_replace(lower(word), '\PL', '', 'g') FROM stop_words)
-           AS is_ignored
+       token IN {FILLER_WORDS}
+           OR token IN (SELECT regexp_replace(lower(word), '\PL', '', 'g') FROM stop_words) AS is_ignored
 FROM (SELECT essay_id, essay_set, generate_subscripts(tokens, 1) AS place, unnest(tokens) AS token
       FROM (SELECT essay_id, essay_set, {NORMAL_TOKENS} AS tokens FROM texts))
 LEFT JOIN lemmas ON token = form
@@ -63,7 +63,8 @@ pairs AS (
     FROM token_rows a JOIN token_rows b ON a.essay_id = b.essay_id AND a.place + 1 = b.place
     WHERE NOT a.is_ignored AND NOT b.is_ignored GROUP BY ALL),
 margins AS (
-    SELECT *, sum(n) OVER (PARTITION BY essay_set, word_1) AS r, sum(n) OVER (PARTITION BY essay_set, word_2) AS c,
+    SELECT *, sum(n) OVER (PARTITION BY essay_set, word_1) AS r,
+           sum(n) OVER (PARTITION BY essay_set, word_2) AS c,
            sum(n) OVER (PARTITION BY essay_set) AS t
     FROM pairs)
 SELECT essay_set, word_1, word_2, n,

@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark drops a checkpoint once nothing refers to it, which matters for a stream that runs for long.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job compiles more classes than the default cache holds, and a stream needs them again every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs several JVM calls each.

@@ -78,12 +78,12 @@ class TextFiles:
                 draft = f"{ready}/.draft-{uuid.uuid4().hex}"
                 with file_system.open_output_stream(draft) as stream:
                     for piece in pieces:
-                        stream.write("".join(piece["content"].to_pylist()).encode())
+                        stream.write(b"".join(piece["content"].to_pylist()))
                 file_system.move(draft, path)
                 n_files += 1
             yield pa.record_batch({"n_files": [n_files]})
 
-        rows.select("file_name", "content").mapInArrow(write_files, "n_files long").count()
+        rows.selectExpr("file_name", "binary(content) AS content").mapInArrow(write_files, "n_files long").count()
 
     def read(self, spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
         files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)

@@ -1,6 +1,7 @@
 """Saved results that are either whole or invisible."""
 
 import json
+import logging
 import posixpath
 import uuid
 from collections.abc import Callable
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType
 from gradeloom.sources.formats import FileFormat, Parquet
 from gradeloom.sources.storage import last_match, read_small_file, write_small_file
 
+log = logging.getLogger(__name__)
+
 FINISHED = "_FINISHED"
 SCHEMA = "_schema.json"
 
@@ -61,6 +64,7 @@ class Stage:
         self.file_format.write(rows, location)
         write_small_file(self.spark, f"{location}/{SCHEMA}", rows.schema.json())
         write_small_file(self.spark, f"{location}/{FINISHED}", "")
+        log.info("Saved %s", location)
         return location
 
     def publish(self, rows: DataFrame, version: int | None = None) -> DataFrame:

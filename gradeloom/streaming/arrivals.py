@@ -17,7 +17,8 @@ BACKLOG_BATCHES = 3
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
     """A stream of the Parquet files that appear in a folder, with the declared schema of an input table."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def table_arrivals(space: Workspace, table: str, batches: int = BACKLOG_BATCHES) -> DataFrame:
@@ -50,8 +51,10 @@ def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(without_repeats, stream.schema).dropDuplicates(list(key))
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Start or resume a stream. It stops once it has caught up, unless it is to look again `every` so often."""
+def start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Start or resume a stream. It stops once it has caught up, unless told to look `every` so often."""
     # A stream copies the session's settings as it starts. These apply only where the session has none.
     defaults = {
         "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,

@@ -22,7 +22,8 @@ def stream_ingest_deliveries(spark: SparkSession, data_dir: str, work_dir: str |
 def stream_latest_revisions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep every submission's current text while revisions arrive late, twice or out of order."""
     space = Workspace(spark, data_dir, work_dir)
-    return streams.latest_revisions(table_arrivals(space, "new_essays"), space.path("streams/revisions")).catch_up()
+    submissions = table_arrivals(space, "new_essays")
+    return streams.latest_revisions(submissions, space.path("streams/revisions")).catch_up()
 
 
 def stream_score_new_essays(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -31,7 +32,7 @@ def stream_score_new_essays(spark: SparkSession, data_dir: str, work_dir: str |
     graders = topic_graders(space)
 
     def grade_batch(essays: DataFrame) -> DataFrame:
-        return grade(featurize(space, essays), graders)
+        return grade(featurize(space, essays), graders).drop("whole_grade")
 
     submissions = table_arrivals(space, "new_essays")
     return streams.current_grades(submissions, grade_batch, space.path("streams/grades")).catch_up()

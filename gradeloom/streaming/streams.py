@@ -16,12 +16,11 @@ from gradeloom.operators.ridge import models_from_moments
 from gradeloom.operators.scores import grade_norms, scored
 from gradeloom.operators.spelling import unknown_words
 from gradeloom.sources.stages import Stage
+from gradeloom.sources.tables import SUBMISSION
 from gradeloom.streaming import arrivals
 from gradeloom.streaming.arrivals import first_arrivals
 from gradeloom.streaming.upserts import UpsertTable
 
-SUBMISSION = ("essay_id", "revision")
-
 
 @dataclass(frozen=True)
 class Stream:
@@ -54,11 +53,12 @@ def latest_revisions(submissions: DataFrame, folder: str) -> Stream:
     """Keep each essay's highest revision, and how many different ones it has had."""
 
     def merge(rows: DataFrame) -> DataFrame:
-        latest = F.max_by(F.struct("revision", "essay_set", "essay", "submitted_at"), "revision").alias("latest")
+        latest = F.expr("max_by(struct(revision, essay_set, essay, submitted_at), revision) AS latest")
         merged = rows.groupBy("essay_id").agg(latest, F.sum("n_revisions").alias("n_revisions"))
         return merged.select("essay_id", "latest.*", "n_revisions")
 
-    return _upserting(first_arrivals(submissions, SUBMISSION).withColumn("n_revisions", F.lit(1)), folder, merge)
+    new_revisions = first_arrivals(submissions, SUBMISSION).withColumn("n_revisions", F.lit(1))
+    return _upserting(new_revisions, folder, merge)
 
 
 def current_grades(submissions: DataFrame, grade: Callable[[DataFrame], DataFrame], folder: str) -> Stream:

@@ -24,8 +24,8 @@ class UpsertTable:
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         """For `foreachBatch`. A replayed batch writes the same part again, and so counts once."""
         version = batch_id + 1
-        absorbed = set(_parts(batch_id)) - set(_parts(version))
-        self.stage.save(self.merge(reduce(DataFrame.unionByName, map(self.stage.read, absorbed), batch)), version)
+        absorbed = [self.stage.read(part) for part in set(_parts(batch_id)) - set(_parts(version))]
+        self.stage.save(self.merge(reduce(DataFrame.unionByName, absorbed, batch)), version)
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""

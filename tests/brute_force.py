@@ -62,6 +62,12 @@ def mae(rows: pd.DataFrame, intercept: float, weights) -> float | None:
     return float(np.mean(np.abs(residuals(rows, intercept, weights)))) if len(rows) else None
 
 
+def kappa(first, second) -> float | None:
+    """From the squared differences of every pairing."""
+    squared = np.subtract.outer(np.array(first, dtype=float), np.array(second, dtype=float)) ** 2
+    return float(1 - squared.diagonal().mean() / squared.mean()) if squared.any() else None
+
+
 def halfway_error(train: pd.DataFrame) -> float:
     """Midway between the error of the best linear model and that of the best constant."""
     return (mse(train, *ridge(train, alpha=0)) + train.score.var(ddof=0)) / 2

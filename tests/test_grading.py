@@ -12,7 +12,7 @@ import pytest
 from gradeloom.operators import network, svr
 from gradeloom.operators.distribution import BROADCAST_LIMIT, small_frame
 from gradeloom.operators.text_model import draw_passages, fit_ngrams
-from gradeloom.plans import grading, probe, probe_sql, study
+from gradeloom.plans import embeddings, grading, probe, probe_sql, study, training_sets
 from gradeloom.streaming import jobs
 from tests import brute_force as plain
 from tests.support import assert_same_rows, fail, files_in, read_rows, run_sql, settings, tuples, write_tables
@@ -27,13 +27,18 @@ class PlainGrader:
         self.data_dir, self.rows = data_dir, plain.training_set(data_dir)
         self.models = plain.ridge_by(self.rows, "essay_set")
         self.essays = pd.DataFrame(read_rows(data_dir, "essays"))
-        self.scales = self.essays.groupby("essay_set").domain1_score.agg(["mean", "std"]).fillna(0)
+        self.scales = self.essays.groupby("essay_set").domain1_score.describe().fillna(0)
 
     def scores(self, topic: int, features) -> tuple[float, float]:
         intercept, weights = self.models[topic]
         z_score = intercept + weights @ features
         return z_score, z_score * self.scales["std"][topic] + self.scales["mean"][topic]
 
+    def whole_grade(self, topic: int, raw_score: float | None) -> int | None:
+        if raw_score is None:
+            return None
+        return round(np.clip(raw_score, self.scales["min"][topic], self.scales["max"][topic]))
+
     def grade(self, texts: list[tuple[int, str | None]], folder: Path) -> list[tuple]:
         """(status, z_score, raw_score) for each (topic, text)."""
         tables = {name: [tuple(row.values()) for row in read_rows(self.data_dir, name)] for name in RESOURCES}
@@ -62,14 +67,20 @@ def test_submissions_in_batch_and_stream_and_against_raters(spark, data_dir, tmp
     latest = {row[0]: row for row in expected}.values()
     assert_same_rows(tuples(jobs.stream_score_new_essays(spark, data_dir, work_dir)), latest, 1e-6)
 
-    held_out = plain.side(grader.rows, "test").merge(grader.essays).dropna(subset=["rater1_score", "rater2_score"])
-    comparison = []
+    sheet = [(*row[:4], grader.whole_grade(row[2], row[5])) for row in latest]
+    assert_same_rows(tuples(grading.publish_grade_sheet(spark, data_dir, work_dir)), sheet)
+
+    held_out = plain.side(grader.rows, "test").merge(grader.essays).dropna()
+    errors, kappas = [], []
     for topic, essays in held_out[held_out.essay_set.isin(grader.models)].groupby("essay_set"):
         model = np.array([grader.scores(topic, features)[1] for features in essays.features])
-        first, second = essays.rater1_score, essays.rater2_score
-        gaps = [model - essays.domain1_score, model - first, model - second, first - second]
-        comparison.append((topic, len(essays), *(np.mean(gap**2) for gap in gaps)))
-    assert_same_rows(tuples(grading.model_vs_raters(spark, data_dir, work_dir)), comparison, 1e-6)
+        first, second, resolved = essays.rater1_score, essays.rater2_score, essays.domain1_score
+        gaps = [model - resolved, model - first, model - second, first - second]
+        errors.append((topic, len(essays), *(np.mean(gap**2) for gap in gaps)))
+        whole = [grader.whole_grade(topic, raw_score) for raw_score in model]
+        kappas.append((topic, len(essays), plain.kappa(whole, resolved), plain.kappa(first, second)))
+    assert_same_rows(tuples(grading.model_vs_raters(spark, data_dir, work_dir)), errors, 1e-6)
+    assert_same_rows(tuples(grading.model_rater_kappa(spark, data_dir, work_dir)), kappas)
 
 
 def test_passages_follow_the_model_and_the_probe_is_graded_like_a_submission(spark, sample, tmp_path, monkeypatch):
@@ -125,6 +136,12 @@ def test_a_stopped_study_resumes_and_saves_everything(spark, awkward, tmp_path,
     assert len({name for name, *_ in results}) == len(results)
     assert Counter(row[1] for row in results) == {"LR": 2 * len(expected), "SVM": 20, "NN": 72}
 
+    exported = training_sets.export_trained_sets(spark, awkward, tmp_path).toPandas().set_index("essay_id")
+    embedded = embeddings.embed_essays_trained(spark, awkward, tmp_path).toPandas().set_index("essay_id")
+    assert sorted(exported.index) == sorted(rows.essay_id)
+    for row in rows.itertuples():
+        assert [*exported.features[row.essay_id]] == [*row.features[:11], *embedded.vectorized[row.essay_id]]
+
     finished = {str(marker.parent.parent.relative_to(tmp_path)) for marker in tmp_path.rglob("_FINISHED")}
     assert finished >= {
         *("topic_report", "split_balance", "top_terms", "length_histograms"),
@@ -137,6 +154,7 @@ def test_a_stopped_study_resumes_and_saves_everything(spark, awkward, tmp_path,
 def test_the_study_checks_its_input_before_it_writes(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data")
     pq.write_table(pa.table({"essay_id": ["1"], "essay": ["text"]}), f"{data_dir}/essays.parquet")
-    with pytest.raises(ValueError, match="essay_id should be bigint but is string.*essay_set should be int but is missing"):
+    problems = "essay_id should be bigint but is string.*essay_set should be int but is missing"
+    with pytest.raises(ValueError, match=problems):
         study.run_grading_study(spark, data_dir, tmp_path / "work")
     assert not (tmp_path / "work").exists()

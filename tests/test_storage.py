@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from gradeloom.operators import correction
-from gradeloom.operators.deliveries import FIELDS
 from gradeloom.operators.distribution import small_frame
 from gradeloom.operators.features import FEATURES
 from gradeloom.plans import corpus, intake, intake_sql, language, language_sql, training_sets
@@ -48,7 +47,9 @@ def test_a_failed_write_leaves_the_earlier_version_and_is_not_mistaken_for_one(s
     "file_format",
     [Parquet(), Parquet(("part",)), Csv(), Csv(header=False), Csv(compression="gzip", partition_by=("part",))],
 )
-@pytest.mark.parametrize("rows", [[], [("07", ' a, "b"\nc\\ ', 0.1 + 0.2), ("a/b", "", float("inf")), ("07", None, None)]])
+@pytest.mark.parametrize(
+    "rows", [[], [("07", ' a, "b"\nc\\ ', 0.1 + 0.2), ("a/b", "", float("inf")), ("07", None, None)]]
+)
 def test_formats_give_back_what_they_were_given(spark, tmp_path, file_format, rows):
     frame = small_frame(spark, rows, "part string, text string, number double")
     Stage(spark, str(tmp_path), file_format).save(frame)
@@ -70,20 +71,20 @@ def test_delimited_files_in_windows_1252(spark, tmp_path, schema):
     (tmp_path / "essays.tsv").write_bytes(b'essay_id\tessay\tgrade.1\r\n1\t"\x93hi\x94\t""caf\xe9"" \x81"\t2.5\r\n')
     rows = read_delimited(spark, str(tmp_path), schema)
     assert rows.dtypes == [("essay_id", "int"), ("essay", "string"), ("grade.1", "double")]
-    assert tuples(rows) == [(1, '“hi”\t"café" �', 2.5)]
+    assert tuples(rows) == [(1, '“hi”\t"café" \ufffd', 2.5)]
 
 
 def test_real_files_read_in_blocks_are_ingested_like_their_lines(spark, sample, tmp_path):
-    lines = sorted((f"é +{row['file_name']}", row["line_no"], row["line_bytes"]) for row in read_rows(sample, "essay_lines"))
-    (tmp_path / "in").mkdir()
+    delivered = read_rows(sample, "essay_lines")
+    lines = sorted((f"é +{row['file_name']}", row["line_no"], row["line_bytes"]) for row in delivered)
+    folder = tmp_path / "deliveries"
+    folder.mkdir()
     for name, _, content in lines:
-        with (tmp_path / "in" / name).open("ab") as file:
+        with (folder / name).open("ab") as file:
             file.write(content + b"\r\n")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
-        read = read_delivery_lines(spark, str(tmp_path / "in"))
-    assert sorted(tuples(read.drop("delivered_at"))) == lines
-    accepted = intake.ingest_lines(read, str(tmp_path / "out")).where("status = 'accepted'")
-    assert_matches_sql(accepted.select(*FIELDS), intake_sql.DELIVERED_ESSAYS, sample)
+        assert sorted(tuples(read_delivery_lines(spark, str(folder)).drop("delivered_at"))) == lines
+    assert_matches_sql(intake.ingest_essay_files(spark, tmp_path), intake_sql.DELIVERED_ESSAYS, sample)
 
 
 def test_ingestion_adds_only_new_lines_and_quarantines_the_bad_ones(spark, awkward, tmp_path):
@@ -145,7 +146,8 @@ def test_a_finished_stage_keeps_other_columns_and_is_refreshed_in_part(spark, aw
         return correct(essays, *resources)
 
     monkeypatch.setattr(correction, "correct_essays", counting)
-    assert_matches_sql(language.build_corrected_essays(spark, awkward, tmp_path), language_sql.CORRECTED_ESSAYS, awkward)
+    reused = language.build_corrected_essays(spark, awkward, tmp_path)
+    assert_matches_sql(reused, language_sql.CORRECTED_ESSAYS, awkward)
     refreshed = language.refresh_corrected_essays(spark, awkward, tmp_path)
     assert corrected_counts == [refreshed.where("recomputed").count()]
     again = language.refresh_corrected_essays(spark, awkward, tmp_path)

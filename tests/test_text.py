@@ -18,7 +18,7 @@ from tests.awkward_tables import GRAMMAR_RULES, LEXICON
 from tests.support import assert_matches_sql, assert_same_rows, tuples
 
 EXAMPLES = {
-    "word count": (word_count, {"": 0, " a  b\tc\n": 3, "a b": 2, "a​b": 1, "a\x1fb": 2, None: None}),
+    "word count": (word_count, {"": 0, " a  b\tc\n": 3, "a\u00a0b": 2, "a\u200bb": 1, "a\x1fb": 2, None: None}),
     "tag count": (lambda text: count_tags(text, ["PERSON", "DR"]), {"@DR1 @DRAMA @person1": 2, None: None}),
     "separators": (blank_separators, {"a/b(c)": "a b c ", "\\[]{}": "     "}),
     "placeholders": (
@@ -26,7 +26,7 @@ EXAMPLES = {
         {"@CAPS12": " 2", "x @NUM": "x @NUM", "@NUM\ny": "@NUM\ny", "@NUM\r": " ", "@NUM@CAPS1 z": "  z"},
     ),
     "whole placeholders": (lambda text: blank_placeholders(text, True), {"@CAPS12, @DRAMA": " , @DRAMA"}),
-    "shrinking": (shrink_whitespace, {"　a \r\n b ": "a b", " ": "", None: None}),
+    "shrinking": (shrink_whitespace, {"\u3000a \r\n b\u00a0": "a b", " ": "", None: None}),
     "tokens": (tokenize, {"(it's e-mail)!": ["(", "it's", "e-mail", ")", "!"], "--": ["-", "-"], None: []}),
     "normalising": (normal_tokens, {"Don't e-mail 42 Café!": ["dont", "email", "café"], None: []}),
     "spans": (word_spans, {" a @B c,d": [" ", "a @B ", "c,", "d", ""]}),
@@ -76,7 +76,7 @@ def correct_plainly(text: str) -> tuple[str, int, int]:
 
 def test_correction_of_random_scraps_and_of_a_very_long_text(spark):
     chance = random.Random(1)
-    scraps = [*"   ,,.!$@\n\r/(1é😀", "i", "cat", "Dat", "bikke", "@NUM", "@CAPS", " could of ", "́"]
+    scraps = [*"   ,,.!$@\n\r/(1é😀", "i", "cat", "Dat", "bikke", "@NUM", "@CAPS", " could of ", "\u0301"]
     texts = ["".join(chance.choices(scraps, k=length)) for length in [*range(400), 200_000]]
     texts += ["@" * 50_000 + " dat", "1 @a" * 20_000 + " dat"]
     corrected = correct_essays(
