@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 WHITE_SPACE = r"\p{IsWhite_Space}"
 # The marks that `tokenize` detaches from the edges of a word.
 EDGE_MARKS = ".,;:!?*-()\"'"
-# A word and all that follows it up to the next word. Letters right after @ are a placeholder, not a word.
-WORD_SPAN = r"(\p{L}*)(?:[^\p{L}@]+|@\p{L}*)*+"
 
 
 def word_count(text: Column | str) -> Column:
@@ -43,14 +41,14 @@ def normal_tokens(text: Column | str) -> Column:
     return _matches(F.regexp_replace(F.lower(text), rf"[^\p{{L}}{WHITE_SPACE}]+", ""), r"\p{L}+")
 
 
-def word_spans(text: Column | str) -> Column:
-    """The text cut before every word. Joined together, the spans give the text back."""
-    return _matches(text, WORD_SPAN)
+def letter_runs(text: Column | str) -> Column:
+    """The maximal runs of letters. One that directly follows `@` keeps that sign."""
+    return _matches(text, r"@?\p{L}+")
 
 
-def span_words(text: Column | str) -> Column:
-    """The word that opens each of `word_spans`; empty for a span that opens with none."""
-    return _matches(text, WORD_SPAN, group=1)
+def letter_spans(text: Column | str) -> Column:
+    """The text cut after each of its `letter_runs`. Joined together, the spans give the text back."""
+    return _matches(text, r"\P{L}*\p{L}*")
 
 
 def ngrams(tokens: Column | str, names: Sequence[str]) -> Column:

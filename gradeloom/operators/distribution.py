@@ -15,6 +15,11 @@ BROADCAST_LIMIT = "spark.gradeloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 2**20
 
 
+def cluster_width(spark: SparkSession) -> int:
+    """How many tasks may run at once. A configured shuffle width counts too, as executors may yet be added."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Repartition a file scan by a unique key if it has fewer splits than there are cores.
 
@@ -29,11 +34,8 @@ def fan_out(rows: DataFrame, *key: str) -> DataFrame:
 
     Adaptive execution judges partitions by their bytes, and would merge these into a single task.
     """
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
-    width = max(spark.sparkContext.defaultParallelism, configured)
     # Through an expression, as a repartition by columns that the rows are grouped by is optimised away.
-    return rows.repartition(width, F.xxhash64(*key))
+    return rows.repartition(cluster_width(rows.sparkSession), F.xxhash64(*key))
 
 
 def fits_broadcast(table: DataFrame) -> bool:

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gradeloom.functions.batches import records, runs, to_batch
+from gradeloom.operators.distribution import cluster_width
 
 FAN_IN = 32
 BATCH_BYTES = 16 * 2**20
@@ -53,7 +54,7 @@ def merge_partials(partials: DataFrame, combine: Combine) -> DataFrame:
 
     The tree is as deep as the cluster is wide: each task merges what about `FAN_IN` cores produced.
     """
-    lanes = math.ceil(partials.sparkSession.sparkContext.defaultParallelism / FAN_IN)
+    lanes = math.ceil(cluster_width(partials.sparkSession) / FAN_IN)
     while lanes > 1:
         laned = partials.withColumn("_lane", F.spark_partition_id() % lanes)
         partials = _merge_level(laned, combine).drop("_lane")

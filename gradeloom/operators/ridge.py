@@ -133,12 +133,12 @@ def regression_errors(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
 def holdout_errors(
     moments: DataFrame, feature_groups: Mapping[str, Sequence[int]] | None = None, alpha: float = ALPHA
 ) -> DataFrame:
-    """Fit and judge a model for each group with train rows, from moments that have `split` as a key.
+    """Fit and evaluate a model for each group with train rows, from moments that have `split` as a key.
 
     `feature_groups` names sets of feature places to get a model each; by default there is one, 'all'.
     """
 
-    def judge(sides: dict[str, Moments]) -> Iterator[tuple]:
+    def evaluate(sides: dict[str, Moments]) -> Iterator[tuple]:
         if "train" not in sides:
             return
         for name, places in (feature_groups or {"all": range(len(sides["train"].mean) - 1)}).items():
@@ -148,7 +148,7 @@ def holdout_errors(
             yield name, len(places), *errors["train"], *errors.get("test", (0, None))
 
     measures = "n_train bigint, train_mse double, n_test bigint, test_mse double"
-    return map_moments(moments, judge, f"feature_group string, n_features int, {measures}", across="split")
+    return map_moments(moments, evaluate, f"feature_group string, n_features int, {measures}", across="split")
 
 
 def cross_validate(

@@ -6,10 +6,10 @@ lexicon. Each distinct unknown word is corrected once for the whole corpus.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradeloom.functions.text import span_words, word_spans
+from gradeloom.functions.text import letter_runs, letter_spans
 from gradeloom.operators.distribution import broadcast_if_small, broadcast_summary, fan_out
 from gradeloom.sources.storage import cut_lineage
 
@@ -17,10 +17,10 @@ from gradeloom.sources.storage import cut_lineage
 def unknown_words(essays: DataFrame, lexicon: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per occurrence of an unknown word, with the `keep` columns of its essay.
 
-    `word` is its lower case, `span` its place among the text's word spans and `letters` its length there.
+    `word` is its lower case, `span` its place among the text's `letter_spans` and `letters` its length.
     """
-    words = essays.select(*keep, F.posexplode(span_words("essay")).alias("span", "written"))
-    words = words.where("written <> ''").withColumn("word", F.lower("written"))
+    words = essays.select(*keep, F.posexplode(letter_runs("essay")).alias("span", "written"))
+    words = words.where("NOT startswith(written, '@')").withColumn("word", F.lower("written"))
     unknown = words.join(broadcast_if_small(lexicon.select("word")), "word", "left_anti")
     return unknown.select(*keep, "word", "span", F.length("written").alias("letters"))
 
@@ -75,13 +75,7 @@ def fix_spelling(essays: DataFrame, lexicon: DataFrame, key: Sequence[str] = ("e
     # Padding the fixes with nulls lines them up with the spans, which keeps the rewrite linear in the text.
     aligned = """flatten(transform(fixes, (fix, i) ->
         concat(array_repeat(NULL, fix.span - coalesce(get(fixes, i - 1).span, -1) - 1), array(fix))))"""
-    fixed_spans = F.zip_with(
-        word_spans("essay"),
-        F.expr(aligned),
-        lambda span, fix: F.when(fix.isNull(), span).otherwise(
-            F.concat(fix["suggestion"], F.substr(span, fix["letters"] + 1))
-        ),
-    )
+    fixed_spans = F.zip_with(letter_spans("essay"), F.expr(aligned), _fix_span)
     rewritten = F.when(F.array_size("fixes") > 0, F.array_join(fixed_spans, "")).otherwise(F.col("essay"))
     results = {
         "essay": rewritten,
@@ -89,3 +83,8 @@ def fix_spelling(essays: DataFrame, lexicon: DataFrame, key: Sequence[str] = ("e
         "n_replaced": F.expr("if(essay IS NULL, NULL, coalesce(array_size(fixes), 0))"),
     }
     return essays.join(findings, list(key), "left").withColumns(results).drop("n_found", "fixes")
+
+
+def _fix_span(span: Column, fix: Column) -> Column:
+    before_word = F.left(span, F.length(span) - fix["letters"])
+    return F.when(fix.isNull(), span).otherwise(F.concat(before_word, fix["suggestion"]))

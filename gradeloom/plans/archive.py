@@ -1,12 +1,17 @@
 """The archived features of earlier exam sessions, on which the diagnostics and model comparisons run."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gradeloom.operators.distribution import spread
 from gradeloom.operators.features import design_rows, labelled_rows
+from gradeloom.sources.tables import ARCHIVE_TABLES
 from gradeloom.sources.workspace import Workspace
 
 
+def archive_space(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> Workspace:
+    return Workspace(spark, data_dir, work_dir, reads=ARCHIVE_TABLES)
+
+
 def archived_features(space: Workspace) -> DataFrame:
     return spread(space.table("feature_rows"), "essay_id")
 

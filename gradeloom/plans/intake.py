@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gradeloom.operators.deliveries import FIELDS, audit_files, infer_columns, merge_deliveries, triage_lines
 from gradeloom.operators.distribution import spread
 from gradeloom.operators.ordering import last_rows
-from gradeloom.sources.essay_files import essays_to_files, files_to_essays
+from gradeloom.sources.essay_files import essays_to_files, files_to_essays, read_delivery_lines
 from gradeloom.sources.formats import Parquet, TextFiles
 from gradeloom.sources.stages import Stage
 from gradeloom.sources.workspace import Workspace
@@ -57,14 +57,14 @@ def infer_delivery_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_delivered_essays(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The essays with new deliveries and regrades merged in, saved as a new version beside earlier ones."""
-    space = Workspace(spark, data_dir, work_dir)
+    space = Workspace(spark, data_dir, work_dir, reads=())
     merged = merge_deliveries(space.table("essays"), delivered_lines(space))
     return space.stage("merged_essays").publish(merged)
 
 
 def essays_from_text_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Save each submission's latest text as a file of its own, and build essay rows from those files."""
-    space = Workspace(spark, data_dir, work_dir)
+    space = Workspace(spark, data_dir, work_dir, reads=["new_essays"])
     latest = last_rows(space.table("new_essays"), ["essay_id"], ["revision"])
     files = space.stage("essay_files", TextFiles()).ensure(lambda: essays_to_files(latest))
     return files_to_essays(files).withColumn("n_chars", F.length("essay"))

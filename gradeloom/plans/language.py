@@ -14,17 +14,17 @@ from gradeloom.plans.intake import upsert_delivered_essays
 from gradeloom.plans.labels import grades
 from gradeloom.sources.workspace import Workspace
 
+CHECKER_TABLES = ("lexicon", "grammar_rules")
 CORRECTED_COLUMNS = ("essay_id", "essay_set", "domain1_score", "essay", *COUNT_FEATURES)
 
 
-def checker_tables(space: Workspace) -> tuple[DataFrame, DataFrame]:
-    """The lexicon and the grammar rules."""
-    return space.table("lexicon"), space.table("grammar_rules")
+def checker_tables(space: Workspace) -> list[DataFrame]:
+    return [space.table(name) for name in CHECKER_TABLES]
 
 
 def corrected_essays(space: Workspace) -> DataFrame:
     """The stage of scored essays, all their columns kept, with count features and corrected text."""
-    return space.stage("corrected_essays").ensure(
+    return space.stage("corrected_essays", reads=["essays", *CHECKER_TABLES]).ensure(
         lambda: correction.correct_essays(scored(space.texts(all_columns=True)), *checker_tables(space))
     )
 
@@ -98,7 +98,7 @@ def refresh_corrected_essays(spark: SparkSession, data_dir: str, work_dir: str |
     Each refresh starts from the one before, the first from the stage of `build_corrected_essays`.
     """
     space = Workspace(spark, data_dir, work_dir)
-    stage = space.stage("refreshed_essays")
+    stage = space.stage("refreshed_essays", reads=CHECKER_TABLES)
     earlier, merged = side_by_side(
         spark,
         lambda: stage.read() if stage.is_finished() else corrected_essays(space),

@@ -22,7 +22,7 @@ from gradeloom.operators.ordering import top_rows
 from gradeloom.operators.score_log import ridge_name
 from gradeloom.operators.scores import standardize
 from gradeloom.operators.splits import exact_split
-from gradeloom.plans.archive import archived_features, archived_labelled_rows, archived_rows
+from gradeloom.plans.archive import archive_space, archived_features, archived_labelled_rows, archived_rows
 from gradeloom.plans.concurrency import side_by_side
 from gradeloom.plans.labels import grades
 from gradeloom.sources.formats import Csv
@@ -49,7 +49,7 @@ def length_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ridge_weights(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Fit and save one grader per embedding over all topics, and list its coefficients by name."""
-    space = Workspace(spark, data_dir, work_dir)
+    space = archive_space(spark, data_dir, work_dir)
     models = space.stage("overall_ridge_models").ensure(
         lambda: ridge.fit_ridge(train_rows(archived_labelled_rows(space)), ["embedding"])
     )
@@ -58,7 +58,7 @@ def ridge_weights(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 
 def ridge_weights_by_topic(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Fit and save a separate grader for every embedding and topic."""
-    space = Workspace(spark, data_dir, work_dir)
+    space = archive_space(spark, data_dir, work_dir)
     return space.stage("topic_ridge_models").ensure(
         lambda: ridge.fit_ridge(train_rows(archived_labelled_rows(space)), ["embedding", "essay_set"])
     )
@@ -66,7 +66,7 @@ def ridge_weights_by_topic(spark: SparkSession, data_dir: str, work_dir: str | N
 
 def ridge_predictions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """A score for every archived essay, labelled or not, from both the overall and its topic's grader."""
-    space = Workspace(spark, data_dir, work_dir)
+    space = archive_space(spark, data_dir, work_dir)
     predicted = ridge.predict_both_ways(archived_rows(space), _all_models(space))
     return predicted.join(space.table("feature_labels"), "essay_id", "left").select(
         "essay_id", "embedding", "split", "score", "overall_prediction", "topic_prediction"
@@ -78,10 +78,10 @@ def compare_ridge_models(spark: SparkSession, data_dir: str, work_dir: str | Non
 
     Also saves a CSV score log, and a report of the rows left out as incomplete or unlabelled.
     """
-    space = Workspace(spark, data_dir, work_dir)
+    space = archive_space(spark, data_dir, work_dir)
     left_out = count_left_out(space.table("feature_rows"), space.table("feature_labels"))
 
-    def judge() -> DataFrame:
+    def evaluate() -> DataFrame:
         predicted = ridge.predict_both_ways(archived_labelled_rows(space), _all_models(space))
         both = "stack(2, NULL, overall_prediction, essay_set, topic_prediction) AS (essay_set, prediction)"
         by_model = predicted.selectExpr("embedding", "split", "score", both).select("*", ridge_name())
@@ -89,7 +89,7 @@ def compare_ridge_models(spark: SparkSession, data_dir: str, work_dir: str | Non
 
     errors, _ = side_by_side(
         spark,
-        lambda: space.stage("ridge_errors").ensure(judge),
+        lambda: space.stage("ridge_errors").ensure(evaluate),
         lambda: space.stage("rows_left_out", Csv()).save_once(lambda: left_out),
     )
     by_split = errors.groupBy("model_name").pivot("split", ["train", "test"]).max("mse")
@@ -100,21 +100,21 @@ def compare_ridge_models(spark: SparkSession, data_dir: str, work_dir: str | Non
 
 def ridge_penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose each embedding's penalty by five-fold cross-validation on the train rows."""
-    rows = train_rows(archived_labelled_rows(Workspace(spark, data_dir)))
+    rows = train_rows(archived_labelled_rows(archive_space(spark, data_dir)))
     return ridge.cross_validate(rows, ["embedding"], ALPHA_EXPONENTS)
 
 
 def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What length, the counts and the document vector each achieve alone, next to all features together."""
     places = {group: [FEATURES.index(name) for name in names] for group, names in FEATURE_GROUPS.items()}
-    rows = archived_labelled_rows(Workspace(spark, data_dir))
+    rows = archived_labelled_rows(archive_space(spark, data_dir))
     errors = ridge.holdout_errors(group_moments(rows, ["embedding", "split"], "score"), places)
     return errors.select("embedding", "feature_group", "n_features", "train_mse", "test_mse")
 
 
 def best_embedding_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each topic, which embedding grades unseen essays better, judged on the essays that have both."""
-    space = Workspace(spark, data_dir)
+    space = archive_space(spark, data_dir)
     features = archived_features(space).where(F.col("embedding").isin(*EMBEDDINGS))
     in_both = features.where(is_complete()).groupBy("essay_id", "essay_set").count().where("count = 2")
     rows = labelled_rows(features, space.table("feature_labels").join(in_both, "essay_id", "left_semi"))
@@ -134,7 +134,7 @@ def essays_for_review(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, embedding: str = TRAINED, k: int = 10
 ) -> DataFrame:
     """Each topic's ten held-out essays on which its grader and the human grade disagree most."""
-    space = Workspace(spark, data_dir, work_dir)
+    space = archive_space(spark, data_dir, work_dir)
     rows = archived_labelled_rows(space).where(F.col("embedding") == embedding)
     models = space.stage(f"{embedding}_ridge_models").ensure(
         lambda: ridge.fit_ridge(train_rows(rows), ["essay_set"])

@@ -37,7 +37,9 @@ class Csv:
     partition_by: tuple[str, ...] = ()
 
     def write(self, rows: DataFrame, folder: str) -> None:
-        rows.write.partitionBy(*self.partition_by).csv(
+        # On columns of digits, gzip's fastest level is several times faster for slightly larger files.
+        writer = rows.write.option("zlib.compress.level", "BEST_SPEED")
+        writer.partitionBy(*self.partition_by).csv(
             folder,
             header=self.header,
             compression=self.compression,

@@ -5,7 +5,7 @@ import logging
 import posixpath
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,22 +25,28 @@ class Stage:
     """A folder of versions of one result, numbered from 1.
 
     Every write goes to a new subfolder and is marked finished last. A stop halfway therefore leaves the
-    earlier version readable, and the next attempt has nothing to clean up or overwrite.
+    earlier version readable, and the next attempt has nothing to clean up or overwrite. `inputs` stands for
+    the state of what the result is made from; versions made from anything else are not seen.
     """
 
     spark: SparkSession
     folder: str
     file_format: FileFormat = Parquet()
+    inputs: str = "any"
 
     def location(self, version: int | None = None) -> str | None:
         """The folder of a finished version, by default the newest; None if there is none."""
         number = "*" if version is None else f"{version:08d}"
-        marker = last_match(self.spark, f"{self.folder}/v{number}-*/{FINISHED}")
+        marker = last_match(self.spark, f"{self.folder}/v{number}-{self.inputs}-*/{FINISHED}")
         return marker and posixpath.dirname(marker)
 
     def is_finished(self, version: int | None = None) -> bool:
         return self.location(version) is not None
 
+    def is_outdated(self) -> bool:
+        """Whether the only finished versions were made from other inputs."""
+        return not self.is_finished() and replace(self, inputs="*").is_finished()
+
     def newest_version(self) -> int:
         """The number of the newest finished version, or 0 if there is none."""
         newest = self.location()
@@ -60,7 +66,8 @@ class Stage:
 
     def save(self, rows: DataFrame, version: int | None = None) -> str:
         """Save `rows` as the given or the next version, and return its folder."""
-        location = f"{self.folder}/v{version or self.newest_version() + 1:08d}-{uuid.uuid4().hex[:8]}"
+        version = version or self.newest_version() + 1
+        location = f"{self.folder}/v{version:08d}-{self.inputs}-{uuid.uuid4().hex[:8]}"
         self.file_format.write(rows, location)
         write_small_file(self.spark, f"{location}/{SCHEMA}", rows.schema.json())
         write_small_file(self.spark, f"{location}/{FINISHED}", "")

@@ -45,6 +45,15 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
+def describe(spark: SparkSession, path: str) -> tuple | None:
+    """The place, size, number of files and time of change of a file or folder; None if there is none."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    status, content = file_system.getFileStatus(location), file_system.getContentSummary(location)
+    return status.getPath().toString(), content.getLength(), content.getFileCount(), status.getModificationTime()
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The last path, in name order, that matches a glob pattern."""
     file_system, location = _locate(spark, pattern)

@@ -24,6 +24,8 @@ SCHEMAS = {
     "word_vectors": "word string, vector array<float>",
     "score_log": "model_name string, train_error double, test_error double",
 }
+CORPUS_TABLES = ("essays", "lexicon", "grammar_rules", "lemmas", "stop_words", "word_vectors")
+ARCHIVE_TABLES = ("feature_rows", "feature_labels")
 # The key of `new_essays`. Rows that share it are copies of one another.
 SUBMISSION = ("essay_id", "revision")
 

@@ -1,25 +1,33 @@
 """Where one run finds its inputs and keeps its results."""
 
+import hashlib
+from collections.abc import Sequence
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gradeloom.operators.distribution import spread
 from gradeloom.sources.formats import FileFormat, Parquet
 from gradeloom.sources.stages import Stage
-from gradeloom.sources.storage import last_match, new_work_folder
-from gradeloom.sources.tables import read_table, table_path
+from gradeloom.sources.storage import describe, last_match, new_work_folder
+from gradeloom.sources.tables import CORPUS_TABLES, read_table, table_path
 
 
 class Workspace:
-    """An input folder and a work folder.
+    """An input folder and a work folder, for a job whose results follow from the tables it `reads`.
 
     Jobs that are given the same `work_dir` share their finished stages, which is also how a stopped run is
     resumed. Without one, the run starts afresh in a new folder under `spark.checkpoint.dir`.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None = None):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, work_dir: str | None = None, reads: Sequence[str] = CORPUS_TABLES
+    ):
         self.spark = spark
         self.data_dir = str(data_dir)
         self.work_dir = str(work_dir or new_work_folder(spark))
+        self.reads = reads
+        self._table_state = cache(lambda name: describe(spark, table_path(str(data_dir), name)))
 
     def table(self, name: str, all_columns: bool = False) -> DataFrame:
         return read_table(self.spark, self.data_dir, name, all_columns)
@@ -34,5 +42,8 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self.work_dir}/{name}"
 
-    def stage(self, name: str, file_format: FileFormat = Parquet()) -> Stage:
-        return Stage(self.spark, self.path(name), file_format)
+    def stage(self, name: str, file_format: FileFormat = Parquet(), reads: Sequence[str] | None = None) -> Stage:
+        """A stage that counts as finished only while the tables it `reads`, by default the job's, are unchanged."""
+        states = [self._table_state(table) for table in (self.reads if reads is None else reads)]
+        inputs = hashlib.sha256(repr(states).encode()).hexdigest()[:12]
+        return Stage(self.spark, self.path(name), file_format, inputs)

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +26,15 @@ def table_arrivals(space: Workspace, table: str, batches: int = BACKLOG_BATCHES)
     """An input table as a stream that works off its backlog in several batches.
 
     A table that is a folder is followed in place, so files added to it later arrive too. A table that is a
-    single file can't be followed, and is first split into files in the work folder.
+    single file can't be followed: it is split once into files in the work folder, and must not change.
     """
-    folder = table_path(space.data_dir, table)
-    stored = space.table(table)
+    folder, stored = table_path(space.data_dir, table), space.table(table)
     if not is_folder(space.spark, folder):
-        landing = space.stage(f"arrivals/{table}")
-        stored = landing.ensure(lambda: stored.repartition(batches * max(stored.rdd.getNumPartitions(), 1)))
-        folder = landing.location()
+        landing = space.stage(f"arrivals/{table}", reads=[table])
+        if landing.is_outdated():
+            raise ValueError(f"{folder} has changed since it was streamed. Use a new work folder.")
+        n_files = batches * max(stored.rdd.getNumPartitions(), 1)
+        stored, folder = landing.ensure(partial(stored.repartition, n_files)), landing.location()
     return read_arrivals(space.spark, folder, table, max(math.ceil(len(stored.inputFiles()) / batches), 1))
 
 

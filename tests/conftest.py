@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        # Thousands of tiny jobs never repay the optimising compiler.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
@@ -38,7 +40,7 @@ def sample(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def large(data_root) -> str:
-    """Enough essays to judge what the trainers learn."""
+    """Enough essays to tell what the trainers learn."""
     return str(data_root / "sf0.1")
 
 

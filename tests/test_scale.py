@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from gradeloom.operators import splits
 from gradeloom.operators.distribution import BROADCAST_LIMIT, fits_broadcast, small_frame, spread
 from gradeloom.operators.ordering import number_rows
-from gradeloom.operators.scores import score_table
+from gradeloom.operators.scores import score_table, standardize
+from gradeloom.operators.spelling import unknown_words
+from gradeloom.operators.tokens import with_lemmas
 from gradeloom.plans import corpus, embeddings, intake, labels, language, ridge_graders, wording
 from tests.support import settings, tuples
 
@@ -25,6 +27,29 @@ def test_a_group_of_equal_grades_is_ranked_by_many_tasks(spark, as_if_huge):
     assert max(n for _, n in tuples(ranked.groupBy(F.spark_partition_id()).agg(F.count("position")))) < 4_000
 
 
+def test_a_hot_key_is_split_when_its_lookup_table_is_too_large_to_broadcast(spark, as_if_huge):
+    essays = spark.range(30_000).selectExpr(
+        "id AS essay_id",
+        "int(if(id % 2 = 0, 0, id)) AS essay_set",
+        "int(id % 7) AS domain1_score",
+        "translate(string(essay_set), '0123456789', 'abcdefghij') AS essay",
+    )
+    lookups = [
+        standardize(essays),
+        with_lemmas(essays, small_frame(spark, [("a", "b")], "form string, lemma string")),
+        unknown_words(essays, small_frame(spark, [("b",)], "word string"), ["essay_id"]),
+    ]
+    small_thresholds = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with settings(spark, small_thresholds):
+        for lookup in lookups:
+            lookup.collect()
+            assert "skew=true" in plan_of(lookup)
+
+
 @pytest.mark.parametrize(("n", "groups"), [(1, "4"), (4, "1234"), (7, "0122344")])
 def test_quintiles_are_closed_on_the_right(spark, n, groups):
     essays = spark.range(n).selectExpr("id AS essay_id", "1 AS essay_set", "2 AS domain1_score")

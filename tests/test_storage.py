@@ -26,6 +26,8 @@ from tests.support import (
     run_sql,
     settings,
     tuples,
+    write_table,
+    write_tables,
 )
 
 
@@ -58,6 +60,19 @@ def test_formats_give_back_what_they_were_given(spark, tmp_path, file_format, ro
     assert_same_rows(tuples(restored), rows, tolerance=0)
 
 
+def test_a_stage_is_rebuilt_when_a_table_that_it_reads_has_changed(spark, tmp_path):
+    def stage():
+        return Workspace(spark, tmp_path / "data", tmp_path / "work").stage("result", reads=["lexicon"])
+
+    write_tables(tmp_path / "data")
+    stage().ensure(lambda: spark.range(1))
+    write_table(tmp_path / "data/stop_words.parquet", "stop_words", [("the",)])
+    assert stage().ensure(fail).count() == 1
+    write_table(tmp_path / "data/lexicon.parquet", "lexicon", [("bike", 1)])
+    assert stage().is_outdated()
+    assert stage().ensure(lambda: spark.range(2)).count() == stage().ensure(fail).count() == 2
+
+
 def test_work_goes_to_the_shared_folder_and_a_cluster_must_name_one(spark):
     assert new_work_folder(spark).startswith(shared_folder(spark))
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)

@@ -91,6 +91,14 @@ def test_a_single_file_takes_several_batches_and_each_is_published(spark, sample
     assert totals == sorted(set(totals))
 
 
+def test_a_replaced_file_is_refused_rather_than_counted_twice(spark, tmp_path):
+    essay = (1, 1, "text", 1, 1, 1)
+    jobs.stream_grade_norms(spark, write_tables(tmp_path / "data", essays=[essay]), tmp_path / "work")
+    data_dir = write_tables(tmp_path / "data", essays=[essay, (2, *essay[1:])])
+    with pytest.raises(ValueError, match="has changed"):
+        jobs.stream_grade_norms(spark, data_dir, tmp_path / "work")
+
+
 def test_days_are_utc_in_any_session_and_its_settings_are_left_alone(spark, tmp_path):
     data_dir = write_tables(tmp_path, new_essays=[(1, 1, 1, "a b", datetime(2024, 3, 1, tzinfo=UTC))])
     with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):

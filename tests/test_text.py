@@ -7,7 +7,7 @@ import pytest
 import regex
 
 from gradeloom.functions.placeholders import TAGS, blank_placeholders, blank_separators, count_tags
-from gradeloom.functions.text import normal_tokens, shrink_whitespace, tokenize, word_count, word_spans
+from gradeloom.functions.text import letter_spans, normal_tokens, shrink_whitespace, tokenize, word_count
 from gradeloom.operators import grammar
 from gradeloom.operators.correction import correct_essays
 from gradeloom.operators.distribution import small_frame
@@ -29,7 +29,7 @@ EXAMPLES = {
     "shrinking": (shrink_whitespace, {"\u3000a \r\n b\u00a0": "a b", " ": "", None: None}),
     "tokens": (tokenize, {"(it's e-mail)!": ["(", "it's", "e-mail", ")", "!"], "--": ["-", "-"], None: []}),
     "normalising": (normal_tokens, {"Don't e-mail 42 Café!": ["dont", "email", "café"], None: []}),
-    "spans": (word_spans, {" a @B c,d": [" ", "a @B ", "c,", "d", ""]}),
+    "spans": (letter_spans, {" a @B c,d!": [" a", " @B", " c", ",d", "!", ""]}),
 }
 
 
