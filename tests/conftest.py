@@ -16,8 +16,6 @@ def spark(tmp_path_factory):
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        # Thousands of tiny jobs never repay the optimising compiler.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
@@ -50,7 +48,13 @@ def awkward(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **build_tables())
 
 
-@pytest.fixture(params=["sample", "awkward", "awkward as if huge"])
+@pytest.fixture(
+    params=[
+        "awkward",
+        pytest.param("sample", marks=pytest.mark.thorough),
+        pytest.param("awkward as if huge", marks=pytest.mark.thorough),
+    ]
+)
 def data_dir(request) -> str:
     """Each input in turn, the awkward one also along the paths of huge tables."""
     if "huge" in request.param:

@@ -94,11 +94,17 @@ def test_on_awkward_rows(spark, awkward, job):
     assert_matches_sql(job(spark, awkward), SQL_OF_JOB[job], awkward)
 
 
+@pytest.mark.thorough
 @each_job
 def test_without_broadcasts(spark, awkward, as_if_huge, job):
     assert_matches_sql(job(spark, awkward), SQL_OF_JOB[job], awkward)
 
 
+def test_the_longest_chain_without_broadcasts(spark, awkward, as_if_huge):
+    assert_matches_sql(training_sets.export_training_sets(spark, awkward), training_sets_sql.TRAINING_SETS, awkward)
+
+
+@pytest.mark.thorough
 @each_job
 def test_on_empty_tables(spark, tmp_path, job):
     empty = write_tables(tmp_path)

@@ -21,6 +21,7 @@ def test_help_and_readme_name_every_job():
     assert [name for name in JOBS if name not in help_text or f"`{name}`" not in readme] == []
 
 
+@pytest.mark.thorough
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if job not in SQL_OF_JOB])
 def test_empty_tables_give_an_empty_result(spark, tmp_path, name):
     assert JOBS[name](spark, write_tables(tmp_path)).collect() == []
