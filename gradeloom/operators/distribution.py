@@ -9,15 +9,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, NumericType, StringType, StructField, StructType
 
 from gradeloom.functions.batches import to_batch
-from gradeloom.sources.storage import cut_lineage
+from gradeloom.sources.storage import cut_lineage, is_single_machine
 
 BROADCAST_LIMIT = "spark.gradeloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 2**20
 
 
 def cluster_width(spark: SparkSession) -> int:
-    """How many tasks may run at once. A configured shuffle width counts too, as executors may yet be added."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
+    """How many tasks may come to run at once. A cluster may yet grow, so there the shuffle width counts too."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_single_machine(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
@@ -30,12 +31,12 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
 
 
 def fan_out(rows: DataFrame, *key: str) -> DataFrame:
-    """Hash rows by key to at least one task per core, ahead of work that is heavy for their size.
+    """Hash rows by key to one task per core, ahead of work that is heavy for their size.
 
     Adaptive execution judges partitions by their bytes, and would merge these into a single task.
     """
     # Through an expression, as a repartition by columns that the rows are grouped by is optimised away.
-    return rows.repartition(cluster_width(rows.sparkSession), F.xxhash64(*key))
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, F.xxhash64(*key))
 
 
 def fits_broadcast(table: DataFrame) -> bool:

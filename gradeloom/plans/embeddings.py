@@ -39,17 +39,26 @@ def trained_essays(space: Workspace) -> DataFrame:
 
 
 def embed_essays_pretrained(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Stage a vector for each scored essay: the sum of the pretrained vectors of its corrected lemmas."""
+    """Stage a vector for each scored essay: the sum of the pretrained vectors of its corrected lemmas.
+
+    One row per essay_id: essay_set, n_tokens, n_known, vectorized.
+    """
     return pretrained_essays(Workspace(spark, data_dir, work_dir)).select(*EMBEDDED_COLUMNS)
 
 
 def embed_essays_trained(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Stage a vector for each scored essay: the mean of word vectors learned on the corrected corpus."""
+    """Stage a vector for each scored essay: the mean of word vectors learned on the corrected corpus.
+
+    One row per essay_id: essay_set, n_tokens, n_known, vectorized.
+    """
     return trained_essays(Workspace(spark, data_dir, work_dir)).select(*EMBEDDED_COLUMNS)
 
 
 def train_word_vectors(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Learn and save 300-wide word vectors from the raw essays' content words."""
+    """Learn and save 300-wide word vectors from the raw essays' content words.
+
+    One row per word: n, vector.
+    """
     space = Workspace(spark, data_dir, work_dir)
     return space.stage("raw_word_vectors").ensure(
         lambda: fit_word_vectors(content_words(space, space.texts()))
@@ -59,28 +68,43 @@ def train_word_vectors(spark: SparkSession, data_dir: str, work_dir: str | None
 def trained_synonyms(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, word: str = "bike"
 ) -> DataFrame:
-    """Inspect the learned word vectors through the five words closest to a given one."""
+    """Inspect the learned word vectors through the five words closest to a given one.
+
+    One row per place: word, cosine.
+    """
     return nearest(train_word_vectors(spark, data_dir, work_dir), word)
 
 
 def nearest_words(spark: SparkSession, data_dir: str, word: str = "bike") -> DataFrame:
-    """The five pretrained words most similar to a given one."""
+    """The five pretrained words most similar to a given one.
+
+    One row per place: word, cosine.
+    """
     return nearest(Workspace(spark, data_dir).table("word_vectors"), word)
 
 
 def approx_word_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A thesaurus: about the five most similar words for every word of the pretrained vectors."""
+    """A thesaurus: about the five most similar words for every word of the pretrained vectors.
+
+    One row per word and place: neighbour, cosine.
+    """
     return all_neighbours(Workspace(spark, data_dir).table("word_vectors"))
 
 
 def mean_pool_essays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every essay's average vector over its content words, from the saved table of word vectors."""
+    """Every essay's average vector over its content words, from the saved table of word vectors.
+
+    One row per essay_id: n_tokens, vectorized.
+    """
     space = Workspace(spark, data_dir)
     tokenized = content_words(space, space.texts()).select("essay_id", "tokens")
     return pool_vectors(tokenized, space.table("word_vectors"), mean=True).drop("n_known")
 
 
 def vector_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each topic's wording the pretrained vectors know, and which missing word costs most."""
+    """How much of each topic's wording the pretrained vectors know, and which missing word costs most.
+
+    One row per essay_set: n_tokens, n_known, coverage, n_distinct, n_distinct_known, top_missing.
+    """
     space = Workspace(spark, data_dir)
     return coverage(topic_terms(space.texts()), space.table("lemmas"), space.table("word_vectors"))

@@ -40,30 +40,44 @@ def ingest_essay_files(spark: SparkSession, data_dir: str, work_dir: str | None
     """Load the delivered windows-1252 files into a typed Parquet table, setting bad lines aside.
 
     A rerun adds only lines that have arrived since.
+
+    One row per good line: essay_id, essay_set, essay, rater1_score, rater2_score, domain1_score.
     """
     space = Workspace(spark, data_dir, work_dir)
     return accepted_essays(ingest_lines(delivered_lines(space), space.path("delivered_essays")))
 
 
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each delivered file, how many lines are usable, unscored or broken, and why."""
+    """For each delivered file, how many lines are usable, unscored or broken, and why.
+
+    One row per file_name: n_lines, n_wrong_fields, n_missing_key, n_bad_number, n_unscored, n_scored.
+    """
     return audit_files(delivered_lines(Workspace(spark, data_dir)))
 
 
 def infer_delivery_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The column names and types that each delivered file implies, to show where files disagree."""
+    """The column names and types that each delivered file implies, to show where files disagree.
+
+    One row per file_name and column_no: column_name, inferred_type, n_values.
+    """
     return infer_columns(delivered_lines(Workspace(spark, data_dir)))
 
 
 def upsert_delivered_essays(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """The essays with new deliveries and regrades merged in, saved as a new version beside earlier ones."""
+    """The essays with new deliveries and regrades merged in, saved as a new version beside earlier ones.
+
+    One row per essay_id: essay_set, essay, rater1_score, rater2_score, domain1_score, outcome.
+    """
     space = Workspace(spark, data_dir, work_dir, reads=())
     merged = merge_deliveries(space.table("essays"), delivered_lines(space))
     return space.stage("merged_essays").publish(merged)
 
 
 def essays_from_text_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Save each submission's latest text as a file of its own, and build essay rows from those files."""
+    """Save each submission's latest text as a file of its own, and build essay rows from those files.
+
+    One row per essay_id: essay_set, essay, n_chars.
+    """
     space = Workspace(spark, data_dir, work_dir, reads=["new_essays"])
     latest = last_rows(space.table("new_essays"), ["essay_id"], ["revision"])
     files = space.stage("essay_files", TextFiles()).ensure(lambda: essays_to_files(latest))

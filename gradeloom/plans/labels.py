@@ -21,29 +21,44 @@ def split_grades(space: Workspace) -> DataFrame:
 
 
 def build_score_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each scored essay's z-score, percentile rank and quintile within its topic."""
+    """Each scored essay's z-score, percentile rank and quintile within its topic.
+
+    One row per essay_id: essay_set, score, pct_rank, rank_group.
+    """
     return score_table(grades(Workspace(spark, data_dir))).select(*LABEL_COLUMNS)
 
 
 def score_moments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A check of the standardisation: the z-scores' overall mean and deviation, to three decimals."""
+    """A check of the standardisation: the z-scores' overall mean and deviation, to three decimals.
+
+    A single row: n, mean_z, sd_z.
+    """
     return standardize(grades(Workspace(spark, data_dir))).selectExpr(
         "count(*) AS n", "bround(avg(score), 3) AS mean_z", "bround(stddev_samp(score), 3) AS sd_z"
     )
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scored essays, split reproducibly into exactly 70% train and 30% test."""
+    """The scored essays, split reproducibly into exactly 70% train and 30% test.
+
+    One row per essay_id: essay_set, split.
+    """
     return split_grades(Workspace(spark, data_dir)).drop("domain1_score")
 
 
 def approx_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scored essays, split about 70/30 in a way that moves no essay when the corpus grows."""
+    """The scored essays, split about 70/30 in a way that moves no essay when the corpus grows.
+
+    One row per essay_id: essay_set, split.
+    """
     return grades(Workspace(spark, data_dir)).select("essay_id", "essay_set", stable_split().alias("split"))
 
 
 def standardize_on_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Z-scores by the statistics of the train essays alone, so that nothing leaks from the test side."""
+    """Z-scores by the statistics of the train essays alone, so that nothing leaks from the test side.
+
+    One row per essay_id: essay_set, split, train_mean, train_sd, score.
+    """
     essays = split_grades(Workspace(spark, data_dir))
     return standardize(essays, fit_on=essays.where("split = 'train'")).selectExpr(
         "essay_id", "essay_set", "split", "topic_mean AS train_mean", "topic_sd AS train_sd", "score"
@@ -51,5 +66,9 @@ def standardize_on_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_balance_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the split keeps the grade mix: topic-by-quintile counts and means, overall and for train."""
+    """Whether the split keeps the grade mix: topic-by-quintile counts and means, overall and for train.
+
+    One row per subset and essay_set: n_0, n_1, n_2, n_3, n_4, n_all, mean_0, mean_1, mean_2, mean_3, mean_4,
+    mean_all.
+    """
     return balance_report(score_table(split_grades(Workspace(spark, data_dir))))

@@ -30,48 +30,73 @@ def corrected_essays(space: Workspace) -> DataFrame:
 
 
 def surface_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every essay's number of words and of each kind of anonymisation placeholder."""
+    """Every essay's number of words and of each kind of anonymisation placeholder.
+
+    One row per essay_id: nb_words, nb_organization, nb_caps, nb_person, nb_location, nb_money, nb_time,
+    nb_date, nb_percent.
+    """
     return with_surface_counts(Workspace(spark, data_dir).texts()).select("essay_id", *SURFACE_COUNTS)
 
 
 def placeholder_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which kinds of names, places, dates and figures each topic's essays cite, and how many."""
+    """Which kinds of names, places, dates and figures each topic's essays cite, and how many.
+
+    One row per essay_set and tag: n_mentions, n_essays, n_entities.
+    """
     return count_placeholders(Workspace(spark, data_dir).texts())
 
 
 def strip_placeholders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every essay with brackets, slashes and placeholders blanked out."""
+    """Every essay with brackets, slashes and placeholders blanked out.
+
+    One row per essay_id: essay.
+    """
     return blank_markup(Workspace(spark, data_dir).texts().select("essay_id", "essay"))
 
 
 def language_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every essay's number of unknown words and of grammar rule matches."""
+    """Every essay's number of unknown words and of grammar rule matches.
+
+    One row per essay_id: n_unknown_words, n_rule_hits, nb_orth_error.
+    """
     space = Workspace(spark, data_dir)
     errors = correction.count_errors(space.texts(), *checker_tables(space))
     return errors.select("essay_id", "n_unknown_words", "n_rule_hits", "nb_orth_error")
 
 
 def spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus's misspellings, with their frequency and best correction."""
+    """The corpus's misspellings, with their frequency and best correction.
+
+    One row per word: n, n_essays, n_candidates, suggestion.
+    """
     space = Workspace(spark, data_dir)
     return list_misspellings(space.texts(), space.table("lexicon"))
 
 
 def correct_essay_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every essay with its spelling fixed and the grammar rules applied."""
+    """Every essay with its spelling fixed and the grammar rules applied.
+
+    One row per essay_id: essay, n_replaced.
+    """
     space = Workspace(spark, data_dir)
     corrected = correction.correct_text(space.texts().select("essay_id", "essay"), *checker_tables(space))
     return corrected.select("essay_id", "essay", "n_replaced")
 
 
 def grammar_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How widespread each grammar slip is in each topic."""
+    """How widespread each grammar slip is in each topic.
+
+    One row per essay_set and rule_id: n_hits, n_essays, essay_share.
+    """
     space = Workspace(spark, data_dir)
     return hits_by_topic(space.texts(), space.table("grammar_rules"))
 
 
 def quintile_writing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How length and language errors change from the weakest to the strongest fifth of each topic."""
+    """How length and language errors change from the weakest to the strongest fifth of each topic.
+
+    One row per essay_set and rank_group: n, mean_score, mean_words, errors_per_100_words.
+    """
     space = Workspace(spark, data_dir)
     texts = with_surface_counts(scored(space.texts()).where("essay IS NOT NULL"))
     errors = correction.count_errors(texts.select("essay_id", "essay", "nb_words"), *checker_tables(space))
@@ -88,7 +113,10 @@ def quintile_writing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_corrected_essays(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Stage the scored essays' ten counts and corrected, cleaned text, from which later jobs start."""
+    """Stage the scored essays' ten counts and corrected, cleaned text, from which later jobs start.
+
+    One row per essay_id: essay_set, domain1_score, essay, the ten nb_ counts.
+    """
     return corrected_essays(Workspace(spark, data_dir, work_dir)).select(*CORRECTED_COLUMNS)
 
 
@@ -96,6 +124,8 @@ def refresh_corrected_essays(spark: SparkSession, data_dir: str, work_dir: str |
     """Bring the corrected essays up to date with the deliveries, correcting only new or changed texts.
 
     Each refresh starts from the one before, the first from the stage of `build_corrected_essays`.
+
+    One row per essay_id: essay_set, domain1_score, essay, the ten nb_ counts, recomputed.
     """
     space = Workspace(spark, data_dir, work_dir)
     stage = space.stage("refreshed_essays", reads=CHECKER_TABLES)

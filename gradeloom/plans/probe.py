@@ -12,13 +12,19 @@ from gradeloom.sources.workspace import Workspace
 
 
 def exemplar_text_model(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Learn and save which word follows which two words in the best essays of topic 1."""
+    """Learn and save which word follows which two words in the best essays of topic 1.
+
+    One row per context_1, context_2 and next_token: n, probability.
+    """
     space = Workspace(spark, data_dir, work_dir)
     return space.stage("text_model").ensure(lambda: fit_ngrams(exemplars(space.texts())))
 
 
 def generate_passages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Ten machine-written passages in the style of topic 1's best essays, the same on every run."""
+    """Ten machine-written passages in the style of topic 1's best essays, the same on every run.
+
+    One row per passage_no: passage, n_tokens.
+    """
     return draw_passages(exemplar_text_model(spark, data_dir, work_dir))
 
 
@@ -26,6 +32,8 @@ def generate_and_score_probe(spark: SparkSession, data_dir: str, work_dir: str |
     """Join the machine-written passages into one essay and grade it as a submission to topic 1.
 
     The text model, the essay's file and its features are each saved, and a rerun starts from the last.
+
+    One row per essay_id: essay_set, essay, nb_words, z_score, raw_score.
     """
     space = Workspace(spark, data_dir, work_dir)
 

@@ -39,7 +39,10 @@ TIE_MARGIN = 1e-6
 
 
 def length_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the number of words alone predicts each topic's z-scores, on train and on test."""
+    """How well the number of words alone predicts each topic's z-scores, on train and on test.
+
+    One row per essay_set and split: n, slope, intercept, mse.
+    """
     space = Workspace(spark, data_dir)
     graded = grades(space)
     essays = standardize(space.texts().where("essay IS NOT NULL"), fit_on=graded)
@@ -48,7 +51,10 @@ def length_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ridge_weights(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Fit and save one grader per embedding over all topics, and list its coefficients by name."""
+    """Fit and save one grader per embedding over all topics, and list its coefficients by name.
+
+    One row per embedding and variable: weight, n_train.
+    """
     space = archive_space(spark, data_dir, work_dir)
     models = space.stage("overall_ridge_models").ensure(
         lambda: ridge.fit_ridge(train_rows(archived_labelled_rows(space)), ["embedding"])
@@ -57,7 +63,10 @@ def ridge_weights(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 
 
 def ridge_weights_by_topic(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Fit and save a separate grader for every embedding and topic."""
+    """Fit and save a separate grader for every embedding and topic.
+
+    One row per embedding and essay_set: n_train, intercept, weights.
+    """
     space = archive_space(spark, data_dir, work_dir)
     return space.stage("topic_ridge_models").ensure(
         lambda: ridge.fit_ridge(train_rows(archived_labelled_rows(space)), ["embedding", "essay_set"])
@@ -65,7 +74,10 @@ def ridge_weights_by_topic(spark: SparkSession, data_dir: str, work_dir: str | N
 
 
 def ridge_predictions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """A score for every archived essay, labelled or not, from both the overall and its topic's grader."""
+    """A score for every archived essay, labelled or not, from both the overall and its topic's grader.
+
+    One row per essay_id and embedding: split, score, overall_prediction, topic_prediction.
+    """
     space = archive_space(spark, data_dir, work_dir)
     predicted = ridge.predict_both_ways(archived_rows(space), _all_models(space))
     return predicted.join(space.table("feature_labels"), "essay_id", "left").select(
@@ -77,6 +89,8 @@ def compare_ridge_models(spark: SparkSession, data_dir: str, work_dir: str | Non
     """The train and test errors of each embedding's overall and per-topic graders.
 
     Also saves a CSV score log, and a report of the rows left out as incomplete or unlabelled.
+
+    One row per model_name and split: n, mse, mae.
     """
     space = archive_space(spark, data_dir, work_dir)
     left_out = count_left_out(space.table("feature_rows"), space.table("feature_labels"))
@@ -99,13 +113,19 @@ def compare_ridge_models(spark: SparkSession, data_dir: str, work_dir: str | Non
 
 
 def ridge_penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose each embedding's penalty by five-fold cross-validation on the train rows."""
+    """Choose each embedding's penalty by five-fold cross-validation on the train rows.
+
+    One row per embedding and alpha_exponent: n, cv_mse, is_best.
+    """
     rows = train_rows(archived_labelled_rows(archive_space(spark, data_dir)))
     return ridge.cross_validate(rows, ["embedding"], ALPHA_EXPONENTS)
 
 
 def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What length, the counts and the document vector each achieve alone, next to all features together."""
+    """What length, the counts and the document vector each achieve alone, next to all features together.
+
+    One row per embedding and feature_group: n_features, train_mse, test_mse.
+    """
     places = {group: [FEATURES.index(name) for name in names] for group, names in FEATURE_GROUPS.items()}
     rows = archived_labelled_rows(archive_space(spark, data_dir))
     errors = ridge.holdout_errors(group_moments(rows, ["embedding", "split"], "score"), places)
@@ -113,7 +133,11 @@ def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_embedding_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each topic, which embedding grades unseen essays better, judged on the essays that have both."""
+    """For each topic, which embedding grades unseen essays better, judged on the essays that have both.
+
+    One row per essay_set: n_train, n_test, w2v_train_mse, w2v_test_mse, glove_train_mse, glove_test_mse,
+    winner.
+    """
     space = archive_space(spark, data_dir)
     features = archived_features(space).where(F.col("embedding").isin(*EMBEDDINGS))
     in_both = features.where(is_complete()).groupBy("essay_id", "essay_set").count().where("count = 2")
@@ -133,7 +157,10 @@ def best_embedding_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def essays_for_review(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, embedding: str = TRAINED, k: int = 10
 ) -> DataFrame:
-    """Each topic's ten held-out essays on which its grader and the human grade disagree most."""
+    """Each topic's ten held-out essays on which its grader and the human grade disagree most.
+
+    One row per essay_set and place: essay_id, score, prediction, residual.
+    """
     space = archive_space(spark, data_dir, work_dir)
     rows = archived_labelled_rows(space).where(F.col("embedding") == embedding)
     models = space.stage(f"{embedding}_ridge_models").ensure(

@@ -17,33 +17,48 @@ def content_words(space: Workspace, essays: DataFrame) -> DataFrame:
 
 
 def tokenize_essays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every essay with its white space shrunk, and cut into word and punctuation tokens."""
+    """Every essay with its white space shrunk, and cut into word and punctuation tokens.
+
+    One row per essay_id: document, tokens.
+    """
     essays = Workspace(spark, data_dir).texts()
     documents = essays.select("essay_id", shrink_whitespace("essay").alias("document"))
     return documents.withColumn("tokens", tokenize("document"))
 
 
 def lemmatize_essays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every essay's words, normalised and reduced to their dictionary forms."""
+    """Every essay's words, normalised and reduced to their dictionary forms.
+
+    One row per essay_id: normalized, lemmatized.
+    """
     space = Workspace(spark, data_dir)
     lemmatized = with_lemmas(space.texts(), space.table("lemmas"))
     return lemmatized.selectExpr("essay_id", "normalized", "tokens AS lemmatized")
 
 
 def content_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every essay's content words in order: normalised, lemmatised and free of stop words."""
+    """Every essay's content words in order: normalised, lemmatised and free of stop words.
+
+    One row per essay_id: tokens, n_tokens.
+    """
     space = Workspace(spark, data_dir)
     return content_words(space, space.texts()).selectExpr("essay_id", "tokens", "size(tokens) AS n_tokens")
 
 
 def training_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbered vocabulary that gets word vectors: content words seen at least five times."""
+    """The numbered vocabulary that gets word vectors: content words seen at least five times.
+
+    One row per word: word_index, n, n_essays.
+    """
     space = Workspace(spark, data_dir)
     return terms.number_vocabulary(content_words(space, space.texts()))
 
 
 def topic_word_clouds(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """The 200 most frequent meaningful terms of each topic's corrected essays, weighted for a word cloud."""
+    """The 200 most frequent meaningful terms of each topic's corrected essays, weighted for a word cloud.
+
+    One row per essay_set and term: n, place, weight.
+    """
     space = Workspace(spark, data_dir, work_dir)
     ignored = terms.ignored_terms(space.table("stop_words"))
     return space.stage("top_terms", Parquet(partition_by=("essay_set",))).ensure(
@@ -52,18 +67,27 @@ def topic_word_clouds(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each topic's two-word phrases: neighbours that occur together far more often than by chance."""
+    """Each topic's two-word phrases: neighbours that occur together far more often than by chance.
+
+    One row per essay_set, word_1 and word_2: n, llr.
+    """
     space = Workspace(spark, data_dir)
     return terms.collocations(space.texts(), terms.ignored_terms(space.table("stop_words")))
 
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each topic's dominant terms from a sketch, for a quick word cloud of a very large corpus."""
+    """Each topic's dominant terms from a sketch, for a quick word cloud of a very large corpus.
+
+    One row per essay_set and term: n_estimate, n_tokens.
+    """
     space = Workspace(spark, data_dir)
     ignored = terms.ignored_terms(space.table("stop_words"))
     return terms.dominant_terms(terms.topic_terms(space.texts(), ignored))
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different words each topic, and the whole corpus, uses."""
+    """About how many different words each topic, and the whole corpus, uses.
+
+    One row per essay_set: n_tokens, n_distinct.
+    """
     return terms.vocabulary_sizes(terms.topic_terms(Workspace(spark, data_dir).texts()))

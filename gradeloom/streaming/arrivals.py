@@ -9,11 +9,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from gradeloom.operators.distribution import cluster_width
+from gradeloom.session import temporary_settings
 from gradeloom.sources.storage import is_folder
 from gradeloom.sources.tables import SCHEMAS, table_path
 from gradeloom.sources.workspace import Workspace
 
 BACKLOG_BATCHES = 3
+# Unless the session says otherwise, state is kept on disk and only its changes are saved after a batch.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
@@ -57,20 +66,9 @@ def start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Start or resume a stream. It stops once it has caught up, unless told to look `every` so often."""
-    # A stream copies the session's settings as it starts. These apply only where the session has none.
-    defaults = {
-        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
-    }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    # A stream copies the session's settings as it starts, so they are changed for that moment only.
+    settings = {name: spark.conf.get(name, default) for name, default in STATE_DEFAULTS.items()}
+    settings["spark.sql.shuffle.partitions"] = str(cluster_width(spark))
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    try:
-        for name in unset:
-            spark.conf.set(name, defaults[name])
+    with temporary_settings(spark, settings):
         return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

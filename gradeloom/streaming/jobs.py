@@ -13,21 +13,30 @@ from gradeloom.streaming.arrivals import table_arrivals
 
 
 def stream_ingest_deliveries(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Load the lines of graded-essay files as they arrive, each exactly once, setting bad ones aside."""
+    """Load the lines of graded-essay files as they arrive, each exactly once, setting bad ones aside.
+
+    One row per good line: file_name, essay_id, essay_set, essay, rater1_score, rater2_score, domain1_score.
+    """
     space = Workspace(spark, data_dir, work_dir)
     stream = streams.delivered_lines(table_arrivals(space, "essay_lines"), space.path("streams/deliveries"))
     return stream.catch_up().where("status = 'accepted'").select("file_name", *FIELDS)
 
 
 def stream_latest_revisions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Keep every submission's current text while revisions arrive late, twice or out of order."""
+    """Keep every submission's current text while revisions arrive late, twice or out of order.
+
+    One row per essay_id: revision, essay_set, essay, submitted_at, n_revisions.
+    """
     space = Workspace(spark, data_dir, work_dir)
     submissions = table_arrivals(space, "new_essays")
     return streams.latest_revisions(submissions, space.path("streams/revisions")).catch_up()
 
 
 def stream_score_new_essays(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Grade submissions as they arrive, with topic models that are saved before the stream starts."""
+    """Grade submissions as they arrive, with topic models that are saved before the stream starts.
+
+    One row per essay_id: revision, essay_set, status, z_score, raw_score.
+    """
     space = Workspace(spark, data_dir, work_dir)
     graders = topic_graders(space)
 
@@ -39,26 +48,38 @@ def stream_score_new_essays(spark: SparkSession, data_dir: str, work_dir: str |
 
 
 def stream_daily_intake(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Monitor how many submissions and words come in per day and topic."""
+    """Monitor how many submissions and words come in per day and topic.
+
+    One row per submitted_day and essay_set: n_submissions, n_revised, n_words.
+    """
     space = Workspace(spark, data_dir, work_dir)
     return streams.daily_intake(table_arrivals(space, "new_essays"), space.path("streams/intake")).catch_up()
 
 
 def stream_unknown_words(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Watch the submissions for words that the lexicon lacks, so that it can be extended."""
+    """Watch the submissions for words that the lexicon lacks, so that it can be extended.
+
+    One row per word: n, n_essays, first_seen.
+    """
     space = Workspace(spark, data_dir, work_dir)
     submissions, lexicon = table_arrivals(space, "new_essays"), space.table("lexicon")
     return streams.unknown_word_watch(submissions, lexicon, space.path("streams/unknown_words")).catch_up()
 
 
 def stream_grade_norms(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Keep each topic's table from raw grade to z-score and percentile current as graded essays arrive."""
+    """Keep each topic's table from raw grade to z-score and percentile current as graded essays arrive.
+
+    One row per essay_set and domain1_score: n, z, share_at_or_below.
+    """
     space = Workspace(spark, data_dir, work_dir)
     return streams.current_norms(table_arrivals(space, "essays"), space.path("streams/norms")).catch_up()
 
 
 def stream_ridge_refresh(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Keep each embedding's ridge grader up to date as feature rows arrive, reading each row once."""
+    """Keep each embedding's ridge grader up to date as feature rows arrive, reading each row once.
+
+    One row per embedding: n_train, intercept, weights.
+    """
     space = Workspace(spark, data_dir, work_dir)
     rows, labels = table_arrivals(space, "feature_rows"), space.table("feature_labels")
     return streams.current_ridge_models(rows, labels, space.path("streams/ridge")).catch_up()

@@ -4,9 +4,9 @@ from pathlib import Path
 import pytest
 
 from gradeloom.operators.distribution import BROADCAST_LIMIT
-from gradeloom.session import session_builder
+from gradeloom.session import session_builder, temporary_settings
 from tests.awkward_tables import build_tables
-from tests.support import settings, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -71,5 +71,5 @@ def as_if_huge(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
     }
-    with settings(spark, overrides):
+    with temporary_settings(spark, overrides):
         yield

@@ -13,9 +13,10 @@ from gradeloom.operators import network, svr
 from gradeloom.operators.distribution import BROADCAST_LIMIT, small_frame
 from gradeloom.operators.text_model import draw_passages, fit_ngrams
 from gradeloom.plans import embeddings, grading, probe, probe_sql, study, training_sets
+from gradeloom.session import temporary_settings
 from gradeloom.streaming import jobs
 from tests import brute_force as plain
-from tests.support import assert_same_rows, fail, files_in, read_rows, run_sql, settings, tuples, write_tables
+from tests.support import assert_same_rows, fail, files_in, read_rows, run_sql, tuples, write_tables
 
 RESOURCES = ("lexicon", "grammar_rules", "lemmas", "word_vectors")
 
@@ -107,7 +108,7 @@ def test_passages_follow_the_model_and_the_probe_is_graded_like_a_submission(spa
 def test_a_model_too_large_to_broadcast_gives_the_same_passages(spark, awkward):
     model = probe.exemplar_text_model(spark, awkward)
     in_tasks = tuples(draw_passages(model, count=30, max_tokens=12))
-    with settings(spark, {BROADCAST_LIMIT: "0"}):
+    with temporary_settings(spark, {BROADCAST_LIMIT: "0"}):
         assert_same_rows(tuples(draw_passages(model.repartition(3), count=30, max_tokens=12)), in_tasks)
 
 

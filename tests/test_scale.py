@@ -13,7 +13,8 @@ from gradeloom.operators.scores import score_table, standardize
 from gradeloom.operators.spelling import unknown_words
 from gradeloom.operators.tokens import with_lemmas
 from gradeloom.plans import corpus, embeddings, intake, labels, language, ridge_graders, wording
-from tests.support import settings, tuples
+from gradeloom.session import temporary_settings
+from tests.support import tuples
 
 
 def plan_of(frame) -> str:
@@ -44,7 +45,7 @@ def test_a_hot_key_is_split_when_its_lookup_table_is_too_large_to_broadcast(spar
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
-    with settings(spark, small_thresholds):
+    with temporary_settings(spark, small_thresholds):
         for lookup in lookups:
             lookup.collect()
             assert "skew=true" in plan_of(lookup)
@@ -67,7 +68,7 @@ def test_the_exact_split_narrows_down_instead_of_sorting(spark, monkeypatch, n,
 
 
 def test_broadcasts_are_judged_by_bytes_not_rows(spark):
-    with settings(spark, {BROADCAST_LIMIT: "10000"}):
+    with temporary_settings(spark, {BROADCAST_LIMIT: "10000"}):
         assert fits_broadcast(spark.range(100))
         assert not fits_broadcast(small_frame(spark, [("x" * 10_000,)], "word string"))
         assert not fits_broadcast(small_frame(spark, [([0.0] * 2_000,)], "vector array<double>"))
@@ -79,7 +80,7 @@ def test_an_input_with_enough_splits_is_not_shuffled(spark):
 
 
 def test_filters_and_projections_reach_the_scan(spark, sample):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         assert "EqualTo(essay_set,1), GreaterThan(domain1_score,10)" in plan_of(corpus.exemplar_essays(spark, sample))
         for job in (labels.train_test_split, labels.standardize_on_train, corpus.rater_agreement):
             assert "essay:string" not in plan_of(job(spark, sample))

@@ -12,6 +12,7 @@ from gradeloom.operators import correction
 from gradeloom.operators.distribution import small_frame
 from gradeloom.operators.features import FEATURES
 from gradeloom.plans import corpus, intake, intake_sql, language, language_sql, training_sets
+from gradeloom.session import temporary_settings
 from gradeloom.sources.essay_files import read_delimited, read_delivery_lines, read_essay_folder
 from gradeloom.sources.formats import Csv, Parquet
 from gradeloom.sources.stages import Stage
@@ -24,7 +25,6 @@ from tests.support import (
     files_in,
     read_rows,
     run_sql,
-    settings,
     tuples,
     write_table,
     write_tables,
@@ -97,7 +97,7 @@ def test_real_files_read_in_blocks_are_ingested_like_their_lines(spark, sample,
     for name, _, content in lines:
         with (folder / name).open("ab") as file:
             file.write(content + b"\r\n")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
         assert sorted(tuples(read_delivery_lines(spark, str(folder)).drop("delivered_at"))) == lines
     assert_matches_sql(intake.ingest_essay_files(spark, tmp_path), intake_sql.DELIVERED_ESSAYS, sample)
 

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from gradeloom.operators.distribution import small_frame
+from gradeloom.session import temporary_settings
 from gradeloom.sources.stages import Stage
 from gradeloom.streaming import jobs, jobs_sql
 from gradeloom.streaming.upserts import UpsertTable
@@ -15,7 +16,6 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     read_rows,
-    settings,
     tuples,
     write_table,
     write_tables,
@@ -101,7 +101,7 @@ def test_a_replaced_file_is_refused_rather_than_counted_twice(spark, tmp_path):
 
 def test_days_are_utc_in_any_session_and_its_settings_are_left_alone(spark, tmp_path):
     data_dir = write_tables(tmp_path, new_essays=[(1, 1, 1, "a b", datetime(2024, 3, 1, tzinfo=UTC))])
-    with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
+    with temporary_settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
         before = spark.conf.getAll
         assert tuples(jobs.stream_daily_intake(spark, data_dir)) == [(date(2024, 3, 1), 1, 1, 0, 2)]
         assert spark.conf.getAll == before
