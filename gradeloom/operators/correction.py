@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gradeloom.operators.distribution import broadcast_summary
 from gradeloom.operators.grammar import apply_rules, with_rule_hits
 from gradeloom.operators.spelling import fix_spelling, unknown_words
 from gradeloom.operators.surface import SURFACE_COUNTS, blank_markup, with_surface_counts
@@ -58,13 +59,21 @@ def refresh_corrected(
 ) -> DataFrame:
     """What `correct_essays(essays)` gives, taking every unchanged text from its `earlier` result.
 
-    `recomputed` marks the essays that were new or whose raw text had changed.
+    `recomputed` marks the essays that were new or whose raw text had changed. The two tables are compared
+    by digests, so while the differing ids fit a broadcast, no other essay's text is shuffled.
     """
-    current, same_text = _with_digest(essays), ["essay_id", "raw_digest"]
-    kept = current.drop("essay").join(earlier.select(*same_text, "essay", *COUNT_FEATURES), same_text)
-    changed = cut_lineage(current.join(earlier, same_text, "left_anti"))
-    redone = correct_essays(changed, lexicon, rules).withColumn("recomputed", F.lit(True))
-    return redone.unionByName(kept.withColumn("recomputed", F.lit(False)))
+    current = _with_digest(essays)
+    compared = current.drop("essay").columns
+    versions = current.select(compared).union(earlier.select(compared)).groupBy(compared).count()
+    differing = broadcast_summary(versions.where("count = 1").select("essay_id"))
+
+    same_text = ["essay_id", "raw_digest"]
+    new = cut_lineage(_with_digest(essays.join(differing, "essay_id", "left_semi")))
+    old = earlier.join(differing, "essay_id", "left_semi").select(*same_text, "essay", *COUNT_FEATURES)
+    redone = correct_essays(new.join(old, same_text, "left_anti"), lexicon, rules)
+    regraded = new.drop("essay").join(old, same_text)
+    kept = earlier.join(differing, "essay_id", "left_anti").select(regraded.columns).union(regraded)
+    return redone.withColumn("recomputed", F.lit(True)).unionByName(kept.withColumn("recomputed", F.lit(False)))
 
 
 def _with_digest(essays: DataFrame) -> DataFrame:

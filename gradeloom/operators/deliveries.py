@@ -16,7 +16,9 @@ from gradeloom.functions.delimited import (
     split_fields,
     strict_integer,
 )
+from gradeloom.operators.distribution import broadcast_if_small
 from gradeloom.operators.ordering import last_rows
+from gradeloom.sources.storage import cut_lineage
 
 # The declared fields of a line, in order.
 FIELDS = {
@@ -118,21 +120,22 @@ def merge_deliveries(essays: DataFrame, lines: DataFrame) -> DataFrame:
     """Apply the good lines to the essays; `outcome` is 'inserted', 'updated' or 'unchanged'.
 
     Of an essay's lines the latest delivery wins, then the last file name, then the last line. It replaces
-    the whole row, so the order in which files are applied doesn't matter.
+    the whole row, so the order in which files are applied doesn't matter. While the delivered ids fit a
+    broadcast, the essays that no line touches are not shuffled.
     """
     recency = ["delivered_at", "file_name", "line_no"]
     good = parse_lines(lines).where("problem IS NULL").select(*FIELDS, *recency)
-    values = F.struct(*[name for name in FIELDS if name != "essay_id"])
-    stored = essays.select("essay_id", values.alias("stored"))
-    delivered = last_rows(good, ["essay_id"], recency).select("essay_id", values.alias("delivered"))
-    merged = stored.join(delivered, "essay_id", "full").selectExpr(
-        "essay_id",
-        "coalesce(delivered, stored) AS winner",
-        """CASE WHEN stored IS NULL THEN 'inserted'
-                WHEN delivered IS NULL OR delivered <=> stored THEN 'unchanged'
-                ELSE 'updated' END AS outcome""",
+    winners = cut_lineage(last_rows(good, ["essay_id"], recency).select(*FIELDS))
+    touched = broadcast_if_small(winners.select("essay_id"))
+
+    stored = essays.join(touched, "essay_id", "left_semi").select("essay_id", F.struct(*FIELDS).alias("stored"))
+    outcome = (
+        F.when(F.isnull("stored"), "inserted")
+        .when(F.struct(*FIELDS).eqNullSafe(F.col("stored")), "unchanged")
+        .otherwise("updated")
     )
-    return merged.select("essay_id", "winner.*", "outcome")
+    delivered = winners.join(stored, "essay_id", "left").select(*FIELDS, outcome.alias("outcome"))
+    return delivered.union(essays.join(touched, "essay_id", "left_anti").select(*FIELDS, F.lit("unchanged")))
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:

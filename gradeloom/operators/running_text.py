@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from gradeloom.operators.distribution import broadcast_summary
 from gradeloom.operators.ordering import running_total
+from gradeloom.sources.storage import cut_lineage
 
 
 def running_text_index(essays: DataFrame) -> DataFrame:
     """For each essay with a text, the code points before it in its topic's text, and its own."""
     texts = essays.where("essay IS NOT NULL")
-    lengths = texts.selectExpr("essay_id", "essay_set", "length(essay) AS n_chars")
+    lengths = cut_lineage(texts.selectExpr("essay_id", "essay_set", "length(essay) AS n_chars"))
     summed = running_total(lengths, ["essay_set"], ["essay_id"], F.expr("n_chars + 1L"), "next_start")
     return summed.selectExpr("essay_id", "essay_set", "next_start - n_chars - 1 AS starts_at", "n_chars")
 

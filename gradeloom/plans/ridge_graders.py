@@ -163,7 +163,7 @@ def essays_for_review(
     """
     space = archive_space(spark, data_dir, work_dir)
     rows = archived_labelled_rows(space).where(F.col("embedding") == embedding)
-    models = space.stage(f"{embedding}_ridge_models").ensure(
+    models = space.stage(f"{embedding}_topic_ridge_models").ensure(
         lambda: ridge.fit_ridge(train_rows(rows), ["essay_set"])
     )
     predicted = ridge.predict(rows.where("split = 'test'"), prediction=(models, ["essay_set"]))

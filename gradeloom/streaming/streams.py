@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gradeloom.functions.text import word_count
 from gradeloom.operators.deliveries import triage_lines
+from gradeloom.operators.distribution import broadcast_if_small
 from gradeloom.operators.features import labelled_rows, train_rows
 from gradeloom.operators.moments import group_moments, merge_moments
 from gradeloom.operators.ordering import last_rows
@@ -135,7 +136,9 @@ def current_ridge_models(feature_rows: DataFrame, labels: DataFrame, folder: str
     totals, published = Stage(spark, f"{folder}/moments"), Stage(spark, f"{folder}/table")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        moments = group_moments(train_rows(labelled_rows(batch, labels)), ["embedding"], "score")
+        # Picking out the batch's labels first spares shuffling all the others every time.
+        own_labels = labels.join(broadcast_if_small(batch.select("essay_id")), "essay_id", "left_semi")
+        moments = group_moments(train_rows(labelled_rows(batch, own_labels)), ["embedding"], "score")
         if batch_id > 0:
             moments = merge_moments(moments.unionByName(totals.read(batch_id)))
         published.save(models_from_moments(totals.publish(moments, batch_id + 1)), batch_id + 1)
