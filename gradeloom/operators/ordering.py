@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gradeloom.operators.distribution import cluster_width
 from gradeloom.sources.storage import cut_lineage
 
 
@@ -21,19 +22,21 @@ def running_total(
     summed within each range, and shifted by the totals of the group's earlier ranges. The order must be
     free of ties, and the group columns free of nulls.
     """
+    n_ranges = cluster_width(rows.sparkSession)
     # Range boundaries are sampled, so they are fixed by a checkpoint before two branches depend on them.
-    ranged = rows.repartitionByRange(*group_by, *order_by)
+    ranged = rows.repartitionByRange(n_ranges, *group_by, *order_by)
     ranged = cut_lineage(ranged.withColumns({"_range": F.spark_partition_id(), "_amount": amount}))
     local_group = [*group_by, "_range"]
 
+    # This window sees one total per range and group, never the rows themselves.
     by_range = Window.partitionBy(*group_by).orderBy("_range")
     earlier_total = F.sum("_total").over(by_range.rowsBetween(Window.unboundedPreceding, -1))
     totals = ranged.groupBy(local_group).agg(F.sum("_amount").alias("_total"))
-    # Only the first group of a range can have begun earlier: at most one row per partition is broadcast.
+    # Only the first group of a range can have begun earlier: at most one row per range is broadcast.
     shifts = F.broadcast(totals.select(*local_group, earlier_total.alias("_shift")).dropna())
 
     # Each range keeps a task of its own; hashing them for the window would put several into one.
-    placed = ranged.repartitionById(max(ranged.rdd.getNumPartitions(), 1), "_range")
+    placed = ranged.repartitionById(n_ranges, "_range")
     so_far = Window.partitionBy(local_group).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     summed = placed.withColumn(name, F.sum("_amount").over(so_far)).join(shifts, local_group, "left")
     return summed.select(*rows.columns, F.expr(f"{name} + coalesce(_shift, 0)").alias(name))
