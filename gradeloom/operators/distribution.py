@@ -60,6 +60,21 @@ def broadcast_summary(summary: DataFrame) -> DataFrame:
     return broadcast_if_small(cut_lineage(summary))
 
 
+def join_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows, of which one key may hold a large part, to a stored table with few rows per key.
+
+    A table that fits is broadcast. Otherwise each key's rows are salted by a hash of the `spread_by` columns,
+    and a row of the table is copied only to the salts that ask for it. `how` is inner, left, semi or anti.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(cluster_width(rows.sparkSession))))
+    wanted = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    return salted.join(wanted, [*keys, "_salt"], how).drop("_salt")
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few rows, such as fitted models, as a local relation, which needs no Python task to be read."""
     struct = StructType.fromDDL(schema)
