@@ -1,9 +1,12 @@
 """Each operator applied with its production settings to a whole table of a data folder, as a report per row."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeloom.llm import mixing, quality, sharding
+from gradeloom.llm import mixing, packing, quality, sharding, substring_dedup
+from gradeloom.llm.jaccard_join import JaccardJoin
+from gradeloom.llm.language_id import LanguageIdentifier
+from gradeloom.llm.token_files import TokenStore
 from gradeloom.operators.distribution import spread
 from gradeloom.operators.ordering import number_rows
 from gradeloom.sources.storage import new_work_folder
@@ -21,6 +24,58 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_documents(spark, data_dir), "doc_id")
 
 
+def _in_fold(fold: int, n_folds: int) -> Column:
+    """Whether the checksum of a document's id puts it in this fold. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds).eqNullSafe(fold)
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose three-word shingles have a Jaccard similarity of 0.9 or more.
+
+    One row per document: doc_id, n_shingles, component_id.
+    """
+    return JaccardJoin(_texts(spark, data_dir), shingle_words=3, threshold=0.9).components()
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack the tokenised documents into sequences of 4,096 tokens.
+
+    One row per piece: doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset.
+    """
+    pieces = packing.cut_pieces(_texts(spark, data_dir))
+    return packing.pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the languages from three quarters of the documents and predict them for all.
+
+    One row per document: doc_id, held_out, lang_pred, score.
+    """
+    held_out = _in_fold(2, 4)
+    identifier = LanguageIdentifier.fit(read_documents(spark, data_dir).where(~held_out))
+    return identifier.label(_texts(spark, data_dir)).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut from every text the strings of 50 bytes that an earlier document holds.
+
+    One row per document: doc_id, n_bytes, n_removed, n_spans, kept_sha256.
+    """
+    docs = _texts(spark, data_dir)
+    cut = substring_dedup.cut_repeats(docs, substring_dedup.repeated_spans(docs))
+    return cut.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def token_file_index(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Write the corpus as compressed token files under `work_dir`, and describe what is read back from them.
+
+    One row per document: doc_id, start, n_tokens, ids_crc32.
+    """
+    tokens = TokenStore(spark, f"{work_dir or new_work_folder(spark)}/tokens")
+    tokens.write(read_documents(spark, data_dir))
+    return tokens.documents().withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan a mix as large as the corpus, in which the sources weigh 1, 2 and 3 in turn.
 
