@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gradeloom.functions.batches import records, runs, to_batch
-from gradeloom.operators.distribution import cluster_width
+from gradeloom.sources.storage import cut_lineage
 
 FAN_IN = 32
 BATCH_BYTES = 16 * 2**20
@@ -49,17 +49,22 @@ def key_fields(partials: DataFrame) -> StructType:
     return StructType([field for field in partials.schema if field.name not in ("n", "state")])
 
 
-def merge_partials(partials: DataFrame, combine: Combine) -> DataFrame:
+def merge_partials(partials: DataFrame, combine: Combine, n_tasks: int | None = None) -> DataFrame:
     """Merge the partials of each key into one. `combine` gets them one by one, as (n, state).
 
-    The tree is as deep as the cluster is wide: each task merges what about `FAN_IN` cores produced.
+    The tree deepens with `n_tasks`, the number of tasks that make partials, so that each merge takes a key's
+    partials from at most `FAN_IN` of them. If it is not given, the partials are computed first to find it out.
     """
-    lanes = math.ceil(cluster_width(partials.sparkSession) / FAN_IN)
-    while lanes > 1:
-        laned = partials.withColumn("_lane", F.spark_partition_id() % lanes)
-        partials = _merge_level(laned, combine).drop("_lane")
-        lanes = math.ceil(lanes / FAN_IN)
-    return _merge_level(partials, combine)
+    if n_tasks is None:
+        partials = cut_lineage(partials)
+        n_tasks = partials.rdd.getNumPartitions()
+    keys, lane = key_fields(partials).names, F.spark_partition_id()
+    while n_tasks > FAN_IN:
+        n_tasks = math.ceil(n_tasks / FAN_IN)
+        laned = partials.withColumn("_lane", lane % n_tasks)
+        gathered = gather(laned, [*keys, "_lane"]) if keys else laned.repartitionById(n_tasks, "_lane")
+        partials, lane = _merge_runs(gathered, combine), F.col("_lane")
+    return _merge_runs(gather(partials.drop("_lane"), keys), combine)
 
 
 def gather(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -67,14 +72,14 @@ def gather(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
     return partials.repartition(*keys).sortWithinPartitions(*keys) if keys else partials.repartition(1)
 
 
-def _merge_level(partials: DataFrame, combine: Combine) -> DataFrame:
-    keys = key_fields(partials).names
+def _merge_runs(gathered: DataFrame, combine: Combine) -> DataFrame:
+    keys = key_fields(gathered).names
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Partial]:
         for key, parts in runs(batches, keys):
             yield key, *combine((partial["n"], partial["state"]) for partial in records(parts))
 
-    return map_to_partials(gather(partials, keys), key_fields(partials), merge)
+    return map_to_partials(gathered, key_fields(gathered), merge)
 
 
 def add_arrays(dtype: type) -> Combine:
