@@ -1,6 +1,6 @@
 """Ragged arrays, hashing and word splitting for the Arrow batches of a task."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -52,6 +52,16 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str, limit: int = BLOCK_BY
         yield from (batch[rows] for rows in slices_of(sizes, limit))
 
 
+def by_blocks(function: Callable[[pa.Array], pa.Array]) -> Callable[[pa.Array], pa.Array]:
+    """Make a function of a string or binary column work through it one block at a time."""
+
+    def apply(column: pa.Array) -> pa.Array:
+        sizes = pc.binary_length(column).fill_null(0).to_numpy()
+        return pa.concat_arrays([function(column[rows]) for rows in slices_of(sizes, BLOCK_BYTES)])
+
+    return apply
+
+
 def unpack(values: pa.Array, dtype: type = np.uint8) -> tuple[np.ndarray, np.ndarray]:
     """A string or binary column as one flat array of `dtype` and each row's offset in it. Null is empty."""
     values = values.cast(pa.large_binary()).fill_null(b"")
@@ -108,6 +118,15 @@ def ascii_lower(data: np.ndarray) -> np.ndarray:
     return data + (data - np.uint8(ord("A")) < 26) * np.uint8(32)
 
 
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every `WORD`, with A to Z lower-cased, and each text's offset among them."""
+    data, offsets = unpack(texts)
+    # A space before and after every text keeps words from running together.
+    data, offsets = np.insert(ascii_lower(data), offsets, 0x20), offsets + np.arange(len(offsets))
+    edges = np.flatnonzero(np.diff(is_space(data))) + 1
+    return hash_ranges(data, edges[::2], edges[1::2] - edges[::2]), np.searchsorted(edges[::2], offsets)
+
+
 def split_words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.BinaryArray, np.ndarray]:
     """The `WORD`s of `unpack`ed texts, and each text's offset among them."""
     pieces = pc.ascii_split_whitespace(pack(data, offsets).view(pa.string()))

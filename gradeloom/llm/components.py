@@ -17,7 +17,7 @@ LINKS_PER_TASK = 2**20
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """(node, root) for every node of the stored links (a, b) that can reach a smaller one; root is the smallest.
 
-    Each round, tasks contract their share of the links to stars, and every node then jumps to its parent's parent.
+    In each step, tasks contract their share of the links to stars, and every node then jumps to its parent's parent.
     Links are first dealt by both ends and later by the child, so a node with very many links spreads over all tasks.
     """
     edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeloom.llm import mixing, packing, quality, sharding, substring_dedup
+from gradeloom.llm import embedding_dedup, lm_scoring, mixing, packing, quality, sharding, substring_dedup
 from gradeloom.llm.jaccard_join import JaccardJoin
 from gradeloom.llm.language_id import LanguageIdentifier
 from gradeloom.llm.token_files import TokenStore
@@ -66,6 +66,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
 
 
+def similar_embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings that have a cosine of 0.95 or more.
+
+    One row per vector: vec_id, n_links, component_id, kept.
+    """
+    return embedding_dedup.cosine_duplicates(spark.read.parquet(table_path(data_dir, "embeddings")))
+
+
 def token_file_index(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the corpus as compressed token files under `work_dir`, and describe what is read back from them.
 
@@ -76,6 +84,14 @@ def token_file_index(spark: SparkSession, data_dir: str, work_dir: str | None =
     return tokens.documents().withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a language model on four fifths of the documents and score all, next to a word-frequency baseline.
+
+    One row per document: doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score, n_subwords.
+    """
+    return lm_scoring.score_documents(_texts(spark, data_dir), held_out=_in_fold(1, 5))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan a mix as large as the corpus, in which the sources weigh 1, 2 and 3 in turn.
 

@@ -7,12 +7,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradeloom.llm.arrays import BLOCK_BYTES, ascii_lower, offsets_of, ranges, slices_of, unpack
+from gradeloom.llm.arrays import ascii_lower, by_blocks, offsets_of, ranges, unpack
 from gradeloom.llm.byte_cnn import PADDING, WIDEST, ByteNetwork
 from gradeloom.operators.distribution import small_frame
 
@@ -58,12 +57,7 @@ class LanguageIdentifier:
         A text that is null or has no letter gets `und` and 0, as does any text if no language was learned. A tie
         goes to the first language in code point order.
         """
-
-        @F.arrow_udf("lang_pred string, score double")
-        def identify(texts: pa.Array) -> pa.Array:
-            sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-            return pa.concat_arrays([self._identify(texts[rows]) for rows in slices_of(sizes, BLOCK_BYTES)])
-
+        identify = F.arrow_udf(by_blocks(self._identify), "lang_pred string, score double")
         column = F.col(text) if isinstance(text, str) else text
         return identify(F.when(column.rlike(LETTER), column))
 

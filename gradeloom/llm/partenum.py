@@ -12,18 +12,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 
-from gradeloom.llm.arrays import (
-    GOLDEN_RATIO,
-    ascii_lower,
-    hash_ranges,
-    is_space,
-    offsets_of,
-    ranges,
-    run_bounds,
-    run_starts,
-    scramble,
-    unpack,
-)
+from gradeloom.llm.arrays import GOLDEN_RATIO, hash_words, offsets_of, ranges, run_bounds, run_starts, scramble
 from gradeloom.llm.exchange import to_records
 
 CELLS = 3
@@ -38,13 +27,7 @@ def shingle_sets(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]
 
     A to Z are lower-cased. A text of fewer words has its whole sequence as one shingle; without words it has none.
     """
-    data, offsets = unpack(texts)
-    # A space before and after every text keeps words from running together.
-    data, offsets = np.insert(ascii_lower(data), offsets, 0x20), offsets + np.arange(len(offsets))
-    edges = np.flatnonzero(np.diff(is_space(data))) + 1
-    words = hash_ranges(data, edges[::2], edges[1::2] - edges[::2])
-    word_offsets = np.searchsorted(edges[::2], offsets)
-
+    words, word_offsets = hash_words(texts)
     # Zeros after every text let a short one's only shingle end early.
     padded = np.insert(words, np.repeat(word_offsets[1:], n_words), 0)
     n_starts = len(padded) - n_words + 1
