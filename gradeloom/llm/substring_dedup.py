@@ -5,14 +5,15 @@ The shuffle is the first pass of a radix sort of all suffixes, and tasks do the
 """
 
 from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeloom.llm.arrays import blocks, find_sorted, pack, run_starts, unpack
-from gradeloom.llm.exchange import Exchange, Tuning, concatenate, find_hot_keys
+from gradeloom.llm.arrays import BLOCK_BYTES, blocks, find_sorted, pack, run_starts, unpack
+from gradeloom.llm.exchange import Exchange, Tuning, concatenate, find_hot_keys, hoard
 from gradeloom.llm.staging import settle
 from gradeloom.llm.suffix_sort import SPANS, SuffixSorter
 from gradeloom.operators.distribution import broadcast_if_small
@@ -20,43 +21,41 @@ from gradeloom.operators.distribution import broadcast_if_small
 WINDOW_BYTES = 50
 
 
-def repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES, tuning: Tuning = Tuning()) -> DataFrame:
+def repeated_spans(
+    docs: DataFrame, window: int = WINDOW_BYTES, n_waves: int = 2, tuning: Tuning = Tuning()
+) -> DataFrame:
     """The bytes covered by a string of `window` bytes that also starts in a document with a smaller doc_id.
 
     One row per document that has any: doc_id, and `spans`, the start and stop of each maximal run in order, as
     little-endian 32-bit byte offsets. Strings are judged on the input, and repeats within one document stay. Rows
     with a null id take no part. Rows that share an id count as one document, and should have one text.
+
+    All suffixes together take about 2.5 times the text's bytes in the shuffle. They are sorted in `n_waves`, each
+    with its share of the anchors, which divides the disk needed at the price of one scan per wave.
     """
     spark, sorter = docs.sparkSession, SuffixSorter(window)
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
 
-    def all_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for block in blocks(batches, "text"):
-            yield from sorter.segments(block["doc_id"].to_numpy(), *unpack(block["text"]))
-
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        return ((sorter.keys(segments), segments["doc_id"]) for segments in all_segments(batches))
+        return ((sorter.keys(segments), segments["doc_id"]) for segments in _segments(batches, sorter))
 
     hot_anchors = spark.sparkContext.broadcast(find_hot_keys(texts, anchors, tuning)[0])
-
-    def even_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        held, size = [], 0
-        for segments in all_segments(batches):
-            hot = find_sorted(hot_anchors.value, sorter.keys(segments)) >= 0
-            yield segments.compress(~hot)
-            held.append(segments.compress(hot))
-            size += held[-1].nbytes
-            if size >= tuning.bucket_bytes:
-                yield from sorter.split_hot(concatenate(held, sorter.dtype))
-                held, size = [], 0
-        yield from sorter.split_hot(concatenate(held, sorter.dtype))
-
     n_segments = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) * 2 / (sorter.reach + 1)
-    by_anchor = Exchange.sized(spark, sorter.dtype, sorter.keys, n_segments, tuning)
+    by_anchor = Exchange.sized(spark, sorter.dtype, sorter.keys, n_segments / n_waves, tuning)
     by_document = Exchange.sized(spark, SPANS, lambda spans: spans["doc_id"], n_segments, tuning)
 
-    suffixes = by_anchor.deal(texts, even_segments)
-    repeats = by_document.deal(suffixes, lambda parcels: sorter.repeats(by_anchor.open(parcels)))
+    def send(batches: Iterator[pa.RecordBatch], wave: int) -> Iterator[np.ndarray]:
+        return _even_out(_segments(batches, sorter, wave, n_waves), sorter, hot_anchors.value, tuning.bucket_bytes)
+
+    def sort(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for spans in hoard(sorter.repeats(by_anchor.open(parcels)), BLOCK_BYTES):
+            yield pa.record_batch({"repeats": [spans.tobytes()]})
+
+    waves = (by_anchor.deal(texts, partial(send, wave=wave)) for wave in range(n_waves))
+    found = reduce(DataFrame.union, (settle(wave.mapInArrow(sort, "repeats binary")) for wave in waves))
+    repeats = by_document.deal(
+        found.coalesce(by_document.n_buckets), lambda batches: (unpack(batch["repeats"], SPANS)[0] for batch in batches)
+    )
     return settle(repeats.mapInArrow(lambda parcels: _merge(by_document.open(parcels)), "doc_id long, spans binary"))
 
 
@@ -97,6 +96,25 @@ def remove_repeats(docs: DataFrame, spans: DataFrame) -> DataFrame:
     return cut.where(~touched | (F.col("left") != "")).select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
+def _segments(batches: Iterator[pa.RecordBatch], sorter: SuffixSorter, *wave: int) -> Iterator[np.ndarray]:
+    for block in blocks(batches, "text"):
+        yield from sorter.segments(block["doc_id"].to_numpy(), *unpack(block["text"]), *wave)
+
+
+def _even_out(stream: Iterator[np.ndarray], sorter: SuffixSorter, hot: np.ndarray, limit: int) -> Iterator[np.ndarray]:
+    """Hold back the segments with a hot anchor, so that a common passage leaves the task once per `limit` bytes."""
+    held, size = [], 0
+    for segments in stream:
+        is_hot = find_sorted(hot, sorter.keys(segments)) >= 0
+        yield segments.compress(~is_hot)
+        held.append(segments.compress(is_hot))
+        size += held[-1].nbytes
+        if size >= limit:
+            yield from sorter.split_hot(concatenate(held, sorter.dtype))
+            held, size = [], 0
+    yield from sorter.split_hot(concatenate(held, sorter.dtype))
+
+
 def _with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.struct("*").alias("row")).join(broadcast_if_small(spans), "doc_id", "left")
 

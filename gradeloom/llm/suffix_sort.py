@@ -50,15 +50,19 @@ class SuffixSorter:
         """A segment: `n` suffixes of a document from `start` on, where their anchor lies, and their bytes."""
         return np.dtype([("doc_id", "<i8"), ("start", "<u4"), ("n", "u1"), ("anchor", "u1"), ("text", f"V{self.width}")])
 
-    def segments(self, doc_ids: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
-        """All suffixes of at least `depth` bytes in a block of texts."""
+    def segments(
+        self, doc_ids: np.ndarray, data: np.ndarray, offsets: np.ndarray, wave: int = 0, n_waves: int = 1
+    ) -> Iterator[np.ndarray]:
+        """The suffixes of at least `depth` bytes in a block of texts whose anchor, modulo `n_waves`, is `wave`."""
         step = 2**PLACE_BITS - self.depth
         for base in range(0, len(data) - self.depth + 1, step):
             piece = data[base : base + step + self.depth - 1]
             anchors = self._anchors(piece)
             begins = run_starts(anchors >> PLACE_BITS)
             begins[offsets[slice(*np.searchsorted(offsets, [base, base + len(anchors)]))] - base] = True
-            starts, counts = self._cap(*run_bounds(begins))
+            starts, counts = run_bounds(begins)
+            due = (anchors[starts] >> PLACE_BITS) % n_waves == wave
+            starts, counts = self._cap(starts[due], counts[due])
             docs = np.searchsorted(offsets, base + starts, "right") - 1
             counts = np.minimum(counts, offsets[docs + 1] - self.depth + 1 - base - starts)
             docs, starts, counts = docs[counts > 0], starts[counts > 0], counts[counts > 0]
