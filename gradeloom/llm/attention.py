@@ -5,14 +5,13 @@ the others is predicted from all before it, so every symbol of the text is score
 
 The single head keeps the product of its query and key maps as one matrix, and its value map is part of the hidden
 layer. The softmax has two levels, a class and then a symbol of that class (Goodman 2001), which costs about the
-square root of the vocabulary and is still an exact distribution.
+square root of the vocabulary and is still an exact distribution. All logits are in bits.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -27,9 +26,10 @@ WIDTH = 16
 BATCH_WINDOWS = 384
 CAUSAL_MASK = np.tri(STRIDE, WINDOW, OVERLAP, np.float32)
 # Hidden units, weights and attention scores are bounded, so no exponential can overflow in single precision.
-WEIGHT_LIMIT, SCORE_LIMIT = 4.0, 30.0
+WEIGHT_LIMIT, SCORE_LIMIT = 5.0, 40.0
 # The last hidden unit is this constant, which gives the output layers their bias.
 BIAS_UNIT = 4.0
+LN_2 = math.log(2)
 
 
 class Weights(NamedTuple):
@@ -40,8 +40,8 @@ class Weights(NamedTuple):
     position_bias: np.ndarray
     from_symbol: np.ndarray
     from_context: np.ndarray
-    class_output: np.ndarray
-    symbol_output: np.ndarray
+    # A row for each symbol, then one for each class.
+    output: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -67,19 +67,18 @@ class AttentionModel:
         return np.repeat(np.arange(len(self.class_bounds), dtype=np.int16), [*np.diff(self.class_bounds), 1])
 
     def weights(self, flat: np.ndarray) -> Weights:
-        parts = np.split(flat, offsets_of([math.prod(shape) for shape in self._shapes()])[1:-1])
-        return Weights(*(part.reshape(shape) for part, shape in zip(parts, self._shapes())))
+        ends = accumulate(map(math.prod, self._shapes))
+        return Weights(*(flat[end - math.prod(shape) : end].reshape(shape) for shape, end in zip(self._shapes, ends)))
 
     def initial(self, seed: int) -> np.ndarray:
         """Random weights that start out predicting by frequency alone."""
-        flat = np.random.default_rng(seed).normal(0, WIDTH**-0.5, sum(map(math.prod, self._shapes())))
+        flat = np.random.default_rng(seed).normal(0, WIDTH**-0.5, sum(map(math.prod, self._shapes)))
         w = self.weights(flat)
-        w.position_bias[:] = -np.log(np.maximum(np.arange(OVERLAP, WINDOW)[:, None] - np.arange(WINDOW), 1))
-        w.class_output[:] = w.symbol_output[:] = 0
-        groups = [(w.class_output, np.add.reduceat(self.frequencies, self.class_bounds[:-1]))]
-        groups += [(w.symbol_output[a:b], self.frequencies[a:b]) for a, b in pairwise(self.class_bounds)]
-        for output, counts in groups:
-            output[:, -1] = (np.log(counts) - np.log(counts).mean()) / BIAS_UNIT
+        w.position_bias[:] = -np.log2(np.maximum(np.arange(OVERLAP, WINDOW)[:, None] - np.arange(WINDOW), 1))
+        rivals = np.split(self.frequencies, self.class_bounds[1:-1])
+        logs = [np.log2(counts) for counts in (*rivals, list(map(sum, rivals)))]
+        w.output[:] = 0
+        w.output[:, -1] = np.concatenate([group - group.mean() for group in logs]) / BIAS_UNIT
         return flat.clip(-WEIGHT_LIMIT, WEIGHT_LIMIT).astype(np.float32)
 
     def windows(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -87,39 +86,40 @@ class AttentionModel:
         lengths = np.diff(offsets)
         counts = -(-lengths // STRIDE)
         starts = offsets_of(counts * STRIDE + OVERLAP + 1)
-        padded = np.full(starts[-1] + WINDOW + 1, self.padding, np.int32)
+        padded = np.full(starts[-1] + WINDOW + 1, self.padding)
         padded[ranges(starts[:-1] + OVERLAP + 1, lengths)] = symbols
         firsts = np.repeat(starts[:-1], counts) + ranges(0, counts) * STRIDE
         return sliding_window_view(padded, WINDOW + 1)[firsts], offsets_of(counts)
 
-    def log_probabilities(self, flat: np.ndarray, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each text's probability."""
+    def log2_probabilities(self, flat: np.ndarray, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Of each text."""
         w, (windows, window_offsets) = self.weights(flat), self.windows(symbols, offsets)
-        totals = np.zeros(len(windows))
+        sums = np.zeros(len(windows))
         for start in range(0, len(windows), BATCH_WINDOWS):
             batch = windows[start : start + BATCH_WINDOWS]
-            scored, targets = self._targets(batch)
-            hidden, logs = _Attention(w, batch).hidden.take(scored, 0), np.zeros(len(scored))
-            for output, rows, chosen in self._choices(w, targets):
-                odds = np.exp(output @ hidden[rows].T)
-                logs[rows] += np.log(odds[chosen, np.arange(len(chosen))]) - np.log(odds.sum(0))
-            totals[start : start + len(batch)] = np.bincount(scored // STRIDE, logs, len(batch))
-        return sum_by_offsets(totals, window_offsets)
+            scored, choices = self._choices(batch)
+            hidden, chosen, totals = _Attention(w, batch).hidden.take(scored, 0), [], []
+            for rivals, rows, answers in choices:
+                odds = w.output[rivals] @ hidden[rows].T
+                chosen.append(odds.take(answers))
+                totals.append(np.exp2(odds, out=odds).sum(0))
+            logs = (np.concatenate(chosen) - np.log2(np.concatenate(totals))).reshape(2, -1).sum(0)
+            sums[start : start + len(batch)] = np.bincount(scored // STRIDE, logs, len(batch))
+        return sum_by_offsets(sums, window_offsets)
 
     def gradient(self, flat: np.ndarray, windows: np.ndarray) -> np.ndarray:
-        """Of the windows' summed negative log probability."""
+        """Of the windows' summed loss in bits."""
         total = np.zeros_like(flat)
         w, by = self.weights(flat), self.weights(total)
-        (scored, targets), layer = self._targets(windows), _Attention(w, windows)
+        (scored, choices), layer = self._choices(windows), _Attention(w, windows)
         hidden = layer.hidden.take(scored, 0)
         by_scored = np.zeros((len(scored) + 1, WIDTH), flat.dtype)
-        for (output, rows, chosen), (by_output, _, _) in zip(self._choices(w, targets), self._choices(by, targets)):
-            error = output @ hidden[rows].T
-            np.exp(error, out=error)
-            error *= 1 / error.sum(0)
-            error[chosen, np.arange(len(chosen))] -= 1
-            np.matmul(error, hidden[rows], out=by_output)
-            by_scored[rows] += error.T @ output
+        for rivals, rows, answers in choices:
+            error = w.output[rivals] @ hidden[rows].T
+            error *= 1 / np.exp2(error, out=error).sum(0)
+            error.ravel()[answers] -= 1
+            np.matmul(error, hidden[rows], out=by.output[rivals])
+            by_scored[rows] += error.T @ w.output[rivals]
         # Padded positions take the last row, which stayed zero.
         source = np.full(len(layer.hidden), len(scored))
         source[scored] = np.arange(len(scored))
@@ -135,25 +135,26 @@ class AttentionModel:
             flat.clip(-WEIGHT_LIMIT, WEIGHT_LIMIT, out=flat)
         return flat
 
+    @cached_property
     def _shapes(self) -> list[tuple[int, int]]:
-        square, n_classes = (WIDTH, WIDTH), len(self.class_bounds) - 1
-        outputs = (n_classes, WIDTH), (self.padding, WIDTH)
-        return [(self.padding + 1, WIDTH), square, (STRIDE, WINDOW), square, square, *outputs]
+        square, n_outputs = (WIDTH, WIDTH), self.padding + len(self.class_bounds) - 1
+        return [(self.padding + 1, WIDTH), square, (STRIDE, WINDOW), square, square, (n_outputs, WIDTH)]
 
-    def _targets(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The positions that predict a real symbol, ordered by its class, and those symbols."""
-        targets = windows[:, OVERLAP + 1 :].ravel()
-        scored = np.argsort(self.class_of.take(targets), kind="stable")[: np.count_nonzero(targets != self.padding)]
-        return scored, targets[scored]
+    def _choices(self, windows: np.ndarray) -> tuple[np.ndarray, list[tuple[slice, slice, np.ndarray]]]:
+        """The positions that predict a real symbol, ordered by its class, and each softmax that they go through.
 
-    def _choices(self, w: Weights, targets: np.ndarray) -> Iterator[tuple[np.ndarray, slice, np.ndarray]]:
-        """Each softmax that the targets go through: its output matrix, their rows, and the right answers."""
+        A softmax is its rows of `output`, its positions, and where their answers lie in the flattened logits.
+        """
+        targets = windows[:, OVERLAP + 1 :].ravel()
         classes, bounds = self.class_of.take(targets), self.class_bounds.tolist()
-        yield w.class_output, slice(len(targets)), classes
-        edges = np.searchsorted(classes, np.arange(len(bounds), dtype=np.int16)).tolist()
+        edges = offsets_of(np.bincount(classes, minlength=len(bounds))[:-1]).tolist()
+        scored, places = np.argsort(classes, kind="stable")[: edges[-1]], np.arange(edges[-1])
+        targets, classes = targets.take(scored), classes.take(scored).astype(np.int64)
+        choices = [(slice(self.padding, None), slice(len(scored)), classes * len(scored) + places)]
         for (start, stop), (first, last) in zip(pairwise(edges), pairwise(bounds)):
-            if start < stop:
-                yield w.symbol_output[first:last], slice(start, stop), targets[start:stop] - first
+            if n := stop - start:
+                choices.append((slice(first, last), slice(start, stop), (targets[start:stop] - first) * n + places[:n]))
+        return scored, choices
 
 
 class _Attention:
@@ -168,8 +169,8 @@ class _Attention:
 
         # Attention weights before their division by `totals`.
         self.odds = self.queries @ self.keys
-        np.exp(self.odds.clip(-SCORE_LIMIT, SCORE_LIMIT, out=self.odds), out=self.odds)
-        self.odds *= np.exp(w.position_bias) * CAUSAL_MASK
+        np.exp2(self.odds.clip(-SCORE_LIMIT, SCORE_LIMIT, out=self.odds), out=self.odds)
+        self.odds *= np.exp2(w.position_bias) * CAUSAL_MASK
         self.totals = self.odds.reshape(-1, WINDOW) @ np.ones((WINDOW, 1), self.odds.dtype)
         self.context = (self.odds @ self.embedded).reshape(-1, WIDTH) / self.totals
         self.hidden = np.tanh(self.own @ w.from_symbol + self.context @ w.from_context)
@@ -184,13 +185,17 @@ class _Attention:
         by_mixed = (by_sum @ w.from_context.T / self.totals).reshape(self.queries.shape)
         by_scores = by_mixed @ self.keys
         by_scores -= np.einsum("wpd,wpd->wp", by_mixed, self.context.reshape(by_mixed.shape))[:, :, None]
+        # But for a factor of LN_2, which is cheaper to apply to what follows from it.
         by_scores *= self.odds
-        by.position_bias[:] = by_scores.sum(0)
+        by.position_bias[:] = by_scores.sum(0) * LN_2
         by_queries = (by_scores @ self.embedded).reshape(-1, WIDTH)
-        by.query_key[:] = self.own.T @ by_queries
-
-        by_embedded = self.odds.mT @ by_mixed + by_scores.mT @ self.queries
-        by_embedded[:, OVERLAP:] += (by_queries @ w.query_key.T + by_sum @ w.from_symbol.T).reshape(by_mixed.shape)
-        symbols = self.inputs.ravel().astype(np.intp)
-        for column, values in enumerate(by_embedded.reshape(-1, WIDTH).T):
-            by.embedding[:, column] = np.bincount(symbols, values, len(by.embedding))
+        by.query_key[:] = self.own.T @ by_queries * LN_2
+
+        by_embedded = self.odds.mT @ by_mixed
+        by_embedded += by_scores.mT @ (self.queries * LN_2)
+        by_own = by_queries @ (w.query_key.T * LN_2).copy() + by_sum @ w.from_symbol.T.copy()
+        by_embedded[:, OVERLAP:] += by_own.reshape(by_mixed.shape)
+        # As complex numbers, two columns are scattered at once.
+        symbols, pair = self.inputs.ravel(), np.result_type(by_embedded, np.complex64)
+        for column, values in zip(by.embedding.view(pair).T, by_embedded.reshape(-1, WIDTH).view(pair).T):
+            np.add.at(column, symbols, values)

@@ -65,8 +65,8 @@ class LanguageModel:
             frequencies, symbol_of, weights = shared.value
             ids, offsets = unpack(column, _id_type(len(symbol_of)))
             symbols = symbol_of.take(ids)
-            logs = AttentionModel(frequencies).log_probabilities(weights, symbols, offsets)
-            return pa.array((logs - sum_by_offsets(np.log(np.bincount(symbol_of))[symbols], offsets)) / math.log(10))
+            logs = AttentionModel(frequencies).log2_probabilities(weights, symbols, offsets)
+            return pa.array((logs - sum_by_offsets(np.log2(np.bincount(symbol_of))[symbols], offsets)) / math.log2(10))
 
         return F.arrow_udf(by_blocks(score_block), "double")(ids)
 
