@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from gradeloom.llm.arrays import offsets_of, run_bounds, run_starts
+from gradeloom.llm.arrays import offsets_of, run_bounds, run_starts, scramble
 
 # A rule takes three numbers, so a rarer pair would not pay for it.
 LEAST_COUNT = 4
@@ -75,7 +75,9 @@ def _choose(places: np.ndarray, counts: np.ndarray, least: int) -> tuple[np.ndar
     frequent = counts >= least
     places, counts = places[np.repeat(frequent, counts)], counts[frequent]
     strength = np.empty(len(counts), np.int32)
-    strength[np.argsort(counts, kind="stable")] = np.arange(1, len(counts) + 1) * 2
+    # Ties are broken by a hash. In their natural order, a long repeated phrase would lose just one pair per pass.
+    weakest_first = np.argsort(counts.astype(np.uint64) << 32 | scramble(np.arange(len(counts))) >> 32)
+    strength[weakest_first] = np.arange(1, len(counts) + 1) * 2
     claims[places + 1] = own = np.repeat(strength, counts) + (~places & 1)
     wins = np.flatnonzero((own > claims[places]) & (own > claims[places + 2]))
     counts = np.diff(np.searchsorted(wins, offsets_of(counts)))

@@ -7,6 +7,7 @@ and rebalancing edits that map, so that only the documents of the moved slots ch
 import heapq
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,7 +45,7 @@ class SlotMaps:
             raise ValueError(f"The saved map has {len(saved)} slots, not {self.n_slots}.")
         return saved["shard"].to_pylist()
 
-    def rebalance(self, docs: DataFrame, n_shards: int, tolerance: float = 0.002) -> int:
+    def rebalance(self, docs: DataFrame, n_shards: int, tolerance: float = 0.01) -> int:
         """Weigh the slots, save the newest map edited to fit `n_shards` even shards, and return the new version."""
         weighed = docs.groupBy(virtual_slot(self.n_slots)).agg(F.sum(record_bytes()))
         measured = dict(weighed.collect())
@@ -78,16 +79,18 @@ def place_slots(
 ) -> list[int]:
     """The shard of each slot.
 
-    A slot stays in its `current` shard while that is within `tolerance` of an even load. The others go, largest
-    first, to the lightest shard.
+    A `current` map whose shards are all within `tolerance` of an even load stays as it is. Otherwise each shard keeps
+    the slots that fit an even load, and the others go, largest first, to the lightest shard.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")
-    limit = (1 + tolerance) * sum(sizes) / n_shards
+    even = sum(sizes) / n_shards
+    if current and max(current) == n_shards - 1 and np.allclose(np.bincount(current, sizes), even, rtol=tolerance):
+        return list(current)
     shards, loads, homeless = list(current or [n_shards] * len(sizes)), [0] * n_shards, []
     for slot in sorted(range(len(sizes)), key=lambda slot: -sizes[slot]):
         shard, size = shards[slot], sizes[slot]
-        if shard < n_shards and (loads[shard] + size <= limit or not loads[shard] or not size):
+        if shard < n_shards and (loads[shard] + size <= even or not loads[shard] or not size):
             loads[shard] += size
         elif size:
             homeless.append(slot)
