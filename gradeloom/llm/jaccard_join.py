@@ -144,11 +144,11 @@ def _find_circles(texts: DataFrame, shingle_words: int, scheme: PartEnum, n_post
         yield from joined.group_by(["leader", "doc_id"], use_threads=False).aggregate([]).to_batches()
 
     postings = by_signature.deal(texts, sign)
-    shared = by_document.deal(postings, lambda parcels: [_count_holders(by_signature.open(parcels), *hot.value)])
+    shared = by_document.deal(postings, lambda parcels: [count_holders(by_signature.open(parcels), *hot.value)])
     return shared.mapInArrow(choose, "leader long, doc_id long")
 
 
-def _count_holders(postings: np.ndarray, hot_signatures: np.ndarray, hot_leaders: np.ndarray) -> np.ndarray:
+def count_holders(postings: np.ndarray, hot_signatures: np.ndarray, hot_leaders: np.ndarray) -> np.ndarray:
     """The postings of signatures that several documents hold, each with its rarity and first holder."""
     signatures = postings["signature"].copy()
     order = np.argsort(signatures)

@@ -25,13 +25,13 @@ COUNTED_AT_ONCE = 2**25
 class WordCounts:
     """How often each token occurs in the `text` of the training documents."""
 
-    def __init__(self, training: DataFrame, most_broadcast: int = MOST_BROADCAST):
+    def __init__(self, training: DataFrame):
         partial = training.select("text").mapInArrow(_count, "token long, n long")
         self.counts = settle(partial.groupBy("token").agg(F.sum("n").alias("n")))
         total, self.n_distinct = self.counts.agg(F.sum("n"), F.count("*")).first()
         self.n_tokens = total or 0
-        # No more than `most_broadcast` tokens can each have this share of all occurrences.
-        self._is_frequent = F.col("n") > self.n_tokens // most_broadcast
+        # No more than `MOST_BROADCAST` tokens can each have this share of all occurrences.
+        self._is_frequent = F.col("n") > self.n_tokens // MOST_BROADCAST
         frequent = self.counts.where(self._is_frequent).toArrow().sort_by("token")
         self._frequent = training.sparkSession.sparkContext.broadcast([part.to_numpy() for part in frequent.columns])
 
