@@ -127,7 +127,7 @@ class AttentionModel:
         return total
 
     def train(self, flat: np.ndarray, windows: np.ndarray, rates: tuple[float, float], seed: int) -> np.ndarray:
-        """New weights after one pass over the windows in random order, the step size going from one rate to the other."""
+        """New weights after one shuffled pass over the windows, the step size going from one rate to the other."""
         flat, order = flat.copy(), np.random.default_rng(seed).permutation(len(windows))
         optimiser, batches = Adam([flat]), np.array_split(order, math.ceil(len(order) / BATCH_WINDOWS))
         for batch, rate in zip(batches, np.linspace(*rates, len(batches), endpoint=False).tolist()):

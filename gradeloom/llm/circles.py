@@ -55,7 +55,8 @@ def compare_circles(
 def _against_leaders(circles: DataFrame, sets: DataFrame, scheme: PartEnum) -> DataFrame:
     def subtract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "shingles"):
-            (own, own_offsets), (led, led_offsets) = (unpack(batch[name], np.uint64) for name in ("shingles", "leading"))
+            own, own_offsets = unpack(batch["shingles"], np.uint64)
+            led, led_offsets = unpack(batch["leading"], np.uint64)
             pairs = zip(np.split(own, own_offsets[1:-1]), np.split(led, led_offsets[1:-1]))
             differences = [np.setxor1d(mine, theirs, assume_unique=True) for mine, theirs in pairs]
             distances, sizes = np.array([len(difference) for difference in differences]), np.diff(own_offsets)
@@ -69,7 +70,7 @@ def _against_leaders(circles: DataFrame, sets: DataFrame, scheme: PartEnum) -> D
     salt = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("count") / MEMBERS_PER_SALT))
     salted = join_lookup(circles, sizes, ["leader"], ["doc_id"]).select("leader", "doc_id", salt.alias("salt"))
     salts = F.sequence(F.lit(0), F.ceil(F.col("count") / MEMBERS_PER_SALT) - 1)
-    leaders = sizes.join(sets.toDF("leader", "leading"), "leader").select("leader", "leading", F.explode(salts).alias("salt"))
+    leaders = sizes.join(sets.toDF("leader", "leading"), "leader").withColumn("salt", F.explode(salts))
     paired = salted.join(sets, "doc_id").join(leaders, ["leader", "salt"])
     return paired.mapInArrow(subtract, "leader long, doc_id long, size long, linked boolean, difference binary")
 

@@ -58,4 +58,5 @@ def merge_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if held := list(batches):
         links = pa.Table.from_batches(held)
-        yield pa.record_batch(list(spanning_stars(links["node"].to_numpy(), links["root"].to_numpy())), ["node", "root"])
+        nodes, roots = spanning_stars(links["node"].to_numpy(), links["root"].to_numpy())
+        yield pa.record_batch({"node": nodes, "root": roots})

@@ -54,9 +54,10 @@ def cosine_duplicates(vectors: DataFrame, threshold: float = THRESHOLD, tile_val
     roots = connected_components(found.where("node != root").selectExpr("node AS a", "root AS b"))
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     outcomes = distinct.join(degrees, "node", "left").join(roots, "node", "left")
-    outcomes = outcomes.selectExpr("digest", "coalesce(n_links, 0) + copies - 1 AS n_links", "coalesce(root, node) AS root")
+    outcomes = outcomes.selectExpr("digest", "zeroifnull(n_links) + copies - 1 AS n_links", "nvl(root, node) AS root")
 
-    matched = join_lookup(digested.drop("embedding"), settle(outcomes.where("n_links > 0")), ["digest"], ["vec_id"], "left")
+    linked = settle(outcomes.where("n_links > 0"))
+    matched = join_lookup(digested.drop("embedding"), linked, ["digest"], ["vec_id"], "left")
     component = F.coalesce("root", "vec_id")
     return matched.select(
         "vec_id",
@@ -145,7 +146,8 @@ def _principal_axes(distinct: DataFrame, size: int) -> np.ndarray:
 
     partials = map_to_partials(distinct.select("embedding"), StructType(), moments)
     merged = merge_partials(partials, add_arrays(np.float64), distinct.rdd.getNumPartitions()).first()
-    return np.linalg.eigh(np.frombuffer(merged.state).reshape(size, size))[1][:, ::-1].copy() if merged else np.eye(size)
+    second_moments = np.frombuffer(merged.state).reshape(size, size) if merged else np.eye(size)
+    return np.linalg.eigh(second_moments).eigenvectors[:, ::-1].copy()
 
 
 def _cut_tiles(located: DataFrame, radius: float, tile_size: int) -> DataFrame:
@@ -167,7 +169,8 @@ def _close_tiles(boxes: DataFrame, radius: float) -> DataFrame:
     last = F.array_max(F.array("tile", *(F.when(reach >= slab, end) for slab, end in slab_ends)))
     reaching = boxes.withColumn("other", F.explode(F.sequence("tile", last)))
     pairs = reaching.join(boxes.toDF("other", "other_low", "other_high"), "other")
-    gaps = (F.expr(f"greatest(low[{i}] - other_high[{i}], other_low[{i}] - high[{i}], 0)") for i in range(BOX_DIMENSIONS))
+    between = "greatest(low[{0}] - other_high[{0}], other_low[{0}] - high[{0}], 0)"
+    gaps = (F.expr(between.format(axis)) for axis in range(BOX_DIMENSIONS))
     return pairs.where(sum(gap * gap for gap in gaps) <= radius**2).select("tile", "other")
 
 

@@ -113,7 +113,9 @@ def _shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
     return texts.mapInArrow(shingle, "doc_id long, shingles binary")
 
 
-def _find_circles(texts: DataFrame, shingle_words: int, scheme: PartEnum, n_postings: float, tuning: Tuning) -> DataFrame:
+def _find_circles(
+    texts: DataFrame, shingle_words: int, scheme: PartEnum, n_postings: float, tuning: Tuning
+) -> DataFrame:
     spark = texts.sparkSession
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -163,4 +165,5 @@ def count_holders(postings: np.ndarray, hot_signatures: np.ndarray, hot_leaders:
     leaders[hot >= 0] = hot_leaders[hot[hot >= 0]]
     frequency = np.where(hot >= 0, MOST_HOLDERS, np.minimum(holders, MOST_HOLDERS))
     rarity = frequency << 16 | (signatures[first] & np.uint64(0xFFFF)).astype(np.int64)
-    return to_records(SHARED, kept["doc_id"], kept["size"], kept["slot"], rarity.repeat(holders), leaders.repeat(holders))
+    rarity, leaders = rarity.repeat(holders), leaders.repeat(holders)
+    return to_records(SHARED, kept["doc_id"], kept["size"], kept["slot"], rarity, leaders)

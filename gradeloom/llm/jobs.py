@@ -43,7 +43,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per piece: doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset.
     """
     pieces = packing.cut_pieces(_texts(spark, data_dir))
-    return packing.pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return packing.pack_pieces(digests)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,9 @@ WINDOW_BYTES = 128
 # Windows overlap just enough for every filter to meet every position once.
 STRIDE = WINDOW_BYTES - WIDEST + 1
 SAMPLE_WINDOWS = 32_768
+WINDOWS_PER_DOCUMENT = 8
 MAX_LANGUAGES = 1024
+DRAWS = 2**62
 
 
 @dataclass(frozen=True)
@@ -80,7 +82,8 @@ class LanguageIdentifier:
             counts = -(-sizes // STRIDE)
             starts = np.repeat(offsets[filled], counts) + ranges(0, counts) * STRIDE
             remaining = np.repeat(offsets[filled + 1], counts) - starts
-            votes = self.network.probabilities(_windows(data, starts, remaining)) * np.minimum(remaining, STRIDE)[:, None]
+            weights = np.minimum(remaining, STRIDE)[:, None]
+            votes = self.network.probabilities(_windows(data, starts, remaining)) * weights
             shares = np.add.reduceat(votes, offsets_of(counts)[:-1]) / sizes[:, None]
             names[filled], scores[filled] = np.array(self.languages, object)[shares.argmax(1)], shares.max(1).clip(0, 1)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang_pred", "score"])
@@ -97,17 +100,19 @@ def _windows(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
 
 def _sample(labelled: DataFrame, n_windows: int, seed: int) -> pa.Table:
     """(lang, window): a few windows from each of a language's share of the documents."""
-    per_document = 8
-    counts = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
+    usable = labelled.where(F.col("text").rlike(LETTER))
+    drawn = usable.withColumn("draw", F.pmod(F.xxhash64(F.lit(seed), "text"), DRAWS))
+    counts = drawn.groupBy("lang").agg(F.count("*"), F.min("draw")).take(MAX_LANGUAGES + 1)
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"There are more than {MAX_LANGUAGES} values of lang.")
-    rates = [(lang, n_windows / per_document / len(counts) / n) for lang, n in counts]
-    rated = labelled.join(F.broadcast(small_frame(labelled.sparkSession, rates, "lang string, rate double")), "lang")
-    rated = rated.withColumn("draw", F.xxhash64(F.lit(seed), "text"))
-    chosen = rated.where((F.pmod("draw", F.lit(2**52)) < F.col("rate") * 2**52) & F.col("text").rlike(LETTER))
+    # A language's lowest draw is always taken, even if all its documents are copies of one text.
+    n_documents = n_windows // WINDOWS_PER_DOCUMENT // max(len(counts), 1)
+    limits = [(lang, max(lowest, DRAWS * n_documents // max(n, n_documents))) for lang, n, lowest in counts]
+    limits = small_frame(labelled.sparkSession, limits, "lang string, highest long")
+    chosen = drawn.join(F.broadcast(limits), "lang").where("draw <= highest")
 
     room = F.greatest(F.octet_length("text") - WINDOW_BYTES + 1, F.lit(1))
-    starts = (F.pmod(F.xxhash64("draw", F.lit(nth)), room).cast("int") + 1 for nth in range(per_document))
+    starts = (F.pmod(F.xxhash64("draw", F.lit(nth)), room).cast("int") + 1 for nth in range(WINDOWS_PER_DOCUMENT))
     cut = F.array(*(F.substring(F.col("text").cast("binary"), start, WINDOW_BYTES) for start in starts))
     windows = chosen.select("lang", F.explode(cut).alias("window")).distinct()
     return windows.orderBy(F.xxhash64("window"), "lang").limit(n_windows).toArrow()

@@ -79,7 +79,8 @@ class LanguageModel:
         def train(batches: Iterator[pa.RecordBatch]) -> Iterator[Partial]:
             frequencies, symbol_of, weights = shared.value
             if columns := [batch["ids"] for batch in batches]:
-                model, (ids, offsets) = AttentionModel(frequencies), unpack(pa.concat_arrays(columns), _id_type(len(symbol_of)))
+                model = AttentionModel(frequencies)
+                ids, offsets = unpack(pa.concat_arrays(columns), _id_type(len(symbol_of)))
                 replica = model.train(weights, model.windows(symbol_of.take(ids), offsets)[0], rates, seed)
                 yield (), len(ids), (replica.astype(np.float64) * len(ids)).tobytes()
 
@@ -138,5 +139,6 @@ def _count_ids(encoded: DataFrame, n_ids: int) -> np.ndarray:
             counts += np.bincount(unpack(block["ids"], _id_type(n_ids))[0], minlength=n_ids)
         yield pa.record_batch({"id": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    totals = encoded.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    per_task = encoded.select("ids").mapInArrow(count, "id long, n long")
+    totals = per_task.groupBy("id").agg(F.sum("n").alias("n")).toArrow()
     return np.bincount(totals["id"].to_numpy(), totals["n"].to_numpy(), n_ids)

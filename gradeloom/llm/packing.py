@@ -34,8 +34,8 @@ class Pattern(NamedTuple):
     n_packs: int
 
     def extended(self, length: int, n_pieces: int, n_packs: int) -> "Pattern":
-        earlier, held = (self.runs[:-1], self.runs[-1][1]) if self.runs and self.runs[-1][0] == length else (self.runs, 0)
-        return Pattern(self.used + length * n_pieces, (*earlier, (length, held + n_pieces)), n_packs)
+        held = Counter(dict(self.runs)) + Counter({length: n_pieces})
+        return Pattern(self.used + length * n_pieces, tuple(held.items()), n_packs)
 
 
 def cut_pieces(
@@ -87,7 +87,10 @@ def assemble_sequences(packed: DataFrame, capacity: int = CAPACITY, pad_id: int
     padded = F.rpad(joined, 4 * capacity, F.lit(pad_id.to_bytes(4, "little")))
     sequences = packed.groupBy("sequence_id").agg(in_order.alias("pieces"))
     return sequences.select(
-        "sequence_id", padded.alias("ids"), F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.length").alias("lengths")
+        "sequence_id",
+        padded.alias("ids"),
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.length").alias("lengths"),
     )
 
 

@@ -73,7 +73,10 @@ def cut_repeats(docs: DataFrame, spans: DataFrame) -> DataFrame:
     text = F.coalesce("row.text", F.lit("")).cast("binary")
     n_spans = F.coalesce(F.expr("length(spans) DIV 8"), F.lit(0))
     cut = matched.select(
-        "doc_id", F.length(text).cast("long").alias("n_bytes"), n_spans.alias("n_spans"), remainder(text, "spans").alias("kept")
+        "doc_id",
+        F.length(text).cast("long").alias("n_bytes"),
+        n_spans.alias("n_spans"),
+        remainder(text, "spans").alias("kept"),
     )
     return cut.selectExpr("doc_id", "n_bytes", "n_bytes - length(kept) AS n_removed", "n_spans", "kept")
 
@@ -91,9 +94,10 @@ def remove_repeats(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
     touched = F.col("spans").isNotNull()
     # Only the texts that have spans are sent to Python.
-    cut = _with_spans(docs, spans).withColumn("left", remainder(F.when(touched, F.col("row.text").cast("binary")), "spans"))
+    left = remainder(F.when(touched, F.col("row.text").cast("binary")), "spans")
+    cut = _with_spans(docs, spans).withColumn("left", left).where(~touched | (F.col("left") != ""))
     text = F.when(touched, F.col("left")).otherwise(F.col("row.text"))
-    return cut.where(~touched | (F.col("left") != "")).select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    return cut.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def _segments(batches: Iterator[pa.RecordBatch], sorter: SuffixSorter, *wave: int) -> Iterator[np.ndarray]:

@@ -11,10 +11,11 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from gradeloom.llm.arrays import is_space, offsets_of, split_words, unpack
+from gradeloom.llm.arrays import is_space, split_words, unpack
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 CACHED_WORDS = 600_000
+CACHED_WORD_BYTES = 32
 WORDS_PER_CALL = 10_000
 
 # The settings of a tokenizer that ignores case and white space, and never joins letters with punctuation.
@@ -65,7 +66,9 @@ class Encoder:
         found = list(map(self._cache.get, words))
         missing = [index for index, ids in enumerate(found) if ids is None]
         for index, ids in zip(missing, self._tokenize([words[index] for index in missing])):
-            found[index] = self._cache[words[index]] = ids
+            found[index] = ids
+            if len(words[index]) <= CACHED_WORD_BYTES:
+                self._cache[words[index]] = ids
         return pa.array(found, pa.binary())
 
     def _tokenize(self, texts: list[bytes]) -> list[bytes]:

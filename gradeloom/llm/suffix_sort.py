@@ -48,7 +48,8 @@ class SuffixSorter:
     @property
     def dtype(self) -> np.dtype:
         """A segment: `n` suffixes of a document from `start` on, where their anchor lies, and their bytes."""
-        return np.dtype([("doc_id", "<i8"), ("start", "<u4"), ("n", "u1"), ("anchor", "u1"), ("text", f"V{self.width}")])
+        fields = {"doc_id": "<i8", "start": "<u4", "n": "u1", "anchor": "u1", "text": f"V{self.width}"}
+        return np.dtype(list(fields.items()))
 
     def segments(
         self, doc_ids: np.ndarray, data: np.ndarray, offsets: np.ndarray, wave: int = 0, n_waves: int = 1
@@ -114,7 +115,8 @@ class SuffixSorter:
             counts = part["n"].astype(np.int64)
             rows, skips = np.repeat(np.arange(len(part)), counts), ranges(0, counts)
             places, leading = self._text_places(part)[rows] + skips, begins[members][rows] & (skips == 0)
-            yield part, rows, skips, later_copies(part.view(np.uint8), places, part["doc_id"][rows], leading, self.depth)
+            repeated = later_copies(part.view(np.uint8), places, part["doc_id"][rows], leading, self.depth)
+            yield part, rows, skips, repeated
 
     def _anchors(self, piece: np.ndarray) -> np.ndarray:
         """For each window, its anchor's hash in the upper bits and its place in the lower ones."""
@@ -150,7 +152,9 @@ class SuffixSorter:
         return segments["doc_id"][rows[first]], segments["start"][rows[first]] + skips[first], counts
 
 
-def later_copies(data: np.ndarray, places: np.ndarray, doc_ids: np.ndarray, begins: np.ndarray, depth: int) -> np.ndarray:
+def later_copies(
+    data: np.ndarray, places: np.ndarray, doc_ids: np.ndarray, begins: np.ndarray, depth: int
+) -> np.ndarray:
     """Which suffixes, starting at `places`, share their first `depth` bytes with one of a smaller doc_id.
 
     They come in groups, marked by `begins`. Each pass orders every group by the next digit and splits it where

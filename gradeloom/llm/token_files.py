@@ -67,7 +67,8 @@ class TokenStore:
         texts = docs.select(F.col("doc_id").cast("long"), "text")
         ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
         writer = ordered.mapInArrow(build, from_arrow_schema(SHARDS)).write
-        writer.option("parquet.block.row.count.limit", ROW_GROUP_SHARDS).parquet(self._path("shards"), compression="zstd")
+        writer = writer.option("parquet.block.row.count.limit", ROW_GROUP_SHARDS)
+        writer.parquet(self._path("shards"), compression="zstd")
 
         ends = running_total(self._shards().select("shard", "n_tokens"), [], ["shard"], F.col("n_tokens"), "stop")
         ends.selectExpr("shard", "stop - n_tokens AS start", "n_tokens").write.parquet(self._path("index"))
@@ -93,7 +94,8 @@ class TokenStore:
                 ids = _grammar(shard).expand(start - shard["start"], stop - shard["start"])
                 yield pa.record_batch({"start": [max(start, shard["start"])], "ids": [ids.tobytes()]})
 
-        wanted = self._index().where(F.greatest("start", F.lit(start)) < F.least(F.expr("start + n_tokens"), F.lit(stop)))
+        overlaps = F.greatest("start", F.lit(start)) < F.least(F.expr("start + n_tokens"), F.lit(stop))
+        wanted = self._index().where(overlaps)
         # Literal bounds reach the scan, which skips all other row groups by their statistics.
         first, last = wanted.agg(F.min("shard"), F.max("shard")).first()
         located = self._locate(self._shards().where(F.col("shard").between(first, last)), wanted)

@@ -48,7 +48,8 @@ class WordCounts:
             fields = [np.diff(offsets), sum_by_offsets(n > 0, offsets), logs, rare]
             return pa.StructArray.from_arrays(fields, ["n_tokens", "n_known", "gain", "rare"])
 
-        return F.arrow_udf(by_blocks(summarise_block), "n_tokens long, n_known long, gain double, rare array<long>")(text)
+        summary = "n_tokens long, n_known long, gain double, rare array<long>"
+        return F.arrow_udf(by_blocks(summarise_block), summary)(text)
 
     def score(self, rows: DataFrame, summary: str, key: str) -> DataFrame:
         """Replace the `summary` of stored rows with a unique `key` by n_tokens, n_known, train_tokens, base_score.
@@ -56,7 +57,8 @@ class WordCounts:
         A token seen c times adds log10((c + 0.5) / (N + 0.5 (V + 1))), for N training tokens and V distinct ones.
         """
         own = F.col(summary)
-        rare = rows.select(key, F.explode(own["rare"]).alias("token")).join(self.counts.where(~self._is_frequent), "token")
+        asked = rows.select(key, F.explode(own["rare"]).alias("token"))
+        rare = asked.join(self.counts.where(~self._is_frequent), "token")
         gain = F.sum(F.log10(1 + F.col("n") / SMOOTHING))
         found = rare.groupBy(key).agg(F.count("*").alias("_n_known"), gain.alias("_gain"))
         unseen = float(np.log10(SMOOTHING / (self.n_tokens + SMOOTHING * (self.n_distinct + 1))))

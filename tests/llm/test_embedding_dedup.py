@@ -35,10 +35,12 @@ def test_groups_around_the_threshold_across_many_tiles(spark, as_if_huge, size):
 
 
 def test_odd_vectors(spark):
-    lonely = [None, None, [], [0.0, -0.0], [0.0, 0.0], [1.0, None], [1.0, NAN], [1.0, NAN], [INFINITY, 1.0], [3.0, 4.0, 0.0]]
+    lonely = [None, None, [], [0.0, -0.0], [0.0, 0.0], [1.0, None], [1.0, NAN], [1.0, NAN], [INFINITY, 1.0]]
+    lonely.append([3.0, 4.0, 0.0])
     alike = [(20, [3.0, 4.0]), (20, [3.0, 4.0]), (21, [3e200, 4e200]), (22, [3e-200, 4e-200])]
     found = cosine_duplicates(spark.createDataFrame([*enumerate(lonely), *alike, (None, [3.0, 4.0])], VECTORS))
-    expected = [(key, 0, key, True) for key in [*range(len(lonely)), None]] + [(key, 3, 20, key == 20) for key, _ in alike]
+    expected = [(key, 0, key, True) for key in [*range(len(lonely)), None]]
+    expected += [(key, 3, 20, key == 20) for key, _ in alike]
     assert_same_rows(tuples(found), expected)
 
 

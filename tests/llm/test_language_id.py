@@ -37,7 +37,8 @@ def test_gradients_match_finite_differences():
 def test_held_out_accuracy_on_the_sample(spark, sample):
     truth = {row["doc_id"]: row["lang"] for row in read_rows(sample, "documents")}
     predicted = tuples(jobs.document_languages(spark, sample))
-    assert sorted(row[:2] for row in predicted) == [(key, zlib.crc32(str(key).encode()) % 4 == 2) for key in sorted(truth)]
+    folds = [(doc_id, zlib.crc32(str(doc_id).encode()) % 4 == 2) for doc_id in sorted(truth)]
+    assert sorted(row[:2] for row in predicted) == folds
     assert all(0 <= score <= 1 for *_, score in predicted)
     assert np.mean([lang == truth[doc_id] for doc_id, held_out, lang, _ in predicted if held_out]) > 0.98
 
@@ -55,7 +56,8 @@ def test_the_whole_text_decides_and_one_without_letters_is_undetermined(spark, i
 
     accepted = identifier.accept(docs)
     assert accepted.columns == docs.columns
-    assert sorted(tuples(accepted.select("text", "score"))) == sorted((text, "extra") for text, _, p in guesses if p >= 0.5)
+    confident = [(text, "extra") for text, _, score in guesses if score >= 0.5]
+    assert sorted(tuples(accepted.select("text", "score"))) == sorted(confident)
 
 
 def test_the_model_follows_from_the_labelled_texts_alone(spark, identifier):

@@ -28,9 +28,10 @@ def baseline(rows: list[tuple[int | None, str | None, bool]]) -> list[tuple]:
     tokens = [[*plain.lower_words(text), b""] for _, text, _ in rows]
     counts = Counter(token for own, (*_, held_out) in zip(tokens, rows) if not held_out for token in own)
     n, mass = counts.total(), counts.total() + 0.5 * (len(counts) + 1)
+    occurrences = [np.array([counts[token] for token in own]) for own in tokens]
     return [
-        (doc_id, held_out, len(own), sum(t in counts for t in own), n, sum(math.log10((counts[t] + 0.5) / mass) for t in own))
-        for own, (doc_id, _, held_out) in zip(tokens, rows)
+        (doc_id, held_out, len(seen), int((seen > 0).sum()), n, np.log10((seen + 0.5) / mass).sum())
+        for seen, (doc_id, _, held_out) in zip(occurrences, rows)
     ]
 
 

@@ -57,7 +57,8 @@ def test_a_hot_source_small_ones_and_odd_rows_under_any_partitioning(spark, requ
     assert_same_rows(tuples(plan), [tuple(row.values()) for row in first], tolerance=0)
     mixed = mixing.apply_mix(docs, plan)
     assert mixed.columns == docs.columns
-    assert Counter(tuples(mixed.select("doc_id"))) == Counter((row["doc_id"],) for row in first for _ in range(row["copies"]))
+    planned = Counter((row["doc_id"],) for row in first for _ in range(row["copies"]))
+    assert Counter(tuples(mixed.select("doc_id"))) == planned
 
 
 def test_an_unlisted_source_gives_nothing_and_no_documents_no_plan(spark):
@@ -70,7 +71,9 @@ def test_an_unlisted_source_gives_nothing_and_no_documents_no_plan(spark):
 def test_the_lowest_pareto_keys_are_drawn_with_their_inclusion_probabilities(spark):
     wanted = [0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.6, 0.8, 0.9, 1.0]
     units = spark.range(4_000).select("id", F.explode(F.lit(wanted)).alias("inclusion"))
-    keyed = units.withColumn("uniform", F.rand(1)).withColumn("key", mixing.pareto_key(F.col("uniform"), F.col("inclusion")))
-    drawn = keyed.withColumn("drawn", F.row_number().over(Window.partitionBy("id").orderBy("key")) <= round(sum(wanted)))
+    key = mixing.pareto_key(F.col("uniform"), F.col("inclusion"))
+    keyed = units.withColumn("uniform", F.rand(1)).withColumn("key", key)
+    place = F.row_number().over(Window.partitionBy("id").orderBy("key"))
+    drawn = keyed.withColumn("drawn", place <= round(sum(wanted)))
     shares = dict(tuples(drawn.groupBy("inclusion").agg(F.avg(F.col("drawn").cast("int")))))
     assert [shares[inclusion] for inclusion in wanted] == pytest.approx(wanted, abs=0.03)

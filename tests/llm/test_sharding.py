@@ -17,7 +17,8 @@ def test_the_sample_fills_forty_even_shards(spark, sample):
     expected = [(doc_id, len(text) + 16, zlib.crc32(text), "bytes") for doc_id, text in encoded.items()]
     assert_same_rows(layout.iloc[:, :4].values.tolist(), expected)
     by_shard = layout.groupby("shard")
-    assert by_shard["size"].sum().to_dict() == pytest.approx(dict.fromkeys(range(40), layout["size"].sum() / 40), rel=0.01)
+    even = dict.fromkeys(range(40), layout["size"].sum() / 40)
+    assert by_shard["size"].sum().to_dict() == pytest.approx(even, rel=0.01)
     assert all(sorted(own.slot) == list(range(len(own))) for _, own in by_shard)
 
 
@@ -33,7 +34,8 @@ def test_rebalancing_moves_little_more_than_it_must(n_shards):
 def test_versions_stay_readable_and_say_what_moves(spark, tmp_path):
     chance = random.Random(0)
     texts = [*ODD_TEXTS, *["one text, very many times"] * 1_500, *("x" * chance.randrange(200) for _ in range(1_500))]
-    docs, maps = documents(spark, [*enumerate(texts), (None, "no id"), (3, "one")]), SlotMaps(spark, str(tmp_path / "maps"))
+    docs = documents(spark, [*enumerate(texts), (None, "no id"), (3, "one")])
+    maps = SlotMaps(spark, str(tmp_path / "maps"))
     assert (maps.rebalance(docs, 4), maps.rebalance(docs, 5)) == (1, 2)
     old, new = (dict(tuples(maps.assign(docs, version).select("virtual_slot", "shard"))) for version in (1, 2))
     moved = {(slot, old[slot], new[slot]) for slot in old if old[slot] != new[slot]}

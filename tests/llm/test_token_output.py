@@ -39,7 +39,12 @@ def test_the_encoder_gives_the_tokenizers_own_ids(monkeypatch, name, wordwise):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from([0, 1, 2, 49_407]), max_size=60), st.integers(1, 40), st.integers(0, 500), st.integers(0, 500))
+@given(
+    phrase=st.lists(st.sampled_from([0, 1, 2, 49_407]), max_size=60),
+    repeats=st.integers(1, 40),
+    start=st.integers(0, 500),
+    length=st.integers(0, 500),
+)
 def test_a_grammar_gives_back_any_range(phrase, repeats, start, length):
     ids = phrase * repeats + phrase[::-1]
     grammar = compress(np.array(ids, np.uint32))
@@ -95,7 +100,8 @@ def test_the_sample_is_packed_with_little_padding(spark, sample):
     for row in read_rows(sample, "documents"):
         ids = plain.token_ids(row["text"], 2)
         cut = {start: ids[start : start + 4096] for start in range(0, len(ids), 4096)}
-        assert sorted(by_document[row["doc_id"]]) == [(at, len(own), plain.checksum(own), len(ids)) for at, own in cut.items()]
+        expected = [(start, len(piece), plain.checksum(piece), len(ids)) for start, piece in cut.items()]
+        assert sorted(by_document[row["doc_id"]]) == expected
 
     assert sorted(by_sequence) == list(range(len(by_sequence)))
     padding = 0
@@ -115,7 +121,8 @@ def test_sequences_hold_every_piece_once(spark, as_if_huge, rows):
         assert padding.tolist() == [9] * (64 - sum(lengths))
         found.update(zip(doc_ids, (tuple(piece.tolist()) for piece in pieces)))
     encoded = [(doc_id, plain.token_ids(text, 2)) for doc_id, text in rows]
-    assert found == Counter((doc_id, tuple(ids[at : at + 64])) for doc_id, ids in encoded for at in range(0, len(ids), 64))
+    expected = [(doc_id, tuple(ids[at : at + 64])) for doc_id, ids in encoded for at in range(0, len(ids), 64)]
+    assert found == Counter(expected)
 
 
 def test_a_piece_beyond_the_capacity_is_refused():
