@@ -3,6 +3,7 @@
 import json
 import os
 import re
+from array import array
 from collections.abc import Callable
 from itertools import islice
 
@@ -11,12 +12,11 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from gradeloom.llm.arrays import is_space, split_words, unpack
+from gradeloom.llm.arrays import split_words, unpack
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 CACHED_WORDS = 600_000
 CACHED_WORD_BYTES = 32
-WORDS_PER_CALL = 10_000
 
 # The settings of a tokenizer that ignores case and white space, and never joins letters with punctuation.
 WORDWISE_NORMALIZERS = [
@@ -33,6 +33,10 @@ WORDWISE_SPLITTERS = [
     },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
+LONGEST_SPECIAL = 32
+SPECIAL_TOKEN = re.compile(rf"<\|[a-z]{{1,{LONGEST_SPECIAL}}}\|>")
+# A word of only these letters passes that tokenizer's normalising and splitting unchanged.
+PLAIN_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 
 
 class Encoder:
@@ -44,18 +48,22 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._wordwise = wordwise
+        self._model, self._wordwise = self._tokenizer.model, wordwise
         self._cache: dict[bytes, bytes] = {}
+        if wordwise:
+            split = self._tokenizer.pre_tokenizer.pre_tokenize_str
+            self._as_model_reads = str.maketrans({letter: split(letter)[0][0] for letter in PLAIN_LETTERS})
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and each text's offset among them. Null is empty."""
         if self._wordwise:
             words, word_offsets = split_words(*_fold_spellings(*unpack(texts)))
             coded = words.dictionary_encode()
-            ids, id_offsets = unpack(self._lookup(coded.dictionary.to_pylist()).take(coded.indices), np.uint32)
+            distinct = self._lookup(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+            ids, id_offsets = unpack(distinct.take(coded.indices), np.uint32)
             offsets = id_offsets[word_offsets]
         else:
-            encoded = self._tokenize(texts.cast(pa.binary()).fill_null(b"").to_pylist())
+            encoded = [self._tokenize(text) for text in texts.cast(pa.binary()).fill_null(b"").to_pylist()]
             ids, offsets = unpack(pa.array(encoded, pa.binary()), np.uint32)
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
@@ -64,20 +72,19 @@ class Encoder:
             # The words met first are mostly the frequent ones.
             self._cache = dict(islice(self._cache.items(), CACHED_WORDS * 3 // 4))
         found = list(map(self._cache.get, words))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        for index, ids in zip(missing, self._tokenize([words[index] for index in missing])):
-            found[index] = ids
-            if len(words[index]) <= CACHED_WORD_BYTES:
-                self._cache[words[index]] = ids
+        for index in [index for index, ids in enumerate(found) if ids is None]:
+            found[index] = self._tokenize(word := words[index])
+            if len(word) <= CACHED_WORD_BYTES:
+                self._cache[word] = found[index]
         return pa.array(found, pa.binary())
 
-    def _tokenize(self, texts: list[bytes]) -> list[bytes]:
-        encoded = []
-        for start in range(0, len(texts), WORDS_PER_CALL):
-            decoded = [text.decode(errors="replace") for text in texts[start : start + WORDS_PER_CALL]]
-            encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-            encoded += [np.array(encoding.ids, "<u4").tobytes() for encoding in encodings]
-        return encoded
+    def _tokenize(self, encoded: bytes) -> bytes:
+        text = encoded.decode(errors="replace")
+        if self._wordwise and not text.strip(PLAIN_LETTERS):
+            ids = [token.id for token in self._model.tokenize(text.translate(self._as_model_reads))]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        return array("I", ids).tobytes()
 
 
 def share_encoder(spark: SparkSession, path: str | None = None) -> tuple[Callable[[], Encoder], int]:
@@ -105,14 +112,21 @@ def is_wordwise(definition: str) -> bool:
     return (
         (settings["normalizer"] or {}).get("normalizers") == WORDWISE_NORMALIZERS
         and (settings["pre_tokenizer"] or {}).get("pretokenizers") == WORDWISE_SPLITTERS
-        and all(re.fullmatch(r"<\|[a-z]+\|>", token["content"]) for token in settings["added_tokens"])
+        and all(SPECIAL_TOKEN.fullmatch(token["content"]) for token in settings["added_tokens"])
+        and not any(token["single_word"] for token in settings["added_tokens"])
     )
 
 
 def _fold_spellings(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Make one word of "Word", "word," and "word.", by edits that a wordwise tokenizer can't see."""
-    letter = (data | np.uint8(32)) - np.uint8(ord("a")) < 26
+    """Make one word of "Word", "WORD!" and "word,", by edits that a wordwise tokenizer can't see."""
+    # Bytes from 0xCC on may begin a combining mark, which can compose with a small letter though not its capital.
+    ahead = np.concatenate([data[1:], np.zeros(1, np.uint8)])[: len(data)]
+    capitals = np.flatnonzero((data - np.uint8(ord("A")) < 26) & (ahead < 0xCC))
+    # Special tokens are matched before lower-casing, so a capital that a bar follows closely stays.
+    bars = np.append(np.flatnonzero((data == ord("|")) & (ahead == ord(">"))), np.iinfo(np.int64).max)
     folded = data.copy()
-    folded[1:] |= (letter[1:] & is_space(data[:-1])) * np.uint8(32)
-    marks = np.flatnonzero(letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))) + 1
-    return np.insert(folded, marks, ord(" ")), offsets + np.searchsorted(marks, offsets)
+    folded[capitals[bars[np.searchsorted(bars, capitals)] - capitals > LONGEST_SPECIAL]] += 32
+
+    is_letter = (data | np.uint8(32)) - np.uint8(ord("a")) < 26
+    cuts = np.flatnonzero(is_letter & (ahead >= ord("!")) & (ahead <= ord("?"))) + 1
+    return np.insert(folded, cuts, ord(" ")), offsets + np.searchsorted(cuts, offsets)

@@ -32,6 +32,7 @@ def test_the_encoder_gives_the_tokenizers_own_ids(monkeypatch, name, wordwise):
     assert subwords.is_wordwise(definition) == wordwise
     encoder = subwords.Encoder(definition, wordwise)
     scraps = [*"  \n\x0b\x1c\x85 ..,,'!1aBsTÉΣ̸́<😀", "Word", "'re", "<|endoftext|>", "<|", "ENDOFTEXT|>"]
+    scraps += [*"JHàíß?|>\u030c\u0331", "<|endOftext|>"]
     for _ in range(5):
         texts = [*ODD_TEXTS, *("".join(chance.choices(scraps, k=chance.randrange(25))) for _ in range(600))]
         ids, offsets = encoder.encode(pa.array(texts), 7)
