@@ -1,6 +1,9 @@
 """Decisions about where rows go: spreading small inputs, and broadcasting only what was measured."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import wraps
+from threading import Lock
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +16,7 @@ from gradeloom.sources.storage import cut_lineage, is_single_machine
 
 BROADCAST_LIMIT = "spark.gradeloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 2**20
+MIN_SALTS = 16
 
 
 def cluster_width(spark: SparkSession) -> int:
@@ -39,18 +43,45 @@ def fan_out(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, F.xxhash64(*key))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's setting, or else a default that leaves a small heap room for the hash table built of it."""
+    heap = spark.conf.get("spark.driver.memory", "1g").lower().removesuffix("b")
+    heap_bytes = int(heap.rstrip("kmgt")) * 1024 ** {"k": 1, "g": 3, "t": 4}.get(heap[-1], 2)
+    return int(spark.conf.get(BROADCAST_LIMIT, str(min(DEFAULT_BROADCAST_LIMIT, heap_bytes // 32))))
+
+
+def once_per_table[T](prepare: Callable[..., T]) -> Callable[..., T]:
+    """Remember what `prepare(table, ...)` gives for as long as the caller holds on to that stored DataFrame.
+
+    A dictionary is thus measured and broadcast once for all steps of a job or batches of a stream, and the
+    broadcast is released together with it.
+    """
+    prepared, lock = WeakKeyDictionary(), Lock()
+
+    @wraps(prepare)
+    def remembered(table: DataFrame, *options) -> T:
+        with lock:
+            results, table_lock = prepared.setdefault(table, ({}, Lock()))
+        variant = broadcast_limit(table.sparkSession), *options
+        with table_lock:
+            if variant not in results:
+                results[variant] = prepare(table, *options)
+            return results[variant]
+
+    return remembered
+
+
+@once_per_table
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure the table, and tell whether its size in memory is within the session's broadcast limit."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
     row_bytes = " + ".join(_field_bytes(field) for field in table.schema)
-    return table.selectExpr(f"coalesce(sum(16L + {row_bytes}), 0)").first()[0] <= limit
+    return table.selectExpr(f"coalesce(sum(16L + {row_bytes}), 0)").first()[0] <= broadcast_limit(table.sparkSession)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a stored table for a broadcast join if it fits.
 
-    A larger one is joined by shuffle. Keep it on the right of the join: adaptive execution then splits the
-    hot keys of the left side.
+    A larger one is joined by shuffle, so use `join_lookup` instead where the other side has hot keys.
     """
     return F.broadcast(table) if fits_broadcast(table) else table
 
@@ -70,7 +101,8 @@ def join_lookup(
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(cluster_width(rows.sparkSession))))
+    n_salts = max(MIN_SALTS, cluster_width(rows.sparkSession))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), n_salts))
     wanted = salted.select(*keys, "_salt").distinct().join(table, list(keys))
     return salted.join(wanted, [*keys, "_salt"], how).drop("_salt")
 

@@ -8,12 +8,13 @@ from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from gradeloom.functions.batches import to_matrix
-from gradeloom.operators.distribution import broadcast_if_small
+from gradeloom.operators.distribution import fits_broadcast, join_lookup
 from gradeloom.operators.moments import Moments, group_moments, map_moments, merge_moments
 
 ALPHA = 1.0
@@ -93,22 +94,22 @@ def named_coefficients(models: DataFrame, names: Sequence[str]) -> DataFrame:
 def predict(rows: DataFrame, **outputs: tuple[DataFrame, Sequence[str]]) -> DataFrame:
     """Replace `features` by one column for each `name=(models, keys)`: null where a row has no such model.
 
-    The models should be stored. The products are taken on Arrow batches, as Spark would interpret
-    `zip_with` entry by entry.
+    The models should be stored. While they fit, their weights are broadcast once as a matrix and a row carries
+    only its model's number; otherwise they are joined. The products are taken on Arrow batches, as Spark would
+    interpret `zip_with` entry by entry.
     """
     passed = [field for field in rows.schema if field.name != "features"]
+    passed_names, matrices = [field.name for field in passed], {}
     for name, (models, keys) in outputs.items():
-        coefficients = models.select(*keys, F.array_append("weights", F.col("intercept")).alias(name))
-        rows = rows.join(broadcast_if_small(coefficients), list(keys), "left")
-    passed_names, output_names = [field.name for field in passed], list(outputs)
+        rows, matrices[name] = _attach_models(rows, models, keys, name)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             result = batch.select(passed_names)
-            for name in output_names:
+            for name, matrix in matrices.items():
                 covered, values = batch.filter(batch[name].is_valid()), np.full(batch.num_rows, np.nan)
                 if covered.num_rows:
-                    own = to_matrix(covered[name])
+                    own = matrix.value[covered[name].to_numpy()] if matrix else to_matrix(covered[name])
                     products = np.vecdot(to_matrix(covered["features"]), own[:, :-1])
                     values[np.asarray(batch[name].is_valid())] = products + own[:, -1]
                 result = result.append_column(name, pa.array(values, from_pandas=True))
@@ -117,6 +118,20 @@ def predict(rows: DataFrame, **outputs: tuple[DataFrame, Sequence[str]]) -> Data
     return rows.mapInArrow(apply, StructType(passed + [StructField(name, DoubleType()) for name in outputs]))
 
 
+def _attach_models(
+    rows: DataFrame, models: DataFrame, keys: Sequence[str], name: str
+) -> tuple[DataFrame, Broadcast | None]:
+    """Add `name`: the row of the returned matrix that holds a row's coefficients, or without one, themselves."""
+    coefficients = models.select(*keys, F.array_append("weights", F.col("intercept")).alias(name))
+    if not fits_broadcast(models):
+        return join_lookup(rows, coefficients, keys, rows.columns, "left"), None
+    spark, table = rows.sparkSession, coefficients.toArrow()
+    numbered = table.select(keys).append_column(name, [np.arange(table.num_rows)])
+    matrix = np.array(list(table[name].to_numpy()))
+    matched = rows.join(F.broadcast(spark.createDataFrame(numbered)), list(keys), "left")
+    return matched, spark.sparkContext.broadcast(matrix)
+
+
 def predict_both_ways(rows: DataFrame, models: DataFrame) -> DataFrame:
     """`overall_prediction` and `topic_prediction` from the models of `topic_and_overall_moments`."""
     overall = models.where("essay_set IS NULL"), ["embedding"]

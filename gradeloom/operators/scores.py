@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeloom.functions.numeric import sample_deviation, z_score
-from gradeloom.operators.distribution import broadcast_summary
+from gradeloom.operators.distribution import join_lookup
 from gradeloom.operators.ordering import number_rows
+from gradeloom.sources.storage import cut_lineage
 
 QUINTILES = 5
 
@@ -41,8 +42,8 @@ def standardize(essays: DataFrame, fit_on: DataFrame | None = None) -> DataFrame
     The statistics come from `fit_on`, by default the essays themselves. A topic that is absent there gets
     null scores.
     """
-    statistics = broadcast_summary(topic_statistics(essays if fit_on is None else fit_on))
-    joined = scored(essays).join(statistics, "essay_set", "left")
+    statistics = cut_lineage(topic_statistics(essays if fit_on is None else fit_on))
+    joined = join_lookup(scored(essays), statistics, ["essay_set"], ["essay_id"], "left")
     return joined.withColumn("score", z_score("domain1_score", "topic_mean", "topic_sd"))
 
 

@@ -1,24 +1,41 @@
 """Lemmas and stop words: dictionary lookups that keep an essay's tokens in order."""
 
 from collections.abc import Sequence
-from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.functions.batches import list_offsets
 from gradeloom.functions.text import normal_tokens
-from gradeloom.operators.distribution import fits_broadcast
+from gradeloom.operators.distribution import fits_broadcast, join_lookup, once_per_table
 from gradeloom.sources.storage import cut_lineage
 
 
+class Dictionary(NamedTuple):
+    """A stored table of (token, replacement), and its broadcast if it fits."""
+
+    entries: DataFrame
+    shared: Broadcast | None
+
+
+@once_per_table
+def as_dictionary(table: DataFrame, token: str, replacement: str) -> Dictionary:
+    """The dictionary that two SQL expressions make of a stored table."""
+    entries = table.selectExpr(f"{token} AS token", f"{replacement} AS replacement")
+    if fits_broadcast(entries):
+        return Dictionary(entries, table.sparkSession.sparkContext.broadcast(entries.toArrow()))
+    return Dictionary(entries, None)
+
+
 def with_lemmas(essays: DataFrame, lemmas: DataFrame, key: Sequence[str] = ("essay_id",)) -> DataFrame:
     """Add the `normalized` tokens of `essay`, and `tokens`: the same with each known form as its lemma."""
     normalized = essays.withColumn("normalized", normal_tokens("essay"))
-    return rewrite_tokens(normalized, [lemmas.select("form", "lemma")], key)
+    return rewrite_tokens(normalized, [as_dictionary(lemmas, "form", "lemma")], key)
 
 
 def with_content_words(
@@ -26,39 +43,37 @@ def with_content_words(
 ) -> DataFrame:
     """Add `tokens`: the lemmas of `essay` that are not stop words, in order and with repeats."""
     normalized = essays.withColumn("normalized", normal_tokens("essay"))
-    dictionaries = [lemmas.select("form", "lemma"), stop_words.selectExpr("lower(word)", "string(NULL)")]
+    dictionaries = [as_dictionary(lemmas, "form", "lemma"), as_dictionary(stop_words, "lower(word)", "string(NULL)")]
     return rewrite_tokens(normalized, dictionaries, key).drop("normalized")
 
 
-def rewrite_tokens(rows: DataFrame, dictionaries: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
-    """Add `tokens`: the array `normalized`, looked up once in each table of (token, replacement) in turn.
+def rewrite_tokens(rows: DataFrame, dictionaries: Sequence[Dictionary], key: Sequence[str]) -> DataFrame:
+    """Add `tokens`: the array `normalized`, looked up once in each dictionary in turn.
 
     A null replacement drops the token, and a token without an entry stays. Dictionaries that fit are
     broadcast and the tokens never leave their row; larger ones are joined, and they are regrouped by `key`.
     """
-    dictionaries = [dictionary.toDF("token", "replacement") for dictionary in dictionaries]
-    if fits_broadcast(reduce(DataFrame.union, dictionaries)):
+    if all(dictionary.shared for dictionary in dictionaries):
         return rows.withColumn("tokens", _look_up_in_row(dictionaries))
 
     tokens = rows.select(*key, F.posexplode_outer("normalized").alias("place", "token"))
     for dictionary in dictionaries:
-        entries = cut_lineage(dictionary.distinct()).withColumn("listed", F.lit(True))
-        looked_up = tokens.join(entries, "token", "left")
+        entries = cut_lineage(dictionary.entries.distinct()).withColumn("listed", F.lit(True))
+        looked_up = join_lookup(tokens, entries, ["token"], key, "left")
         tokens = looked_up.selectExpr(*key, "place", "if(listed, replacement, token) AS token").dropna()
     in_order = F.expr("sort_array(collect_list(struct(place, token))).token AS tokens")
     regrouped = tokens.groupBy(*key).agg(in_order)
     return rows.join(regrouped, list(key), "left").withColumn("tokens", F.coalesce("tokens", F.array()))
 
 
-def _look_up_in_row(dictionaries: Sequence[DataFrame]) -> Column:
+def _look_up_in_row(dictionaries: Sequence[Dictionary]) -> Column:
     """A hash lookup over whole batches. Spark's map type would scan the dictionary for every token."""
-    context = dictionaries[0].sparkSession.sparkContext
-    shared = context.broadcast([dictionary.toArrow() for dictionary in dictionaries])
+    shared = [dictionary.shared for dictionary in dictionaries]
 
     @F.arrow_udf("array<string>")
     def look_up(token_lists: pa.Array) -> pa.Array:
         tokens = token_lists.flatten()
-        for entries in shared.value:
+        for entries in (broadcast.value for broadcast in shared):
             entry = pc.index_in(tokens, entries["token"])
             tokens = pc.if_else(entry.is_valid(), entries["replacement"].combine_chunks().take(entry), tokens)
         kept_before = np.concatenate([[0], np.cumsum(tokens.is_valid().to_numpy(zero_copy_only=False))])

@@ -34,17 +34,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, all_columns: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, path: str, name: str, all_columns: bool = False) -> DataFrame:
     """The table's declared columns, or with `all_columns` whatever columns its files hold."""
     reader = spark.read if all_columns else spark.read.schema(SCHEMAS[name])
-    return reader.parquet(table_path(data_dir, name))
+    return reader.parquet(path)
 
 
 def check_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
     """Raise one error that lists every declared column that is missing or has another type."""
     problems = []
     for name in names:
-        stored = dict(read_table(spark, data_dir, name, all_columns=True).dtypes)
+        stored = dict(read_table(spark, table_path(data_dir, name), name, all_columns=True).dtypes)
         for field in StructType.fromDDL(SCHEMAS[name]):
             expected, found = field.dataType.simpleString(), stored.get(field.name, "missing")
             if found != expected:

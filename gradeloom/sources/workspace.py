@@ -1,8 +1,7 @@
 """Where one run finds its inputs and keeps its results."""
 
 import hashlib
-from collections.abc import Sequence
-from functools import cache
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,23 +16,38 @@ class Workspace:
     """An input folder and a work folder, for a job whose results follow from the tables it `reads`.
 
     Jobs that are given the same `work_dir` share their finished stages, which is also how a stopped run is
-    resumed. Without one, the run starts afresh in a new folder under `spark.checkpoint.dir`.
+    resumed. Without one, the run starts afresh in a new folder under `spark.checkpoint.dir`. Tables that lie
+    `elsewhere` than in the input folder are named with their paths.
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, work_dir: str | None = None, reads: Sequence[str] = CORPUS_TABLES
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        work_dir: str | None = None,
+        reads: Sequence[str] = CORPUS_TABLES,
+        elsewhere: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.data_dir = str(data_dir)
         self.work_dir = str(work_dir or new_work_folder(spark))
         self.reads = reads
-        self._table_state = cache(lambda name: describe(spark, table_path(str(data_dir), name)))
+        self._paths = {"deliveries": f"{data_dir}/deliveries", **(elsewhere or {})}
+        self._tables: dict[tuple[str, bool], DataFrame] = {}
+        self._states: dict[str, tuple | None] = {}
+
+    def input_path(self, name: str) -> str:
+        return self._paths.get(name) or table_path(self.data_dir, name)
 
     def table(self, name: str, all_columns: bool = False) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name, all_columns)
+        """The same DataFrame every time, so that what is prepared from it serves the whole run."""
+        if (name, all_columns) not in self._tables:
+            stored = read_table(self.spark, self.input_path(name), name, all_columns)
+            self._tables.setdefault((name, all_columns), stored)
+        return self._tables[name, all_columns]
 
     def has_table(self, name: str) -> bool:
-        return last_match(self.spark, table_path(self.data_dir, name)) is not None
+        return last_match(self.spark, self.input_path(name)) is not None
 
     def texts(self, all_columns: bool = False) -> DataFrame:
         """The essays, in enough partitions to keep every core busy with text work."""
@@ -47,3 +61,8 @@ class Workspace:
         states = [self._table_state(table) for table in (self.reads if reads is None else reads)]
         inputs = hashlib.sha256(repr(states).encode()).hexdigest()[:12]
         return Stage(self.spark, self.path(name), file_format, inputs)
+
+    def _table_state(self, name: str) -> tuple | None:
+        if name not in self._states:
+            self._states[name] = describe(self.spark, self.input_path(name))
+        return self._states[name]

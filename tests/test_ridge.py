@@ -44,6 +44,12 @@ def test_what_is_constant_gets_exactly_no_weight(spark, awkward):
             assert (model.intercept, set(model.weights)) == (0.3, {0})
 
 
+def test_predictions_are_the_same_when_the_models_are_joined(spark, awkward, tmp_path, request):
+    by_broadcast = tuples(ridge_graders.ridge_predictions(spark, awkward, tmp_path))
+    request.getfixturevalue("as_if_huge")
+    assert_same_rows(tuples(ridge_graders.ridge_predictions(spark, awkward, tmp_path)), by_broadcast)
+
+
 def test_predictions(spark, data_dir):
     rows = plain.labelled_archive(data_dir)
     models = plain.ridge_by(rows, "embedding") | plain.ridge_by(rows, BY_TOPIC)

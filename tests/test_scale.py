@@ -2,18 +2,21 @@
 
 import hashlib
 import re
+import weakref
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from gradeloom.operators import splits
-from gradeloom.operators.distribution import BROADCAST_LIMIT, fits_broadcast, small_frame, spread
+from gradeloom.operators import partials, splits
+from gradeloom.operators.distribution import BROADCAST_LIMIT, fits_broadcast, once_per_table, small_frame, spread
 from gradeloom.operators.ordering import number_rows
 from gradeloom.operators.scores import score_table, standardize
 from gradeloom.operators.spelling import unknown_words
 from gradeloom.operators.tokens import with_lemmas
 from gradeloom.plans import corpus, embeddings, intake, labels, language, ridge_graders, wording
 from gradeloom.session import temporary_settings
+from gradeloom.sources.tables import SCHEMAS
 from tests.support import tuples
 
 
@@ -35,20 +38,35 @@ def test_a_hot_key_is_split_when_its_lookup_table_is_too_large_to_broadcast(spar
         "int(id % 7) AS domain1_score",
         "translate(string(essay_set), '0123456789', 'abcdefghij') AS essay",
     )
-    lookups = [
-        standardize(essays),
-        with_lemmas(essays, small_frame(spark, [("a", "b")], "form string, lemma string")),
-        unknown_words(essays, small_frame(spark, [("b",)], "word string"), ["essay_id"]),
-    ]
-    small_thresholds = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with temporary_settings(spark, small_thresholds):
-        for lookup in lookups:
-            lookup.collect()
-            assert "skew=true" in plan_of(lookup)
+    lemmas, lexicon = small_frame(spark, [("a", "b")], SCHEMAS["lemmas"]), small_frame(spark, [("b",)], "word string")
+    # Without adaptive execution, as in a stateful stream.
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        for lookup in (standardize(essays), unknown_words(essays, lexicon, ["essay_id"])):
+            task_sizes = Counter(tuples(lookup.select(F.spark_partition_id())))
+            assert max(task_sizes.values()) < 0.4 * task_sizes.total()
+        assert re.search(r"hashpartitioning\(token#\d+, _salt", plan_of(with_lemmas(essays, lemmas)))
+
+
+@pytest.mark.parametrize("keys", [[], ["key"]])
+def test_no_task_merges_more_partials_than_the_fan_in(spark, monkeypatch, keys):
+    monkeypatch.setattr(partials, "FAN_IN", 3)
+
+    def widest_merge(parts):
+        counts, states = zip(*parts)
+        return sum(counts), max(*states, bytes([len(counts)]))
+
+    columns = [*(f"7 AS {key}" for key in keys), "1L AS n", "X'00' AS state"]
+    one_per_task = spark.range(20, numPartitions=20).selectExpr(*columns)
+    ((*_, n, widest),) = tuples(partials.merge_partials(one_per_task, widest_merge))
+    assert (n, widest) == (20, bytes([3]))
+
+
+def test_a_table_is_prepared_once_and_released_with_its_dataframe(spark):
+    prepare, table = once_per_table(lambda table: set()), spark.range(1)
+    prepared = weakref.ref(prepare(table))
+    assert prepare(table) is prepared() is not prepare(spark.range(1))
+    del table
+    assert prepared() is None
 
 
 @pytest.mark.parametrize(("n", "groups"), [(1, "4"), (4, "1234"), (7, "0122344")])
