@@ -13,14 +13,14 @@ from pyspark.sql.types import StructType
 
 from gradeloom.functions.batches import runs, to_arrays, to_matrix
 from gradeloom.functions.numeric import is_nonzero
-from gradeloom.operators.distribution import small_frame
+from gradeloom.operators.distribution import cluster_width, small_frame
 from gradeloom.operators.ordering import top_rows
 from gradeloom.operators.partials import Partial, add_arrays, map_to_partials, merge_partials
 from gradeloom.sources.storage import cut_lineage
 
-MAX_CELLS = 4_096
 CLUSTERING_PASSES = 3
 BLOCK_WORDS = 1_024
+SHELF_WORDS = 65_536
 CALIBRATION_WORDS = 400
 MATCH_SCHEMA = "word string, neighbour string, cosine double, cell int"
 
@@ -79,36 +79,78 @@ def _search_cells(vectors: DataFrame, n_words: int, k: int, recall: float, seed:
     enough_for_k = int(np.searchsorted(np.cumsum(np.sort(sizes)), k + 1)) + 1
     n_probes = max(enough_for_k, _probes_needed(members, centres, k, recall, seed))
 
-    # A large cell is cut into blocks of members and into as many lanes of askers, one group for each pair.
-    n_blocks = F.get(F.lit(np.maximum(-(-sizes // BLOCK_WORDS), 1).astype(np.int32)), "cell")
-    own, every = F.pmod(F.hash("word"), n_blocks), F.explode(F.sequence(F.lit(0), n_blocks - 1))
-    askers = vectors.withColumn("cell", F.explode(_closest_cells(centres, n_probes)))
-    askers = askers.select("*", every.alias("block"), own.alias("lane"), F.lit(True).alias("asks"))
-    members = members.select("*", own.alias("block"), every.alias("lane"), F.lit(False).alias("asks"))
-    group = ["cell", "block", "lane"]
+    return _search_shelves(members, vectors.withColumn("cells", _closest_cells(centres, n_probes)), sizes, k)
+
+
+def _search_shelves(members: DataFrame, askers: DataFrame, sizes: np.ndarray, k: int) -> DataFrame:
+    """Compare askers with the members of their `cells`, given each cell's size.
+
+    The cells lie end to end on shelves of about `SHELF_WORDS`, close cells together and a large one across several.
+    An asker's vector travels once to a shelf, however many cells it probes there. Lanes share out a shelf's askers.
+    """
+    ends = np.cumsum(sizes)
+    first = (ends - sizes) // SHELF_WORDS
+    spans = np.maximum((ends - 1) // SHELF_WORDS - first + 1, 1)
+    n_lanes = max(int(spans.max()), cluster_width(members.sparkSession) // math.ceil(ends[-1] / SHELF_WORDS))
+    first_of, span_of = F.lit(first.astype(np.int32)), F.lit(spans.astype(np.int32))
+
+    def shelves(cell: Column) -> Column:
+        return F.sequence(first_of[cell], first_of[cell] + span_of[cell] - 1)
+
+    asking = {"asks": F.lit(True), "lane": F.pmod(F.hash("word"), n_lanes)}
+    visited = F.explode(F.array_distinct(F.flatten(F.transform("cells", shelves))))
+    askers = askers.withColumns(asking).withColumn("shelf", visited)
+    askers = askers.withColumn("cells", F.filter("cells", lambda cell: F.array_contains(shelves(cell), F.col("shelf"))))
+    home = first_of[F.col("cell")] + F.pmod(F.hash("word"), span_of[F.col("cell")])
+    members = members.withColumns({"asks": F.lit(False), "shelf": home})
+    members = members.withColumn("lane", F.expr(f"explode(sequence(0, {n_lanes - 1}))"))
+    group = ["shelf", "lane"]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, parts in runs(batches, group):
-            block = []
+            shelved = []
             for part in parts:
                 n_members = part["asks"].false_count
-                block += [part[:n_members]] if n_members else []
-                if block and n_members < part.num_rows:
-                    yield _best_matches(part[n_members:], pa.concat_batches(block), k)
+                shelved.append(part[:n_members])
+                if n_members < part.num_rows:
+                    shelved = [pa.concat_batches(shelved)]
+                    yield from _probe(part[n_members:], shelved[0], k)
+
+    rows = members.unionByName(askers, allowMissingColumns=True)
+    return rows.repartition(*group).sortWithinPartitions(*group, "asks", "cell").mapInArrow(search, MATCH_SCHEMA)
+
 
-    grouped = members.unionByName(askers).repartition(*group).sortWithinPartitions(*group, "asks")
-    return grouped.mapInArrow(search, MATCH_SCHEMA)
+def _probe(askers: pa.RecordBatch, shelf: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
+    """The askers' best matches in each block of the cells that they probe on a shelf, which is sorted by cell."""
+    probed, asker = askers["cells"].flatten().to_numpy(), askers["cells"].value_parent_indices().to_numpy()
+    cells, starts, sizes = np.unique(shelf["cell"].to_numpy(), return_index=True, return_counts=True)
+    for cell, start, stop in zip(cells, starts, starts + sizes):
+        if len(visitors := askers.select(["word", "vector"]).take(asker[probed == cell])):
+            for block in range(start, stop, BLOCK_WORDS):
+                yield _best_matches(visitors, shelf[block : min(block + BLOCK_WORDS, stop)], k)
+
+
+def _by_closeness(centres: np.ndarray) -> np.ndarray:
+    """The centres halved again and again along a direction in which they differ much, so that close ones adjoin."""
+    if len(centres) <= 2:
+        return centres
+    one_end = centres[(centres @ centres[0]).argmin()]
+    other_end = centres[(centres @ one_end).argmin()]
+    halves = np.array_split(centres[np.argsort(centres @ (one_end - other_end), kind="stable")], 2)
+    return np.concatenate([_by_closeness(half) for half in halves])
 
 
 def _cell_centres(vectors: DataFrame, n_words: int, seed: int) -> np.ndarray:
-    """Spherical k-means from random words. Spark ML's fails on fewer distinct points than centres."""
-    n_cells = min(math.ceil(2 * math.sqrt(n_words)), MAX_CELLS)
-    centres = _unit_rows(_random_words(vectors, n_cells, seed)["vector"])
+    """Spherical k-means from random words. Spark ML's fails on fewer distinct points than centres.
+
+    Cells grow in number and in size with the root of the vocabulary: a billion words have 63,000 centres.
+    """
+    centres = _unit_rows(_random_words(vectors, math.ceil(2 * math.sqrt(n_words)), seed)["vector"])
 
     def sum_by_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[Partial]:
         counts, sums = np.zeros(len(centres), int), np.zeros_like(centres)
-        for batch in batches:
-            directions = _unit_rows(batch["vector"])
+        for block in (block for batch in batches for block in _blocks(batch["vector"])):
+            directions = _unit_rows(block)
             cells = (directions @ centres.T).argmax(axis=1)
             np.add.at(counts, cells, 1)
             np.add.at(sums, cells, directions)
@@ -119,7 +161,7 @@ def _cell_centres(vectors: DataFrame, n_words: int, seed: int) -> np.ndarray:
         for cell, _, state in merge_partials(partials, add_arrays(np.float64)).collect():
             total = np.frombuffer(state)
             centres[cell] = total / (np.linalg.norm(total) or 1)
-    return centres
+    return _by_closeness(centres)
 
 
 def _random_words(vectors: DataFrame, count: int, seed: int) -> pa.RecordBatch:
@@ -130,11 +172,17 @@ def _random_words(vectors: DataFrame, count: int, seed: int) -> pa.RecordBatch:
 def _closest_cells(centres: np.ndarray, count: int) -> Column:
     @F.arrow_udf("array<int>")
     def closest(batch: pa.Array) -> pa.Array:
-        return to_arrays(_cell_order(batch, centres)[:, :count].astype(np.int32))
+        orders = [_cell_order(block, centres)[:, :count].astype(np.int32) for block in _blocks(batch)]
+        return to_arrays(np.concatenate(orders))
 
     return closest("vector")
 
 
+def _blocks(vectors: pa.ListArray) -> Iterator[pa.ListArray]:
+    """Few enough vectors at a time to hold against all centres."""
+    return (vectors.slice(start, CALIBRATION_WORDS) for start in range(0, len(vectors), CALIBRATION_WORDS))
+
+
 def _cell_order(vectors: pa.ListArray, centres: np.ndarray) -> np.ndarray:
     return np.argsort(-(to_matrix(vectors) @ centres.T), axis=1, kind="stable")
 

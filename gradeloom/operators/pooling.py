@@ -1,20 +1,24 @@
 """From an essay's tokens and a table of (word, vector) to one vector for the essay."""
 
 from collections.abc import Sequence
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.functions.batches import list_offsets, to_arrays
-from gradeloom.operators.distribution import fits_broadcast
+from gradeloom.operators.distribution import broadcast_limit, fits_broadcast, join_lookup, once_per_table
+from gradeloom.sources.storage import cut_lineage
 
 VECTOR_SIZE = 300
+ESSAYS_PER_PRODUCT = 32
+# The room for its word that each vector of a partial broadcast has. A longer word is joined.
+WORD_BYTES = 64
 
 
 def pool_vectors(
@@ -27,54 +31,73 @@ def pool_vectors(
     """Replace `tokens` by `n_tokens`, `n_known` and `vectorized`, the sum of the known tokens' vectors.
 
     With `mean` the sum is divided by the number of all tokens, known or not. An essay without known tokens
-    gets zeros. A vector table that fits is broadcast and nothing is shuffled; a larger one is joined.
+    gets zeros. As many vectors as fit are broadcast, the most used first, and summed in the row. Only the
+    tokens that are left over, which are the rare ones, are joined with the stored table.
     """
-    vectors = vectors.select("word", "vector")
     if fits_broadcast(vectors):
-        return _pool_in_row(tokenized, vectors, mean, size)
-    return _pool_by_join(tokenized, vectors, mean, key, size)
+        pooled = tokenized.withColumn("_head", _pool_in_row(_share(vectors, size), mean, list_rest=False))
+        n_known, total = F.col("_head.n_known"), F.col("_head.total")
+    else:
+        tokenized = cut_lineage(tokenized)
+        head = _share(_most_used(vectors, tokenized, size), size)
+        pooled = cut_lineage(tokenized.withColumn("_head", _pool_in_row(head, mean, list_rest=True)).drop("tokens"))
+        pooled = pooled.join(_pool_rest(pooled, vectors, mean, key), list(key), "left")
+        n_known = F.expr("_head.n_known + coalesce(_n_known, 0)")
+        total = F.expr("coalesce(zip_with(_head.total, _total, (head, rest) -> head + rest), _head.total)")
+    results = {"n_tokens": F.col("_head.n_tokens"), "n_known": n_known, "vectorized": total}
+    return pooled.withColumns(results).drop("tokens", "_head", "_n_known", "_total")
 
 
-def _pool_in_row(tokenized: DataFrame, vectors: DataFrame, mean: bool, size: int) -> DataFrame:
-    table = vectors.toArrow()
+@once_per_table
+def _share(vectors: DataFrame, size: int) -> Broadcast:
+    table = vectors.select("word", "vector").toArrow()
     matrix = table["vector"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, size)
-    shared = vectors.sparkSession.sparkContext.broadcast((table["word"], matrix))
+    return vectors.sparkSession.sparkContext.broadcast((table["word"], matrix))
 
-    @F.arrow_udf("n_tokens int, n_known int, vectorized array<double>")
+
+def _most_used(vectors: DataFrame, tokenized: DataFrame, size: int) -> DataFrame:
+    room = broadcast_limit(vectors.sparkSession) // (8 * size + WORD_BYTES)
+    uses = tokenized.select(F.explode("tokens").alias("word")).groupBy("word").count()
+    known = uses.join(vectors.select("word"), "word").where(F.octet_length("word") <= WORD_BYTES)
+    return vectors.join(F.broadcast(known.orderBy(F.desc("count"), "word").limit(room)), "word", "semi")
+
+
+def _pool_in_row(shared: Broadcast, mean: bool, list_rest: bool) -> Column:
+    """The broadcast vectors' part of an essay's result, and with `list_rest` the tokens that they don't cover."""
+
+    @F.arrow_udf("n_tokens int, n_known int, total array<double>, rest array<string>")
     def pool(token_lists: pa.Array) -> pa.Array:
-        words, word_matrix = shared.value
-        word_rows = pc.index_in(token_lists.flatten(), words).fill_null(-1).to_numpy()
-        offsets = list_offsets(token_lists)
-        n_tokens, n_known = np.diff(offsets), np.zeros(len(token_lists), np.int32)
-        pooled = np.zeros((len(token_lists), size))
-        for essay, (start, end) in enumerate(pairwise(offsets)):
-            rows = word_rows[start:end]
-            known, counts = np.unique(rows[rows >= 0], return_counts=True)
-            n_known[essay] = counts.sum()
-            pooled[essay] = counts.astype(np.float64) @ word_matrix[known]
+        (words, matrix), tokens, offsets = shared.value, token_lists.flatten(), list_offsets(token_lists)
+        word_rows = pc.index_in(tokens, words)
+        known_offsets = np.append(0, np.cumsum(word_rows.is_valid()))[offsets].astype(np.int32)
+        total = _segment_sums(matrix, word_rows.drop_null().to_numpy(), known_offsets)
         if mean:
-            pooled /= np.maximum(n_tokens, 1)[:, None]
-        columns = [pa.array(n_tokens), pa.array(n_known), to_arrays(pooled)]
-        return pa.StructArray.from_arrays(columns, ["n_tokens", "n_known", "vectorized"])
+            total /= np.maximum(np.diff(offsets), 1)[:, None]
+        rest = pa.nulls(len(token_lists), pa.list_(tokens.type))
+        if list_rest:
+            rest = pa.ListArray.from_arrays(offsets - known_offsets, tokens.filter(word_rows.is_null()))
+        columns = [np.diff(offsets), np.diff(known_offsets), to_arrays(total), rest]
+        return pa.StructArray.from_arrays(columns, ["n_tokens", "n_known", "total", "rest"])
 
-    return tokenized.withColumn("_pooled", pool("tokens")).select("*", "_pooled.*").drop("tokens", "_pooled")
+    return pool("tokens")
 
 
-def _pool_by_join(
-    tokenized: DataFrame, vectors: DataFrame, mean: bool, key: Sequence[str], size: int
-) -> DataFrame:
-    # Counting first makes the join carry one vector per distinct word of an essay.
-    total = Summarizer.sum(array_to_vector("vector"), F.col("count").cast("double"))
-    sums = (
-        tokenized.select(*key, F.explode_outer("tokens").alias("word"))
-        .groupBy(*key, "word")
-        .count()
-        .join(vectors, "word")
-        .groupBy(*key)
-        .agg(F.expr("int(sum(count)) AS _known"), vector_to_array(total).alias("_total"))
-    )
-    pooled = F.coalesce("_total", F.array_repeat(F.lit(0.0), size))
-    if mean:
-        pooled = F.transform(pooled, lambda entry: entry / F.expr("greatest(size(tokens), 1)"))
-    results = {"n_tokens": F.size("tokens"), "n_known": F.expr("coalesce(_known, 0)"), "vectorized": pooled}
-    return tokenized.join(sums, list(key), "left").withColumns(results).drop("tokens", "_known", "_total")
+def _segment_sums(matrix: np.ndarray, rows: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sum of the matrix's `rows` between each two offsets: for a block of essays, counts times vectors."""
+    sums = np.zeros((len(offsets) - 1, matrix.shape[1]))
+    for start in range(0, len(sums), ESSAYS_PER_PRODUCT):
+        bounds = offsets[start : start + ESSAYS_PER_PRODUCT + 1]
+        coded, n_essays = pa.array(rows[bounds[0] : bounds[-1]]).dictionary_encode(), len(bounds) - 1
+        used = coded.dictionary.to_numpy()
+        cells = np.repeat(np.arange(n_essays) * len(used), np.diff(bounds)) + coded.indices.to_numpy()
+        counts = np.bincount(cells, minlength=n_essays * len(used)).reshape(n_essays, len(used))
+        sums[start : start + n_essays] = counts.astype(np.float64) @ matrix[used]
+    return sums
+
+
+def _pool_rest(pooled: DataFrame, vectors: DataFrame, mean: bool, key: Sequence[str]) -> DataFrame:
+    rest = pooled.selectExpr(*key, "_head.n_tokens", "explode(_head.rest) AS word")
+    weight = 1 / F.col("n_tokens") if mean else F.lit(1.0)
+    total = vector_to_array(Summarizer.sum(array_to_vector("vector"), weight))
+    matched = join_lookup(rest, vectors, ["word"], key)
+    return matched.groupBy(*key).agg(F.expr("int(count(*)) AS _n_known"), total.alias("_total"))

@@ -29,13 +29,15 @@ def pretrained_essays(space: Workspace) -> DataFrame:
 
 def trained_essays(space: Workspace) -> DataFrame:
     """The stage of corrected essays with the mean of word vectors learned on them, which are saved too."""
+    return space.stage("trained_essays").ensure(lambda: average_trained(space, corrected_essays(space)))
 
-    def embed() -> DataFrame:
-        tokenized = content_words(space, corrected_essays(space))
-        vectors = space.stage("corrected_word_vectors").ensure(lambda: fit_word_vectors(tokenized))
-        return pool_vectors(tokenized, vectors, mean=True)
 
-    return space.stage("trained_essays").ensure(embed)
+def average_trained(space: Workspace, corrected: DataFrame, key: Sequence[str] = ("essay_id",)) -> DataFrame:
+    """Add to corrected essays the mean of their content words' vectors, as learned on the scored corpus."""
+    vectors = space.stage("corrected_word_vectors").ensure(
+        lambda: fit_word_vectors(content_words(space, corrected_essays(space)))
+    )
+    return pool_vectors(content_words(space, corrected, key), vectors, mean=True, key=key)
 
 
 def embed_essays_pretrained(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """Tokens, lemmas and the statistics of a corpus's wording."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gradeloom.functions.text import shrink_whitespace, tokenize
@@ -11,9 +13,9 @@ from gradeloom.sources.formats import Parquet
 from gradeloom.sources.workspace import Workspace
 
 
-def content_words(space: Workspace, essays: DataFrame) -> DataFrame:
+def content_words(space: Workspace, essays: DataFrame, key: Sequence[str] = ("essay_id",)) -> DataFrame:
     """`essays` with their lemmatised, stop-word-free `tokens`."""
-    return with_content_words(essays, space.table("lemmas"), space.table("stop_words"))
+    return with_content_words(essays, space.table("lemmas"), space.table("stop_words"), key)
 
 
 def tokenize_essays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,15 @@ import numpy as np
 import pytest
 
 from gradeloom.operators import neighbours, skipgram
-from gradeloom.operators.distribution import small_frame
+from gradeloom.operators.distribution import BROADCAST_LIMIT, small_frame
 from gradeloom.operators.pooling import pool_vectors
-from gradeloom.plans import embeddings, wording_sql
+from gradeloom.plans import embeddings, embeddings_sql, wording_sql
+from gradeloom.session import temporary_settings
 from gradeloom.sources.workspace import Workspace
 from tests import brute_force as plain
-from tests.support import assert_same_rows, fail, read_rows, run_sql, tuples
+from tests.support import assert_matches_sql, assert_same_rows, fail, read_rows, run_sql, tuples
 
+TOKENIZED = "essay_id long, tokens array<string>"
 VECTORS = "word string, vector array<float>"
 
 
@@ -45,13 +47,26 @@ def test_synonyms_occur_near_their_word(spark, large):
 def test_training_survives_a_dominant_word_and_keeps_essays_apart(spark, monkeypatch):
     monkeypatch.setattr(skipgram, "SHARD_TOKENS", 5_000)
     essays = [(["spam"] * 9_000 + ["ham"] * 9,), ([],), *[(["alone"],)] * 5, *[(["spam", "egg"] * 50,)] * 200]
-    tokenized = small_frame(spark, essays, "tokens array<string>").coalesce(2)
+    tokenized = small_frame(spark, [(place, *essay) for place, essay in enumerate(essays)], TOKENIZED)
     trained = {word: (n, np.linalg.norm(vector)) for word, n, vector in tuples(skipgram.fit_word_vectors(tokenized))}
     assert {word: n for word, (n, _) in trained.items()} == {"spam": 19_000, "egg": 10_000, "ham": 9, "alone": 5}
     assert all(0 < length < 100 for _, length in trained.values())
     assert trained["alone"][1] == pytest.approx(skipgram.WORD_START_NORM, rel=1e-4)
 
 
+def test_word_vectors_do_not_depend_on_partitioning(spark, awkward, request):
+    essays = small_frame(spark, [(essay_id, words) for essay_id, _, words in content_words(awkward)], TOKENIZED)
+    from_few = tuples(skipgram.fit_word_vectors(essays.repartition(4)))
+    request.getfixturevalue("as_if_huge")
+    assert_same_rows(tuples(skipgram.fit_word_vectors(essays.repartition(200))), from_few, tolerance=1e-6)
+
+
+@pytest.mark.parametrize("n_broadcast", [0, 6])
+def test_pooling_is_the_same_however_many_vectors_are_broadcast(spark, awkward, n_broadcast):
+    with temporary_settings(spark, {BROADCAST_LIMIT: str(n_broadcast * 2_500)}):
+        assert_matches_sql(embeddings.mean_pool_essays(spark, awkward), embeddings_sql.MEAN_ESSAY_VECTORS, awkward)
+
+
 def test_trained_essay_vectors_are_means_of_the_saved_word_vectors(spark, data_dir, tmp_path, monkeypatch):
     embedded = tuples(embeddings.embed_essays_trained(spark, data_dir, tmp_path))
     saved = Workspace(spark, data_dir, tmp_path).stage("corrected_word_vectors").read()
@@ -78,7 +93,7 @@ def test_trained_essay_vectors_are_means_of_the_saved_word_vectors(spark, data_d
 
 @pytest.mark.parametrize(("mean", "expected"), [(False, [4.0, 8.0]), (True, [1.0, 2.0])])
 def test_unknown_tokens_add_nothing_but_count_in_a_mean(spark, mean, expected):
-    essays = small_frame(spark, [(1, ["a", "?", "a", "A"]), (2, [])], "essay_id long, tokens array<string>")
+    essays = small_frame(spark, [(1, ["a", "?", "a", "A"]), (2, [])], TOKENIZED)
     pooled = pool_vectors(essays, small_frame(spark, [("a", [2.0, 4.0])], VECTORS), mean, size=2)
     assert_same_rows(tuples(pooled), [(1, 4, 2, expected), (2, 0, 0, [0.0, 0.0])])
 
@@ -104,11 +119,23 @@ def test_thesaurus(spark, data_dir):
 @pytest.mark.parametrize(("n_distinct", "n_copies"), [(600, 300), (3, 0), (1, 20)])
 def test_thesaurus_without_clusters_and_with_many_copies(spark, monkeypatch, n_distinct, n_copies):
     monkeypatch.setattr(neighbours, "BLOCK_WORDS", 8)
+    monkeypatch.setattr(neighbours, "SHELF_WORDS", 20)
     distinct = np.random.default_rng(0).normal(size=(n_distinct, 40)).tolist()
     vectors = [(f"w{place}", vector) for place, vector in enumerate(distinct + distinct[:1] * n_copies)]
     assert_good_thesaurus(tuples(neighbours.all_neighbours(small_frame(spark, vectors, VECTORS))), vectors)
 
 
+def test_thesaurus_of_a_large_vocabulary(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHELF_WORDS", 8_192)
+    random, n_words = np.random.default_rng(0), 50_000
+    vectors = random.normal(size=(500, 32))[random.integers(500, size=n_words)] + random.normal(0, 0.5, (n_words, 32))
+    table = small_frame(spark, [(str(word), vector) for word, vector in enumerate(vectors.astype("f4"))], VECTORS)
+    found = tuples(neighbours.all_neighbours(table).where("int(word) < 300"))
+    last_true = np.sort(plain.unit_rows(vectors[:300]) @ plain.unit_rows(vectors).T)[:, -6]
+    assert len(found) == 5 * 300
+    assert np.mean([cosine >= last_true[int(word)] - 1e-6 for word, *_, cosine in found]) >= 0.9
+
+
 @pytest.mark.parametrize("word", ["absent", "water"])
 def test_a_word_without_direction_has_no_neighbours(spark, awkward, word):
     assert embeddings.nearest_words(spark, awkward, word).isEmpty()
