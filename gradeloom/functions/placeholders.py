@@ -1,7 +1,7 @@
 """Anonymisation placeholders such as `@CAPS1`, which stand in an essay for names, places and figures."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import add
 
@@ -41,9 +41,11 @@ SEPARATORS = "\\/()[]{}"
 ANY_TAG = f"@(?:{'|'.join(TAGS)})"
 
 
-def tags_only(text: Column | str) -> Column:
-    """The text reduced to its tags, each with its `@`. One scan of the text then serves all `count_tags`."""
-    return F.array_join(F.regexp_extract_all(text, F.lit(ANY_TAG), 0), "")
+def tags_only(text: Column | str, tags: Iterable[str] = TAGS) -> Column:
+    """The text reduced to these tags, each with its `@`. One scan of the text then serves all `count_tags`."""
+    # Longest first, so that a tag which begins with another is kept whole.
+    choices = "|".join(map(re.escape, sorted(tags, key=len, reverse=True)))
+    return F.array_join(F.regexp_extract_all(text, F.lit(f"@(?:{choices})"), 0), "")
 
 
 def count_tags(text: Column | str, tags: Sequence[str]) -> Column:

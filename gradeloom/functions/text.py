@@ -7,10 +7,16 @@ No Unicode normalisation is applied anywhere.
 import re
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gradeloom.functions.batches import list_offsets
+
 WHITE_SPACE = r"\p{IsWhite_Space}"
+LETTER_RUN = r"@?\p{L}+"
 # The marks that `tokenize` detaches from the edges of a word.
 EDGE_MARKS = ".,;:!?*-()\"'"
 
@@ -43,12 +49,30 @@ def normal_tokens(text: Column | str) -> Column:
 
 def letter_runs(text: Column | str) -> Column:
     """The maximal runs of letters. One that directly follows `@` keeps that sign."""
-    return _matches(text, r"@?\p{L}+")
+    return _matches(text, LETTER_RUN)
+
+
+def text_pieces(text: Column | str) -> Column:
+    """The `letter_runs` and what stands between them. Joined together, the pieces give the text back."""
+    return _matches(text, rf"{LETTER_RUN}|[^@\p{{L}}]+|@")
+
+
+def placed_matches(matches: Column | str, gaps: Column | str) -> Column:
+    """A pattern's `matches` as structs of (starts_at, found), given the `gaps` that splitting by it leaves.
+
+    Positions count code points from 0. They are summed on Arrow batches, as Spark has no running sum of an array.
+    """
 
+    @F.arrow_udf("array<int>")
+    def starts(found: pa.Array, between: pa.Array) -> pa.Array:
+        offsets, lengths = list_offsets(found), pc.utf8_length(found.flatten()).to_numpy()
+        # Each text has one gap more than it has matches; the last is of no interest.
+        leading = np.delete(pc.utf8_length(between.flatten()).to_numpy(), list_offsets(between)[1:] - 1)
+        ends = np.append(0, np.cumsum(leading + lengths))
+        places = ends[1:] - lengths - np.repeat(ends[offsets[:-1]], np.diff(offsets))
+        return pa.ListArray.from_arrays(offsets, places.astype(np.int32))
 
-def letter_spans(text: Column | str) -> Column:
-    """The text cut after each of its `letter_runs`. Joined together, the spans give the text back."""
-    return _matches(text, r"\P{L}*\p{L}*")
+    return F.arrays_zip(starts(matches, gaps), matches).cast("array<struct<starts_at: int, found: string>>")
 
 
 def ngrams(tokens: Column | str, names: Sequence[str]) -> Column:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.operators.distribution import broadcast_summary
-from gradeloom.operators.grammar import apply_rules, with_rule_hits
-from gradeloom.operators.spelling import fix_spelling, unknown_words
+from gradeloom.operators.grammar import apply_rules, locate_rule_hits, with_rule_hits
+from gradeloom.operators.spelling import apply_fixes, find_fixes, locate_misspellings, unknown_words
 from gradeloom.operators.surface import SURFACE_COUNTS, blank_markup, with_surface_counts
 from gradeloom.sources.storage import cut_lineage
 
@@ -33,10 +33,29 @@ def count_errors(
 
 
 def correct_text(
-    essays: DataFrame, lexicon: DataFrame, rules: DataFrame, key: Sequence[str] = ("essay_id",)
+    essays: DataFrame, lexicon: DataFrame, rules: DataFrame, key: Sequence[str] = ("essay_id",), max_edit: int = 1
 ) -> DataFrame:
     """Fix the spelling of `essay` and then its grammar; add `n_unknown_words` and `n_replaced`."""
-    return apply_rules(fix_spelling(essays, lexicon, key), rules)
+    return apply_rules(apply_fixes(essays, lexicon, find_fixes(essays, lexicon, max_edit), key), rules)
+
+
+def proofread(
+    essays: DataFrame, lexicon: DataFrame, rules: DataFrame, key: Sequence[str] = ("essay_id",), max_edit: int = 2
+) -> tuple[DataFrame, DataFrame]:
+    """The problems that `count_errors` counts, and the essays as `correct_text` leaves them.
+
+    A problem has the key, starts_at (code points before it in the raw text), issue ('spelling' or 'rule_' and
+    the rule's id), found, suggestion and n_edits. A word without a candidate has nulls in the last two, and a
+    rule's match in the last.
+    """
+    fixes = find_fixes(essays, lexicon, max_edit)
+    misspelt = locate_misspellings(essays, fixes, key).withColumn("issue", F.lit("spelling"))
+    slips = locate_rule_hits(essays, rules, key).withColumn("issue", F.expr("'rule_' || rule_id"))
+    problems = misspelt.unionByName(slips, allowMissingColumns=True)
+    return (
+        problems.select(*key, "starts_at", "issue", "found", "suggestion", "n_edits"),
+        apply_rules(apply_fixes(essays, lexicon, fixes, key), rules),
+    )
 
 
 def correct_essays(

@@ -6,17 +6,19 @@ or shuffled. A long table is taken in chunks, with a checkpoint between them to
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from gradeloom.functions.text import placed_matches
+from gradeloom.operators.distribution import once_per_table
 from gradeloom.sources.storage import cut_lineage
 
 RULES_PER_PASS = 1_000
 
-_RULE_ARRAY = "array<struct<rule_id: bigint, pattern: string, replacement: string, needle: string>>"
+_RULE_ARRAY = "array<struct<rule_id: bigint, pattern: string, literal: string, replacement: string, needle: string>>"
 _HITS = "if(contains(essay, rule.needle), regexp_count(essay, rule.pattern), 0)"
 _REWRITTEN = "if(contains(text, rule.needle), regexp_replace(text, rule.pattern, rule.replacement), text)"
 
@@ -62,6 +64,17 @@ def hits_by_topic(essays: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def locate_rule_hits(essays: DataFrame, rules: DataFrame, key: Sequence[str] = ("essay_id",)) -> DataFrame:
+    """One row per match of each rule on its own in `essay`: key, rule_id, suggestion, starts_at, found."""
+    broken = "explode(filter(_rules, rule -> contains(essay, rule.needle) AND essay RLIKE rule.pattern)) AS rule"
+    per_rule = [essays.withColumn("_rules", chunk).selectExpr(*key, "essay", broken) for chunk in _chunks(rules)]
+    cut = reduce(DataFrame.union, per_rule).selectExpr(
+        *key, "rule", "regexp_extract_all(essay, rule.pattern, 0) AS matches", "split(essay, rule.pattern) AS gaps"
+    )
+    located = F.inline(placed_matches("matches", "gaps"))
+    return cut.select(*key, "rule.rule_id", F.col("rule.literal").alias("suggestion"), located)
+
+
 def _fold(rows: DataFrame, rules: DataFrame, column: str, step: str) -> DataFrame:
     for number, chunk in enumerate(_chunks(rules)):
         rows = (cut_lineage(rows) if number else rows).withColumn("_rules", chunk)
@@ -72,7 +85,7 @@ def _fold(rows: DataFrame, rules: DataFrame, column: str, step: str) -> DataFram
 def _chunks(rules: DataFrame) -> Iterator[Column]:
     """The rules by ascending id, as at least one array of at most `RULES_PER_PASS`."""
     while True:
-        ahead = rules.orderBy("rule_id").take(RULES_PER_PASS + 1)
+        ahead = _first_rules(rules, RULES_PER_PASS + 1)
         chunk = [_prepared(rule) for rule in ahead[:RULES_PER_PASS]]
         yield F.from_json(F.lit(json.dumps(chunk)), _RULE_ARRAY)
         if len(ahead) <= RULES_PER_PASS:
@@ -80,11 +93,17 @@ def _chunks(rules: DataFrame) -> Iterator[Column]:
         rules = rules.where(F.col("rule_id") >= ahead[-1].rule_id)
 
 
+@once_per_table
+def _first_rules(rules: DataFrame, count: int) -> list[Row]:
+    return rules.orderBy("rule_id").take(count)
+
+
 def _prepared(rule: Row) -> dict:
     # With (?d) only a line feed ends a line, as in most other dialects. Replacements are literal text.
     return {
         "rule_id": rule.rule_id,
         "pattern": f"(?d){rule.match_regex}",
+        "literal": rule.replacement,
         "replacement": re.sub(r"[\\$]", r"\\\g<0>", rule.replacement),
         "needle": needle(rule.match_regex),
     }

@@ -6,45 +6,53 @@ lexicon. Each distinct unknown word is corrected once for the whole corpus.
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradeloom.functions.text import letter_runs, letter_spans
-from gradeloom.operators.distribution import broadcast_if_small, broadcast_summary, fan_out
+from gradeloom.functions.batches import list_offsets
+from gradeloom.functions.text import LETTER_RUN, letter_runs, placed_matches, text_pieces
+from gradeloom.operators.distribution import fan_out, fits_broadcast, join_lookup
 from gradeloom.sources.storage import cut_lineage
 
+# Candidates are looked up by a word's first letters, which bounds the variants of a word of any length.
+INDEXED_LETTERS = 10
 
-def unknown_words(essays: DataFrame, lexicon: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per occurrence of an unknown word, with the `keep` columns of its essay.
 
-    `word` is its lower case, `span` its place among the text's `letter_spans` and `letters` its length.
-    """
-    words = essays.select(*keep, F.posexplode(letter_runs("essay")).alias("span", "written"))
-    words = words.where("NOT startswith(written, '@')").withColumn("word", F.lower("written"))
-    unknown = words.join(broadcast_if_small(lexicon.select("word")), "word", "left_anti")
-    return unknown.select(*keep, "word", "span", F.length("written").alias("letters"))
+def unknown_words(essays: DataFrame, lexicon: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per occurrence of an unknown word: the `keep` columns of its essay, and `word`, its lower case."""
+    words = _written_words(essays, keep).select(*keep, F.lower("written").alias("word"))
+    return join_lookup(words, lexicon, ["word"], keep, "anti")
 
 
-def suggest(words: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """(word, n_candidates, suggestion) for those of the distinct `words` that have a candidate.
+def suggest(words: DataFrame, lexicon: DataFrame, max_edit: int = 1) -> DataFrame:
+    """(word, n_candidates, suggestion, n_edits) for those of the unknown `words` that have a candidate.
 
-    Candidates are the lexicon words one insertion, deletion or replacement away, and the most frequent is
-    suggested, ties going to the first in code point order. Two such words become equal once at most one
-    letter is deleted from each (Bocek, Hunt and Stiller 2007), so an equi-join finds them all.
+    Candidates are the lexicon words at most `max_edit` insertions, deletions or replacements away. The nearest
+    is suggested; ties go to a swap of two neighbouring letters, then to the most frequent, then to the first in
+    code point order. Two such words, and also their beginnings, become equal once at most `max_edit` letters are
+    deleted from each (Bocek, Hunt and Stiller 2007), so an equi-join finds them all.
     """
-    variants = F.expr("explode(transform(sequence(1, length(word) + 1), at -> overlay(word, '', at, 1)))")
-    # A word two letters longer than any in the lexicon has no candidate, and would have many long variants.
-    longest = lexicon.select(F.max(F.length("word"))).scalar()
-    short_enough = words.where(F.length("word") <= longest + 1)
-    asked = fan_out(short_enough, "word").select("word", variants.alias("variant"))
-    offered = lexicon.select(F.col("word").alias("candidate"), "freq", variants.alias("variant"))
+    variants = f"array(left(word, {INDEXED_LETTERS}))"
+    for _ in range(max_edit):
+        shortened = "whole -> transform(sequence(1, length(whole) + 1), at -> overlay(whole, '', at, 1))"
+        variants = f"array_distinct(flatten(transform({variants}, {shortened})))"
+    asked = fan_out(words, "word").selectExpr("word", f"explode({variants}) AS variant")
+    offered = lexicon.selectExpr("word AS candidate", "freq", f"explode({variants}) AS variant")
+    is_swap = """n_edits = 2 AND length(word) = length(candidate) AND exists(
+        sequence(1, length(word) - 1), at -> overlay(word, reverse(substr(word, at, 2)), at, 2) = candidate)"""
     return (
         asked.join(offered, "variant")
-        .where("levenshtein(word, candidate) = 1")
+        .where(f"abs(length(word) - length(candidate)) <= {max_edit}")
+        .withColumn("n_edits", F.levenshtein("word", "candidate"))
+        .where(F.col("n_edits") <= max_edit)
         .groupBy("word")
         .agg(
-            F.expr("int(count(DISTINCT candidate)) AS n_candidates"),
-            F.expr("min_by(candidate, struct(~freq, candidate)) AS suggestion"),
+            F.expr("size(collect_set(candidate)) AS n_candidates"),
+            F.expr(f"min_by(candidate, struct(n_edits, NOT ({is_swap}), ~freq, candidate)) AS suggestion"),
+            F.expr("min(n_edits) AS n_edits"),
         )
     )
 
@@ -55,36 +63,76 @@ def list_misspellings(essays: DataFrame, lexicon: DataFrame) -> DataFrame:
     counts = cut_lineage(
         per_essay.groupBy("word").agg(F.sum("count").alias("n"), F.count("*").alias("n_essays"))
     )
-    return counts.join(suggest(counts, lexicon), "word", "left").fillna({"n_candidates": 0})
+    return counts.join(suggest(counts, lexicon).drop("n_edits"), "word", "left").fillna({"n_candidates": 0})
+
+
+def find_fixes(essays: DataFrame, lexicon: DataFrame, max_edit: int = 1) -> DataFrame:
+    """The stored table of each distinct unknown word as `written`, with its `suggestion` and `n_edits` or nulls."""
+    spellings = _written_words(essays, []).distinct().withColumn("word", F.lower("written"))
+    unknown = cut_lineage(spellings.join(lexicon, "word", "left").where("freq IS NULL").drop("freq"))
+    suggested = unknown.join(suggest(unknown, lexicon, max_edit), "word", "left")
+    return cut_lineage(suggested.select("written", "suggestion", "n_edits"))
 
 
-def fix_spelling(essays: DataFrame, lexicon: DataFrame, key: Sequence[str] = ("essay_id",)) -> DataFrame:
+def apply_fixes(
+    essays: DataFrame, lexicon: DataFrame, fixes: DataFrame, key: Sequence[str] = ("essay_id",)
+) -> DataFrame:
     """Replace the unknown words of `essay` by their suggestions; add `n_unknown_words` and `n_replaced`.
 
-    Known words never leave their row: only the unknown ones are shuffled, and come back to their essay as
-    a list of fixes. `key` must be unique. A null text gives nulls.
+    While the `find_fixes` table fits a broadcast, texts are rewritten in their row and nothing is shuffled.
+    Beyond that, the unknown words are joined and come back to their essay by its unique `key`. A null text
+    gives nulls.
     """
-    unknown = cut_lineage(unknown_words(essays, lexicon, key))
-    suggestions = suggest(unknown.select("word").distinct(), lexicon).select("word", "suggestion")
-    fix = "if(suggestion IS NULL, NULL, struct(span, letters, suggestion))"
-    findings = (
-        unknown.join(broadcast_summary(suggestions), "word", "left")
-        .groupBy(*key)
-        .agg(F.expr("int(count(*)) AS n_found"), F.expr(f"sort_array(collect_list({fix})) AS fixes"))
+    if fits_broadcast(fixes):
+        fixed = essays.withColumn("_fixed", _fix_in_row(fixes))
+    else:
+        fixed = _fix_by_join(essays, lexicon, fixes, key)
+    has_text = F.col("essay").isNotNull()
+    results = {name: F.when(has_text, F.col("_fixed")[name]) for name in ("essay", "n_unknown_words", "n_replaced")}
+    return fixed.withColumns(results).drop("_fixed")
+
+
+def locate_misspellings(essays: DataFrame, fixes: DataFrame, key: Sequence[str] = ("essay_id",)) -> DataFrame:
+    """One row per occurrence of a word of `fixes`: key, starts_at, found, suggestion, n_edits."""
+    gaps = F.split(F.coalesce("essay", F.lit("")), LETTER_RUN)
+    cut = essays.select(*key, letter_runs("essay").alias("runs"), gaps.alias("gaps"))
+    words = cut.select(*key, F.inline(placed_matches("runs", "gaps")))
+    return join_lookup(words.withColumn("written", F.col("found")), fixes, ["written"], key).drop("written")
+
+
+def _written_words(essays: DataFrame, keep: Sequence[str]) -> DataFrame:
+    runs = essays.select(*keep, F.explode(letter_runs("essay")).alias("written"))
+    return runs.where("NOT startswith(written, '@')")
+
+
+def _fix_in_row(fixes: DataFrame) -> Column:
+    shared = fixes.sparkSession.sparkContext.broadcast(fixes.toArrow())
+
+    @F.arrow_udf("essay string, n_unknown_words int, n_replaced int")
+    def fix(piece_lists: pa.Array) -> pa.Array:
+        pieces, offsets = piece_lists.flatten(), list_offsets(piece_lists)
+        entries = pc.index_in(pieces, shared.value["written"])
+        suggestions = shared.value["suggestion"].combine_chunks().take(entries)
+        texts = pc.binary_join(pa.ListArray.from_arrays(offsets, pc.coalesce(suggestions, pieces)), "")
+        counts = (np.diff(np.append(0, np.cumsum(found.is_valid()))[offsets]) for found in (entries, suggestions))
+        columns = [texts, *(count.astype(np.int32) for count in counts)]
+        return pa.StructArray.from_arrays(columns, ["essay", "n_unknown_words", "n_replaced"])
+
+    return fix(text_pieces("essay"))
+
+
+def _fix_by_join(essays: DataFrame, lexicon: DataFrame, fixes: DataFrame, key: Sequence[str]) -> DataFrame:
+    pieces = essays.select(*key, F.posexplode(text_pieces("essay")).alias("place", "written"))
+    words = pieces.where(F.col("written").rlike(r"^\p{L}")).withColumn("word", F.lower("written"))
+    unknown = join_lookup(cut_lineage(join_lookup(words, lexicon, ["word"], key, "anti")), fixes, ["written"], key)
+    findings = unknown.groupBy(*key).agg(F.expr("sort_array(collect_list(struct(place, suggestion))) AS _found"))
+    # Padding the suggestions with nulls lines them up with the pieces, which keeps the rewrite linear in the text.
+    aligned = """flatten(transform(_found, (fix, i) ->
+        concat(array_repeat(NULL, fix.place - coalesce(get(_found, i - 1).place, -1) - 1), array(fix.suggestion))))"""
+    replaced = F.zip_with(text_pieces("essay"), F.expr(aligned), lambda old, new: F.coalesce(new, old))
+    fixed = F.struct(
+        F.coalesce(F.array_join(replaced, ""), "essay").alias("essay"),
+        F.expr("coalesce(array_size(_found), 0) AS n_unknown_words"),
+        F.expr("coalesce(array_size(array_compact(_found.suggestion)), 0) AS n_replaced"),
     )
-    # Padding the fixes with nulls lines them up with the spans, which keeps the rewrite linear in the text.
-    aligned = """flatten(transform(fixes, (fix, i) ->
-        concat(array_repeat(NULL, fix.span - coalesce(get(fixes, i - 1).span, -1) - 1), array(fix))))"""
-    fixed_spans = F.zip_with(letter_spans("essay"), F.expr(aligned), _fix_span)
-    rewritten = F.when(F.array_size("fixes") > 0, F.array_join(fixed_spans, "")).otherwise(F.col("essay"))
-    results = {
-        "essay": rewritten,
-        "n_unknown_words": F.expr("if(essay IS NULL, NULL, coalesce(n_found, 0))"),
-        "n_replaced": F.expr("if(essay IS NULL, NULL, coalesce(array_size(fixes), 0))"),
-    }
-    return essays.join(findings, list(key), "left").withColumns(results).drop("n_found", "fixes")
-
-
-def _fix_span(span: Column, fix: Column) -> Column:
-    before_word = F.left(span, F.length(span) - fix["letters"])
-    return F.when(fix.isNull(), span).otherwise(F.concat(before_word, fix["suggestion"]))
+    return essays.join(findings, list(key), "left").withColumn("_fixed", fixed).drop("_found")

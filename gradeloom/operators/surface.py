@@ -1,6 +1,7 @@
 """What can be read off a raw text without any language resource: its length and its placeholders."""
 
 from collections.abc import Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ SURFACE_COUNTS = ("nb_words", *TAG_COUNTS)
 def with_surface_counts(essays: DataFrame, tag_counts: Mapping[str, Sequence[str]] = TAG_COUNTS) -> DataFrame:
     """Add `nb_words` and a count for each named set of placeholder tags; all are null for a null text."""
     placeholders = {name: count_tags("_tags", tags) for name, tags in tag_counts.items()}
-    tagged = essays.withColumn("_tags", tags_only("essay"))
+    tagged = essays.withColumn("_tags", tags_only("essay", chain(*tag_counts.values())))
     return tagged.withColumns({"nb_words": word_count("essay"), **placeholders}).drop("_tags")
 
 

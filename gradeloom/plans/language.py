@@ -12,6 +12,7 @@ from gradeloom.operators.surface import SURFACE_COUNTS, blank_markup, count_plac
 from gradeloom.plans.concurrency import side_by_side
 from gradeloom.plans.intake import upsert_delivered_essays
 from gradeloom.plans.labels import grades
+from gradeloom.sources.stages import Stage
 from gradeloom.sources.workspace import Workspace
 
 CHECKER_TABLES = ("lexicon", "grammar_rules")
@@ -22,9 +23,13 @@ def checker_tables(space: Workspace) -> list[DataFrame]:
     return [space.table(name) for name in CHECKER_TABLES]
 
 
+def corrected_stage(space: Workspace) -> Stage:
+    return space.stage("corrected_essays", reads=["essays", *CHECKER_TABLES])
+
+
 def corrected_essays(space: Workspace) -> DataFrame:
     """The stage of scored essays, all their columns kept, with count features and corrected text."""
-    return space.stage("corrected_essays", reads=["essays", *CHECKER_TABLES]).ensure(
+    return corrected_stage(space).ensure(
         lambda: correction.correct_essays(scored(space.texts(all_columns=True)), *checker_tables(space))
     )
 
@@ -83,6 +88,18 @@ def correct_essay_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrected.select("essay_id", "essay", "n_replaced")
 
 
+def proofread_essays(spark: SparkSession, data_dir: str, work_dir: str | None = None, max_edit: int = 2) -> DataFrame:
+    """Mark every spelling and grammar problem with its place and a suggestion, and save the corrected texts.
+
+    One row per essay_id, starts_at and issue: found, suggestion, n_edits.
+    """
+    space = Workspace(spark, data_dir, work_dir, reads=["essays", *CHECKER_TABLES])
+    texts = space.texts().select("essay_id", "essay")
+    problems, corrected = correction.proofread(texts, *checker_tables(space), max_edit=max_edit)
+    space.stage(f"proofread_texts/max_edit_{max_edit}").save_once(lambda: corrected.drop("n_unknown_words"))
+    return problems
+
+
 def grammar_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How widespread each grammar slip is in each topic.
 

@@ -2,20 +2,22 @@
 
 import random
 import re
+from functools import cache
 
 import pytest
 import regex
 
 from gradeloom.functions.placeholders import TAGS, blank_placeholders, blank_separators, count_tags
-from gradeloom.functions.text import letter_spans, normal_tokens, shrink_whitespace, tokenize, word_count
+from gradeloom.functions.text import normal_tokens, shrink_whitespace, text_pieces, tokenize, word_count
 from gradeloom.operators import grammar
 from gradeloom.operators.correction import correct_essays
 from gradeloom.operators.distribution import small_frame
 from gradeloom.operators.spelling import suggest
+from gradeloom.operators.surface import with_surface_counts
 from gradeloom.plans import language, language_sql
 from gradeloom.sources.tables import SCHEMAS
 from tests.awkward_tables import GRAMMAR_RULES, LEXICON
-from tests.support import assert_matches_sql, assert_same_rows, tuples
+from tests.support import assert_matches_sql, assert_same_rows, read_rows, tuples
 
 EXAMPLES = {
     "word count": (word_count, {"": 0, " a  b\tc\n": 3, "a\u00a0b": 2, "a\u200bb": 1, "a\x1fb": 2, None: None}),
@@ -29,7 +31,7 @@ EXAMPLES = {
     "shrinking": (shrink_whitespace, {"\u3000a \r\n b\u00a0": "a b", " ": "", None: None}),
     "tokens": (tokenize, {"(it's e-mail)!": ["(", "it's", "e-mail", ")", "!"], "--": ["-", "-"], None: []}),
     "normalising": (normal_tokens, {"Don't e-mail 42 Café!": ["dont", "email", "café"], None: []}),
-    "spans": (letter_spans, {" a @B c,d!": [" a", " @B", " c", ",d", "!", ""]}),
+    "pieces": (text_pieces, {" a @@B c,1d@": [" ", "a", " ", "@", "@B", " ", "c", ",1", "d", "@"]}),
 }
 
 
@@ -40,6 +42,12 @@ def test_worked_examples(spark, name):
     assert dict(tuples(texts.select("essay", function("essay")))) == expected
 
 
+def test_a_callers_own_tags_are_counted(spark):
+    essays = small_frame(spark, [("@EMAIL1 x @EMAIL2 @E @CAPS1 @A.B @AxB",)], "essay string")
+    counted = with_surface_counts(essays, {"nb_e": ["E"], "nb_email": ["EMAIL"], "nb_dotted": ["A.B"]})
+    assert tuples(counted.drop("essay")) == [(7, 3, 2, 1)]
+
+
 def candidates(word: str, lexicon: dict[str, int]) -> list[str]:
     """The lexicon words one edit away, best first."""
 
@@ -50,14 +58,56 @@ def candidates(word: str, lexicon: dict[str, int]) -> list[str]:
     return sorted(filter(one_edit, lexicon), key=lambda other: (-lexicon[other], other))
 
 
-def test_suggestions_in_a_crowded_lexicon(spark):
+def edit_distance(word: str, other: str) -> int:
+    row = list(range(len(other) + 1))
+    for i, letter in enumerate(word, 1):
+        above, row = row, [i]
+        for j, other_letter in enumerate(other):
+            row.append(min(row[j] + 1, above[j + 1] + 1, above[j] + (letter != other_letter)))
+    return row[-1]
+
+
+def ranked_candidates(word: str, lexicon: dict[str, int], max_edit: int) -> list[tuple[str, int]]:
+    """(candidate, n_edits), best first."""
+    near = (other for other in lexicon if abs(len(other) - len(word)) <= max_edit >= len(set(other) - set(word)))
+    edits = {other: n for other in near if (n := edit_distance(word, other)) <= max_edit}
+    swaps = {word[:at] + word[at + 1] + word[at] + word[at + 2 :] for at in range(len(word) - 1)}
+    return sorted(edits.items(), key=lambda found: (found[1], found[0] not in swaps, -lexicon[found[0]], found[0]))
+
+
+@pytest.mark.parametrize("max_edit", [1, 2])
+def test_suggestions_in_a_crowded_lexicon(spark, max_edit):
     chance = random.Random(0)
-    words = sorted({"".join(chance.choices("abéｚ𝒜", k=chance.randint(1, 6))) for _ in range(900)})
-    lexicon = {word: chance.randint(1, 3) for word in words[::3] if len(word) < 5}
-    unknown = {word: candidates(word, lexicon) for word in words if word not in lexicon}
+    words = {"".join(chance.choices("abéｚ𝒜", k=chance.randint(1, 6))) for _ in range(900)}
+    words = sorted(words | {"".join(chance.choices("xy", k=chance.randint(9, 13))) for _ in range(200)})
+    lexicon = {word: chance.randint(1, 3) for word in words[::3] if len(word) not in (5, 6)}
+    unknown = {word: ranked_candidates(word, lexicon, max_edit) for word in words if word not in lexicon}
     asked = small_frame(spark, [(word,) for word in unknown], "word string")
-    found = suggest(asked, small_frame(spark, list(lexicon.items()), SCHEMAS["lexicon"]))
-    assert_same_rows(tuples(found), [(word, len(near), near[0]) for word, near in unknown.items() if near])
+    found = suggest(asked, small_frame(spark, list(lexicon.items()), SCHEMAS["lexicon"]), max_edit)
+    assert_same_rows(tuples(found), [(word, len(near), *near[0]) for word, near in unknown.items() if near])
+
+
+def test_proofreading_marks_every_problem_and_saves_the_corrected_texts(spark, data_dir, tmp_path):
+    lexicon = {row["word"]: row["freq"] for row in read_rows(data_dir, "lexicon")}
+    rules = sorted(tuple(row.values()) for row in read_rows(data_dir, "grammar_rules"))
+    best = cache(lambda word: [*ranked_candidates(word, lexicon, 2), (None, None)][0])
+    problems, texts = [], {}
+    for essay in read_rows(data_dir, "essays"):
+        essay_id, raw = essay["essay_id"], essay["essay"]
+        text = raw or ""
+        for word in reversed(list(regex.finditer(r"@?\p{L}+", text))):
+            if word[0][0] != "@" and word[0].lower() not in lexicon:
+                problems.append((essay_id, word.start(), "spelling", word[0], *best(word[0].lower())))
+                text = text[: word.start()] + (problems[-1][4] or word[0]) + text[word.end() :]
+        for rule_id, pattern, replacement in rules:
+            for hit in re.finditer(pattern, raw or ""):
+                problems.append((essay_id, hit.start(), f"rule_{rule_id}", hit[0], replacement, None))
+            text = re.sub(pattern, replacement.replace("\\", "\\\\"), text)
+        texts[essay_id] = raw and text
+
+    assert_same_rows(tuples(language.proofread_essays(spark, data_dir, tmp_path)), problems)
+    saved = spark.read.parquet(str(next(tmp_path.glob("proofread_texts/*/v*"))))
+    assert dict(tuples(saved.select("essay_id", "essay"))) == texts
 
 
 def correct_plainly(text: str) -> tuple[str, int, int]:
