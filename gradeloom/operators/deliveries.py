@@ -4,10 +4,11 @@ Files are tab-separated windows-1252 with a header in line 1. Every line is judg
 of a file never decides the size of a task.
 """
 
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.functions.delimited import (
@@ -16,7 +17,7 @@ from gradeloom.functions.delimited import (
     split_fields,
     strict_integer,
 )
-from gradeloom.operators.distribution import broadcast_if_small
+from gradeloom.operators.distribution import broadcast_if_small, join_lookup
 from gradeloom.operators.ordering import last_rows
 from gradeloom.sources.storage import cut_lineage
 
@@ -32,20 +33,15 @@ FIELDS = {
 PROBLEMS = ("wrong_fields", "missing_key", "bad_number")
 VERDICTS = (*PROBLEMS, "unscored", "scored")
 INFERRED_TYPES = ("int", "bigint", "double", "string")
+MAX_COLUMNS = 4_096
+NOT_BLANK = "trim(decode(line_bytes, 'ISO-8859-1')) <> ''"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the typed `FIELDS` to each line but the headers, and `problem`: the first of `PROBLEMS`, if any."""
     raw = {name: F.get("fields", place) for place, name in enumerate(FIELDS)}
-    numbers = {name: strict_integer(raw[name], kind) for name, kind in FIELDS.items() if kind != "string"}
-    unreadable = reduce(or_, (raw[name].isNotNull() & number.isNull() for name, number in numbers.items()))
-    problem = (
-        F.when(F.array_size("fields") != len(FIELDS), "wrong_fields")
-        .when(raw["essay_id"].isNull() | raw["essay_set"].isNull(), "missing_key")
-        .when(unreadable, "bad_number")
-    )
-    values = numbers | {"essay": latin1_to_windows_1252(raw["essay"]), "problem": problem}
-    return _with_fields(lines.where("line_no <> 1")).withColumns(values).drop("fields")
+    values, problem = _read_fields(raw, FIELDS, F.lit(len(FIELDS)))
+    return _with_fields(lines.where("line_no <> 1")).withColumns(values | {"problem": problem}).drop("fields")
 
 
 def triage_lines(lines: DataFrame) -> DataFrame:
@@ -53,14 +49,39 @@ def triage_lines(lines: DataFrame) -> DataFrame:
 
     Accepted lines carry their typed fields; quarantined ones their `problem` and their bytes as delivered.
     """
-    good = F.col("problem").isNull()
-    return parse_lines(lines.where("trim(decode(line_bytes, 'ISO-8859-1')) <> ''")).withColumns(
-        {
-            **{name: F.when(good, F.col(name)) for name in FIELDS},
-            "line_bytes": F.when(~good, F.col("line_bytes")),
-            "status": F.when(good, "accepted").otherwise("quarantined"),
-        }
-    )
+    return _triage(parse_lines(lines.where(NOT_BLANK)), FIELDS)
+
+
+def triage_by_header(lines: DataFrame) -> DataFrame:
+    """`triage_lines` for stored lines of files in any layout, with an accepted line's values in the struct `essay`.
+
+    Columns are matched by the names in each file's own header, ignoring case. The `FIELDS` come first, then all
+    further columns by name, each with the first of `INFERRED_TYPES` that fits its values in all files. A column
+    that a file lacks is null, a nameless one is called by its position, and of two with one name the first counts.
+    """
+
+    def column_name(field: Column, place: Column) -> Column:
+        return F.coalesce(F.lower(latin1_to_windows_1252(field)), F.format_string("column_%d", place + 1))
+
+    names = F.transform("fields", column_name).alias("names")
+    headers = cut_lineage(_with_fields(lines.where("line_no = 1")).select("file_name", names))
+    found = [name for (name,) in headers.select(F.explode("names")).distinct().take(MAX_COLUMNS + 1)]
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"The headers name more than {MAX_COLUMNS} different columns.")
+    further = sorted(set(found) - set(FIELDS))
+
+    places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in (*FIELDS, *further)))
+    layouts = headers.select("file_name", F.size("names").alias("width"), places.alias("places"))
+    filled = lines.where(f"line_no <> 1 AND {NOT_BLANK}")
+    records = _with_fields(join_lookup(filled, layouts, ["file_name"], ["line_no"]))
+    raw = {name: F.get("fields", F.col("places")[place]) for place, name in enumerate((*FIELDS, *further))}
+
+    evidence = [F.max(F.when(raw[name].isNotNull(), _narrowest_type(raw[name]))) for name in further]
+    kinds = records.where("size(fields) = width").agg(*evidence).first() if further else ()
+    inferred = {name: "string" if kind is None else INFERRED_TYPES[kind] for name, kind in zip(further, kinds)}
+    values, problem = _read_fields(raw, FIELDS | inferred, F.col("width"))
+    essay = F.struct(*(value.alias(name) for name, value in values.items()))
+    return _triage(records.select(*lines.columns, essay.alias("essay"), problem.alias("problem")), ["essay"])
 
 
 def audit_files(lines: DataFrame) -> DataFrame:
@@ -90,18 +111,12 @@ def infer_columns(lines: DataFrame) -> DataFrame:
         )
 
     value = F.col("value")
-    narrowest = (
-        F.when(strict_integer(value, "int").isNotNull(), 0)
-        .when(strict_integer(value, "bigint").isNotNull(), 1)
-        .when(is_decimal_number(value), 2)
-        .otherwise(3)
-    )
     # Values are summed up for every line width first, so only a few rows per file meet the headers.
     evidence = (
         cells(lines.where("line_no <> 1"))
         .where(value.isNotNull())
         .groupBy(column)
-        .agg(F.max(narrowest).alias("kind"), F.count("*").alias("n_values"))
+        .agg(F.max(_narrowest_type(value)).alias("kind"), F.count("*").alias("n_values"))
     )
     return (
         cells(lines.where("line_no = 1"))
@@ -138,6 +153,43 @@ def merge_deliveries(essays: DataFrame, lines: DataFrame) -> DataFrame:
     return delivered.union(essays.join(touched, "essay_id", "left_anti").select(*FIELDS, F.lit("unchanged")))
 
 
+def _read_fields(raw: Mapping[str, Column], types: Mapping[str, str], width: Column) -> tuple[dict, Column]:
+    """The typed values of a line's `raw` fields, and its problem given that it should have `width` fields."""
+    readers = {"string": latin1_to_windows_1252, "double": lambda field: field.try_cast("double")}
+    values = {
+        name: readers[kind](raw[name]) if kind in readers else strict_integer(raw[name], kind)
+        for name, kind in types.items()
+    }
+    unreadable = (raw[name].isNotNull() & values[name].isNull() for name, kind in FIELDS.items() if kind != "string")
+    problem = (
+        F.when(F.array_size("fields") != width, "wrong_fields")
+        .when(raw["essay_id"].isNull() | raw["essay_set"].isNull(), "missing_key")
+        .when(reduce(or_, unreadable), "bad_number")
+    )
+    return values, problem
+
+
+def _triage(parsed: DataFrame, values: Iterable[str]) -> DataFrame:
+    good = F.col("problem").isNull()
+    return parsed.withColumns(
+        {
+            **{name: F.when(good, F.col(name)) for name in values},
+            "line_bytes": F.when(~good, F.col("line_bytes")),
+            "status": F.when(good, "accepted").otherwise("quarantined"),
+        }
+    )
+
+
+def _narrowest_type(value: Column) -> Column:
+    """The place in `INFERRED_TYPES` of the first type that a filled field fits."""
+    return (
+        F.when(strict_integer(value, "int").isNotNull(), 0)
+        .when(strict_integer(value, "bigint").isNotNull(), 1)
+        .when(is_decimal_number(value), 2)
+        .otherwise(3)
+    )
+
+
 def _with_fields(lines: DataFrame) -> DataFrame:
     """Add `fields`, still in Latin-1: tabs, quotes and digits are the same there, and decoding is cheaper."""
     # Through a generator the line is split once; a plain column would be inlined into every later filter.

@@ -3,35 +3,60 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeloom.operators.deliveries import FIELDS, audit_files, infer_columns, merge_deliveries, triage_lines
+from gradeloom.operators.deliveries import (
+    FIELDS,
+    audit_files,
+    infer_columns,
+    merge_deliveries,
+    triage_by_header,
+    triage_lines,
+)
 from gradeloom.operators.distribution import spread
 from gradeloom.operators.ordering import last_rows
 from gradeloom.sources.essay_files import essays_to_files, files_to_essays, read_delivery_lines
 from gradeloom.sources.formats import Parquet, TextFiles
 from gradeloom.sources.stages import Stage
+from gradeloom.sources.storage import cut_lineage
 from gradeloom.sources.workspace import Workspace
 
+DELIVERY_INPUTS = ("essay_lines", "deliveries")
+
 
 def delivered_lines(space: Workspace) -> DataFrame:
     """The table `essay_lines`, or where there is none, the lines of the files in `<data_dir>/deliveries`."""
     if space.has_table("essay_lines"):
         return spread(space.table("essay_lines"), "file_name", "line_no")
-    return read_delivery_lines(space.spark, f"{space.data_dir}/deliveries")
+    return read_delivery_lines(space.spark, space.input_path("deliveries"))
 
 
 def ingest_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Add the lines that the table in `folder` doesn't hold yet, and return the whole table.
 
     One write puts the good lines under `status=accepted` and the bad ones under `status=quarantined`, so
-    the two can't get out of step.
+    the two can't get out of step. A line is known by its file, number and content, so a file that is delivered
+    again under its old name adds whatever has changed in it.
     """
     stage = Stage(lines.sparkSession, folder, Parquet(partition_by=("status",)))
+    triaged = triage_lines(lines.withColumn("line_digest", F.expr("unhex(md5(line_bytes))")))
     if not stage.is_finished():
-        return stage.publish(triage_lines(lines))
-    stage.publish(triage_lines(lines.join(stage.read_all(), ["file_name", "line_no"], "left_anti")))
+        return stage.publish(triaged)
+    unseen = cut_lineage(triaged.join(stage.read_all(), ["file_name", "line_no", "line_digest"], "left_anti"))
+    if not unseen.isEmpty():
+        stage.save(unseen.select(triaged.columns))
     return stage.read_all()
 
 
+def ingest_by_header(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Load a folder of tab-separated windows-1252 files in any layouts as a new version of `table`.
+
+    Returns the good lines from there: the six columns of an essay, then all further ones. The bad lines are kept
+    under `status=quarantined`.
+    """
+    triaged = triage_by_header(read_delivery_lines(spark, folder))
+    saved = Stage(spark, table, Parquet(partition_by=("status",))).publish(triaged)
+    return saved.where("status = 'accepted'").select("essay.*")
+
+
 def accepted_essays(ingested: DataFrame) -> DataFrame:
     return ingested.where("status = 'accepted'").select(*FIELDS)
 

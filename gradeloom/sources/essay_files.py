@@ -36,14 +36,16 @@ def read_delimited(
 def read_delivery_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The undecoded lines of a folder's files: (file_name, line_no, line_bytes, delivered_at).
 
+    A line ends at a line feed, with or without a carriage return before it; a bare carriage return is content.
     Large files are read in blocks by many tasks. Only each block's line count is shuffled to number them.
     """
+    raw = spark.read.text(folder, lineSep="\n").selectExpr("binary(value) AS bytes", "_metadata")
     lines = cut_lineage(
-        spark.read.text(folder).selectExpr(
+        raw.selectExpr(
             "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
             "_metadata.file_block_start AS block",
             "monotonically_increasing_id() AS serial",
-            "CAST(value AS binary) AS line_bytes",
+            "substr(bytes, 1, length(bytes) - int(endswith(bytes, X'0D'))) AS line_bytes",
             "_metadata.file_modification_time AS delivered_at",
         )
     )

@@ -24,8 +24,9 @@ class Parquet:
     def write(self, rows: DataFrame, folder: str) -> None:
         rows.write.partitionBy(*self.partition_by).parquet(folder)
 
-    def read(self, spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-        return spark.read.schema(schema).parquet(folder)
+    def read(self, spark: SparkSession, folder: str | list[str], schema: StructType) -> DataFrame:
+        # The option lets one scan take the subfolders of several tables.
+        return spark.read.load(folder, "parquet", schema, ignoreInvalidPartitionPaths=True)
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,7 @@ class Csv:
             ignoreTrailingWhiteSpace=False,
         )
 
-    def read(self, spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    def read(self, spark: SparkSession, folder: str | list[str], schema: StructType) -> DataFrame:
         stored = [field for field in schema if field.name not in self.partition_by]
         has_text = any(field.dataType.typeName() == "string" for field in stored)
         # With a null marker that never occurs, an empty field is null and a quoted one stays empty text.
@@ -87,7 +88,7 @@ class TextFiles:
 
         rows.selectExpr("file_name", "binary(content) AS content").mapInArrow(write_files, "n_files long").count()
 
-    def read(self, spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, folder: str | list[str], schema: StructType | None = None) -> DataFrame:
         files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
         return files.selectExpr("_metadata.file_name", "value AS content")
 

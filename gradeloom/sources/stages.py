@@ -6,7 +6,6 @@ import posixpath
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -61,8 +60,9 @@ class Stage:
         return self._load(location, StructType.fromJson(schema))
 
     def read_all(self) -> DataFrame:
-        """The rows of all versions, for a stage in which each version adds to the earlier ones."""
-        return reduce(DataFrame.union, map(self.read, range(1, self.newest_version() + 1)))
+        """The rows of all versions in one scan, for a stage in which each version adds to the earlier ones."""
+        locations = [self.location(version) for version in range(1, self.newest_version() + 1)]
+        return self._load(locations, self.read().schema)
 
     def save(self, rows: DataFrame, version: int | None = None) -> str:
         """Save `rows` as the given or the next version, and return its folder."""
@@ -87,6 +87,6 @@ class Stage:
         """`save_once`, returning the rows as read back."""
         return self.read() if self.is_finished() else self.publish(build(), 1)
 
-    def _load(self, location: str, schema: StructType) -> DataFrame:
+    def _load(self, location: str | list[str], schema: StructType) -> DataFrame:
         rows = self.file_format.read(self.spark, location, schema)
         return rows if rows.columns == schema.names else rows.select(schema.names)

@@ -1,4 +1,4 @@
-"""Stages, file formats, and what the jobs leave in their work folder."""
+"""Stages, file formats, and what the jobs leave in their work folder. Hand-written files are made up."""
 
 import gzip
 from collections import defaultdict
@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gradeloom.operators import correction
+from gradeloom.operators.deliveries import FIELDS
 from gradeloom.operators.distribution import small_frame
 from gradeloom.operators.features import FEATURES
 from gradeloom.plans import corpus, intake, intake_sql, language, language_sql, training_sets
@@ -115,6 +116,40 @@ def test_ingestion_adds_only_new_lines_and_quarantines_the_bad_ones(spark, awkwa
     assert_matches_sql(quarantined.select("file_name", "line_no", "line_bytes", "problem"), bad_lines, awkward)
 
 
+def test_a_bare_carriage_return_is_text_and_a_file_delivered_again_adds_its_changes(spark, tmp_path):
+    (tmp_path / "deliveries").mkdir()
+    first, second, third = b'1\t1\t"one\rline"\t1\t1\t1\r\n', b"2\t1\told\t2\t2\t2\n", b"3\t1\tnew\t3\t3\t3"
+    for lines, n_versions in [(first + second, 1), (first + third, 2), (first + third, 2)]:
+        (tmp_path / "deliveries/monday.tsv").write_bytes(b"header\r\n" + lines)
+        ingested = intake.ingest_essay_files(spark, tmp_path, tmp_path / "work")
+        assert len(list(tmp_path.glob("work/delivered_essays/*"))) == n_versions
+    assert dict(tuples(ingested.select("essay_id", "essay"))) == {1: "one\rline", 2: "old", 3: "new"}
+    assert "Union" not in ingested._jdf.queryExecution().toString()
+
+
+def test_files_are_matched_by_their_own_headers(spark, tmp_path, as_if_huge):
+    files = {
+        "wide.tsv": b"essay_id\tessay_set\tessay\tsize\tmean.score\tstatus\n"
+        b'1\t2\t"a\t""b""\r\x80 "\t7\t3\tNA\n2\t2\n\n',
+        "reordered.tsv": b"mean.score\tESSAY_SET\tessay_id\t\tsize\tsize\r\n"
+        b"2.5\t4\t3\tx\t3000000000\tno\r\n1\tn/a\t4\t\t\t",
+        "header only.tsv": b"essay_id\tunused\n",
+    }
+    (tmp_path / "in").mkdir()
+    for name, content in files.items():
+        (tmp_path / "in" / name).write_bytes(content)
+    loaded = intake.ingest_by_header(spark, str(tmp_path / "in"), str(tmp_path / "table"))
+    further = {"column_4": "string", "mean.score": "double", "size": "bigint", "status": "string", "unused": "string"}
+    assert loaded.dtypes == [*FIELDS.items(), *further.items()]
+    assert sorted(tuples(loaded)) == [
+        (1, 2, 'a\t"b"\r€ ', None, None, None, None, 3.0, 7, "NA", None),
+        (3, 4, None, None, None, None, "x", 2.5, 3_000_000_000, None, None),
+    ]
+    quarantined = Stage(spark, str(tmp_path / "table")).read().where("status = 'quarantined'")
+    problems = dict(tuples(quarantined.select("file_name", "problem")))
+    assert problems == {"wide.tsv": "wrong_fields", "reordered.tsv": "bad_number"}
+
+
 def test_each_essay_has_its_own_file(spark, awkward, tmp_path):
     intake.essays_from_text_files(spark, awkward, tmp_path / "with space")
     expected = run_sql(intake_sql.LATEST_SUBMITTED_TEXTS, awkward)[1]
