@@ -3,28 +3,23 @@
 The empty string pads the start of a text and marks its end.
 """
 
-import hashlib
-import math
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from functools import reduce
-from operator import and_
-
-import pyarrow as pa
-import pyarrow.compute as pc
+from collections.abc import Sequence
+from itertools import batched
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from gradeloom.functions.batches import records, to_batch
 from gradeloom.functions.text import ngrams, raw_tokens
-from gradeloom.operators.distribution import broadcast_summary, fits_broadcast, small_frame
+from gradeloom.operators.distribution import join_lookup, small_frame
 from gradeloom.sources.storage import cut_lineage
 
 BOUNDARY = ""
-PASSAGE_SCHEMA = "passage_no int, passage string, n_tokens int"
+# The context of a finished passage, which no token can be. It only ever draws the boundary again.
+ENDED = " "
 DRAW_DIGITS = 12
+STEPS_PER_CHECKPOINT = 5
+# The passages in the making are broadcast to the model, so their size has to be bounded.
+MAX_DRAWN_TOKENS = 5_000_000
 
 
 def fit_ngrams(essays: DataFrame, order: int = 3) -> DataFrame:
@@ -41,9 +36,9 @@ def fit_ngrams(essays: DataFrame, order: int = 3) -> DataFrame:
         .groupBy(*context, "next_token")
         .agg(F.count("*").alias("n"))
     )
-    totals = broadcast_summary(counts.groupBy(context).agg(F.sum("n").alias("total")))
-    model = counts.join(totals, context).selectExpr(*counts.columns, "n / total AS probability")
-    return model.sortWithinPartitions(*context)
+    totals = cut_lineage(counts.groupBy(context).agg(F.sum("n").alias("total")))
+    model = join_lookup(counts, totals, context, ["next_token"])
+    return model.selectExpr(*counts.columns, "n / total AS probability").sortWithinPartitions(*context)
 
 
 def draw_passages(
@@ -53,12 +48,24 @@ def draw_passages(
 
     A token follows its context with a chance proportional to n ** (1 / temperature). It is drawn as the
     highest log-weight plus Gumbel noise, and the noise is a hash of seed, passage, step and token. The
-    passages thus don't depend on partitioning, nor on whether the model is small enough to broadcast.
+    passages thus don't depend on partitioning. They advance together, each step one join with the stored model.
     """
-    context = [name for name in model.columns if name.startswith("context_")]
+    if count * max_tokens > MAX_DRAWN_TOKENS:
+        raise ValueError(f"Draw at most {MAX_DRAWN_TOKENS} tokens at a time, and use further seeds for more.")
+    spark, context = model.sparkSession, [name for name in model.columns if name.startswith("context_")]
     counts = model.select(*context, "next_token", "n")
-    walk = _walk_in_tasks if fits_broadcast(counts) else _walk_by_lookups
-    return walk(counts, context, count, temperature, max_tokens, seed)
+    transitions = counts.union(small_frame(spark, [(*[ENDED] * len(context), BOUNDARY, 1)], counts.schema.toDDL()))
+
+    walkers = spark.range(1, count + 1, numPartitions=1).selectExpr(
+        "int(id) AS passage_no", "'' AS passage", "0 AS n_tokens", *(f"'{BOUNDARY}' AS {name}" for name in context)
+    )
+    for steps in batched(range(max_tokens), STEPS_PER_CHECKPOINT):
+        for _ in steps:
+            walkers = _advance(walkers, transitions, context, temperature, seed)
+        walkers = cut_lineage(walkers)
+        if walkers.where(F.col(context[0]) != ENDED).isEmpty():
+            break
+    return walkers.selectExpr("passage_no", "trim(passage) AS passage", "n_tokens")
 
 
 def join_passages(passages: DataFrame, essay_id: int = 1, essay_set: int = 1) -> DataFrame:
@@ -68,61 +75,17 @@ def join_passages(passages: DataFrame, essay_id: int = 1, essay_set: int = 1) ->
     return passages.agg(F.expr(text)).where("essay <> ''").select(*identity, "essay")
 
 
-def _walk_in_tasks(
-    model: DataFrame, context: Sequence[str], count: int, temperature: float, max_tokens: int, seed: int
+def _advance(
+    walkers: DataFrame, transitions: DataFrame, context: Sequence[str], temperature: float, seed: int
 ) -> DataFrame:
-    """Write each passage in one go against the broadcast model."""
-    shared = model.sparkSession.sparkContext.broadcast(model.toArrow())
-    arrow_schema = to_arrow_schema(StructType.fromDDL(PASSAGE_SCHEMA))
-
-    def draw(last_tokens: Sequence[str], salt: str) -> str:
-        successors = shared.value
-        for column, token in zip(context, last_tokens):
-            successors = successors.filter(pc.equal(successors[column], token))
-        races = [(-math.inf, BOUNDARY)]
-        for token, n in zip(successors["next_token"].to_pylist(), successors["n"].to_pylist()):
-            digits = hashlib.md5(f"{salt}:{token}".encode()).hexdigest()[:DRAW_DIGITS]
-            uniform = (int(digits, 16) + 0.5) / 16**DRAW_DIGITS
-            races.append((math.log(n) / temperature - math.log(-math.log(uniform)), token))
-        return max(races)[1]
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number in (record["id"] for record in records(batches)):
-            tokens, last_tokens = [], [BOUNDARY] * len(context)
-            while len(tokens) < max_tokens and (token := draw(last_tokens, f"{seed}:{len(tokens)}:{number}")):
-                tokens.append(token)
-                last_tokens = [*last_tokens[1:], token]
-            if tokens:
-                yield to_batch([(number, " ".join(tokens), len(tokens))], arrow_schema)
-
-    return model.sparkSession.range(1, count + 1).mapInArrow(write, PASSAGE_SCHEMA)
-
-
-def _walk_by_lookups(
-    model: DataFrame, context: Sequence[str], count: int, temperature: float, max_tokens: int, seed: int
-) -> DataFrame:
-    """Advance all passages together: each step scans for their contexts and returns one token for each."""
-    spark = model.sparkSession
-    walker_schema = ", ".join(["passage_no int", *(f"{name} string" for name in context)])
-    passages = defaultdict(list)
-    walkers = dict.fromkeys(range(1, count + 1), (BOUNDARY,) * len(context))
-    for step in range(max_tokens):
-        if not walkers:
-            break
-        digits = f"left(md5(concat_ws(':', '{seed}:{step}', passage_no, next_token)), {DRAW_DIGITS})"
-        uniform = f"(double(conv({digits}, 16, 10)) + 0.5) / {16**DRAW_DIGITS}"
-        race = f"ln(n) / double({temperature}) - ln(-ln({uniform}))"
-        scan_filters = [F.col(name).isin(*seen) for name, *seen in zip(context, *walkers.values())]
-        current = small_frame(spark, [(number, *tokens) for number, tokens in walkers.items()], walker_schema)
-        drawn = (
-            model.where(reduce(and_, scan_filters))
-            .join(F.broadcast(current), list(context))
-            .groupBy("passage_no")
-            .agg(F.expr(f"max_by(next_token, {race})"))
-            .collect()
-        )
-        walkers = {number: (*walkers[number][1:], token) for number, token in drawn if token != BOUNDARY}
-        for number, tokens in walkers.items():
-            passages[number].append(tokens[-1])
-    rows = [(number, " ".join(tokens), len(tokens)) for number, tokens in sorted(passages.items())]
-    return small_frame(spark, rows, PASSAGE_SCHEMA)
+    """Draw one more token for every passage. Each task sends on only its best candidate per passage."""
+    digits = f"left(md5(concat_ws(':', {seed}, n_tokens, passage_no, next_token)), {DRAW_DIGITS})"
+    uniform = f"(double(conv({digits}, 16, 10)) + 0.5) / {16**DRAW_DIGITS}"
+    race = f"ln(n) / double({temperature}) - ln(-ln({uniform}))"
+    candidates = transitions.join(F.broadcast(walkers), list(context))
+    drawn = candidates.groupBy(walkers.columns).agg(F.expr(f"max_by(next_token, {race}) AS token"))
+    ends = f"token = '{BOUNDARY}'"
+    shifted = [f"if({ends}, '{ENDED}', {later}) AS {name}" for name, later in zip(context, [*context[1:], "token"])]
+    return drawn.selectExpr(
+        "passage_no", "passage || ' ' || token AS passage", f"n_tokens + if({ends}, 0, 1) AS n_tokens", *shifted
+    )

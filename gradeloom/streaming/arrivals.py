@@ -1,20 +1,23 @@
 """Reading arriving files, dropping repeats, and starting a stream."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gradeloom.operators.distribution import cluster_width
 from gradeloom.session import temporary_settings
-from gradeloom.sources.storage import is_folder
-from gradeloom.sources.tables import SCHEMAS, table_path
+from gradeloom.sources.storage import describe, is_folder
+from gradeloom.sources.tables import SCHEMAS
 from gradeloom.sources.workspace import Workspace
 
+BATCH_BYTES = "spark.gradeloom.streamBatchBytes"
+DEFAULT_BATCH_BYTES = 4 * 2**30
 BACKLOG_BATCHES = 3
 # Unless the session says otherwise, state is kept on disk and only its changes are saved after a batch.
 STATE_DEFAULTS = {
@@ -25,41 +28,46 @@ STATE_DEFAULTS = {
 }
 
 
-def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
-    """A stream of the Parquet files that appear in a folder, with the declared schema of an input table."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+def read_arrivals(spark: SparkSession, folder: str, table: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
+    """A stream of the Parquet files that appear in a folder, with the declared schema of an input table.
+
+    A batch is whole files of at most `batch_bytes` together, or one larger file.
+    """
+    return spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
 def table_arrivals(space: Workspace, table: str, batches: int = BACKLOG_BATCHES) -> DataFrame:
-    """An input table as a stream that works off its backlog in several batches.
+    """An input table as a stream, within the session's `BATCH_BYTES`. Even a small backlog takes `batches`.
 
     A table that is a folder is followed in place, so files added to it later arrive too. A table that is a
     single file can't be followed: it is split once into files in the work folder, and must not change.
     """
-    folder, stored = table_path(space.data_dir, table), space.table(table)
-    if not is_folder(space.spark, folder):
-        landing = space.stage(f"arrivals/{table}", reads=[table])
+    spark, folder = space.spark, space.input_path(table)
+    if not is_folder(spark, folder):
+        landing, stored = space.stage(f"arrivals/{table}", reads=[table]), space.table(table)
         if landing.is_outdated():
             raise ValueError(f"{folder} has changed since it was streamed. Use a new work folder.")
-        n_files = batches * max(stored.rdd.getNumPartitions(), 1)
-        stored, folder = landing.ensure(partial(stored.repartition, n_files)), landing.location()
-    return read_arrivals(space.spark, folder, table, max(math.ceil(len(stored.inputFiles()) / batches), 1))
+        landing.save_once(partial(stored.repartition, batches * max(stored.rdd.getNumPartitions(), 1)))
+        folder = landing.location()
+    _, backlog_bytes, *_ = describe(spark, folder)
+    budget = int(spark.conf.get(BATCH_BYTES, str(DEFAULT_BATCH_BYTES)))
+    return read_arrivals(spark, folder, table, min(budget, math.ceil(backlog_bytes / batches) or budget))
 
 
 def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key's first row only, however far apart its repeats arrive.
 
     Streaming deduplication shuffles every row as it is. Repeats are therefore first dropped within each
-    Arrow batch, so that a flood of copies of one row doesn't land on one task.
+    Arrow batch of keys, so that a flood of copies of one row doesn't land on one task.
     """
 
-    def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(key)).append_column("row", [np.arange(batch.num_rows)])
-            yield batch.take(numbered.group_by(list(key)).aggregate([("row", "min")])["row_min"].to_numpy())
+    @F.arrow_udf("boolean")
+    def is_first(*columns: pa.Array) -> pa.Array:
+        numbered = pa.table([*columns, np.arange(len(columns[0]))], [*key, "row"])
+        firsts = numbered.group_by(list(key)).aggregate([("row", "min")])["row_min"]
+        return pa.array(np.isin(numbered["row"], firsts))
 
-    return stream.mapInArrow(without_repeats, stream.schema).dropDuplicates(list(key))
+    return stream.where(is_first.asNondeterministic()(*key)).dropDuplicates(list(key))
 
 
 def start(

@@ -6,7 +6,7 @@ Called again with the same `work_dir`, a job resumes from its checkpoint and rea
 from pyspark.sql import DataFrame, SparkSession
 
 from gradeloom.operators.deliveries import FIELDS
-from gradeloom.plans.grading import featurize, grade, topic_graders
+from gradeloom.plans.grading import featurize, grade, pinned_graders
 from gradeloom.sources.workspace import Workspace
 from gradeloom.streaming import streams
 from gradeloom.streaming.arrivals import table_arrivals
@@ -35,13 +35,15 @@ def stream_latest_revisions(spark: SparkSession, data_dir: str, work_dir: str |
 def stream_score_new_essays(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Grade submissions as they arrive, with topic models that are saved before the stream starts.
 
+    A resumed stream keeps those models and dictionaries, whatever has become of the tables since.
+
     One row per essay_id: revision, essay_set, status, z_score, raw_score.
     """
     space = Workspace(spark, data_dir, work_dir)
-    graders = topic_graders(space)
+    pinned, graders = pinned_graders(space, "streams/grades/pinned")
 
     def grade_batch(essays: DataFrame) -> DataFrame:
-        return grade(featurize(space, essays), graders).drop("whole_grade")
+        return grade(featurize(pinned, essays), graders).drop("whole_grade")
 
     submissions = table_arrivals(space, "new_essays")
     return streams.current_grades(submissions, grade_batch, space.path("streams/grades")).catch_up()

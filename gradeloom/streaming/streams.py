@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gradeloom.functions.text import word_count
 from gradeloom.operators.deliveries import triage_lines
-from gradeloom.operators.distribution import broadcast_if_small
+from gradeloom.operators.distribution import broadcast_if_small, fan_out
 from gradeloom.operators.features import labelled_rows, train_rows
 from gradeloom.operators.moments import group_moments, merge_moments
 from gradeloom.operators.ordering import last_rows
@@ -17,6 +17,7 @@ from gradeloom.operators.ridge import models_from_moments
 from gradeloom.operators.scores import grade_norms, scored
 from gradeloom.operators.spelling import unknown_words
 from gradeloom.sources.stages import Stage
+from gradeloom.sources.storage import cut_lineage
 from gradeloom.sources.tables import SUBMISSION
 from gradeloom.streaming import arrivals
 from gradeloom.streaming.arrivals import first_arrivals
@@ -72,7 +73,7 @@ def current_grades(submissions: DataFrame, grade: Callable[[DataFrame], DataFram
     table = UpsertTable(Stage(spark, f"{folder}/table"), highest_revisions)
 
     def upsert_grades(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(grade(highest_revisions(batch)), batch_id)
+        table.upsert(grade(cut_lineage(fan_out(highest_revisions(batch), "essay_id"))), batch_id)
 
     return Stream(spark, folder, submissions.writeStream.foreachBatch(upsert_grades), table.read)
 
@@ -98,21 +99,23 @@ def daily_intake(submissions: DataFrame, folder: str) -> Stream:
 
 
 def unknown_word_watch(submissions: DataFrame, lexicon: DataFrame, folder: str) -> Stream:
-    """Keep each unknown word's occurrences, the essays that hold it, and when it was first submitted."""
+    """Keep each unknown word's occurrences, the essays that hold it, and when it was first submitted.
 
-    def merge(rows: DataFrame) -> DataFrame:
-        totals = ["sum(n) AS n", "sum(n_essays) AS n_essays", "min(first_seen) AS first_seen"]
-        return rows.groupBy("word").agg(*map(F.expr, totals))
+    The stream's state is one key per submission. The table has one row per word and essay, which the result adds up.
+    """
+    totals = F.sum("n").alias("n"), F.min("first_seen").alias("first_seen")
+    spark = submissions.sparkSession
+    table = UpsertTable(Stage(spark, f"{folder}/table"), lambda rows: rows.groupBy("word", "essay_id").agg(*totals))
 
-    # An occurrence states two facts: itself, and that its essay holds the word. Each counts when it is new.
-    found = unknown_words(submissions, lexicon, [*SUBMISSION, "submitted_at"])
-    facts = found.selectExpr(
-        "word", "essay_id", "submitted_at", "stack(2, revision, span, -1L, -1) AS (revision, span)"
-    )
-    counts = first_arrivals(facts, ["word", *SUBMISSION, "span"]).selectExpr(
-        "word", "int(span >= 0) AS n", "int(span < 0) AS n_essays", "submitted_at AS first_seen"
-    )
-    return _upserting(counts, folder, merge)
+    def upsert_words(batch: DataFrame, batch_id: int) -> None:
+        found = unknown_words(cut_lineage(batch), lexicon, [*SUBMISSION, "submitted_at"])
+        table.upsert(found.selectExpr("word", "essay_id", "1 AS n", "submitted_at AS first_seen"), batch_id)
+
+    def result() -> DataFrame:
+        by_word = table.read().groupBy("word").agg(*totals, F.count("*").alias("n_essays"))
+        return by_word.select("word", "n", "n_essays", "first_seen")
+
+    return Stream(spark, folder, first_arrivals(submissions, SUBMISSION).writeStream.foreachBatch(upsert_words), result)
 
 
 def current_norms(essays: DataFrame, folder: str) -> Stream:

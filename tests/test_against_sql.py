@@ -101,8 +101,20 @@ def test_without_broadcasts(spark, awkward, as_if_huge, job):
     assert_matches_sql(job(spark, awkward), SQL_OF_JOB[job], awkward)
 
 
-def test_the_longest_chain_without_broadcasts(spark, awkward, as_if_huge):
-    assert_matches_sql(training_sets.export_training_sets(spark, awkward), training_sets_sql.TRAINING_SETS, awkward)
+@pytest.mark.parametrize(
+    "job",
+    [
+        training_sets.export_training_sets,
+        language.refresh_corrected_essays,
+        corpus.join_topic_texts,
+        wording.top_collocations,
+        probe.exemplar_text_model,
+        jobs.stream_unknown_words,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_each_kind_of_lookup_without_broadcasts(spark, awkward, as_if_huge, job):
+    assert_matches_sql(job(spark, awkward), SQL_OF_JOB[job], awkward)
 
 
 @pytest.mark.thorough

@@ -10,15 +10,25 @@ import pyarrow.parquet as pq
 import pytest
 
 from gradeloom.operators import network, svr
-from gradeloom.operators.distribution import BROADCAST_LIMIT, small_frame
+from gradeloom.operators.distribution import small_frame
 from gradeloom.operators.text_model import draw_passages, fit_ngrams
-from gradeloom.plans import embeddings, grading, probe, probe_sql, study, training_sets
-from gradeloom.session import temporary_settings
+from gradeloom.plans import embeddings, grading, intake_sql, probe, probe_sql, study, training_sets, wording_sql
+from gradeloom.sources.stages import Stage
 from gradeloom.streaming import jobs
 from tests import brute_force as plain
-from tests.support import assert_same_rows, fail, files_in, read_rows, run_sql, tuples, write_tables
+from tests.support import assert_same_rows, fail, files_in, read_rows, run_sql, tuples, write_table, write_tables
 
-RESOURCES = ("lexicon", "grammar_rules", "lemmas", "word_vectors")
+RESOURCES = ("lexicon", "grammar_rules", "lemmas", "stop_words", "word_vectors")
+
+
+def copy_tables(data_dir: str, folder: Path, **replaced: list[tuple]) -> str:
+    """The `RESOURCES` of a data folder, next to other tables."""
+    tables = {name: [tuple(row.values()) for row in read_rows(data_dir, name)] for name in RESOURCES}
+    return write_tables(folder, **tables | replaced)
+
+
+def distinct_submissions(data_dir: str) -> list[tuple]:
+    return sorted({tuple(row.values())[:4] for row in read_rows(data_dir, "new_essays")})
 
 
 class PlainGrader:
@@ -42,9 +52,9 @@ class PlainGrader:
 
     def grade(self, texts: list[tuple[int, str | None]], folder: Path) -> list[tuple]:
         """(status, z_score, raw_score) for each (topic, text)."""
-        tables = {name: [tuple(row.values()) for row in read_rows(self.data_dir, name)] for name in RESOURCES}
         as_corpus = [(place, topic, text, 0, 0, 0) for place, (topic, text) in enumerate(texts)]
-        features = plain.training_set(write_tables(folder, essays=as_corpus, **tables)).set_index("essay_id").features
+        tables = copy_tables(self.data_dir, folder, essays=as_corpus)
+        features = plain.training_set(tables).set_index("essay_id").features
         return [
             ("ok", *self.scores(topic, features[place]))
             if text is not None and topic in self.models
@@ -55,7 +65,7 @@ class PlainGrader:
 
 def test_submissions_in_batch_and_stream_and_against_raters(spark, data_dir, tmp_path, monkeypatch):
     grader, work_dir = PlainGrader(data_dir), tmp_path / "work"
-    submissions = sorted({tuple(row.values())[:4] for row in read_rows(data_dir, "new_essays")})
+    submissions = distinct_submissions(data_dir)
     grades = grader.grade([submission[2:] for submission in submissions], tmp_path / "submissions")
     expected = [submission[:3] + grade for submission, grade in zip(submissions, grades)]
     assert_same_rows(tuples(grading.score_new_essays(spark, data_dir, work_dir)), expected, 1e-6)
@@ -84,6 +94,75 @@ def test_submissions_in_batch_and_stream_and_against_raters(spark, data_dir, tmp
     assert_same_rows(tuples(grading.model_rater_kappa(spark, data_dir, work_dir)), kappas)
 
 
+def test_a_resumed_stream_keeps_its_models_and_dictionaries(spark, awkward, tmp_path, monkeypatch):
+    essays = [tuple(row.values()) for row in read_rows(awkward, "essays")]
+    for name in ("essays", *RESOURCES):
+        write_table(tmp_path / f"{name}.parquet", name, [tuple(row.values()) for row in read_rows(awkward, name)])
+    write_table(tmp_path / "new_essays.parquet/first.parquet", "new_essays", [(1, 1, 1, "they rode a bikke", None)])
+    jobs.stream_score_new_essays(spark, tmp_path, tmp_path / "work")
+
+    write_table(tmp_path / "essays.parquet", "essays", essays[::2])
+    for name in RESOURCES:
+        write_table(tmp_path / f"{name}.parquet", name, [])
+    write_table(tmp_path / "new_essays.parquet/second.parquet", "new_essays", [(2, 1, 1, "they rode a bikke", None)])
+    monkeypatch.setattr(grading, "fit_ridge", fail)
+    first, second = sorted(tuples(jobs.stream_score_new_essays(spark, tmp_path, tmp_path / "work")))
+    assert first[1:] == second[1:] and first[3] == "ok"
+
+
+def test_grading_with_trained_vectors_matches_numpy_on_the_saved_ones(spark, data_dir, tmp_path, monkeypatch):
+    work_dir, grader, submissions = tmp_path / "work", PlainGrader(data_dir), distinct_submissions(data_dir)
+    graded = tuples(grading.grade_with_trained_vectors(spark, data_dir, work_dir))
+    saved = Stage(spark, str(work_dir / "corrected_word_vectors"), inputs="*").read()
+    vectors = {word: np.array(vector) for word, _, vector in tuples(saved)}
+
+    def with_trained_vectors(tables: str) -> pd.DataFrame:
+        query = "SELECT essay_id, list(word) FROM token_rows WHERE NOT is_stop_word GROUP BY ALL"
+        means = {
+            essay_id: sum(vectors.get(word, np.zeros(300)) for word in words) / len(words)
+            for essay_id, words in run_sql(f"{wording_sql.WITH_CORRECTED_TOKENS} {query}", tables)[1]
+        }
+        rows = plain.training_set(tables)
+        features = [[*row.features[:11], *means.get(row.essay_id, np.zeros(300))] for row in rows.itertuples()]
+        return rows.assign(features=features)
+
+    def outcome(topic: int, features: list | None) -> tuple:
+        if features is None or topic not in grader.models:
+            return topic, "no_model" if features else "no_text", features, None, None
+        return topic, "ok", features, *grader.scores(topic, features)
+
+    corpus = with_trained_vectors(data_dir)
+    grader.models = plain.ridge_by(corpus, "essay_set")
+    as_corpus = [(place, topic, text, 0, 0, 0) for place, (*_, topic, text) in enumerate(submissions)]
+    unseen = with_trained_vectors(copy_tables(data_dir, tmp_path / "new", essays=as_corpus)).set_index("essay_id")
+    expected = [(row.split, row.essay_id, 0, *outcome(row.essay_set, row.features)) for row in corpus.itertuples()]
+    for place, (essay_id, revision, topic, _) in enumerate(submissions):
+        expected.append(("new", essay_id, revision, *outcome(topic, unseen.features.get(place))))
+    assert_same_rows(graded, expected, 1e-6)
+
+    monkeypatch.setattr(grading, "fit_ridge", fail)
+    monkeypatch.setattr(embeddings, "fit_word_vectors", fail)
+    assert_same_rows(tuples(grading.grade_with_trained_vectors(spark, data_dir, work_dir)), graded, tolerance=0)
+
+
+def test_retraining_equals_a_fresh_fit_and_a_stop_leaves_the_old_version(spark, data_dir, tmp_path, monkeypatch):
+    merged = [row[:-1] for row in run_sql(intake_sql.MERGED_ESSAYS, data_dir)[1]]
+    latest, scores, grades = list({row[0]: row for row in distinct_submissions(data_dir)}.values()), [], []
+    for grader in (PlainGrader(data_dir), PlainGrader(copy_tables(data_dir, tmp_path / "merged", essays=merged))):
+        scores.append([raw for *_, raw in grader.grade([row[2:] for row in latest], tmp_path / "submissions")])
+        grades.append([grader.whole_grade(row[2], raw) for row, raw in zip(latest, scores[-1])])
+    expected = [(*row[:3], *raw, old, new, old != new) for row, *raw, old, new in zip(latest, *scores, *grades)]
+
+    versions = Stage(spark, str(tmp_path / "work/grader_versions"), inputs="*")
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(grading, "refresh_corrected", fail)
+        grading.retrain_and_regrade(spark, data_dir, tmp_path / "work")
+    old_graders = tuples(versions.read())
+    assert_same_rows(tuples(grading.retrain_and_regrade(spark, data_dir, tmp_path / "work")), expected, 1e-6)
+    assert versions.newest_version() == 2
+    assert_same_rows(tuples(versions.read(1)), old_graders, tolerance=0)
+
+
 def test_passages_follow_the_model_and_the_probe_is_graded_like_a_submission(spark, sample, tmp_path, monkeypatch):
     triples = {row[:3] for row in run_sql(probe_sql.EXEMPLAR_TRIGRAMS, sample)[1]}
     passages = sorted(tuples(probe.generate_passages(spark, sample)))
@@ -105,11 +184,11 @@ def test_passages_follow_the_model_and_the_probe_is_graded_like_a_submission(spa
     assert_same_rows(graded, [(1, 1, essay, len(essay.split()), *scores)], 1e-6)
 
 
-def test_a_model_too_large_to_broadcast_gives_the_same_passages(spark, awkward):
+def test_passages_do_not_depend_on_partitioning(spark, awkward, request):
     model = probe.exemplar_text_model(spark, awkward)
-    in_tasks = tuples(draw_passages(model, count=30, max_tokens=12))
-    with temporary_settings(spark, {BROADCAST_LIMIT: "0"}):
-        assert_same_rows(tuples(draw_passages(model.repartition(3), count=30, max_tokens=12)), in_tasks)
+    passages = tuples(draw_passages(model, count=30, max_tokens=7))
+    request.getfixturevalue("as_if_huge")
+    assert_same_rows(tuples(draw_passages(model.repartition(3), count=30, max_tokens=7)), passages)
 
 
 def test_half_temperature_squares_the_odds(spark):

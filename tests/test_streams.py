@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from gradeloom.operators.distribution import small_frame
 from gradeloom.session import temporary_settings
 from gradeloom.sources.stages import Stage
-from gradeloom.streaming import jobs, jobs_sql
+from gradeloom.sources.workspace import Workspace
+from gradeloom.streaming import arrivals, jobs, jobs_sql, streams
 from gradeloom.streaming.upserts import UpsertTable
 from tests import brute_force as plain
 from tests.support import (
@@ -91,6 +92,22 @@ def test_a_single_file_takes_several_batches_and_each_is_published(spark, sample
     assert totals == sorted(set(totals))
 
 
+def test_batches_keep_to_the_byte_budget_and_state_to_the_submission_keys(spark, tmp_path):
+    write_table(tmp_path / "lexicon.parquet", "lexicon", [("the", 1)])
+    for number in range(8):
+        rows = [(essay_id, 1, 1, "the qq ww qq ee", None) for essay_id in range(10 * number, 10 * number + 20)]
+        write_table(tmp_path / f"new_essays.parquet/{number}.parquet", "new_essays", rows * 3)
+    space, file_bytes = Workspace(spark, tmp_path), (tmp_path / "new_essays.parquet/0.parquet").stat().st_size
+    with temporary_settings(spark, {arrivals.BATCH_BYTES: str(file_bytes * 3 // 2)}):
+        submissions = arrivals.table_arrivals(space, "new_essays")
+    stream = streams.unknown_word_watch(submissions, space.table("lexicon"), space.path("words"))
+    query = stream.start()
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [60] * 8
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [90]
+    assert sorted(tuples(stream.result())) == [("ee", 90, 90, None), ("qq", 180, 90, None), ("ww", 90, 90, None)]
+
+
 def test_a_replaced_file_is_refused_rather_than_counted_twice(spark, tmp_path):
     essay = (1, 1, "text", 1, 1, 1)
     jobs.stream_grade_norms(spark, write_tables(tmp_path / "data", essays=[essay]), tmp_path / "work")
