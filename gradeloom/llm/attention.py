@@ -3,12 +3,13 @@
 A text is read through overlapping windows. The first `OVERLAP` symbols of a window are only context, and each of
 the others is predicted from all before it, so every symbol of the text is scored exactly once.
 
-The single head keeps the product of its query and key maps as one matrix, and its value map is part of the hidden
-layer. The softmax has two levels, a class and then a symbol of that class (Goodman 2001), which costs about the
-square root of the vocabulary and is still an exact distribution. All logits are in bits.
+The single head keeps the product of its query and key maps as one matrix, and its output is added to the symbol's
+own embedding. The softmax has two levels, a class and then a symbol of that class (Goodman 2001), which costs about
+the square root of the vocabulary and is still an exact distribution. All logits are in bits.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate, pairwise
@@ -24,6 +25,8 @@ WINDOW, OVERLAP = 32, 8
 STRIDE = WINDOW - OVERLAP
 WIDTH = 16
 BATCH_WINDOWS = 384
+# A batch goes through each layer in parts that stay in the processor's cache.
+PART_WINDOWS, PART_POSITIONS = 96, 2_048
 CAUSAL_MASK = np.tri(STRIDE, WINDOW, OVERLAP, np.float32)
 # Hidden units, weights and attention scores are bounded, so no exponential can overflow in single precision.
 WEIGHT_LIMIT, SCORE_LIMIT = 5.0, 40.0
@@ -38,8 +41,7 @@ class Weights(NamedTuple):
     embedding: np.ndarray
     query_key: np.ndarray
     position_bias: np.ndarray
-    from_symbol: np.ndarray
-    from_context: np.ndarray
+    value: np.ndarray
     # A row for each symbol, then one for each class.
     output: np.ndarray
 
@@ -98,9 +100,10 @@ class AttentionModel:
         for start in range(0, len(windows), BATCH_WINDOWS):
             batch = windows[start : start + BATCH_WINDOWS]
             scored, choices = self._choices(batch)
-            hidden, chosen, totals = _Attention(w, batch).hidden.take(scored, 0), [], []
+            hidden = np.concatenate([part.hidden for part in _attend(w, batch)]).take(scored, 0)
+            units, chosen, totals = hidden.T.copy(), [], []
             for rivals, rows, answers in choices:
-                odds = w.output[rivals] @ hidden[rows].T
+                odds = w.output[rivals] @ units[:, rows]
                 chosen.append(odds.take(answers))
                 totals.append(np.exp2(odds, out=odds).sum(0))
             logs = (np.concatenate(chosen) - np.log2(np.concatenate(totals))).reshape(2, -1).sum(0)
@@ -111,19 +114,20 @@ class AttentionModel:
         """Of the windows' summed loss in bits."""
         total = np.zeros_like(flat)
         w, by = self.weights(flat), self.weights(total)
-        (scored, choices), layer = self._choices(windows), _Attention(w, windows)
-        hidden = layer.hidden.take(scored, 0)
-        by_scored = np.zeros((len(scored) + 1, WIDTH), flat.dtype)
+        (scored, choices), parts = self._choices(windows), list(_attend(w, windows))
+        hidden = np.concatenate([part.hidden for part in parts]).take(scored, 0)
+        units, by_scored = hidden.T.copy(), np.zeros((len(scored) + 1, WIDTH), flat.dtype)
         for rivals, rows, answers in choices:
-            error = w.output[rivals] @ hidden[rows].T
+            error = w.output[rivals] @ units[:, rows]
             error *= 1 / np.exp2(error, out=error).sum(0)
             error.ravel()[answers] -= 1
-            np.matmul(error, hidden[rows], out=by.output[rivals])
+            by.output[rivals] += error @ hidden[rows]
             by_scored[rows] += error.T @ w.output[rivals]
         # Padded positions take the last row, which stayed zero.
-        source = np.full(len(layer.hidden), len(scored))
+        source = np.full(len(windows) * STRIDE, len(scored))
         source[scored] = np.arange(len(scored))
-        layer.backward(by_scored.take(source, 0), by)
+        for part, start in zip(parts, range(0, len(source), PART_WINDOWS * STRIDE)):
+            part.backward(by_scored.take(source[start : start + len(part.hidden)], 0), by)
         return total
 
     def train(self, flat: np.ndarray, windows: np.ndarray, rates: tuple[float, float], seed: int) -> np.ndarray:
@@ -138,7 +142,7 @@ class AttentionModel:
     @cached_property
     def _shapes(self) -> list[tuple[int, int]]:
         square, n_outputs = (WIDTH, WIDTH), self.padding + len(self.class_bounds) - 1
-        return [(self.padding + 1, WIDTH), square, (STRIDE, WINDOW), square, square, (n_outputs, WIDTH)]
+        return [(self.padding + 1, WIDTH), square, (STRIDE, WINDOW), square, (n_outputs, WIDTH)]
 
     def _choices(self, windows: np.ndarray) -> tuple[np.ndarray, list[tuple[slice, slice, np.ndarray]]]:
         """The positions that predict a real symbol, ordered by its class, and each softmax that they go through.
@@ -150,7 +154,10 @@ class AttentionModel:
         edges = offsets_of(np.bincount(classes, minlength=len(bounds))[:-1]).tolist()
         scored, places = np.argsort(classes, kind="stable")[: edges[-1]], np.arange(edges[-1])
         targets, classes = targets.take(scored), classes.take(scored).astype(np.int64)
-        choices = [(slice(self.padding, None), slice(len(scored)), classes * len(scored) + places)]
+        choices = []
+        for start, stop in pairwise([*range(0, len(scored), PART_POSITIONS), len(scored)]):
+            n = stop - start
+            choices.append((slice(self.padding, None), slice(start, stop), classes[start:stop] * n + places[:n]))
         for (start, stop), (first, last) in zip(pairwise(edges), pairwise(bounds)):
             if n := stop - start:
                 choices.append((slice(first, last), slice(start, stop), (targets[start:stop] - first) * n + places[:n]))
@@ -158,44 +165,53 @@ class AttentionModel:
 
 
 class _Attention:
-    """One batch's way from symbols to `hidden`, which has a row per predicting position."""
+    """Some windows' way from symbols to `hidden`, which has a row per predicting position."""
 
     def __init__(self, w: Weights, windows: np.ndarray):
         self.w, self.inputs = w, windows[:, :-1]
         self.embedded = w.embedding.take(self.inputs, 0)
-        self.own = self.embedded[:, OVERLAP:].reshape(-1, WIDTH)
-        self.queries = (self.own @ w.query_key).reshape(-1, STRIDE, WIDTH)
-        self.keys = np.ascontiguousarray(self.embedded.mT)
+        self.own, self.keys = self.embedded[:, OVERLAP:], self.embedded.mT.copy()
+        self.queries = self.own @ w.query_key
 
-        # Attention weights before their division by `totals`.
+        # Attention weights before their division by `totals`, which come repeated for every unit.
         self.odds = self.queries @ self.keys
         np.exp2(self.odds.clip(-SCORE_LIMIT, SCORE_LIMIT, out=self.odds), out=self.odds)
         self.odds *= np.exp2(w.position_bias) * CAUSAL_MASK
-        self.totals = self.odds.reshape(-1, WINDOW) @ np.ones((WINDOW, 1), self.odds.dtype)
-        self.context = (self.odds @ self.embedded).reshape(-1, WIDTH) / self.totals
-        self.hidden = np.tanh(self.own @ w.from_symbol + self.context @ w.from_context)
+        self.totals = self.odds @ np.ones((WINDOW, WIDTH), self.odds.dtype)
+        self.context = self.odds @ self.embedded
+        self.context /= self.totals
+
+        summed = self.context @ w.value
+        summed += self.own
+        self.hidden = np.tanh(summed, out=summed).reshape(-1, WIDTH)
         self.hidden[:, -1] = BIAS_UNIT
 
     def backward(self, by_hidden: np.ndarray, by: Weights) -> None:
-        """Fill in the gradients of everything below the output layers."""
-        w, by_sum = self.w, by_hidden * (1 - self.hidden**2)
-        by_sum[:, -1] = 0
-        by.from_symbol[:], by.from_context[:] = self.own.T @ by_sum, self.context.T @ by_sum
-
-        by_mixed = (by_sum @ w.from_context.T / self.totals).reshape(self.queries.shape)
+        """Add to the gradients of everything below the output layer."""
+        w, by_sum = self.w, by_hidden.reshape(self.context.shape)
+        by_hidden *= 1 - self.hidden**2
+        by_hidden[:, -1] = 0
+        by.value[:] += self.context.reshape(-1, WIDTH).T @ by_hidden
+
+        by_mixed = by_sum @ w.value.T.copy()
+        by_mixed /= self.totals
         by_scores = by_mixed @ self.keys
-        by_scores -= np.einsum("wpd,wpd->wp", by_mixed, self.context.reshape(by_mixed.shape))[:, :, None]
+        by_scores -= (by_mixed * self.context) @ np.ones((WIDTH, WINDOW), by_scores.dtype)
         # But for a factor of LN_2, which is cheaper to apply to what follows from it.
         by_scores *= self.odds
-        by.position_bias[:] = by_scores.sum(0) * LN_2
-        by_queries = (by_scores @ self.embedded).reshape(-1, WIDTH)
-        by.query_key[:] = self.own.T @ by_queries * LN_2
+        by.position_bias[:] += by_scores.sum(0) * LN_2
+        by_queries = by_scores @ self.embedded
+        by.query_key[:] += (self.own.mT @ by_queries).sum(0) * LN_2
 
         by_embedded = self.odds.mT @ by_mixed
         by_embedded += by_scores.mT @ (self.queries * LN_2)
-        by_own = by_queries @ (w.query_key.T * LN_2).copy() + by_sum @ w.from_symbol.T.copy()
-        by_embedded[:, OVERLAP:] += by_own.reshape(by_mixed.shape)
-        # As complex numbers, two columns are scattered at once.
-        symbols, pair = self.inputs.ravel(), np.result_type(by_embedded, np.complex64)
-        for column, values in zip(by.embedding.view(pair).T, by_embedded.reshape(-1, WIDTH).view(pair).T):
-            np.add.at(column, symbols, values)
+        by_sum += by_queries @ (w.query_key.T * LN_2).copy()
+        by_embedded[:, OVERLAP:] += by_sum
+        # As complex numbers, two units are scattered at once.
+        pair, n_pairs = np.result_type(by_embedded, np.complex64), WIDTH // 2
+        cells = np.arange(len(by.embedding) * n_pairs).reshape(-1, n_pairs).take(self.inputs, 0)
+        np.add.at(by.embedding.view(pair).ravel(), cells.ravel(), by_embedded.view(pair).ravel())
+
+
+def _attend(w: Weights, windows: np.ndarray) -> Iterator[_Attention]:
+    return (_Attention(w, windows[start : start + PART_WINDOWS]) for start in range(0, len(windows), PART_WINDOWS))

@@ -4,6 +4,9 @@ from collections.abc import Sequence
 
 import numpy as np
 
+# Keeps the sums of an idle parameter from decaying to zero, and from the subnormal numbers before it, which are slow.
+TINY = 1e-18
+
 
 def softmax(logits: np.ndarray, axis: int = -1) -> np.ndarray:
     """Turns logits into probabilities in place."""
@@ -22,8 +25,13 @@ class Adam:
 
     def step(self, gradients: Sequence[np.ndarray], rate: float) -> None:
         self._steps += 1
-        rate *= (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
-        for (parameter, mean, square), gradient in zip(self._state, gradients, strict=True):
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient * gradient - square)
-            parameter -= rate * mean / (np.sqrt(square) + 1e-8)
+        # The running sums become unbiased means through these factors in the step size.
+        rate *= 0.1 / (1 - 0.9**self._steps) / (0.01 / (1 - 0.99**self._steps)) ** 0.5
+        for (parameter, total, squares), gradient in zip(self._state, gradients, strict=True):
+            total *= 0.9
+            total += gradient + TINY
+            squares *= 0.99
+            squares += gradient * gradient + TINY
+            change = total / np.sqrt(squares)
+            change *= rate
+            parameter -= change

@@ -25,26 +25,29 @@ from gradeloom.operators.partials import Partial, add_arrays, map_to_partials, m
 N_PHASES = 4
 SHARD_TOKENS = 2**21
 LEARNING_RATE = 0.03
+# A shard meets a rarer id than this once or twice at most, and so can learn nothing of its own about it.
+LEAST_SHARE = 1e-6
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     """An `AttentionModel` with its weights, and the symbol that stands for each subword id.
 
-    The ids never seen in training share the last symbol, and its probability in equal parts.
+    Rare and unseen ids share the last symbol, and its probability in proportion to their smoothed counts; an id's
+    `log2_shares` say how much of it.
     """
 
     model: AttentionModel
     symbol_of: np.ndarray
+    log2_shares: np.ndarray
     weights: np.ndarray
 
     @classmethod
     def untrained(cls, id_counts: np.ndarray, seed: int) -> "LanguageModel":
-        seen = np.argsort(-id_counts, kind="stable")[: np.count_nonzero(id_counts)]
-        symbol_of = np.full(len(id_counts), len(seen), np.int32)
-        symbol_of[seen] = np.arange(len(seen))
-        model = AttentionModel(np.append(id_counts[seen], [1] * (len(seen) < len(id_counts))))
-        return cls(model, symbol_of, model.initial(seed))
+        smoothed, n_common = id_counts + 1 / len(id_counts), np.count_nonzero(id_counts > LEAST_SHARE * id_counts.sum())
+        symbol_of = np.minimum(np.argsort(np.argsort(-id_counts, kind="stable")), n_common).astype(np.int32)
+        model = AttentionModel(np.bincount(symbol_of, smoothed))
+        return cls(model, symbol_of, np.log2(smoothed / model.frequencies[symbol_of]), model.initial(seed))
 
     @classmethod
     def fit(cls, encoded: DataFrame, n_ids: int, shard_tokens: int = SHARD_TOKENS, seed: int = 42) -> "LanguageModel":
@@ -62,22 +65,21 @@ class LanguageModel:
         shared = spark.sparkContext.broadcast(self._parts())
 
         def score_block(column: pa.Array) -> pa.Array:
-            frequencies, symbol_of, weights = shared.value
+            frequencies, symbol_of, log2_shares, weights = shared.value
             ids, offsets = unpack(column, _id_type(len(symbol_of)))
-            symbols = symbol_of.take(ids)
-            logs = AttentionModel(frequencies).log2_probabilities(weights, symbols, offsets)
-            return pa.array((logs - sum_by_offsets(np.log2(np.bincount(symbol_of))[symbols], offsets)) / math.log2(10))
+            logs = AttentionModel(frequencies).log2_probabilities(weights, symbol_of.take(ids), offsets)
+            return pa.array((logs + sum_by_offsets(log2_shares.take(ids), offsets)) / math.log2(10))
 
         return F.arrow_udf(by_blocks(score_block), "double")(ids)
 
     def _parts(self) -> tuple[np.ndarray, ...]:
-        return self.model.frequencies, self.symbol_of, self.weights
+        return self.model.frequencies, self.symbol_of, self.log2_shares, self.weights
 
     def _trained_on(self, encoded: DataFrame, n_shards: int, rates: tuple[float, float], seed: int) -> "LanguageModel":
         shared = encoded.sparkSession.sparkContext.broadcast(self._parts())
 
         def train(batches: Iterator[pa.RecordBatch]) -> Iterator[Partial]:
-            frequencies, symbol_of, weights = shared.value
+            frequencies, symbol_of, _, weights = shared.value
             if columns := [batch["ids"] for batch in batches]:
                 model = AttentionModel(frequencies)
                 ids, offsets = unpack(pa.concat_arrays(columns), _id_type(len(symbol_of)))
