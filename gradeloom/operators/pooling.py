@@ -96,8 +96,12 @@ def _segment_sums(matrix: np.ndarray, rows: np.ndarray, offsets: np.ndarray) ->
 
 
 def _pool_rest(pooled: DataFrame, vectors: DataFrame, mean: bool, key: Sequence[str]) -> DataFrame:
+    """The other tokens' part. Each is used less than every broadcast word, so the join has no hot keys."""
     rest = pooled.selectExpr(*key, "_head.n_tokens", "explode(_head.rest) AS word")
-    weight = 1 / F.col("n_tokens") if mean else F.lit(1.0)
+    known = join_lookup(rest, vectors.select("word"), ["word"], key, "semi")
+    matched = known.groupBy(*key, "n_tokens", "word").count().join(vectors.select("word", "vector"), "word")
+    weight = F.col("count") / (F.col("n_tokens") if mean else 1)
     total = vector_to_array(Summarizer.sum(array_to_vector("vector"), weight))
-    matched = join_lookup(rest, vectors, ["word"], key)
-    return matched.groupBy(*key).agg(F.expr("int(count(*)) AS _n_known"), total.alias("_total"))
+    # An essay's few rare words seldom share a task, so partial sums would be larger than the vectors themselves.
+    by_essay = matched.repartition(*key).groupBy(*key)
+    return by_essay.agg(F.expr("int(sum(count)) AS _n_known"), total.alias("_total"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeloom.operators.distribution import broadcast_summary
+from gradeloom.operators.distribution import join_lookup
 from gradeloom.operators.ordering import running_total
 from gradeloom.sources.storage import cut_lineage
 
@@ -22,11 +22,10 @@ def running_text_files(essays: DataFrame, index: DataFrame) -> DataFrame:
     A topic's files, joined in name order, are its text. Each task writes one range of ids, so a topic's
     text is never held in one place.
     """
-    openers = broadcast_summary(index.groupBy("essay_set").agg(F.min("essay_id").alias("first_id")))
+    openers = cut_lineage(index.groupBy("essay_set").agg(F.min("essay_id").alias("first_id")))
     file_name = F.format_string("essay_set=%d/part-%08d.txt", "essay_set", F.spark_partition_id())
     return (
-        essays.where("essay IS NOT NULL")
-        .join(openers, "essay_set")
+        join_lookup(essays.where("essay IS NOT NULL"), openers, ["essay_set"], ["essay_id"])
         .selectExpr("essay_set", "essay_id", "if(essay_id = first_id, '', ' ') || essay AS content")
         .repartitionByRange("essay_set", "essay_id")
         .sortWithinPartitions("essay_set", "essay_id")

@@ -28,7 +28,7 @@ def unknown_words(essays: DataFrame, lexicon: DataFrame, keep: Sequence[str]) ->
 
 
 def suggest(words: DataFrame, lexicon: DataFrame, max_edit: int = 1) -> DataFrame:
-    """(word, n_candidates, suggestion, n_edits) for those of the unknown `words` that have a candidate.
+    """Add `n_candidates`, and if there are any `suggestion` and `n_edits`, to distinct rows with an unknown `word`.
 
     Candidates are the lexicon words at most `max_edit` insertions, deletions or replacements away. The nearest
     is suggested; ties go to a swap of two neighbouring letters, then to the most frequent, then to the first in
@@ -39,19 +39,19 @@ def suggest(words: DataFrame, lexicon: DataFrame, max_edit: int = 1) -> DataFram
     for _ in range(max_edit):
         shortened = "whole -> transform(sequence(1, length(whole) + 1), at -> overlay(whole, '', at, 1))"
         variants = f"array_distinct(flatten(transform({variants}, {shortened})))"
-    asked = fan_out(words, "word").selectExpr("word", f"explode({variants}) AS variant")
-    offered = lexicon.selectExpr("word AS candidate", "freq", f"explode({variants}) AS variant")
+    asked = fan_out(words, "word").selectExpr("*", f"explode({variants}) AS variant")
+    offered = lexicon.selectExpr("word AS candidate", "freq", f"explode({variants}) AS offer")
     is_swap = """n_edits = 2 AND length(word) = length(candidate) AND exists(
         sequence(1, length(word) - 1), at -> overlay(word, reverse(substr(word, at, 2)), at, 2) = candidate)"""
+    is_near = f"abs(length(word) - length(candidate)) <= {max_edit} AND levenshtein(word, candidate) <= {max_edit}"
+    preference = f"if(candidate IS NULL, NULL, struct(n_edits, NOT ({is_swap}), ~freq, candidate))"
     return (
-        asked.join(offered, "variant")
-        .where(f"abs(length(word) - length(candidate)) <= {max_edit}")
+        asked.join(offered, F.expr(f"variant = offer AND {is_near}"), "left")
         .withColumn("n_edits", F.levenshtein("word", "candidate"))
-        .where(F.col("n_edits") <= max_edit)
-        .groupBy("word")
+        .groupBy(words.columns)
         .agg(
             F.expr("size(collect_set(candidate)) AS n_candidates"),
-            F.expr(f"min_by(candidate, struct(n_edits, NOT ({is_swap}), ~freq, candidate)) AS suggestion"),
+            F.expr(f"min_by(candidate, {preference}) AS suggestion"),
             F.expr("min(n_edits) AS n_edits"),
         )
     )
@@ -60,18 +60,16 @@ def suggest(words: DataFrame, lexicon: DataFrame, max_edit: int = 1) -> DataFram
 def list_misspellings(essays: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Every unknown word with its occurrences `n`, `n_essays`, `n_candidates` and `suggestion`."""
     per_essay = unknown_words(essays, lexicon, ["essay_id"]).groupBy("essay_id", "word").count()
-    counts = cut_lineage(
-        per_essay.groupBy("word").agg(F.sum("count").alias("n"), F.count("*").alias("n_essays"))
-    )
-    return counts.join(suggest(counts, lexicon).drop("n_edits"), "word", "left").fillna({"n_candidates": 0})
+    counts = per_essay.groupBy("word").agg(F.sum("count").alias("n"), F.count("*").alias("n_essays"))
+    return suggest(counts, lexicon).drop("n_edits")
 
 
 def find_fixes(essays: DataFrame, lexicon: DataFrame, max_edit: int = 1) -> DataFrame:
     """The stored table of each distinct unknown word as `written`, with its `suggestion` and `n_edits` or nulls."""
     spellings = _written_words(essays, []).distinct().withColumn("word", F.lower("written"))
-    unknown = cut_lineage(spellings.join(lexicon, "word", "left").where("freq IS NULL").drop("freq"))
-    suggested = unknown.join(suggest(unknown, lexicon, max_edit), "word", "left")
-    return cut_lineage(suggested.select("written", "suggestion", "n_edits"))
+    # Not an anti join, which Spark would move below the distinct, where the frequent words are hot keys.
+    unknown = spellings.join(lexicon, "word", "left").where("freq IS NULL").select(spellings.columns)
+    return cut_lineage(suggest(unknown, lexicon, max_edit).select("written", "suggestion", "n_edits"))
 
 
 def apply_fixes(

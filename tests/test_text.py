@@ -84,7 +84,8 @@ def test_suggestions_in_a_crowded_lexicon(spark, max_edit):
     unknown = {word: ranked_candidates(word, lexicon, max_edit) for word in words if word not in lexicon}
     asked = small_frame(spark, [(word,) for word in unknown], "word string")
     found = suggest(asked, small_frame(spark, list(lexicon.items()), SCHEMAS["lexicon"]), max_edit)
-    assert_same_rows(tuples(found), [(word, len(near), *near[0]) for word, near in unknown.items() if near])
+    expected = [(word, len(near), *(near[0] if near else (None, None))) for word, near in unknown.items()]
+    assert_same_rows(tuples(found), expected)
 
 
 def test_proofreading_marks_every_problem_and_saves_the_corrected_texts(spark, data_dir, tmp_path):
