@@ -45,6 +45,25 @@ def slices_of(weights: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(*bounds) for bounds in pairwise([*first.tolist(), len(weights)]))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    A Python worker serves task after task, and each of its allocators would otherwise hold on to its own peak.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def releasing[T](task: Callable[[T], Iterable[pa.RecordBatch]]) -> Callable[[T], Iterator[pa.RecordBatch]]:
+    """Make a function for `mapInArrow` end with `release_memory`."""
+
+    def run(batches: T) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        release_memory()
+
+    return run
+
+
 def blocks(batches: Iterable[pa.RecordBatch], column: str, limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into blocks of whole rows with about `limit` bytes in a string or binary column."""
     for batch in batches:
@@ -52,12 +71,14 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str, limit: int = BLOCK_BY
         yield from (batch[rows] for rows in slices_of(sizes, limit))
 
 
-def by_blocks(function: Callable[[pa.Array], pa.Array]) -> Callable[[pa.Array], pa.Array]:
+def by_blocks(function: Callable[[pa.Array], pa.Array], limit: int = BLOCK_BYTES) -> Callable[[pa.Array], pa.Array]:
     """Make a function of a string or binary column work through it one block at a time."""
 
     def apply(column: pa.Array) -> pa.Array:
         sizes = pc.binary_length(column).fill_null(0).to_numpy()
-        return pa.concat_arrays([function(column[rows]) for rows in slices_of(sizes, BLOCK_BYTES)])
+        results = pa.concat_arrays([function(column[rows]) for rows in slices_of(sizes, limit)])
+        release_memory()
+        return results
 
     return apply
 

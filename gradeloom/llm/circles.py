@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.functions.batches import runs
-from gradeloom.llm.arrays import blocks, offsets_of, pack, ranges, slices_of, unpack
+from gradeloom.llm.arrays import blocks, offsets_of, pack, ranges, releasing, slices_of, unpack
 from gradeloom.llm.components import spanning_stars
 from gradeloom.llm.exchange import Tuning
 from gradeloom.llm.partenum import PartEnum
@@ -40,6 +40,7 @@ def compare_circles(
     with_leaders = measured.where("linked").selectExpr("least(leader, doc_id) AS a", "greatest(leader, doc_id) AS b")
     members = measured.withColumn("open", F.lit(every_link) | ~F.col("linked"))
 
+    @releasing
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, parts in runs(batches, TILE):
             tile = pa.concat_batches(list(parts))
@@ -53,6 +54,7 @@ def compare_circles(
 
 
 def _against_leaders(circles: DataFrame, sets: DataFrame, scheme: PartEnum) -> DataFrame:
+    @releasing
     def subtract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "shingles"):
             own, own_offsets = unpack(batch["shingles"], np.uint64)

@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeloom.llm.arrays import run_bounds, run_starts, scramble
+from gradeloom.llm.arrays import releasing, run_bounds, run_starts, scramble
 from gradeloom.operators.distribution import cluster_width
 
 PARCELS = "task int, n int, payload binary"
@@ -60,8 +60,8 @@ class Exchange:
         while spans[0] * self.tuning.fan_out < self.n_buckets:
             spans.insert(0, spans[0] * self.tuning.fan_out)
         for span in spans:
-            rows = rows.mapInArrow(self._sender(produce, span), PARCELS).repartitionById(self.n_buckets, "task")
-            produce = self._unwrap
+            parcels = rows.mapInArrow(releasing(self._sender(produce, span)), PARCELS)
+            rows, produce = parcels.repartitionById(self.n_buckets, "task"), self._unwrap
         return rows
 
     def open(self, parcels: Iterable[pa.RecordBatch]) -> np.ndarray:

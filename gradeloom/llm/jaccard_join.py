@@ -19,7 +19,17 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradeloom.llm.arrays import blocks, find_sorted, offsets_of, pack, ranges, run_bounds, run_starts, scramble
+from gradeloom.llm.arrays import (
+    blocks,
+    find_sorted,
+    offsets_of,
+    pack,
+    ranges,
+    releasing,
+    run_bounds,
+    run_starts,
+    scramble,
+)
 from gradeloom.llm.circles import compare_circles
 from gradeloom.llm.components import connected_components
 from gradeloom.llm.exchange import Exchange, Tuning, find_hot_keys, to_records
@@ -89,6 +99,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
 
 
 def _collapse_copies(texts: DataFrame, shingle_words: int) -> DataFrame:
+    @releasing
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text", SHINGLED_AT_ONCE):
             shingles, offsets = shingle_sets(block["text"], shingle_words)
@@ -105,6 +116,7 @@ def _collapse_copies(texts: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
+    @releasing
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text", SHINGLED_AT_ONCE):
             sets = pack(*shingle_sets(block["text"], shingle_words))
@@ -138,6 +150,7 @@ def _find_circles(
     by_signature = Exchange.sized(spark, POSTINGS, salted, n_postings, tuning)
     by_document = Exchange.sized(spark, SHARED, lambda shared: shared["doc_id"], n_postings / 2, tuning)
 
+    @releasing
     def choose(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = by_document.open(parcels)
         kept = shared.take(scheme.needed(shared["doc_id"], shared["size"], shared["slot"], shared["rarity"]))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gradeloom.llm import embedding_dedup, lm_scoring, mixing, packing, quality, sharding, substring_dedup
 from gradeloom.llm.jaccard_join import JaccardJoin
 from gradeloom.llm.language_id import LanguageIdentifier
+from gradeloom.llm.staging import use_small_batches
 from gradeloom.llm.token_files import TokenStore
 from gradeloom.operators.distribution import spread
 from gradeloom.operators.ordering import number_rows
@@ -15,13 +16,14 @@ from gradeloom.sources.tables import table_path
 N_SHARDS = 40
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_small_batches(spark)
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents, in enough partitions to keep every core busy with text work."""
-    return spread(read_documents(spark, data_dir), "doc_id")
+    return spread(_documents(spark, data_dir), "doc_id")
 
 
 def _in_fold(fold: int, n_folds: int) -> Column:
@@ -53,7 +55,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per document: doc_id, held_out, lang_pred, score.
     """
     held_out = _in_fold(2, 4)
-    identifier = LanguageIdentifier.fit(read_documents(spark, data_dir).where(~held_out))
+    identifier = LanguageIdentifier.fit(_documents(spark, data_dir).where(~held_out))
     return identifier.label(_texts(spark, data_dir)).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
@@ -81,7 +83,7 @@ def token_file_index(spark: SparkSession, data_dir: str, work_dir: str | None =
     One row per document: doc_id, start, n_tokens, ids_crc32.
     """
     tokens = TokenStore(spark, f"{work_dir or new_work_folder(spark)}/tokens")
-    tokens.write(read_documents(spark, data_dir))
+    tokens.write(_documents(spark, data_dir))
     return tokens.documents().withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
@@ -98,7 +100,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per document: doc_id, size, source_size, target, taken, copies, source.
     """
-    docs = read_documents(spark, data_dir)
+    docs = _documents(spark, data_dir)
     plan = mixing.plan_mix(docs, mixing.cycling_weights(docs))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
@@ -120,7 +122,7 @@ def shard_layout(spark: SparkSession, data_dir: str, work_dir: str | None = None
     One row per document: doc_id, size, text_crc32, law (what is balanced), shard, slot (its position in the shard),
     grown_shard (null, as ids alone don't decide where a further shard's rows come from), virtual_slot.
     """
-    docs = read_documents(spark, data_dir)
+    docs = _documents(spark, data_dir)
     maps = sharding.SlotMaps(spark, f"{work_dir or new_work_folder(spark)}/slot_maps")
     checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
     records = docs.select("doc_id", sharding.record_bytes().alias("size"), checksum.alias("text_crc32"))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeloom.llm.arrays import blocks, offsets_of, pack, ranges
+from gradeloom.llm.arrays import blocks, offsets_of, pack, ranges, releasing
 from gradeloom.llm.staging import store
 from gradeloom.llm.subwords import share_encoder
 from gradeloom.operators.distribution import join_lookup, small_frame
@@ -48,6 +48,7 @@ def cut_pieces(
     """
     encoder, _ = share_encoder(docs.sparkSession, tokenizer_path)
 
+    @releasing
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
             ids, offsets = encoder().encode(block["text"], end_id)

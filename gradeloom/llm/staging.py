@@ -1,12 +1,23 @@
-"""Keeping intermediate results in the shared folder, where they outlive any executor."""
+"""Keeping jobs within their disk and memory, and intermediate results where they outlive any executor."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from gradeloom.llm.arrays import BLOCK_BYTES
 from gradeloom.session import temporary_settings
 from gradeloom.sources.storage import cut_lineage, new_work_folder
 
 # Once a result is safe, Spark may drop the shuffle files that led to it.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a block at a time, unless the session has chosen a size.
+
+    Spark's default batch of 64 MB is held several times over outside the heap, on both sides.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, BLOCK_BYTES)
 
 
 def settle(rows: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeloom.llm.arrays import BLOCK_BYTES, blocks, find_sorted, pack, run_starts, unpack
+from gradeloom.llm.arrays import BLOCK_BYTES, blocks, find_sorted, pack, releasing, run_starts, unpack
 from gradeloom.llm.exchange import Exchange, Tuning, concatenate, find_hot_keys, hoard
 from gradeloom.llm.staging import settle
 from gradeloom.llm.suffix_sort import SPANS, SuffixSorter
@@ -47,6 +47,7 @@ def repeated_spans(
     def send(batches: Iterator[pa.RecordBatch], wave: int) -> Iterator[np.ndarray]:
         return _even_out(_segments(batches, sorter, wave, n_waves), sorter, hot_anchors.value, tuning.bucket_bytes)
 
+    @releasing
     def sort(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for spans in hoard(sorter.repeats(by_anchor.open(parcels)), BLOCK_BYTES):
             yield pa.record_batch({"repeats": [spans.tobytes()]})
@@ -93,8 +94,8 @@ def remove_repeats(docs: DataFrame, spans: DataFrame) -> DataFrame:
         return pa.array(list(decoded), pa.string())
 
     touched = F.col("spans").isNotNull()
-    # Only the texts that have spans are sent to Python.
-    left = remainder(F.when(touched, F.col("row.text").cast("binary")), "spans")
+    # Only the texts that have spans are sent to Python. The mark keeps Spark from copying the call into the filter.
+    left = remainder.asNondeterministic()(F.when(touched, F.col("row.text").cast("binary")), "spans")
     cut = _with_spans(docs, spans).withColumn("left", left).where(~touched | (F.col("left") != ""))
     text = F.when(touched, F.col("left")).otherwise(F.col("row.text"))
     return cut.select(F.col("row").withField("text", text).alias("row")).select("row.*")

@@ -65,6 +65,7 @@ def test_cut_texts_stay_valid_and_rows_without_an_earlier_id_stay_whole(spark):
     docs = documents(spark, [*whole, (2, f"<{passage}è>"), (3, passage)])
     left = remove_repeats(docs, repeated_spans(docs))
     assert left.columns == docs.columns
+    assert left._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
     assert_same_rows(tuples(left.select("doc_id", "text")), [*whole, (2, "<>")])
 
 
