@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from gradeloom.functions.text import ngrams, raw_tokens
 from gradeloom.operators.distribution import join_lookup, small_frame
+from gradeloom.operators.ordering import running_total
 from gradeloom.sources.storage import cut_lineage
 
 BOUNDARY = ""
 # The context of a finished passage, which no token can be. It only ever draws the boundary again.
 ENDED = " "
-DRAW_DIGITS = 12
 STEPS_PER_CHECKPOINT = 5
 # The passages in the making are broadcast to the model, so their size has to be bounded.
 MAX_DRAWN_TOKENS = 5_000_000
@@ -46,24 +46,22 @@ def draw_passages(
 ) -> DataFrame:
     """(passage_no, passage, n_tokens) for `count` independent passages; none if the model is empty.
 
-    A token follows its context with a chance proportional to n ** (1 / temperature). It is drawn as the
-    highest log-weight plus Gumbel noise, and the noise is a hash of seed, passage, step and token. The
-    passages thus don't depend on partitioning. They advance together, each step one join with the stored model.
+    A token follows its context with a chance proportional to n ** (1 / temperature). A draw is a hash of
+    seed, passage and step, so the passages don't depend on partitioning. They advance together, each step one
+    join with the stored model.
     """
     if count * max_tokens > MAX_DRAWN_TOKENS:
         raise ValueError(f"Draw at most {MAX_DRAWN_TOKENS} tokens at a time, and use further seeds for more.")
     spark, context = model.sparkSession, [name for name in model.columns if name.startswith("context_")]
-    counts = model.select(*context, "next_token", "n")
-    transitions = counts.union(small_frame(spark, [(*[ENDED] * len(context), BOUNDARY, 1)], counts.schema.toDDL()))
-
+    transitions = _transitions(model, context, temperature)
     walkers = spark.range(1, count + 1, numPartitions=1).selectExpr(
         "int(id) AS passage_no", "'' AS passage", "0 AS n_tokens", *(f"'{BOUNDARY}' AS {name}" for name in context)
     )
     for steps in batched(range(max_tokens), STEPS_PER_CHECKPOINT):
         for _ in steps:
-            walkers = _advance(walkers, transitions, context, temperature, seed)
+            walkers = _advance(walkers, transitions, context, seed)
         walkers = cut_lineage(walkers)
-        if walkers.where(F.col(context[0]) != ENDED).isEmpty():
+        if walkers.where(F.col(context[0]) != ENDED).coalesce(1).isEmpty():
             break
     return walkers.selectExpr("passage_no", "trim(passage) AS passage", "n_tokens")
 
@@ -75,15 +73,25 @@ def join_passages(passages: DataFrame, essay_id: int = 1, essay_set: int = 1) ->
     return passages.agg(F.expr(text)).where("essay <> ''").select(*identity, "essay")
 
 
-def _advance(
-    walkers: DataFrame, transitions: DataFrame, context: Sequence[str], temperature: float, seed: int
-) -> DataFrame:
-    """Draw one more token for every passage. Each task sends on only its best candidate per passage."""
-    digits = f"left(md5(concat_ws(':', {seed}, n_tokens, passage_no, next_token)), {DRAW_DIGITS})"
-    uniform = f"(double(conv({digits}, 16, 10)) + 0.5) / {16**DRAW_DIGITS}"
-    race = f"ln(n) / double({temperature}) - ln(-ln({uniform}))"
-    candidates = transitions.join(F.broadcast(walkers), list(context))
-    drawn = candidates.groupBy(walkers.columns).agg(F.expr(f"max_by(next_token, {race}) AS token"))
+def _transitions(model: DataFrame, context: Sequence[str], temperature: float) -> DataFrame:
+    """Each context's tokens, which share out the draws from 0 to 1 as ranges from `low` to `high`."""
+    tops = cut_lineage(model.groupBy(*context).agg(F.max("n").alias("top")))
+    # Whole numbers add up exactly, so that the ranges have neither gaps nor overlaps.
+    weight = F.expr(f"CAST(pow(n / top, 1 / double({temperature})) * 1e20 AS decimal(25, 0))")
+    weighted = join_lookup(model, tops, context, ["next_token"]).withColumn("weight", weight)
+    summed = running_total(weighted, context, ["next_token"], F.col("weight"), "so_far")
+    totals = cut_lineage(weighted.groupBy(*context).agg(F.expr("double(sum(weight)) AS total")))
+    ranges = join_lookup(summed, totals, context, ["next_token"]).selectExpr(
+        *context, "next_token AS token", "double(so_far - weight) / total AS low", "double(so_far) / total AS high"
+    )
+    ended = small_frame(model.sparkSession, [(*[ENDED] * len(context), BOUNDARY, 0.0, 1.0)], ranges.schema.toDDL())
+    return cut_lineage(ranges.union(ended).hint("rebalance"))
+
+
+def _advance(walkers: DataFrame, transitions: DataFrame, context: Sequence[str], seed: int) -> DataFrame:
+    """Draw one more token for every passage. The model stays where it is, and nothing is shuffled."""
+    draw = f"shiftrightunsigned(xxhash64({seed}, passage_no, n_tokens), 11) / double({2**53})"
+    drawn = transitions.join(F.broadcast(walkers), list(context)).where(f"low <= {draw} AND {draw} < high")
     ends = f"token = '{BOUNDARY}'"
     shifted = [f"if({ends}, '{ENDED}', {later}) AS {name}" for name, later in zip(context, [*context[1:], "token"])]
     return drawn.selectExpr(
