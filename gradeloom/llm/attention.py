@@ -24,7 +24,7 @@ from gradeloom.llm.learning import Adam
 WINDOW, OVERLAP = 32, 8
 STRIDE = WINDOW - OVERLAP
 WIDTH = 16
-BATCH_WINDOWS = 384
+BATCH_WINDOWS, SCORED_WINDOWS = 384, 1_536
 # A batch goes through each layer in parts that stay in the processor's cache.
 PART_WINDOWS, PART_POSITIONS = 96, 2_048
 CAUSAL_MASK = np.tri(STRIDE, WINDOW, OVERLAP, np.float32)
@@ -66,7 +66,8 @@ class AttentionModel:
     @cached_property
     def class_of(self) -> np.ndarray:
         """Padding has a class of its own, after the others."""
-        return np.repeat(np.arange(len(self.class_bounds), dtype=np.int16), [*np.diff(self.class_bounds), 1])
+        n_classes = len(self.class_bounds)
+        return np.repeat(np.arange(n_classes, dtype=np.min_scalar_type(n_classes)), [*np.diff(self.class_bounds), 1])
 
     def weights(self, flat: np.ndarray) -> Weights:
         ends = accumulate(map(math.prod, self._shapes))
@@ -97,15 +98,15 @@ class AttentionModel:
         """Of each text."""
         w, (windows, window_offsets) = self.weights(flat), self.windows(symbols, offsets)
         sums = np.zeros(len(windows))
-        for start in range(0, len(windows), BATCH_WINDOWS):
-            batch = windows[start : start + BATCH_WINDOWS]
+        for start in range(0, len(windows), SCORED_WINDOWS):
+            batch = windows[start : start + SCORED_WINDOWS]
             scored, choices = self._choices(batch)
             hidden = np.concatenate([part.hidden for part in _attend(w, batch)]).take(scored, 0)
             units, chosen, totals = hidden.T.copy(), [], []
             for rivals, rows, answers in choices:
                 odds = w.output[rivals] @ units[:, rows]
                 chosen.append(odds.take(answers))
-                totals.append(np.exp2(odds, out=odds).sum(0))
+                totals.append(_column_sums(np.exp2(odds, out=odds)))
             logs = (np.concatenate(chosen) - np.log2(np.concatenate(totals))).reshape(2, -1).sum(0)
             sums[start : start + len(batch)] = np.bincount(scored // STRIDE, logs, len(batch))
         return sum_by_offsets(sums, window_offsets)
@@ -119,8 +120,8 @@ class AttentionModel:
         units, by_scored = hidden.T.copy(), np.zeros((len(scored) + 1, WIDTH), flat.dtype)
         for rivals, rows, answers in choices:
             error = w.output[rivals] @ units[:, rows]
-            error *= 1 / np.exp2(error, out=error).sum(0)
-            error.ravel()[answers] -= 1
+            error *= 1 / _column_sums(np.exp2(error, out=error))
+            np.subtract.at(error.ravel(), answers, error.dtype.type(1))
             by.output[rivals] += error @ hidden[rows]
             by_scored[rows] += error.T @ w.output[rivals]
         # Padded positions take the last row, which stayed zero.
@@ -170,34 +171,37 @@ class _Attention:
     def __init__(self, w: Weights, windows: np.ndarray):
         self.w, self.inputs = w, windows[:, :-1]
         self.embedded = w.embedding.take(self.inputs, 0)
+        # With a constant last unit, the product that mixes the symbols also sums their attention weights.
+        self.embedded[:, :, -1] = 1
         self.own, self.keys = self.embedded[:, OVERLAP:], self.embedded.mT.copy()
         self.queries = self.own @ w.query_key
 
-        # Attention weights before their division by `totals`, which come repeated for every unit.
+        # Attention weights before their division by `totals`.
         self.odds = self.queries @ self.keys
         np.exp2(self.odds.clip(-SCORE_LIMIT, SCORE_LIMIT, out=self.odds), out=self.odds)
         self.odds *= np.exp2(w.position_bias) * CAUSAL_MASK
-        self.totals = self.odds @ np.ones((WINDOW, WIDTH), self.odds.dtype)
-        self.context = self.odds @ self.embedded
+        self.context = (self.odds @ self.embedded).reshape(-1, WIDTH)
+        self.totals = self.context[:, -1:].copy()
         self.context /= self.totals
 
-        summed = self.context @ w.value
-        summed += self.own
-        self.hidden = np.tanh(summed, out=summed).reshape(-1, WIDTH)
-        self.hidden[:, -1] = BIAS_UNIT
+        self.hidden = self.context @ w.value
+        self.hidden.reshape(self.own.shape)[:] += self.own
+        np.tanh(self.hidden, out=self.hidden)[:, -1] = BIAS_UNIT
 
     def backward(self, by_hidden: np.ndarray, by: Weights) -> None:
         """Add to the gradients of everything below the output layer."""
-        w, by_sum = self.w, by_hidden.reshape(self.context.shape)
+        w, shape = self.w, self.own.shape
         by_hidden *= 1 - self.hidden**2
         by_hidden[:, -1] = 0
-        by.value[:] += self.context.reshape(-1, WIDTH).T @ by_hidden
+        by.value[:] += self.context.T @ by_hidden
 
-        by_mixed = by_sum @ w.value.T.copy()
+        # The last unit holds the totals, so it takes the gradient of the division.
+        by_mixed = by_hidden @ w.value.T.copy()
         by_mixed /= self.totals
-        by_scores = by_mixed @ self.keys
-        by_scores -= (by_mixed * self.context) @ np.ones((WIDTH, WINDOW), by_scores.dtype)
+        by_mixed[:, -1] -= np.einsum("pu,pu->p", by_mixed, self.context)
+        by_mixed = by_mixed.reshape(shape)
         # But for a factor of LN_2, which is cheaper to apply to what follows from it.
+        by_scores = by_mixed @ self.keys
         by_scores *= self.odds
         by.position_bias[:] += by_scores.sum(0) * LN_2
         by_queries = by_scores @ self.embedded
@@ -205,8 +209,9 @@ class _Attention:
 
         by_embedded = self.odds.mT @ by_mixed
         by_embedded += by_scores.mT @ (self.queries * LN_2)
-        by_sum += by_queries @ (w.query_key.T * LN_2).copy()
-        by_embedded[:, OVERLAP:] += by_sum
+        by_hidden += by_queries.reshape(-1, WIDTH) @ (w.query_key.T * LN_2).copy()
+        by_embedded[:, OVERLAP:] += by_hidden.reshape(shape)
+        by_embedded[:, :, -1] = 0
         # As complex numbers, two units are scattered at once.
         pair, n_pairs = np.result_type(by_embedded, np.complex64), WIDTH // 2
         cells = np.arange(len(by.embedding) * n_pairs).reshape(-1, n_pairs).take(self.inputs, 0)
@@ -215,3 +220,7 @@ class _Attention:
 
 def _attend(w: Weights, windows: np.ndarray) -> Iterator[_Attention]:
     return (_Attention(w, windows[start : start + PART_WINDOWS]) for start in range(0, len(windows), PART_WINDOWS))
+
+
+def _column_sums(matrix: np.ndarray) -> np.ndarray:
+    return np.ones(len(matrix), matrix.dtype) @ matrix

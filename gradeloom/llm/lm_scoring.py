@@ -52,10 +52,10 @@ class LanguageModel:
     @classmethod
     def fit(cls, encoded: DataFrame, n_ids: int, shard_tokens: int = SHARD_TOKENS, seed: int = 42) -> "LanguageModel":
         """Train on stored rows of doc_id, ids and `phase`, a number below `N_PHASES`."""
-        current = cls.untrained(_count_ids(encoded, n_ids), seed)
-        sizes = dict(encoded.groupBy("phase").agg(F.sum(F.length("ids"))).collect())
-        for phase, n_bytes in sorted(sizes.items()):
-            n_shards = math.ceil(n_bytes / _id_type(n_ids).itemsize / shard_tokens)
+        counts = _count_ids(encoded, n_ids)
+        current = cls.untrained(counts.sum(0), seed)
+        for phase in np.flatnonzero(counts.any(1)).tolist():
+            n_shards = math.ceil(counts[phase].sum() / shard_tokens)
             rates = tuple(LEARNING_RATE * (1 - done / N_PHASES) for done in (phase, phase + 1))
             current = current._trained_on(encoded.where(F.col("phase") == phase), n_shards, rates, seed + phase)
         return current
@@ -135,12 +135,16 @@ def _id_type(n_ids: int) -> np.dtype:
 
 
 def _count_ids(encoded: DataFrame, n_ids: int) -> np.ndarray:
+    """How often each id occurs, in one row per phase."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(n_ids, np.int64)
+        counts = np.zeros(N_PHASES * n_ids, np.int64)
         for block in blocks(batches, "ids"):
-            counts += np.bincount(unpack(block["ids"], _id_type(n_ids))[0], minlength=n_ids)
-        yield pa.record_batch({"id": np.flatnonzero(counts), "n": counts[counts > 0]})
-
-    per_task = encoded.select("ids").mapInArrow(count, "id long, n long")
-    totals = per_task.groupBy("id").agg(F.sum("n").alias("n")).toArrow()
-    return np.bincount(totals["id"].to_numpy(), totals["n"].to_numpy(), n_ids)
+            ids, offsets = unpack(block["ids"], _id_type(n_ids))
+            cells = np.repeat(block["phase"].to_numpy() * n_ids, np.diff(offsets)) + ids
+            counts += np.bincount(cells, minlength=len(counts))
+        yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
+
+    per_task = encoded.select("phase", "ids").mapInArrow(count, "cell long, n long")
+    totals = per_task.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    return np.bincount(totals["cell"].to_numpy(), totals["n"].to_numpy(), N_PHASES * n_ids).reshape(N_PHASES, n_ids)

@@ -7,18 +7,19 @@ broadcast and scored in the row; only the rare ones are joined, so that the join
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradeloom.llm.arrays import blocks, by_blocks, find_sorted, hash_words, offsets_of, sum_by_offsets
+from gradeloom.llm.arrays import blocks, by_blocks, hash_words, sum_by_offsets
 from gradeloom.llm.exchange import hoard
 from gradeloom.llm.staging import settle
 
 SMOOTHING = 0.5
 END_TOKEN = 0
 MOST_BROADCAST = 2**22
-HASHED_AT_ONCE = 2**20
+HASHED_AT_ONCE = 2**18
 COUNTED_AT_ONCE = 2**25
 
 
@@ -32,24 +33,26 @@ class WordCounts:
         self.n_tokens = total or 0
         # No more than `MOST_BROADCAST` tokens can each have this share of all occurrences.
         self._is_frequent = F.col("n") > self.n_tokens // MOST_BROADCAST
-        frequent = self.counts.where(self._is_frequent).toArrow().sort_by("token")
-        self._frequent = training.sparkSession.sparkContext.broadcast([part.to_numpy() for part in frequent.columns])
+        tokens, counts = (column.to_numpy() for column in self.counts.where(self._is_frequent).toArrow().columns)
+        # A token's gain over an unseen one. The last entry serves the tokens that the index lacks.
+        gains = np.append(np.log10(1 + counts / SMOOTHING), 0)
+        self._frequent = training.sparkSession.sparkContext.broadcast((pd.Index(tokens), gains))
 
     def summarise(self, text: str) -> Column:
         """What `score` needs to know of a text: the sums over its frequent tokens, and the other tokens."""
         frequent = self._frequent
 
         def summarise_block(texts: pa.Array) -> pa.Array:
-            (tokens, offsets), (known, counts) = _tokens(texts), frequent.value
-            coded = pa.array(tokens).dictionary_encode()
-            n = np.append(counts, 0)[find_sorted(known, coded.dictionary.to_numpy())][coded.indices.to_numpy()]
-            logs = sum_by_offsets(np.log10(1 + n / SMOOTHING), offsets)
-            rare = pa.ListArray.from_arrays(offsets_of(n == 0)[offsets].astype(np.int32), tokens[n == 0])
-            fields = [np.diff(offsets), sum_by_offsets(n > 0, offsets), logs, rare]
+            (tokens, offsets), (index, gains) = _tokens(texts), frequent.value
+            entries = index.get_indexer(tokens)
+            missing = np.flatnonzero(entries < 0)
+            rare_offsets = np.searchsorted(missing, offsets)
+            rare = pa.ListArray.from_arrays(rare_offsets.astype(np.int32), tokens[missing])
+            fields = [np.diff(offsets), np.diff(offsets - rare_offsets), sum_by_offsets(gains[entries], offsets), rare]
             return pa.StructArray.from_arrays(fields, ["n_tokens", "n_known", "gain", "rare"])
 
         summary = "n_tokens long, n_known long, gain double, rare array<long>"
-        return F.arrow_udf(by_blocks(summarise_block), summary)(text)
+        return F.arrow_udf(by_blocks(summarise_block, HASHED_AT_ONCE), summary)(text)
 
     def score(self, rows: DataFrame, summary: str, key: str) -> DataFrame:
         """Replace the `summary` of stored rows with a unique `key` by n_tokens, n_known, train_tokens, base_score.
