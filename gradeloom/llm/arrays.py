@@ -148,12 +148,12 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hash_ranges(data, edges[::2], edges[1::2] - edges[::2]), np.searchsorted(edges[::2], offsets)
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.BinaryArray, np.ndarray]:
-    """The `WORD`s of `unpack`ed texts, and each text's offset among them."""
-    pieces = pc.ascii_split_whitespace(pack(data, offsets).view(pa.string()))
-    words = pieces.flatten().view(pa.binary())
-    filled = pc.binary_length(words).to_numpy() > 0
-    return words.filter(filled), offsets_of(filled)[pieces.offsets.to_numpy()]
+def word_bounds(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each `WORD` of some bytes starts and stops, if words also end at the `cuts`."""
+    space, gaps = is_space(data), np.ones(len(data) + 1, bool)
+    gaps[1:-1] = space[1:] | space[:-1]
+    gaps[cuts] = True
+    return np.flatnonzero(gaps[:-1] & ~space), np.flatnonzero(gaps[1:] & ~space) + 1
 
 
 def sum_by_offsets(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:

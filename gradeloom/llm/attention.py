@@ -9,30 +9,33 @@ the square root of the vocabulary and is still an exact distribution. All logits
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import accumulate, pairwise
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from gradeloom.llm.arrays import offsets_of, ranges, sum_by_offsets
-from gradeloom.llm.learning import Adam
+from gradeloom.llm.learning import Adam, Scratch
 
 WINDOW, OVERLAP = 32, 8
 STRIDE = WINDOW - OVERLAP
 WIDTH = 16
 BATCH_WINDOWS, SCORED_WINDOWS = 384, 1_536
 # A batch goes through each layer in parts that stay in the processor's cache.
-PART_WINDOWS, PART_POSITIONS = 96, 2_048
+PART_WINDOWS, PART_POSITIONS = 128, 1_520
+# So many numbers fill a cache line.
+LINE = 16
 CAUSAL_MASK = np.tri(STRIDE, WINDOW, OVERLAP, np.float32)
 # Hidden units, weights and attention scores are bounded, so no exponential can overflow in single precision.
 WEIGHT_LIMIT, SCORE_LIMIT = 5.0, 40.0
 # The last hidden unit is this constant, which gives the output layers their bias.
 BIAS_UNIT = 4.0
 LN_2 = math.log(2)
+# A product with this copies the last unit to all units, which is faster than a broadcast along short rows.
+SPREAD_LAST_UNIT = np.eye(WIDTH, dtype=np.float32)[:, -1:].repeat(WIDTH, 1)
 
 
 class Weights(NamedTuple):
@@ -46,6 +49,18 @@ class Weights(NamedTuple):
     output: np.ndarray
 
 
+class _Choices(NamedTuple):
+    """A batch's predicting positions by the class of their answer, each class filled up to whole cache lines.
+
+    Fillers lie beyond the batch's last position. A group is some positions of one class, as their slices of `_rivals`
+    and of `positions`. `answers` are where a position's class and symbol lie in its group's flattened logits.
+    """
+
+    positions: np.ndarray
+    answers: np.ndarray
+    groups: list[tuple[slice, slice]]
+
+
 @dataclass(frozen=True)
 class AttentionModel:
     """The model's shape for symbols 0, 1, ... with these falling `frequencies`. Weights are passed in."""
@@ -97,46 +112,52 @@ class AttentionModel:
     def log2_probabilities(self, flat: np.ndarray, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Of each text."""
         w, (windows, window_offsets) = self.weights(flat), self.windows(symbols, offsets)
-        sums = np.zeros(len(windows))
+        sums, scratch = np.zeros(len(windows)), Scratch(flat.dtype)
+        output = scratch.rows("output", w.output, self._rivals)
         for start in range(0, len(windows), SCORED_WINDOWS):
             batch = windows[start : start + SCORED_WINDOWS]
-            scored, choices = self._choices(batch)
-            hidden = np.concatenate([part.hidden for part in _attend(w, batch)]).take(scored, 0)
-            units, chosen, totals = hidden.T.copy(), [], []
-            for rivals, rows, answers in choices:
-                odds = w.output[rivals] @ units[:, rows]
-                chosen.append(odds.take(answers))
-                totals.append(_column_sums(np.exp2(odds, out=odds)))
-            logs = (np.concatenate(chosen) - np.log2(np.concatenate(totals))).reshape(2, -1).sum(0)
-            sums[start : start + len(batch)] = np.bincount(scored // STRIDE, logs, len(batch))
+            (positions, answers, groups), hidden = self._choices(batch), _Attention(w, batch, scratch).hidden
+            chosen, totals = scratch.empty("chosen", answers.shape), scratch.empty("totals", answers.shape)
+            for rivals, rows in groups:
+                units = scratch.copy("units", scratch.rows("group", hidden, positions[rows]).T)
+                odds = scratch.product("logits", output[rivals], units)
+                chosen[:, rows] = odds.take(answers[:, rows])
+                np.matmul(self._levels[:, rivals], np.exp2(odds, odds), totals[:, rows])
+            logs = (chosen - np.log2(totals, totals)).sum(0)
+            sums[start : start + len(batch)] = np.bincount(positions // STRIDE, logs, len(batch))[: len(batch)]
         return sum_by_offsets(sums, window_offsets)
 
-    def gradient(self, flat: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    def gradient(self, flat: np.ndarray, windows: np.ndarray, scratch: Scratch | None = None) -> np.ndarray:
         """Of the windows' summed loss in bits."""
-        total = np.zeros_like(flat)
+        total, scratch, n_classes = np.zeros_like(flat), scratch or Scratch(flat.dtype), len(self.class_bounds) - 1
         w, by = self.weights(flat), self.weights(total)
-        (scored, choices), parts = self._choices(windows), list(_attend(w, windows))
-        hidden = np.concatenate([part.hidden for part in parts]).take(scored, 0)
-        units, by_scored = hidden.T.copy(), np.zeros((len(scored) + 1, WIDTH), flat.dtype)
-        for rivals, rows, answers in choices:
-            error = w.output[rivals] @ units[:, rows]
-            error *= 1 / _column_sums(np.exp2(error, out=error))
-            np.subtract.at(error.ravel(), answers, error.dtype.type(1))
-            by.output[rivals] += error @ hidden[rows]
-            by_scored[rows] += error.T @ w.output[rivals]
-        # Padded positions take the last row, which stayed zero.
-        source = np.full(len(windows) * STRIDE, len(scored))
-        source[scored] = np.arange(len(scored))
-        for part, start in zip(parts, range(0, len(source), PART_WINDOWS * STRIDE)):
-            part.backward(by_scored.take(source[start : start + len(part.hidden)], 0), by)
+        (positions, answers, groups), attention = self._choices(windows), _Attention(w, windows, scratch, learns=True)
+        output = scratch.rows("output", w.output, self._rivals)
+        by_output, by_chosen = np.zeros_like(output), scratch.empty("by_chosen", (len(positions) + 1, WIDTH))
+        for rivals, rows in groups:
+            hidden = scratch.rows("group", attention.hidden, positions[rows])
+            error = scratch.product("logits", output[rivals], scratch.copy("units", hidden.T))
+            levels, right = self._levels[:, rivals], answers[:, rows].ravel()
+            error *= scratch.product("shares", levels.T, np.reciprocal(levels @ np.exp2(error, error)))
+            error.ravel()[right] = error.take(right) - 1
+            by_output[rivals] += error @ hidden
+            np.matmul(error.T, output[rivals], by_chosen[rows])
+        of_classes, of_symbols = (by_output.compress(level, 0) for level in self._levels > 0)
+        by.output[:] = np.concatenate([of_symbols, of_classes.reshape(n_classes, -1, WIDTH).sum(0)])
+
+        # Padded positions take a last row of zeros.
+        source, by_chosen[-1] = np.full(len(windows) * STRIDE + n_classes * LINE, len(positions)), 0
+        source[positions] = np.arange(len(positions))
+        attention.backward(by_chosen, source, by)
         return total
 
     def train(self, flat: np.ndarray, windows: np.ndarray, rates: tuple[float, float], seed: int) -> np.ndarray:
         """New weights after one shuffled pass over the windows, the step size going from one rate to the other."""
-        flat, order = flat.copy(), np.random.default_rng(seed).permutation(len(windows))
+        scratch, order = Scratch(flat.dtype), np.random.default_rng(seed).permutation(len(windows))
+        flat = scratch.copy("weights", flat)
         optimiser, batches = Adam([flat]), np.array_split(order, math.ceil(len(order) / BATCH_WINDOWS))
         for batch, rate in zip(batches, np.linspace(*rates, len(batches), endpoint=False).tolist()):
-            optimiser.step([self.gradient(flat, windows.take(batch, 0))], rate)
+            optimiser.step([self.gradient(flat, windows.take(batch, 0), scratch)], rate)
             flat.clip(-WEIGHT_LIMIT, WEIGHT_LIMIT, out=flat)
         return flat
 
@@ -145,82 +166,104 @@ class AttentionModel:
         square, n_outputs = (WIDTH, WIDTH), self.padding + len(self.class_bounds) - 1
         return [(self.padding + 1, WIDTH), square, (STRIDE, WINDOW), square, (n_outputs, WIDTH)]
 
-    def _choices(self, windows: np.ndarray) -> tuple[np.ndarray, list[tuple[slice, slice, np.ndarray]]]:
-        """The positions that predict a real symbol, ordered by its class, and each softmax that they go through.
+    @cached_property
+    def _rivals(self) -> np.ndarray:
+        """For one class after another, the rows of `output` that its answers compete with: all classes, its symbols."""
+        classes = self.padding + np.arange(len(self.class_bounds) - 1)
+        members = np.split(np.arange(self.padding), self.class_bounds[1:-1])
+        return np.concatenate([rows for symbols in members for rows in (classes, symbols)])
+
+    @cached_property
+    def _levels(self) -> np.ndarray:
+        """Two rows that mark the classes and the symbols among `_rivals`, so that one product sums both softmaxes."""
+        return np.array([self._rivals >= self.padding, self._rivals < self.padding], np.float32)
 
-        A softmax is its rows of `output`, its positions, and where their answers lie in the flattened logits.
-        """
+    @cached_property
+    def _answer_rows(self) -> np.ndarray:
+        """Two rows: where each symbol's class, and the symbol itself, stand among its `_rivals`."""
+        sizes = np.diff(self.class_bounds)
+        return np.array([self.class_of[:-1], ranges(len(sizes), sizes)])
+
+    def _choices(self, windows: np.ndarray) -> _Choices:
+        bounds, n_classes = self.class_bounds, len(self.class_bounds) - 1
         targets = windows[:, OVERLAP + 1 :].ravel()
-        classes, bounds = self.class_of.take(targets), self.class_bounds.tolist()
-        edges = offsets_of(np.bincount(classes, minlength=len(bounds))[:-1]).tolist()
-        scored, places = np.argsort(classes, kind="stable")[: edges[-1]], np.arange(edges[-1])
-        targets, classes = targets.take(scored), classes.take(scored).astype(np.int64)
-        choices = []
-        for start, stop in pairwise([*range(0, len(scored), PART_POSITIONS), len(scored)]):
-            n = stop - start
-            choices.append((slice(self.padding, None), slice(start, stop), classes[start:stop] * n + places[:n]))
-        for (start, stop), (first, last) in zip(pairwise(edges), pairwise(bounds)):
-            if n := stop - start:
-                choices.append((slice(first, last), slice(start, stop), (targets[start:stop] - first) * n + places[:n]))
-        return scored, choices
+        counts = np.add.reduceat(np.bincount(targets, minlength=self.padding + 1), bounds)[:-1]
+        targets, counts = np.append(targets, bounds[:-1].repeat(-counts % LINE)), counts + -counts % LINE
+        positions = np.argsort(self.class_of.take(targets), kind="stable")[: counts.sum()]
 
+        n_groups = -(-counts // PART_POSITIONS)
+        classes = np.arange(n_classes).repeat(n_groups)
+        sizes = np.minimum(counts[classes] - ranges(0, n_groups) * PART_POSITIONS, PART_POSITIONS)
+        answers = self._answer_rows.take(targets.take(positions), 1) * sizes.repeat(sizes) + ranges(0, sizes)
+        rivals, rows = (bounds + n_classes * np.arange(n_classes + 1)).tolist(), offsets_of(sizes).tolist()
+        groups = [(slice(*rivals[own : own + 2]), slice(*rows[at : at + 2])) for at, own in enumerate(classes.tolist())]
+        return _Choices(positions, answers, groups)
 
-class _Attention:
-    """Some windows' way from symbols to `hidden`, which has a row per predicting position."""
 
-    def __init__(self, w: Weights, windows: np.ndarray):
-        self.w, self.inputs = w, windows[:, :-1]
-        self.embedded = w.embedding.take(self.inputs, 0)
+class _Attention:
+    """A batch's way from symbols to `hidden`, which has a row per predicting position and a last one of zeros."""
+
+    def __init__(self, w: Weights, windows: np.ndarray, scratch: Scratch, learns: bool = False):
+        self.w, self.scratch, self.inputs = w, scratch, windows[:, :-1].copy()
+        self.prior = scratch.copy("prior", np.exp2(w.position_bias) * CAUSAL_MASK)
+        self.hidden = scratch.empty("hidden", (len(windows) * STRIDE + 1, WIDTH))
+        self.hidden[-1] = 0
+        # Only the backward pass needs what a part leaves behind. Without one, all parts work in the same memory.
+        starts = range(0, len(windows), PART_WINDOWS)
+        self.parts = [self._forward(start, min(start + PART_WINDOWS, len(windows)), start * learns) for start in starts]
+
+    def _forward(self, start: int, stop: int, part: int) -> tuple:
+        w, scratch, rows = self.w, self.scratch, slice(start * STRIDE, stop * STRIDE)
+        embedded = scratch.rows(("embedded", part), w.embedding, self.inputs[start:stop])
         # With a constant last unit, the product that mixes the symbols also sums their attention weights.
-        self.embedded[:, :, -1] = 1
-        self.own, self.keys = self.embedded[:, OVERLAP:], self.embedded.mT.copy()
-        self.queries = self.own @ w.query_key
+        embedded[:, :, -1] = 1
+        keys = scratch.copy(("keys", part), embedded.mT)
+        own = scratch.copy(("own", part), embedded[:, OVERLAP:]).reshape(-1, WIDTH)
+        queries = scratch.product(("queries", part), own, w.query_key).reshape(-1, STRIDE, WIDTH)
 
         # Attention weights before their division by `totals`.
-        self.odds = self.queries @ self.keys
-        np.exp2(self.odds.clip(-SCORE_LIMIT, SCORE_LIMIT, out=self.odds), out=self.odds)
-        self.odds *= np.exp2(w.position_bias) * CAUSAL_MASK
-        self.context = (self.odds @ self.embedded).reshape(-1, WIDTH)
-        self.totals = self.context[:, -1:].copy()
-        self.context /= self.totals
-
-        self.hidden = self.context @ w.value
-        self.hidden.reshape(self.own.shape)[:] += self.own
-        np.tanh(self.hidden, out=self.hidden)[:, -1] = BIAS_UNIT
-
-    def backward(self, by_hidden: np.ndarray, by: Weights) -> None:
-        """Add to the gradients of everything below the output layer."""
-        w, shape = self.w, self.own.shape
-        by_hidden *= 1 - self.hidden**2
-        by_hidden[:, -1] = 0
-        by.value[:] += self.context.T @ by_hidden
-
-        # The last unit holds the totals, so it takes the gradient of the division.
-        by_mixed = by_hidden @ w.value.T.copy()
-        by_mixed /= self.totals
-        by_mixed[:, -1] -= np.einsum("pu,pu->p", by_mixed, self.context)
-        by_mixed = by_mixed.reshape(shape)
-        # But for a factor of LN_2, which is cheaper to apply to what follows from it.
-        by_scores = by_mixed @ self.keys
-        by_scores *= self.odds
-        by.position_bias[:] += by_scores.sum(0) * LN_2
-        by_queries = by_scores @ self.embedded
-        by.query_key[:] += (self.own.mT @ by_queries).sum(0) * LN_2
-
-        by_embedded = self.odds.mT @ by_mixed
-        by_embedded += by_scores.mT @ (self.queries * LN_2)
-        by_hidden += by_queries.reshape(-1, WIDTH) @ (w.query_key.T * LN_2).copy()
-        by_embedded[:, OVERLAP:] += by_hidden.reshape(shape)
-        by_embedded[:, :, -1] = 0
+        odds = scratch.product(("odds", part), queries, keys)
+        np.exp2(odds.clip(-SCORE_LIMIT, SCORE_LIMIT, odds), odds)
+        odds *= self.prior
+        context = scratch.product(("context", part), odds, embedded).reshape(-1, WIDTH)
+        totals = scratch.product(("totals", part), context, SPREAD_LAST_UNIT)
+        context /= totals
+
+        hidden = np.matmul(context, w.value, self.hidden[rows])
+        hidden += own
+        np.tanh(hidden, hidden)[:, -1] = BIAS_UNIT
+        return self.inputs[start:stop], rows, embedded, keys, own, queries, odds, context, totals
+
+    def backward(self, by_chosen: np.ndarray, source: np.ndarray, by: Weights) -> None:
+        """Fill in the gradients below the output layer, given that of position p as `by_chosen[source[p]]`."""
+        w, scratch, ones = self.w, self.scratch, np.ones(max(PART_WINDOWS, WIDTH), by_chosen.dtype)
+        from_hidden, from_queries = scratch.copy("value", w.value.T), scratch.copy("query_key", w.query_key.T * LN_2)
         # As complex numbers, two units are scattered at once.
-        pair, n_pairs = np.result_type(by_embedded, np.complex64), WIDTH // 2
-        cells = np.arange(len(by.embedding) * n_pairs).reshape(-1, n_pairs).take(self.inputs, 0)
-        np.add.at(by.embedding.view(pair).ravel(), cells.ravel(), by_embedded.view(pair).ravel())
-
-
-def _attend(w: Weights, windows: np.ndarray) -> Iterator[_Attention]:
-    return (_Attention(w, windows[start : start + PART_WINDOWS]) for start in range(0, len(windows), PART_WINDOWS))
-
-
-def _column_sums(matrix: np.ndarray) -> np.ndarray:
-    return np.ones(len(matrix), matrix.dtype) @ matrix
+        pair, n_pairs = np.result_type(by_chosen, np.complex64), WIDTH // 2
+        cells = np.arange(len(by.embedding) * n_pairs).reshape(-1, n_pairs)
+        for inputs, rows, embedded, keys, own, queries, odds, context, totals in reversed(self.parts):
+            by_hidden = scratch.rows("by_hidden", by_chosen, source[rows])
+            squares = np.square(self.hidden[rows], scratch.empty("term", own.shape))
+            by_hidden *= np.subtract(1, squares, squares)
+            by_hidden[:, -1] = 0
+            by.value[:] += context.T @ by_hidden
+
+            # The last unit holds the totals, so it takes the gradient of the division.
+            by_mixed = scratch.product("by_mixed", by_hidden, from_hidden)
+            by_mixed /= totals
+            by_mixed[:, -1] -= np.multiply(by_mixed, context, squares) @ ones[:WIDTH]
+            by_mixed = by_mixed.reshape(queries.shape)
+            by_embedded = scratch.product("by_embedded", odds.mT, by_mixed)
+            # But for a factor of LN_2, which is cheaper to apply to what follows from it.
+            by_scores = scratch.product("term", by_mixed, keys)
+            by_scores *= odds
+            by.position_bias[:] += (ones[: len(odds)] @ by_scores.reshape(len(odds), -1) * LN_2).reshape(STRIDE, WINDOW)
+            by_queries = scratch.product("by_mixed", by_scores, embedded).reshape(own.shape)
+            queries *= LN_2
+            by_embedded += np.matmul(by_scores.mT, queries, embedded)
+            by.query_key[:] += own.T @ by_queries * LN_2
+
+            by_hidden += np.matmul(by_queries, from_queries, own)
+            by_embedded[:, OVERLAP:] += by_hidden.reshape(queries.shape)
+            np.add.at(by.embedding.view(pair).ravel(), cells.take(inputs, 0).ravel(), by_embedded.view(pair).ravel())
+        by.embedding[:, -1] = 0

@@ -1,11 +1,14 @@
 """What the two small networks have in common."""
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Hashable, Sequence
 
 import numpy as np
 
 # Keeps the sums of an idle parameter from decaying to zero, and from the subnormal numbers before it, which are slow.
 TINY = 1e-18
+CACHE_LINE = 64
 
 
 def softmax(logits: np.ndarray, axis: int = -1) -> np.ndarray:
@@ -16,6 +19,36 @@ def softmax(logits: np.ndarray, axis: int = -1) -> np.ndarray:
     return logits
 
 
+class Scratch:
+    """Work arrays that start on a cache line, as NumPy's own don't. Each is valid until its name is used again."""
+
+    def __init__(self, dtype: np.dtype):
+        self._dtype, self._memory, self._views = dtype, {}, defaultdict(dict)
+
+    def empty(self, name: Hashable, shape: tuple[int, ...]) -> np.ndarray:
+        views = self._views[name]
+        if shape not in views:
+            n_bytes = math.prod(shape) * self._dtype.itemsize
+            if len(self._memory.get(name, ())) <= n_bytes:
+                memory = np.empty(n_bytes + CACHE_LINE, np.uint8)
+                self._memory[name] = memory[-memory.ctypes.data % CACHE_LINE :]
+                views.clear()
+            views[shape] = np.ndarray(shape, self._dtype, self._memory[name])
+        return views[shape]
+
+    def copy(self, name: Hashable, array: np.ndarray) -> np.ndarray:
+        copied = self.empty(name, array.shape)
+        copied[...] = array
+        return copied
+
+    def product(self, name: Hashable, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return np.matmul(left, right, self.empty(name, left.shape[:-1] + right.shape[-1:]))
+
+    def rows(self, name: Hashable, table: np.ndarray, indexes: np.ndarray) -> np.ndarray:
+        """An index beyond the table takes its last row."""
+        return table.take(indexes, 0, self.empty(name, indexes.shape + table.shape[1:]), "clip")
+
+
 class Adam:
     """Updates parameters in place (Kingma and Ba 2015)."""
 

@@ -3,20 +3,19 @@
 import json
 import os
 import re
-from array import array
 from collections.abc import Callable
-from itertools import islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from gradeloom.llm.arrays import split_words, unpack
+from gradeloom.llm.arrays import offsets_of, unpack, word_bounds
+from gradeloom.llm.word_cache import WordCache
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-CACHED_WORDS = 600_000
-CACHED_WORD_BYTES = 32
+CACHED_WORDS = 1_200_000
 
 # The settings of a tokenizer that ignores case and white space, and never joins letters with punctuation.
 WORDWISE_NORMALIZERS = [
@@ -49,42 +48,34 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model, self._wordwise = self._tokenizer.model, wordwise
-        self._cache: dict[bytes, bytes] = {}
         if wordwise:
+            self._cache = WordCache(CACHED_WORDS)
             split = self._tokenizer.pre_tokenizer.pre_tokenize_str
             self._as_model_reads = str.maketrans({letter: split(letter)[0][0] for letter in PLAIN_LETTERS})
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and each text's offset among them. Null is empty."""
         if self._wordwise:
-            words, word_offsets = split_words(*_fold_spellings(*unpack(texts)))
-            coded = words.dictionary_encode()
-            distinct = self._lookup(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-            ids, id_offsets = unpack(distinct.take(coded.indices), np.uint32)
-            offsets = id_offsets[word_offsets]
+            data, text_offsets = unpack(texts)
+            folded, cuts = _fold_spellings(data)
+            starts, stops = word_bounds(data, np.concatenate([cuts, text_offsets]))
+            ids, counts = self._cache.encode(folded, starts, stops, self._tokenize_word)
+            offsets = offsets_of(counts)[np.searchsorted(starts, text_offsets)]
         else:
             encoded = [self._tokenize(text) for text in texts.cast(pa.binary()).fill_null(b"").to_pylist()]
-            ids, offsets = unpack(pa.array(encoded, pa.binary()), np.uint32)
+            ids, offsets = np.fromiter(chain(*encoded), np.uint32), offsets_of(list(map(len, encoded)))
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _lookup(self, words: list[bytes]) -> pa.BinaryArray:
-        if len(self._cache) > CACHED_WORDS:
-            # The words met first are mostly the frequent ones.
-            self._cache = dict(islice(self._cache.items(), CACHED_WORDS * 3 // 4))
-        found = list(map(self._cache.get, words))
-        for index in [index for index, ids in enumerate(found) if ids is None]:
-            found[index] = self._tokenize(word := words[index])
-            if len(word) <= CACHED_WORD_BYTES:
-                self._cache[word] = found[index]
-        return pa.array(found, pa.binary())
-
-    def _tokenize(self, encoded: bytes) -> bytes:
-        text = encoded.decode(errors="replace")
-        if self._wordwise and not text.strip(PLAIN_LETTERS):
-            ids = [token.id for token in self._model.tokenize(text.translate(self._as_model_reads))]
-        else:
-            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return array("I", ids).tobytes()
+    def _tokenize(self, text: bytes) -> list[int]:
+        return self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
+
+    def _tokenize_word(self, encoded: bytes) -> list[int]:
+        word = encoded.decode("utf-8", "replace")
+        if not (encoded.isalpha() and encoded.islower()):
+            if word.strip(PLAIN_LETTERS):
+                return self._tokenize(encoded)
+            word = word.translate(self._as_model_reads)
+        return [token.id for token in self._model.tokenize(word)]
 
 
 def share_encoder(spark: SparkSession, path: str | None = None) -> tuple[Callable[[], Encoder], int]:
@@ -117,8 +108,8 @@ def is_wordwise(definition: str) -> bool:
     )
 
 
-def _fold_spellings(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Make one word of "Word", "WORD!" and "word,", by edits that a wordwise tokenizer can't see."""
+def _fold_spellings(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Make one word of "Word", "WORD!" and "word,": small letters, and cuts, that a wordwise tokenizer can't see."""
     # Bytes from 0xCC on may begin a combining mark, which can compose with a small letter though not its capital.
     ahead = np.concatenate([data[1:], np.zeros(1, np.uint8)])[: len(data)]
     capitals = np.flatnonzero((data - np.uint8(ord("A")) < 26) & (ahead < 0xCC))
@@ -127,6 +118,10 @@ def _fold_spellings(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     folded = data.copy()
     folded[capitals[bars[np.searchsorted(bars, capitals)] - capitals > LONGEST_SPECIAL]] += 32
 
+    # Two-byte characters from À to ÿ are letters, but for the signs × and ÷. Those up to Þ are capitals.
+    accented = np.flatnonzero((data == 0xC3) & (ahead >> 6 == 2) & (ahead | np.uint8(32) != 0xB7)) + 1
+    folded[accented[(data[accented] <= 0x9E) & (ahead[accented] < 0xCC)]] += 32
+
     is_letter = (data | np.uint8(32)) - np.uint8(ord("a")) < 26
-    cuts = np.flatnonzero(is_letter & (ahead >= ord("!")) & (ahead <= ord("?"))) + 1
-    return np.insert(folded, cuts, ord(" ")), offsets + np.searchsorted(cuts, offsets)
+    is_letter[accented] = True
+    return folded, np.flatnonzero(is_letter & (ahead >= ord("!")) & (ahead <= ord("?"))) + 1

@@ -55,6 +55,15 @@ def test_gradients_match_finite_differences():
         assert loss_gained == pytest.approx(gradient @ change, rel=1e-4)
 
 
+def test_a_large_batch_gives_what_its_texts_give_one_by_one():
+    rng = np.random.default_rng(3)
+    texts = [rng.integers(N_SYMBOLS, size=length) for length in rng.integers(1, 900, 100)]
+    assert bits(texts) == pytest.approx([bits([text])[0] for text in texts])
+    windows = [MODEL.windows(text, np.array([0, len(text)]))[0] for text in texts]
+    one_by_one = sum(MODEL.gradient(WEIGHTS, own) for own in windows)
+    assert MODEL.gradient(WEIGHTS, np.concatenate(windows)) == pytest.approx(one_by_one, abs=1e-6)
+
+
 def test_attention_learns_to_look_further_back_than_one_symbol():
     texts = [np.tile(triple, 16) for triple in np.random.default_rng(2).integers(8, size=(12_000, 3))]
     windows, _ = MODEL.windows(np.concatenate(texts[100:]), offsets_of([48] * len(texts[100:])))

@@ -12,8 +12,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gradeloom.llm import jobs, packing, subwords
+from gradeloom.llm.arrays import word_bounds
 from gradeloom.llm.pair_grammar import compress
 from gradeloom.llm.token_files import TokenStore
+from gradeloom.llm.word_cache import KEY_BYTES, WordCache
 from tests.llm import brute_force as plain
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows, read_rows, tuples
@@ -32,13 +34,28 @@ def test_the_encoder_gives_the_tokenizers_own_ids(monkeypatch, name, wordwise):
     assert subwords.is_wordwise(definition) == wordwise
     encoder = subwords.Encoder(definition, wordwise)
     scraps = [*"  \n\x0b\x1c\x85 ..,,'!1aBsTÉΣ̸́<😀", "Word", "'re", "<|endoftext|>", "<|", "ENDOFTEXT|>"]
-    scraps += [*"JHàíß?|>\u030c\u0331", "<|endOftext|>"]
+    scraps += [*"JHàíß?|>\u030c\u0331", "<|endOftext|>", *"ÀÅÜÞþÿ×÷\u0304\u0323\x00"]
     for _ in range(5):
         texts = [*ODD_TEXTS, *("".join(chance.choices(scraps, k=chance.randrange(25))) for _ in range(600))]
         ids, offsets = encoder.encode(pa.array(texts), 7)
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [plain.token_ids(t, 7, name) for t in texts]
 
 
+@pytest.mark.parametrize("capacity", [10, 500_000], ids=["overflowing", "roomy"])
+def test_the_cache_tells_all_words_apart_and_asks_for_a_short_one_once(capacity):
+    alike = [b"a" * length + end for length in range(1, 2 * KEY_BYTES) for end in (b"", b"\x00", b"b", b"\xff")]
+    words, asked = [*alike, *(b"%d" % number for number in range(40_000))] * 2, Counter()
+
+    def spell(word: bytes) -> list[int]:
+        asked[word] += 1
+        return list(word)
+
+    data = np.frombuffer(b" ".join(words), np.uint8)
+    ids, counts = WordCache(capacity).encode(data, *word_bounds(data, np.array([0])), spell)
+    assert (ids.tolist(), counts.tolist()) == (list(b"".join(words)), list(map(len, words)))
+    assert max(n for word, n in asked.items() if len(word) < KEY_BYTES) == (1 if capacity > len(words) else 2)
+
+
 @settings(deadline=None, database=None)
 @given(
     phrase=st.lists(st.sampled_from([0, 1, 2, 49_407]), max_size=60),
