@@ -4,8 +4,10 @@ import re
 import time
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from gradeloom.operators import shards
+from tests.support import tuples
 
 
 def narrow_rows(spark, n_rows: int):
@@ -30,3 +32,13 @@ def test_passes_over_shards_leave_no_shuffle_files(spark, monkeypatch):
             time.sleep(0.05)
         assert not shuffle_files() - earlier
     assert np.ravel(sums).tolist() == [39_800, 40_000]
+
+
+def test_the_sums_of_a_pass_grow_with_the_cores_and_not_with_the_shards(spark, monkeypatch):
+    cores, rows = max(2, spark.sparkContext.defaultParallelism), narrow_rows(spark, 4_000)
+    monkeypatch.setattr(shards, "_shard_count", lambda n_rows: 4 * cores)
+    for cohort in shards.shard_cohorts(rows, shards.count_groups(rows), width=1):
+        held = tuples(cohort.table.select(F.spark_partition_id(), "embedding", "n"))
+    senders = {(task, embedding) for task, embedding, _ in held}
+    assert len(senders) == len({task for task, _ in senders}) <= cores
+    assert sum(n for *_, n in held) == 4_000
