@@ -7,7 +7,11 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from gradeloom.operators import shards
+from gradeloom.operators.distribution import BROADCAST_LIMIT, small_frame
+from gradeloom.operators.pooling import pool_vectors
+from gradeloom.session import temporary_settings
 from tests.support import tuples
+from tests.test_scale import plan_of
 
 
 def narrow_rows(spark, n_rows: int):
@@ -42,3 +46,19 @@ def test_the_sums_of_a_pass_grow_with_the_cores_and_not_with_the_shards(spark, m
     senders = {(task, embedding) for task, embedding, _ in held}
     assert len(senders) == len({task for task, _ in senders}) <= cores
     assert sum(n for *_, n in held) == 4_000
+
+
+def pool_three_essays(spark, limit: int, **options) -> str:
+    """Check the sums of four-wide vectors under a broadcast limit, and return their plan."""
+    essays = small_frame(spark, [(1, ["a", "b", "a", "?"]), (2, ["a"]), (3, [])], "essay_id long, tokens array<string>")
+    vectors = small_frame(spark, [("a", [0.5] * 4), ("b", [-3.25] * 4)], "word string, vector array<double>")
+    with temporary_settings(spark, {BROADCAST_LIMIT: str(limit)}):
+        pooled = pool_vectors(essays, vectors, size=4, **options)
+    plan = plan_of(pooled)
+    assert sorted(tuples(pooled)) == [(1, 4, 3, [-2.25] * 4), (2, 1, 1, [0.5] * 4), (3, 0, 0, [0.0] * 4)]
+    return plan
+
+
+def test_essays_meet_no_join_once_they_have_their_vectors(spark):
+    after_pooling, found, before_pooling = pool_three_essays(spark, 120).partition("ArrowEvalPython")
+    assert found and "Join" in before_pooling and "Join" not in after_pooling
