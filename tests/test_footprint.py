@@ -4,9 +4,10 @@ import re
 import time
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from gradeloom.operators import shards
+from gradeloom.operators import shards, skipgram
 from gradeloom.operators.distribution import BROADCAST_LIMIT, small_frame
 from gradeloom.operators.pooling import pool_vectors
 from gradeloom.session import temporary_settings
@@ -62,3 +63,10 @@ def pool_three_essays(spark, limit: int, **options) -> str:
 def test_essays_meet_no_join_once_they_have_their_vectors(spark):
     after_pooling, found, before_pooling = pool_three_essays(spark, 120).partition("ArrowEvalPython")
     assert found and "Join" in before_pooling and "Join" not in after_pooling
+
+
+@pytest.mark.parametrize("n_places", [0, 1, 1_000])
+def test_a_steps_words_are_numbered_as_if_all_its_pairs_were_sorted(n_places):
+    random = np.random.default_rng(0)
+    words, places = random.integers(60, size=138), random.integers(-20, 90, size=n_places)
+    np.testing.assert_equal(skipgram._number_words(words, places), np.unique(words[places], return_inverse=True))
