@@ -4,13 +4,15 @@ import re
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from gradeloom.operators import shards, skipgram
 from gradeloom.operators.distribution import BROADCAST_LIMIT, small_frame
 from gradeloom.operators.pooling import pool_vectors
-from gradeloom.session import temporary_settings
+from gradeloom.session import BATCH_LIMIT, temporary_settings
+from gradeloom.sources.workspace import Workspace
 from tests.support import tuples
 from tests.test_scale import plan_of
 
@@ -70,3 +72,24 @@ def test_a_steps_words_are_numbered_as_if_all_its_pairs_were_sorted(n_places):
     random = np.random.default_rng(0)
     words, places = random.integers(60, size=138), random.integers(-20, 90, size=n_places)
     np.testing.assert_equal(skipgram._number_words(words, places), np.unique(words[places], return_inverse=True))
+
+
+@pytest.fixture
+def default_batches(spark):
+    """A session that has chosen no size for its Arrow batches."""
+    with temporary_settings(spark, {BATCH_LIMIT: "1"}):
+        spark.conf.unset(BATCH_LIMIT)
+        yield
+
+
+def test_wide_rows_reach_python_in_small_batches(spark, tmp_path, default_batches):
+    Workspace(spark, tmp_path)
+    rows = spark.range(6_000, numPartitions=1).selectExpr("array_repeat(double(id), 311) AS features")
+    sizes = rows.mapInArrow(lambda batches: (pa.record_batch({"n": [batch.nbytes]}) for batch in batches), "n long")
+    assert max(tuples(sizes))[0] < 5e6
+
+
+def test_a_sessions_own_batch_size_stands(spark, tmp_path):
+    with temporary_settings(spark, {BATCH_LIMIT: "12345"}):
+        Workspace(spark, tmp_path)
+        assert spark.conf.get(BATCH_LIMIT) == "12345"
