@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from gradeloom.operators import shards, skipgram
 from gradeloom.operators.distribution import BROADCAST_LIMIT, small_frame
 from gradeloom.operators.pooling import pool_vectors
+from gradeloom.plans import training_sets
 from gradeloom.session import BATCH_LIMIT, temporary_settings
+from gradeloom.sources.stages import Stage
 from gradeloom.sources.workspace import Workspace
 from tests.support import tuples
 from tests.test_scale import plan_of
@@ -93,3 +95,11 @@ def test_a_sessions_own_batch_size_stands(spark, tmp_path):
     with temporary_settings(spark, {BATCH_LIMIT: "12345"}):
         Workspace(spark, tmp_path)
         assert spark.conf.get(BATCH_LIMIT) == "12345"
+
+
+@pytest.mark.parametrize("splits", [[], ["test"], ["train", "test", "train"]])
+def test_feature_files_are_written_per_split_without_a_sort(spark, tmp_path, monkeypatch, splits):
+    rows, sorted_by = small_frame(spark, list(enumerate(splits)), "essay_id long, split string"), []
+    monkeypatch.setattr(type(rows.write), "partitionBy", lambda writer, *columns: sorted_by.extend(columns) or writer)
+    saved = Stage(spark, str(tmp_path), training_sets.FEATURE_FILES).publish(rows)
+    assert sorted(tuples(saved)) == list(enumerate(splits)) and not sorted_by
