@@ -15,10 +15,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gradeloom.functions.batches import records, runs, to_batch
+from gradeloom.session import BATCH_BYTES
 from gradeloom.sources.storage import cut_lineage
 
 FAN_IN = 32
-BATCH_BYTES = 16 * 2**20
 
 Partial = tuple[tuple, int, bytes]
 Combine = Callable[[Iterator[tuple[int, bytes]]], tuple[int, bytes]]

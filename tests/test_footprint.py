@@ -2,13 +2,15 @@
 
 import re
 import time
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from gradeloom.operators import shards, skipgram
+from gradeloom.operators import partials, shards, skipgram
 from gradeloom.operators.distribution import BROADCAST_LIMIT, small_frame
 from gradeloom.operators.pooling import pool_vectors
 from gradeloom.plans import training_sets
@@ -103,3 +105,9 @@ def test_feature_files_are_written_per_split_without_a_sort(spark, tmp_path, mon
     monkeypatch.setattr(type(rows.write), "partitionBy", lambda writer, *columns: sorted_by.extend(columns) or writer)
     saved = Stage(spark, str(tmp_path), training_sets.FEATURE_FILES).publish(rows)
     assert sorted(tuples(saved)) == list(enumerate(splits)) and not sorted_by
+
+
+def test_a_task_hands_on_its_partials_a_few_at_a_time():
+    one_task = SimpleNamespace(mapInArrow=lambda run, schema: list(run(iter([]))))
+    batches = partials.map_to_partials(one_task, StructType(), lambda _: [((), 1, bytes(8 * 312**2))] * 40)
+    assert sum(map(len, batches)) == 40 and max(batch.nbytes for batch in batches) < 5e6
