@@ -2,6 +2,7 @@
 
 import re
 import time
+import tracemalloc
 from types import SimpleNamespace
 
 import numpy as np
@@ -10,8 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gradeloom.operators import partials, shards, skipgram
+from gradeloom.operators import network, partials, shards, skipgram
 from gradeloom.operators.distribution import BROADCAST_LIMIT, small_frame
+from gradeloom.operators.moments import Moments
+from gradeloom.operators.network_replica import Training, starting_parameters
 from gradeloom.operators.pooling import pool_vectors
 from gradeloom.plans import training_sets
 from gradeloom.session import BATCH_LIMIT, temporary_settings
@@ -111,3 +114,21 @@ def test_a_task_hands_on_its_partials_a_few_at_a_time():
     one_task = SimpleNamespace(mapInArrow=lambda run, schema: list(run(iter([]))))
     batches = partials.map_to_partials(one_task, StructType(), lambda _: [((), 1, bytes(8 * 312**2))] * 40)
     assert sum(map(len, batches)) == 40 and max(batch.nbytes for batch in batches) < 5e6
+
+
+def peak_bytes(work) -> int:
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_training_holds_no_double_precision_copies_of_a_shard():
+    rows, sizes = np.random.default_rng(0).normal(size=(16_000, 101)), (100, 2, 2, 1)
+    shard, training = shards.Shard("a", rows[:, :-1], rows[:, -1]), Training(relu=True, epochs=1)
+    scalings = {"a": network.Scaling.fit(Moments.of(rows), decorrelate=False)}
+    models, n_rows = [(sizes, starting_parameters(sizes, 0))], {("a", "train"): len(rows)}
+    trained = network._train_replicas(shard, models, scalings, n_rows, [0], training)
+    assert peak_bytes(lambda: list(trained)) < 1.25 * rows.nbytes
