@@ -132,3 +132,20 @@ def test_training_holds_no_double_precision_copies_of_a_shard():
     models, n_rows = [(sizes, starting_parameters(sizes, 0))], {("a", "train"): len(rows)}
     trained = network._train_replicas(shard, models, scalings, n_rows, [0], training)
     assert peak_bytes(lambda: list(trained)) < 1.25 * rows.nbytes
+
+
+def test_a_words_versions_are_summed_without_widening_the_whole_batch():
+    states, firsts = np.ones((2_000, 2, 300), np.float16), np.arange(0, 2_000, 50)
+    assert peak_bytes(lambda: skipgram._weighted_sums(states, np.ones(len(states)), firsts)) < states.nbytes
+
+
+def test_a_words_versions_are_averaged_across_batches(spark, monkeypatch):
+    monkeypatch.setattr(skipgram, "MERGED_AT_ONCE", 2)
+
+    def state(value: float) -> bytes:
+        return np.full(2, value, np.float16).tobytes()
+
+    given = [("a", 1, 1), ("a", 3, 5), ("b", 0, 7), ("c", 0, 9), *[("c", 2, value) for value in (1, 2, 3, 4)]]
+    versions = small_frame(spark, [(word, 5, seen, state(value)) for word, seen, value in given], skipgram.MODEL_SCHEMA)
+    averaged = sorted(tuples(skipgram._average(versions, skipgram.SkipGram(size=1))))
+    assert averaged == [("a", 5, state(4)), ("b", 5, state(7)), ("c", 5, state(2.5))]
