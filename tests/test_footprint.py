@@ -149,3 +149,12 @@ def test_a_words_versions_are_averaged_across_batches(spark, monkeypatch):
     versions = small_frame(spark, [(word, 5, seen, state(value)) for word, seen, value in given], skipgram.MODEL_SCHEMA)
     averaged = sorted(tuples(skipgram._average(versions, skipgram.SkipGram(size=1))))
     assert averaged == [("a", 5, state(4)), ("b", 5, state(7)), ("c", 5, state(2.5))]
+
+
+def test_half_precision_vectors_are_broadcast_at_their_own_size(spark):
+    assert "Join" not in pool_three_essays(spark, 120, precision=np.float16)
+
+
+@pytest.mark.parametrize("limit", [0, 80])
+def test_half_precision_vectors_beyond_the_broadcast_limit_are_joined(spark, limit):
+    assert "Join" in pool_three_essays(spark, limit, precision=np.float16)
