@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gradeloom.operators import network, partials, shards, skipgram
+from gradeloom.operators import network, partials, shards, skipgram, spelling
 from gradeloom.operators.distribution import BROADCAST_LIMIT, small_frame
 from gradeloom.operators.moments import Moments
 from gradeloom.operators.network_replica import Training, starting_parameters
@@ -158,3 +158,25 @@ def test_half_precision_vectors_are_broadcast_at_their_own_size(spark):
 @pytest.mark.parametrize("limit", [0, 80])
 def test_half_precision_vectors_beyond_the_broadcast_limit_are_joined(spark, limit):
     assert "Join" in pool_three_essays(spark, limit, precision=np.float16)
+
+
+def misspelt_essays(spark):
+    # The texts and their misspellings are made up for the test.
+    texts = ["Caat dog, @caat zzzz caat", "cat dog " * 20, "", None, "dogg"]
+    essays = small_frame(spark, list(enumerate(texts)), "essay_id long, essay string")
+    lexicon = small_frame(spark, [("cat", 2), ("dog", 1)], "word string, freq long")
+    return essays, lexicon, spelling.find_fixes(essays, lexicon)
+
+
+@pytest.mark.parametrize(("limit", "joined"), [(0, True), (100, False)])
+def test_texts_are_rewritten_in_batches_whether_or_not_the_fixes_fit(spark, limit, joined):
+    with temporary_settings(spark, {BROADCAST_LIMIT: str(limit)}):
+        fixed = spelling.apply_fixes(*misspelt_essays(spark))
+    assert ("Join" in plan_of(fixed)) == joined and "lambdafunction" not in plan_of(fixed)
+    assert sorted(tuples(fixed)) == [
+        (0, "cat dog, @caat zzzz cat", 3, 2),
+        (1, "cat dog " * 20, 0, 0),
+        (2, "", 0, 0),
+        (3, None, None, None),
+        (4, "dog", 1, 1),
+    ]
