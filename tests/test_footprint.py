@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gradeloom.operators import network, partials, shards, skipgram, spelling
-from gradeloom.operators.distribution import BROADCAST_LIMIT, small_frame
+from gradeloom.operators.distribution import BROADCAST_LIMIT, small_frame, spread
 from gradeloom.operators.moments import Moments
 from gradeloom.operators.network_replica import Training, starting_parameters
 from gradeloom.operators.pooling import pool_vectors
@@ -180,3 +180,10 @@ def test_texts_are_rewritten_in_batches_whether_or_not_the_fixes_fit(spark, limi
         (3, None, None, None),
         (4, "dog", 1, 1),
     ]
+
+
+def test_an_input_with_a_file_for_each_core_is_not_shuffled(spark, tmp_path):
+    cores, folder = spark.sparkContext.defaultParallelism, str(tmp_path / "rows")
+    spark.range(cores, numPartitions=cores).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    assert spread(rows, "id") is rows
