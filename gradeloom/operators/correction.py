@@ -49,7 +49,7 @@ def proofread(
     rule's match in the last.
     """
     fixes = find_fixes(essays, lexicon, max_edit)
-    misspelt = locate_misspellings(essays, fixes, key).withColumn("issue", F.lit("spelling"))
+    misspelt = locate_misspellings(essays, lexicon, fixes, key).withColumn("issue", F.lit("spelling"))
     slips = locate_rule_hits(essays, rules, key).withColumn("issue", F.expr("'rule_' || rule_id"))
     problems = misspelt.unionByName(slips, allowMissingColumns=True)
     return (

@@ -91,12 +91,14 @@ def apply_fixes(
     return fixed.withColumns(results).drop("_fixed")
 
 
-def locate_misspellings(essays: DataFrame, fixes: DataFrame, key: Sequence[str] = ("essay_id",)) -> DataFrame:
+def locate_misspellings(
+    essays: DataFrame, lexicon: DataFrame, fixes: DataFrame, key: Sequence[str] = ("essay_id",)
+) -> DataFrame:
     """One row per occurrence of a word of `fixes`: key, starts_at, found, suggestion, n_edits."""
     gaps = F.split(F.coalesce("essay", F.lit("")), LETTER_RUN)
     cut = essays.select(*key, letter_runs("essay").alias("runs"), gaps.alias("gaps"))
-    words = cut.select(*key, F.inline(placed_matches("runs", "gaps")))
-    return join_lookup(words.withColumn("written", F.col("found")), fixes, ["written"], key).drop("written")
+    words = cut.select(*key, F.inline(placed_matches("runs", "gaps"))).where("NOT startswith(found, '@')")
+    return _with_fixes(words.withColumn("written", F.col("found")), lexicon, fixes, key).drop("written")
 
 
 def _written_words(essays: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gradeloom.operators import network, partials, shards, skipgram, spelling
-from gradeloom.operators.distribution import BROADCAST_LIMIT, small_frame, spread
+from gradeloom.operators.distribution import BROADCAST_LIMIT, fits_broadcast, join_lookup, small_frame, spread
 from gradeloom.operators.moments import Moments
 from gradeloom.operators.network_replica import Training, starting_parameters
 from gradeloom.operators.pooling import pool_vectors
@@ -187,3 +187,29 @@ def test_an_input_with_a_file_for_each_core_is_not_shuffled(spark, tmp_path):
     spark.range(cores, numPartitions=cores).write.parquet(folder)
     rows = spark.read.parquet(folder)
     assert spread(rows, "id") is rows
+
+
+def rows_joined_by_shuffle(monkeypatch, module) -> list[int]:
+    """Gets the number of rows that each of the module's lookups joins to a table too large to broadcast."""
+    counts = []
+
+    def counting(rows, table, *options):
+        if not fits_broadcast(table):
+            counts.append(rows.count())
+        return join_lookup(rows, table, *options)
+
+    monkeypatch.setattr(module, "join_lookup", counting)
+    return counts
+
+
+def test_only_unknown_words_are_shuffled_to_their_fixes(spark, monkeypatch):
+    shuffled = rows_joined_by_shuffle(monkeypatch, spelling)
+    with temporary_settings(spark, {BROADCAST_LIMIT: "100"}):
+        located = spelling.locate_misspellings(*misspelt_essays(spark))
+    assert shuffled == [4]
+    assert sorted(tuples(located)) == [
+        (0, 0, "Caat", "cat", 1),
+        (0, 16, "zzzz", None, None),
+        (0, 21, "caat", "cat", 1),
+        (4, 0, "dogg", "dog", 1),
+    ]
