@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gradeloom.operators import network, partials, shards, skipgram, spelling
+from gradeloom.operators import network, partials, shards, skipgram, spelling, terms
 from gradeloom.operators.distribution import BROADCAST_LIMIT, fits_broadcast, join_lookup, small_frame, spread
 from gradeloom.operators.moments import Moments
 from gradeloom.operators.network_replica import Training, starting_parameters
@@ -213,3 +213,19 @@ def test_only_unknown_words_are_shuffled_to_their_fixes(spark, monkeypatch):
         (0, 21, "caat", "cat", 1),
         (4, 0, "dogg", "dog", 1),
     ]
+
+
+def test_only_possible_phrases_are_shuffled_to_their_margins(spark, monkeypatch):
+    # The texts are made up for the test: random letters, with one phrase of common words and two with rare ones.
+    drawn = np.random.default_rng(0).choice(list("abcdefghijklmnopqrst"), size=(100, 60))
+    texts = [*map(" ".join, drawn), *["a b"] * 80, *["odd pair"] * 3, *["c rare"] * 9]
+    essays = small_frame(spark, list(enumerate(texts)), "essay_id long, essay string").withColumn("essay_set", F.lit(1))
+    ignored = small_frame(spark, [("the",)], "term string")
+    expected = sorted(tuples(terms.collocations(essays, ignored)))
+    assert [row[1:3] for row in expected] == [("a", "b"), ("c", "rare"), ("odd", "pair")]
+
+    shuffled = rows_joined_by_shuffle(monkeypatch, terms)
+    with temporary_settings(spark, {BROADCAST_LIMIT: "2200"}):
+        monkeypatch.setattr(terms, "MARGIN_BYTES", 26)
+        assert sorted(tuples(terms.collocations(essays, ignored))) == expected
+    assert 0 < max(shuffled) < 10
