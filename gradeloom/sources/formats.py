@@ -22,7 +22,8 @@ class Parquet:
     partition_by: tuple[str, ...] = ()
 
     def write(self, rows: DataFrame, folder: str) -> None:
-        rows.write.partitionBy(*self.partition_by).parquet(folder)
+        # Spark's default codec leaves texts and vectors much larger.
+        rows.write.partitionBy(*self.partition_by).parquet(folder, compression="zstd")
 
     def read(self, spark: SparkSession, folder: str | list[str], schema: StructType) -> DataFrame:
         # The option lets one scan take the subfolders of several tables.

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -229,3 +230,9 @@ def test_only_possible_phrases_are_shuffled_to_their_margins(spark, monkeypatch)
         monkeypatch.setattr(terms, "MARGIN_BYTES", 26)
         assert sorted(tuples(terms.collocations(essays, ignored))) == expected
     assert 0 < max(shuffled) < 10
+
+
+def test_stages_are_tightly_compressed(spark, tmp_path):
+    Stage(spark, str(tmp_path)).save(spark.range(100, numPartitions=1))
+    (saved,) = tmp_path.glob("*/*.parquet")
+    assert pq.read_metadata(saved).row_group(0).column(0).compression == "ZSTD"
