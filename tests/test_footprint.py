@@ -12,16 +12,17 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gradeloom.operators import network, partials, shards, skipgram, spelling, terms
+from gradeloom.functions.batches import list_offsets
+from gradeloom.operators import network, partials, shards, skipgram, spelling, terms, tokens
 from gradeloom.operators.distribution import BROADCAST_LIMIT, fits_broadcast, join_lookup, small_frame, spread
 from gradeloom.operators.moments import Moments
 from gradeloom.operators.network_replica import Training, starting_parameters
 from gradeloom.operators.pooling import pool_vectors
-from gradeloom.plans import training_sets
+from gradeloom.plans import training_sets, wording
 from gradeloom.session import BATCH_LIMIT, temporary_settings
 from gradeloom.sources.stages import Stage
 from gradeloom.sources.workspace import Workspace
-from tests.support import tuples
+from tests.support import tuples, write_tables
 from tests.test_scale import plan_of
 
 
@@ -236,3 +237,15 @@ def test_stages_are_tightly_compressed(spark, tmp_path):
     Stage(spark, str(tmp_path)).save(spark.range(100, numPartitions=1))
     (saved,) = tmp_path.glob("*/*.parquet")
     assert pq.read_metadata(saved).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_long_essays_are_lemmatised_a_few_at_a_time(spark, tmp_path, monkeypatch, default_batches):
+    def bounded(token_lists):
+        if token_lists.nbytes > 5e6:
+            raise MemoryError
+        return list_offsets(token_lists)
+
+    monkeypatch.setattr(tokens, "list_offsets", bounded)
+    monkeypatch.setattr(Workspace, "texts", lambda space: space.table("essays").coalesce(1))
+    data_dir = write_tables(tmp_path, essays=[(place, 1, ("w" * 99 + " ") * 100, 1, 1, 1) for place in range(800)])
+    assert tuples(wording.training_vocabulary(spark, data_dir)) == [("w" * 99, 0, 80_000, 800)]
