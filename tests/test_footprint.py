@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gradeloom.functions.batches import list_offsets
-from gradeloom.operators import network, partials, shards, skipgram, spelling, terms, tokens
+from gradeloom.operators import network, partials, pooling, shards, skipgram, spelling, terms, tokens
 from gradeloom.operators.distribution import BROADCAST_LIMIT, fits_broadcast, join_lookup, small_frame, spread
 from gradeloom.operators.moments import Moments
 from gradeloom.operators.network_replica import Training, starting_parameters
 from gradeloom.operators.pooling import pool_vectors
-from gradeloom.plans import training_sets, wording
+from gradeloom.plans import grading, training_sets, wording
 from gradeloom.session import BATCH_LIMIT, temporary_settings
 from gradeloom.sources.stages import Stage
 from gradeloom.sources.workspace import Workspace
@@ -249,3 +249,17 @@ def test_long_essays_are_lemmatised_a_few_at_a_time(spark, tmp_path, monkeypatch
     monkeypatch.setattr(Workspace, "texts", lambda space: space.table("essays").coalesce(1))
     data_dir = write_tables(tmp_path, essays=[(place, 1, ("w" * 99 + " ") * 100, 1, 1, 1) for place in range(800)])
     assert tuples(wording.training_vocabulary(spark, data_dir)) == [("w" * 99, 0, 80_000, 800)]
+
+
+def test_long_submissions_are_featurized_a_few_at_a_time(spark, awkward, monkeypatch, default_batches):
+    def bounded(lists):
+        if lists.nbytes > 5e6:
+            raise MemoryError
+        return list_offsets(lists)
+
+    for module in (spelling, tokens, pooling):
+        monkeypatch.setattr(module, "list_offsets", bounded)
+    text = "repeat(repeat('w', 99) || ' ', 100) || id AS essay"
+    essays = spark.range(800, numPartitions=1).selectExpr("id AS essay_id", text)
+    featurized = grading.featurize(Workspace(spark, awkward), essays)
+    assert tuples(featurized.select("nb_words", "n_tokens")) == [(101, 100)] * 800
