@@ -67,15 +67,22 @@ def rewrite_tokens(rows: DataFrame, dictionaries: Sequence[Dictionary], key: Seq
 
 
 def _look_up_in_row(dictionaries: Sequence[Dictionary]) -> Column:
-    """A hash lookup over whole batches. Spark's map type would scan the dictionary for every token."""
+    """A hash lookup over whole batches. Spark's map type would scan the dictionary for every token.
+
+    Only a batch's distinct words and their entries are hashed. A hash table of a whole dictionary would take
+    several times its size in every worker.
+    """
     shared = [dictionary.shared for dictionary in dictionaries]
 
     @F.arrow_udf("array<string>")
     def look_up(token_lists: pa.Array) -> pa.Array:
-        tokens = token_lists.flatten()
+        coded = token_lists.flatten().dictionary_encode(null_encoding="encode")
+        words = coded.dictionary
         for entries in (broadcast.value for broadcast in shared):
-            entry = pc.index_in(tokens, entries["token"])
-            tokens = pc.if_else(entry.is_valid(), entries["replacement"].combine_chunks().take(entry), tokens)
+            needed = entries.filter(pc.is_in(entries["token"], words))
+            entry = pc.index_in(words, needed["token"].combine_chunks())
+            words = pc.if_else(entry.is_valid(), needed["replacement"].combine_chunks().take(entry), words)
+        tokens = words.take(coded.indices)
         kept_before = np.concatenate([[0], np.cumsum(tokens.is_valid().to_numpy(zero_copy_only=False))])
         offsets = kept_before[list_offsets(token_lists)].astype(np.int32)
         return pa.ListArray.from_arrays(offsets, tokens.drop_null())

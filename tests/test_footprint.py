@@ -7,6 +7,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -263,3 +264,30 @@ def test_long_submissions_are_featurized_a_few_at_a_time(spark, awkward, monkeyp
     essays = spark.range(800, numPartitions=1).selectExpr("id AS essay_id", text)
     featurized = grading.featurize(Workspace(spark, awkward), essays)
     assert tuples(featurized.select("nb_words", "n_tokens")) == [(101, 100)] * 800
+
+
+def limit_hashed_words(monkeypatch, module, most: int) -> None:
+    """Make the module's tasks fail if they build a hash table of more words than that."""
+
+    def limited(search):
+        def run(words, hashed):
+            if len(hashed) > most:
+                raise MemoryError
+            return search(words, hashed)
+
+        return run
+
+    compute = SimpleNamespace(index_in=limited(pc.index_in), is_in=limited(pc.is_in), if_else=pc.if_else)
+    monkeypatch.setattr(module, "pc", compute)
+
+
+def test_lemmatising_hashes_a_batchs_words_and_not_the_dictionaries(spark, monkeypatch):
+    limit_hashed_words(monkeypatch, tokens, 10)
+    # The texts and dictionaries are made up for the test.
+    texts = ["Cats were cats, dogs", "were", "", None]
+    essays = small_frame(spark, list(enumerate(texts)), "essay_id long, essay string")
+    unused = [(f"form{number}", f"lemma{number}") for number in range(1_000)]
+    lemmas = small_frame(spark, [*unused, ("cats", "cat"), ("cat", "pet"), ("were", "be")], "form string, lemma string")
+    stop_words = small_frame(spark, [("Be",), *[(form,) for form, _ in unused]], "word string")
+    content = tokens.with_content_words(essays, lemmas, stop_words).select("essay_id", "tokens")
+    assert sorted(tuples(content)) == [(0, ["cat", "cat", "dogs"]), (1, []), (2, []), (3, [])]
