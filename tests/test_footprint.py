@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gradeloom.functions.batches import list_offsets
-from gradeloom.operators import network, partials, pooling, shards, skipgram, spelling, terms, tokens
+from gradeloom.operators import network, partials, pooling, ridge, shards, skipgram, spelling, terms, tokens
 from gradeloom.operators.distribution import BROADCAST_LIMIT, fits_broadcast, join_lookup, small_frame, spread
 from gradeloom.operators.moments import Moments
 from gradeloom.operators.network_replica import Training, starting_parameters
@@ -23,7 +23,7 @@ from gradeloom.plans import grading, training_sets, wording
 from gradeloom.session import BATCH_LIMIT, temporary_settings
 from gradeloom.sources.stages import Stage
 from gradeloom.sources.workspace import Workspace
-from tests.support import tuples, write_tables
+from tests.support import assert_same_rows, tuples, write_tables
 from tests.test_scale import plan_of
 
 
@@ -291,3 +291,17 @@ def test_lemmatising_hashes_a_batchs_words_and_not_the_dictionaries(spark, monke
     stop_words = small_frame(spark, [("Be",), *[(form,) for form, _ in unused]], "word string")
     content = tokens.with_content_words(essays, lemmas, stop_words).select("essay_id", "tokens")
     assert sorted(tuples(content)) == [(0, ["cat", "cat", "dogs"]), (1, []), (2, []), (3, [])]
+
+
+def test_a_task_that_embeds_submissions_has_one_python_worker(spark, awkward):
+    essays, *_ = misspelt_essays(spark)
+    featurized = grading.featurize(Workspace(spark, awkward), essays)
+    assert plan_of(featurized).count("ArrowEvalPython") == 1
+    counts = featurized.select("essay_id", "nb_words", "n_tokens")
+    assert sorted(tuples(counts)) == [(0, 5, 5), (1, 40, 40), (2, 0, 0), (3, None, 0), (4, 1, 1)]
+
+
+def test_a_task_that_solves_ridge_models_has_one_python_worker(spark):
+    models = ridge.fit_ridge(narrow_rows(spark, 4), ["embedding"])
+    assert plan_of(models).count("MapInArrow") == 1
+    assert_same_rows(tuples(models), [("a", 2, 1 / 3, [2 / 3]), ("b", 2, 2 / 3, [2 / 3])])
